@@ -1,9 +1,9 @@
-"""Arithmetic on arrays of a known length, written out entry by entry so that Spark compiles it."""
+"""Arithmetic on arrays. Where the length is known it is written out entry by entry, so that Spark compiles it."""
 
 
 def dot(left: str, right: str, size: int) -> str:
     """The dot product of two vectors."""
-    return "(" + " + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(size)) + ")"
+    return "(" + " + ".join(["0D", *(f"{left}[{i}] * {right}[{i}]" for i in range(size))]) + ")"
 
 
 def mean_vector(vector: str, size: int) -> str:
@@ -16,9 +16,10 @@ def weighted_mean_vector(vector: str, weight: str, size: int) -> str:
     return "array(" + ", ".join(f"sum({weight} * {vector}[{i}]) / sum({weight})" for i in range(size)) + ")"
 
 
-def norm(vector: str) -> str:
-    """The Euclidean length of a vector of any size."""
-    return f"sqrt(aggregate({vector}, 0D, (total, entry) -> total + entry * entry))"
+def unit_vector(vector: str) -> str:
+    """A vector of any size, not all zero, scaled to length one."""
+    return f"""aggregate({vector}, 0D, (squares, entry) -> squares + entry * entry,
+        squares -> transform({vector}, entry -> entry / sqrt(squares)))"""
 
 
 def vector_key(vector: str) -> str:

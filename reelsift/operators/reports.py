@@ -6,6 +6,7 @@ from reelsift.functions.text import MISSING_BUCKET, genre_buckets
 from reelsift.functions.values import finite, floor_at_zero
 from reelsift.operators.ordering import with_row_number, with_running_total
 from reelsift.operators.ranking import top_n_per_group
+from reelsift.operators.skew import sliced_join
 from reelsift.session import sql
 
 # The lowest and highest rating of the scale.
@@ -79,17 +80,16 @@ def distinct_rating_facts(ratings: DataFrame, feed: DataFrame) -> DataFrame:
 
 def ratings_by_title(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each rating line once for every movie that has exactly the rated movie's title."""
-    return sql(
+    titled = sql(
         f"""
-        SELECT line_no, namesake.movie_id, r.movie_id AS rated_movie_id, rated.title, user_id,
-               {finite("rating")} AS rating
-        FROM $ratings r
-        JOIN $catalog rated ON r.movie_id = rated.movie_id
-        JOIN $catalog namesake ON rated.title = namesake.title
+        SELECT line_no, movie_id AS rated_movie_id, title, user_id, {finite("rating")} AS rating
+        FROM $ratings JOIN $catalog USING (movie_id)
         """,
         catalog=catalog,
         ratings=ratings,
     )
+    shared = sliced_join(titled, catalog.selectExpr("movie_id", "title"), ["title"], "line_no")
+    return shared.selectExpr("line_no", "movie_id", "rated_movie_id", "title", "user_id", "rating")
 
 
 def _movie_totals(ratings: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from reelsift.functions.values import rounded
 from reelsift.operators.ranking import top_n_per_group
+from reelsift.operators.skew import sliced_join
 from reelsift.session import broadcast_if_small, is_small, materialize, sql, task_count
 
 # Below this many pairs of query and posting, adding all of them up is quicker than working out which to skip.
@@ -18,9 +19,6 @@ PRUNE_FROM_PAIRS = 4_000_000
 
 PAIRS_PER_TASK = 4_000_000
 
-# When the queries are too many to broadcast, long lists are cut into slices of about this many postings.
-SLICE_LENGTH = 4096
-
 # Skipping a list costs a lookup per candidate, so only a list with this share of its query's postings is skipped.
 LONG_LIST_SHARE = 0.125
 
@@ -45,7 +43,7 @@ class TermWeights:
 
 def all_matches(weights: TermWeights, impacts: DataFrame) -> DataFrame:
     """``text_id``, ``doc_id`` and ``score`` of every document that holds a term of a query."""
-    return _add_up(weights, impacts, "term")
+    return _add_up(weights, impacts, ["term"])
 
 
 def best_matches(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
@@ -54,32 +52,15 @@ def best_matches(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
     return top_n_per_group(scores, "text_id", f"{rounded('score')} DESC, doc_id", k)
 
 
-def _add_up(weights: TermWeights, impacts: DataFrame, list_key: str) -> DataFrame:
+def _add_up(weights: TermWeights, impacts: DataFrame, list_key: list[str]) -> DataFrame:
     """Join queries to lists and sum per query and document. Work is divided by document, never by term or query."""
     tasks = task_count(impacts.sparkSession, weights.pairs, PAIRS_PER_TASK)
+    lists = impacts.selectExpr(*list_key, "doc_id", "impact")
     if is_small(weights.count):
-        pairs = f"""
-            SELECT /*+ BROADCAST(w) */ text_id, doc_id, weight * impact AS part
-            FROM (SELECT /*+ REPARTITION({tasks}, doc_id) */ {list_key}, doc_id, impact FROM $impacts)
-            JOIN $weights w USING ({list_key})"""
+        pairs = lists.repartition(tasks, "doc_id").join(weights.rows.hint("broadcast"), list_key)
     else:
-        slices = f"int(ceil(list_length / {SLICE_LENGTH}))"
-        pairs = f"""
-            SELECT /*+ REPARTITION({tasks}, doc_id), MERGE(w) */ text_id, doc_id, weight * impact AS part
-            FROM (
-                SELECT /*+ REPARTITION({tasks}, {list_key}, slice) */
-                       {list_key}, pmod(hash(doc_id), slices) AS slice, doc_id, impact
-                FROM $impacts JOIN (SELECT DISTINCT {list_key}, {slices} AS slices FROM $weights) USING ({list_key})
-            )
-            JOIN (
-                SELECT /*+ REPARTITION({tasks}, {list_key}, slice) */ *
-                FROM $weights LATERAL VIEW explode(sequence(0, {slices} - 1)) AS slice
-            ) w USING ({list_key}, slice)"""
-    return sql(
-        f"SELECT text_id, doc_id, sum(part) AS score FROM ({pairs}) GROUP BY text_id, doc_id",
-        weights=weights.rows,
-        impacts=impacts,
-    )
+        pairs = sliced_join(lists, weights.rows, list_key, "doc_id", tasks).repartition(tasks, "doc_id")
+    return sql("SELECT text_id, doc_id, sum(weight * impact) AS score FROM $pairs GROUP BY ALL", pairs=pairs)
 
 
 def _list_bounds(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
@@ -171,7 +152,7 @@ def _contenders(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
         )
         WHERE score >= bar
         """,
-        partial=_add_up(TermWeights.of(joined_lists), tiered, "term, in_tail"),
+        partial=_add_up(TermWeights.of(joined_lists), tiered, ["term", "in_tail"]),
         tiered=tiered,
         queries=broadcast_if_small(queries, weights.count),
     )

@@ -16,7 +16,7 @@ from reelsift.functions.relevance import SIGNALS, Blend
 from reelsift.operators.arrays import to_entries
 from reelsift.operators.personalized import DEFAULT_BLEND, PersonalizedSearch, TitleCorpus
 from reelsift.operators.ratings import DERIVED_SIGNALS, with_signal_columns
-from reelsift.session import materialize, sql
+from reelsift.session import materialize, small_table, sql
 
 WEIGHTS = ("user", *SIGNALS)
 
@@ -127,9 +127,10 @@ def tune_weights(index: DataFrame, requests: DataFrame, start: Blend = DEFAULT_B
         for tested in (False, True)
         for value in (pages.get(tested, 0), mrr.get((tested, 0)), mrr.get((tested, best)))
     ]
-    return index.sparkSession.createDataFrame(
-        [(name, float(getattr(start, name)), float(getattr(blends[best], name)), *quality) for name in WEIGHTS],
+    return small_table(
+        index.sparkSession,
         "weight_name string, default_weight double, tuned_weight double,"
         " train_requests bigint, train_default_mrr double, train_tuned_mrr double,"
         " test_requests bigint, test_default_mrr double, test_tuned_mrr double",
+        [(name, getattr(start, name), getattr(blends[best], name), *quality) for name in WEIGHTS],
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.jobs.loading import load_tables
-from reelsift.operators import ratings, records
+from reelsift.operators import profiles, ratings, records
+from reelsift.session import materialize
 from reelsift.sources.inputs import read_catalog, read_input
 from reelsift.sources.store import Store
 
@@ -18,6 +19,13 @@ def positives(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.in_catalog(current_ratings(spark, data_dir), read_catalog(spark, data_dir))
 
 
+def user_profiles(spark: SparkSession, data_dir: str, labels: list[str] | None = None) -> DataFrame:
+    """Every user's taste profile, materialised; by default over all labels of the catalogue."""
+    catalog = read_catalog(spark, data_dir)
+    means = profiles.genre_means(current_ratings(spark, data_dir), catalog)
+    return materialize(profiles.profile_vectors(means, labels or profiles.genre_labels(catalog)))
+
+
 def newcomer_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing ratings of users known only from the live feed."""
     return ratings.newcomer_ratings(read_input(spark, data_dir, "rating_feed"), read_input(spark, data_dir, "ratings"))

@@ -115,14 +115,23 @@ def _matching_rows(requests: str, index: str) -> str:
     """
 
 
-def personalized_titles(index: str, factor: str = "if(own, (50 + s) / 53, s / 3)") -> str:
+def _ranked_titles(index: str) -> str:
+    """Every matching title of the requests with a user, scored and ranked by averaging and by summing."""
     return f"""
-    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, title)::INT AS rank,
-           title, score
+    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(averaged, 6) DESC, title)::INT AS averaged_rank,
+           row_number() OVER (PARTITION BY query_id ORDER BY round(summed, 6) DESC, title)::INT AS summed_rank
     FROM (
-        SELECT query_id, title, avg(5 * text_score * {factor}) AS score
+        SELECT query_id, title, avg(5 * text_score * if(own, (50 + s) / 53, s / 3)) AS averaged,
+               avg(5 * text_score * if(own, 50 + s, s)) AS summed
         FROM ({_matching_rows("FROM search_requests WHERE user_id IS NOT NULL", index)}) GROUP BY query_id, title
-    ) QUALIFY rank <= 20
+    )
+    """
+
+
+def personalized_titles(index: str) -> str:
+    return f"""
+    SELECT query_id, averaged_rank AS rank, title, averaged AS score
+    FROM ({_ranked_titles(index)}) WHERE averaged_rank <= 20
     """
 
 
@@ -193,9 +202,9 @@ GROUP BY 1
 PERSONALIZED_TITLES = personalized_titles(PATCHED_INDEX)
 
 SUMMED_PERSONALIZED_TITLES = f"""
-SELECT query_id, summed.rank, title, summed.score, usual.rank AS default_rank
-FROM ({personalized_titles(PATCHED_INDEX, "if(own, 50 + s, s)")}) summed
-LEFT JOIN ({PERSONALIZED_TITLES}) usual USING (query_id, title)
+SELECT query_id, summed_rank AS rank, title, summed AS score,
+       CASE WHEN averaged_rank <= 20 THEN averaged_rank END AS default_rank
+FROM ({_ranked_titles(PATCHED_INDEX)}) WHERE summed_rank <= 20
 """
 
 SCORE_SHARES = f"""

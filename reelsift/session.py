@@ -4,8 +4,12 @@ import math
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SQL_SETTINGS = {
     # A blockbuster or a shared account can hold a third of a table. Joins here keep such keys on a side
@@ -86,6 +90,13 @@ def broadcast_if_small(frame: DataFrame, most_rows: int) -> DataFrame:
     return frame.hint("broadcast" if is_small(most_rows) else "merge")
 
 
+def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of a few given rows, such as the centres or the quality figures of a model."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def sql(statement: str, /, **frames: DataFrame) -> DataFrame:
     """Run a Spark SQL statement in which ``$name`` stands for the DataFrame passed as ``name``."""
     spark = next(iter(frames.values())).sparkSession

@@ -44,14 +44,15 @@ SCHEMAS = {
     "metrics": "job string, metric string, value double",
     # Streams
     "rating_log": f"line_no bigint, file_name string, {_RATING}, title string, known_movie boolean",
-    "feed_winners": f"{_RATING}, event_id bigint",
-    "current_ratings": f"{_PAIR}, rating double",
+    "index_events": f"{_RATING}, event_id bigint",
+    "profile_events": f"{_RATING}, event_id bigint",
+    "starting_ratings": f"{_PAIR}, rating double",
     "genre_means": "user_id bigint, genre string, rank int, rating_count bigint, mean_rating double",
     "title_versions": "movie_id bigint, line_no bigint",
     "title_replies": "query_id bigint, total_hits bigint, movie_ids array<bigint>, scores array<double>",
     "personalized_replies": "query_id bigint, user_id bigint, titles array<string>, scores array<double>",
     "alerts": "search_id bigint, movie_id bigint, line_no bigint, title string",
-    "counted_events": "day_start bigint, event_id bigint",
+    "counted_events": "day_start bigint, event_id bigint, movie_id bigint, rating double",
     "daily_counts": "day_start bigint, movie_id bigint, event_count bigint, rating_sum double",
     "daily_top_movies": (
         "day_start bigint, rank int, movie_id bigint, title string, event_count bigint, mean_rating double"
@@ -64,13 +65,13 @@ KEYS = {
     "ratings_index": ("user_id", "movie_id"),
     "postings": ("doc_id",),
     "vocabulary": ("term",),
+    "profiles": ("user_id",),
     "user_factors": ("user_id",),
-    "feed_winners": ("user_id", "movie_id"),
-    "current_ratings": ("user_id", "movie_id"),
+    "index_events": ("user_id", "movie_id"),
+    "profile_events": ("user_id", "movie_id"),
     "genre_means": ("user_id",),
     "title_versions": ("movie_id",),
     "alerts": ("search_id", "movie_id"),
-    "daily_counts": ("day_start", "movie_id"),
     "daily_top_movies": ("day_start",),
 }
 

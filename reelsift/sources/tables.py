@@ -7,11 +7,12 @@ and nothing is ever deleted. A table has one writer at a time.
 
 import re
 import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsift.session import sql
+from reelsift.session import small_table, sql
 
 # Reading applies every change set since the last snapshot; after this many, the next write is a snapshot.
 MAX_CHANGE_SETS = 16
@@ -70,12 +71,16 @@ class Table:
     def create_if_absent(self) -> None:
         """Write an empty table unless there is one."""
         if not self.exists():
-            self.replace(self.spark.range(0).selectExpr(f"inline(cast(NULL AS array<struct<{self.schema}>>))"))
+            self.replace_with([])
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table."""
         return self._write(self.writes(), "snapshot", rows, tag)
 
+    def replace_with(self, rows: Iterable[tuple], tag: str = "") -> DataFrame:
+        """Make a few given rows the whole table."""
+        return self.replace(small_table(self.spark, self.schema, rows).coalesce(1), tag)
+
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add ``rows`` without looking at what is stored."""
         if self.keys:

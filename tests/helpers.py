@@ -3,22 +3,12 @@
 import math
 
 import duckdb
-import pyarrow as pa
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from reelsift.sources.inputs import INPUT_SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "BOOLEAN": "boolean"}
 
 
-def table(spark, schema, rows):
-    """A DataFrame of the given tuples."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def tuples(frame):
     """The rows of a DataFrame as tuples."""
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
