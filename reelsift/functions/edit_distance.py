@@ -8,6 +8,35 @@ def allowed_edits(word: str) -> str:
     return f"CASE WHEN length({word}) <= 2 THEN 0 WHEN length({word}) <= 5 THEN 1 ELSE {MAX_EDITS} END"
 
 
+def without(word: str, i: str, j: str) -> str:
+    """The word less its characters at places ``i < j``, counted from 1; place 0 stands for no deletion."""
+    return f"concat(left({word}, {i} - 1), substr({word}, {i} + 1, {j} - {i} - 1), substr({word}, {j} + 1))"
+
+
+def deletion_distance(left: tuple[str, str, str], right: tuple[str, str, str]) -> str:
+    """The edits between two words, each given as ``(word, i, j)``, if ``without`` makes them equal; else null.
+
+    Every deletion is an edit, but one from each word can be the same edit: a substitution if both leave their
+    gap at the same place, a swap if they take the same character from either side of the same neighbour. The
+    least result over all ways of deleting is ``typo_distance``, as far as ``MAX_EDITS``.
+    """
+    (a, a_i, a_j), (b, b_i, b_j) = left, right
+    a_first, a_last = (a_i, a_i), (a_j, f"{a_j} - least({a_i}, 1)")
+    b_first, b_last = (b_i, b_i), (b_j, f"{b_j} - least({b_i}, 1)")
+
+    def one_edit(in_a: tuple[str, str], in_b: tuple[str, str]) -> str:
+        (a_place, a_gap), (b_place, b_gap) = in_a, in_b
+        step = f"(({b_gap}) - ({a_gap}))"
+        return f"""int({a_place} > 0 AND {b_place} > 0 AND ({step} = 0 OR (abs({step}) = 1
+            AND substr({a}, {a_place}, 1) = substr({b}, {b_place}, 1)
+            AND substr({a}, {a_place} + {step}, 1) = substr({b}, {b_place} - {step}, 1))))"""
+
+    deletions = " + ".join(f"least({place}, 1)" for place in (a_i, a_j, b_i, b_j))
+    shared = f"""greatest({one_edit(a_first, b_first)} + {one_edit(a_last, b_last)},
+        {one_edit(a_first, b_last)}, {one_edit(a_last, b_first)})"""
+    return f"if({without(*left)} = {without(*right)}, {deletions} - {shared}, NULL)"
+
+
 def _shared_start(left: str, right: str) -> str:
     """How many leading characters two different strings have in common."""
     return f"int(array_position(zip_with(split({left}, ''), split({right}, ''), (x, y) -> x <=> y), false)) - 1"

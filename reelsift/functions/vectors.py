@@ -3,7 +3,7 @@
 
 def dot(left: str, right: str, size: int) -> str:
     """The dot product of two vectors."""
-    return "(" + " + ".join(["0D", *(f"{left}[{i}] * {right}[{i}]" for i in range(size))]) + ")"
+    return "(" + " + ".join(f"get({left}, {i}) * get({right}, {i})" for i in range(size)) + ")"
 
 
 def mean_vector(vector: str, size: int) -> str:

@@ -1,48 +1,69 @@
 """An exact similarity join between query terms and the vocabulary, built on equal keys.
 
-Two words within ``d`` edits share a string made by deleting at most ``d`` characters from each (Bocek et al.,
-2007), so words are joined on those strings. A long word has too many of them. It is cut into three pieces with
-one character between them instead: no edit, not even a swap, can damage two pieces, so one survives two edits,
-at most two places from where it was (Li et al., 2011). Every pair that shares a key is then measured.
+Two words within ``d`` edits share a string made by deleting at most ``d`` characters from each, and the places of
+those deletions tell the distance (Bocek et al., 2007). A long word has too many such strings. It is cut into
+three pieces with one character between them instead: no edit, not even a swap, can damage two pieces, so one
+survives two edits, at most two places from where it was (Li et al., 2011). Only such pairs need measuring.
 """
 
 from pyspark.sql import DataFrame
 
-from reelsift.functions.edit_distance import MAX_EDITS, allowed_edits, similarity, typo_distance
+from reelsift.functions.edit_distance import (
+    MAX_EDITS,
+    allowed_edits,
+    deletion_distance,
+    similarity,
+    typo_distance,
+    without,
+)
 from reelsift.operators.ranking import top_n_per_group
-from reelsift.session import broadcast_if_small, materialize, parallelism, sql
+from reelsift.session import is_small, materialize, sql, task_count
 
 MAX_EXPANSIONS = 50
 
 # Query terms up to this length are matched by deletions, longer ones by pieces.
 SHORT_TERM = 20
 
-_MOST_KEYS_PER_TERM = 1 + SHORT_TERM * (SHORT_TERM + 1) // 2
+QUERY_KEYS_PER_TASK = 500_000
 
 
-def _deletion_keys(word: str, longest: int) -> str:
-    """Delete the characters at places ``i < j``, where place 0 stands for no deletion."""
-    edits = allowed_edits(word)
-    rest = f"concat(left({word}, i - 1), substr({word}, i + 1, j - i - 1), substr({word}, j + 1))"
-    return f"""
-        SELECT w.*, xxhash64({rest}) AS key
-        FROM $words w
-        LATERAL VIEW explode(sequence(0, if({edits} >= 1 AND length({word}) <= {longest}, length({word}), 0))) AS j
-        LATERAL VIEW explode(sequence(0, if({edits} >= 2, greatest(j - 1, 0), 0))) AS i
-        WHERE length({word}) <= {longest}"""
-
+def _keyed(words: DataFrame, word: str, reach: int, slack: int) -> DataFrame:
+    """Each word once per ``key``, with the deleted places ``<word>_i`` and ``<word>_j``, which are null for a piece.
 
-def _piece_keys(word: str, shortest: int, slack: int) -> str:
-    """The pieces of any word up to ``slack`` characters longer or shorter, up to ``slack`` places from home."""
+    Words within ``reach`` of the boundary between short and long get both kinds of key. With ``slack``, the pieces
+    are those of any word up to that much longer or shorter, found up to that far from their place.
+    """
+    length, edits = f"length({word})", allowed_edits(word)
     width = f"int((cut_length - {MAX_EDITS}) DIV {MAX_EDITS + 1})"
-    text = f"substr({word}, greatest(1 + piece * ({width} + 1) + shift, 1), {width})"
-    return f"""
-        SELECT w.*, xxhash64(cut_length, piece, {text}) AS key
-        FROM $words w
-        LATERAL VIEW explode(sequence(length({word}) - {slack}, length({word}) + {slack})) AS cut_length
+    piece = f"substr({word}, greatest(1 + piece * ({width} + 1) + shift, 1), {width})"
+    return sql(
+        f"""
+        SELECT w.*, i AS {word}_i, j AS {word}_j, xxhash64({without(word, "i", "j")}) AS key
+        FROM (SELECT * FROM $words WHERE {length} <= {SHORT_TERM + reach}) w
+        LATERAL VIEW explode(sequence(0, if({edits} >= 1, {length}, 0))) AS j
+        LATERAL VIEW explode(sequence(0, if({edits} >= 2, greatest(j - 1, 0), 0))) AS i
+        UNION ALL
+        SELECT w.*, NULL, NULL, xxhash64(cut_length, piece, {piece})
+        FROM (SELECT * FROM $words WHERE {length} > {SHORT_TERM - reach}) w
+        LATERAL VIEW explode(sequence({length} - {slack}, {length} + {slack})) AS cut_length
         LATERAL VIEW explode(sequence(0, {MAX_EDITS})) AS piece
         LATERAL VIEW explode(sequence(-{slack}, {slack})) AS shift
-        WHERE length({word}) >= {shortest}"""
+        """,
+        words=words,
+    )
+
+
+def _sharing_a_key(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Keys outnumber words some fifty times, which Spark cannot foresee, so the join is sized from a count."""
+    wanted = materialize(query_terms.selectExpr("query_term").distinct())
+    length = f"least(length(query_term), {SHORT_TERM})"
+    ((most_keys,),) = wanted.selectExpr(f"coalesce(sum(1 + {length} * ({length} + 1) DIV 2), 0)").collect()
+    tasks = task_count(wanted.sparkSession, most_keys, QUERY_KEYS_PER_TASK)
+    terms = _keyed(materialize(vocabulary.repartition(tasks)), "term", reach=MAX_EDITS, slack=0)
+    if is_small(most_keys):
+        return terms.join(_keyed(wanted, "query_term", reach=0, slack=MAX_EDITS).hint("broadcast"), "key")
+    queries = _keyed(wanted.repartition(tasks), "query_term", reach=0, slack=MAX_EDITS)
+    return terms.repartition(tasks, "key").join(queries.repartition(tasks, "key").hint("shuffle_hash"), "key")
 
 
 def near_terms(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -50,28 +71,21 @@ def near_terms(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     Adds ``distance`` and ``similarity``. The vocabulary must have one row per term.
     """
-    tasks = parallelism(vocabulary.sparkSession)
-    wanted = materialize(query_terms.selectExpr("query_term").distinct())
-    query_keys = sql(
-        f"{_deletion_keys('query_term', SHORT_TERM)} UNION ALL {_piece_keys('query_term', SHORT_TERM + 1, MAX_EDITS)}",
-        words=wanted,
-    )
-    term_keys = sql(
-        f"{_deletion_keys('term', SHORT_TERM + MAX_EDITS)}"
-        f" UNION ALL {_piece_keys('term', SHORT_TERM + 1 - MAX_EDITS, 0)}",
-        words=vocabulary.repartition(tasks),
-    )
-    # As a generator the costly distance is computed once per pair; as a filter it would run before DISTINCT.
+    allowed = allowed_edits("query_term")
+    by_deletions = deletion_distance(*((word, f"{word}_i", f"{word}_j") for word in ("query_term", "term")))
     return sql(
         f"""
-        SELECT *, {similarity("distance", "query_term", "term")} AS similarity
-        FROM (SELECT DISTINCT * EXCEPT (key) FROM $query_keys JOIN $term_keys USING (key))
-        LATERAL VIEW explode(filter(
-            array({typo_distance("query_term", "term")}), edits -> edits <= {allowed_edits("query_term")}
-        )) AS distance
+        SELECT * EXCEPT (edits), {similarity("distance", "query_term", "term")} AS similarity
+        FROM (
+            SELECT query_term, {", ".join(vocabulary.columns)}, min(edits) AS edits
+            FROM $pairs LATERAL VIEW explode(array({by_deletions})) AS edits
+            WHERE edits IS NULL OR edits <= {allowed}
+            GROUP BY ALL
+        )
+        LATERAL VIEW explode(array(coalesce(edits, {typo_distance("query_term", "term")}))) AS distance
+        WHERE distance <= {allowed}
         """,
-        query_keys=broadcast_if_small(query_keys, wanted.count() * _MOST_KEYS_PER_TERM),
-        term_keys=term_keys,
+        pairs=_sharing_a_key(query_terms, vocabulary),
     )
 
 

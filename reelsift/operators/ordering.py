@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 
 from reelsift.session import materialize, sql
 
+# The first window runs over the summaries, one row per range; the second over the rows of one range.
+_EARLIER_RANGES = "OVER (ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_RANGE_SO_FAR = "OVER (PARTITION BY _range ORDER BY _place ROWS UNBOUNDED PRECEDING)"
+
 
 def _in_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Sorted rows with their ``_range`` and a ``_place`` that rises by one within it.
@@ -22,8 +26,9 @@ def _in_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     )
 
 
-_EARLIER_RANGES = "OVER (ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-_RANGE_SO_FAR = "OVER (PARTITION BY _range ORDER BY _place ROWS UNBOUNDED PRECEDING)"
+def _one_per_task(ranges: DataFrame) -> DataFrame:
+    """Left to itself, a window would hash several ranges into one task."""
+    return ranges.repartitionById(max(1, ranges.rdd.getNumPartitions()), "_range")
 
 
 def with_row_number(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
@@ -43,20 +48,24 @@ def with_row_number(rows: DataFrame, order_by: Sequence[str], name: str) -> Data
 
 def with_running_total(rows: DataFrame, order_by: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add the sum of the column ``amount`` over all rows up to and including each row."""
+    ranges = _in_ranges(rows, order_by)
     return sql(
         f"""
-        SELECT /*+ BROADCAST(starts) */ r.* EXCEPT (_range, _place, _so_far), _so_far + _before AS {name}
-        FROM (SELECT *, sum({amount}) {_RANGE_SO_FAR} AS _so_far FROM $ranges) r
+        SELECT /*+ BROADCAST(starts) */ r.* EXCEPT (_range, _place), _before + sum({amount}) {_RANGE_SO_FAR} AS {name}
+        FROM $spread r
         JOIN (
-            SELECT _range, coalesce(sum(sum({amount})) {_EARLIER_RANGES}, 0) AS _before FROM $ranges GROUP BY _range
-        ) starts ON r._range = starts._range
+            SELECT _range AS _of, coalesce(sum(sum({amount})) {_EARLIER_RANGES}, 0) AS _before
+            FROM $ranges GROUP BY _range
+        ) starts ON _range = _of
         """,
-        ranges=_in_ranges(rows, order_by),
+        ranges=ranges,
+        spread=_one_per_task(ranges),
     )
 
 
 def forward_fill(rows: DataFrame, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Replace each null in ``columns`` by the nearest earlier value of that column, however far back."""
+    ranges = _in_ranges(rows, order_by)
     carried = (
         f"last(max_by({name}, _place) FILTER (WHERE {name} IS NOT NULL), true) {_EARLIER_RANGES} AS _carried_{name}"
         for name in columns
@@ -68,7 +77,8 @@ def forward_fill(rows: DataFrame, order_by: Sequence[str], columns: Sequence[str
     return sql(
         f"""
         SELECT /*+ BROADCAST(carries) */ {", ".join(filled)}
-        FROM $ranges JOIN (SELECT _range, {", ".join(carried)} FROM $ranges GROUP BY _range) carries USING (_range)
+        FROM $spread JOIN (SELECT _range, {", ".join(carried)} FROM $ranges GROUP BY _range) carries USING (_range)
         """,
-        ranges=_in_ranges(rows, order_by),
+        ranges=ranges,
+        spread=_one_per_task(ranges),
     )

@@ -46,15 +46,15 @@ def vocabulary(postings: DataFrame, copies: str = "1") -> DataFrame:
 
 
 def corpus_totals(postings: DataFrame, copies: str = "1") -> DataFrame:
-    """One row: the documents that have a token, all their tokens, and their mean length ``avgdl``."""
-    return sql(
-        """
-        SELECT coalesce(sum(copies), 0) AS doc_count, coalesce(sum(copies * dl), 0) AS token_count,
-               try_divide(sum(copies * dl), sum(copies)) AS avgdl
-        FROM $documents
-        """,
-        documents=postings.selectExpr("doc_id", "dl", f"{copies} AS copies").distinct(),
+    """One row: the documents that have a token, all their tokens, and their mean length ``avgdl``.
+
+    The shares ``tf / dl`` of a document add up to one, which counts documents without shuffling them.
+    """
+    totals = postings.selectExpr(
+        f"coalesce(bigint(rint(sum({copies} * tf / dl))), 0) AS doc_count",
+        f"coalesce(sum({copies} * tf), 0) AS token_count",
     )
+    return totals.selectExpr("*", "try_divide(token_count, doc_count) AS avgdl")
 
 
 @dataclass(frozen=True)

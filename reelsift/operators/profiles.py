@@ -13,6 +13,9 @@ GENRES_PER_USER = 10
 # Every vector has one entry per label, so a catalogue with more labels than this is taken to be damaged.
 MAX_LABELS = 10_000
 
+# A pivot with a column per label is fastest, but Spark compiles it only up to about this width.
+MAX_PIVOT_COLUMNS = 90
+
 
 def genre_labels(catalog: DataFrame) -> list[str]:
     """The distinct labels of the catalogue, sorted by code point."""
@@ -50,14 +53,18 @@ def genre_means(ratings: DataFrame, catalog: DataFrame, top_genres: int | None =
 
 
 def profile_vectors(means: DataFrame, labels: list[str]) -> DataFrame:
-    """``genre_means`` as one dense, unscaled ``profile`` per user, with zero for the labels not among them."""
-    users = sql(
-        """
-        SELECT user_id, map_from_entries(collect_list(struct(genre, mean_rating))) AS means,
-               int(count(*)) AS genre_count
-        FROM $means GROUP BY user_id
+    """``genre_means`` pivoted to one unscaled ``profile`` per user, with zero for the labels not among them."""
+    if len(labels) <= MAX_PIVOT_COLUMNS:
+        entries = (f"sum(if(place = {place}, mean_rating, 0D))" for place in range(1, len(labels) + 1))
+        profile = f"cast(array({', '.join(entries)}) AS array<double>)"
+    else:
+        by_place = "map_from_entries(collect_list(struct(place, mean_rating)) FILTER (WHERE place > 0))"
+        profile = f"transform(sequence(1L, {len(labels)}L), wanted -> coalesce({by_place}[wanted], 0D))"
+    return sql(
+        f"""
+        SELECT user_id, {profile} AS profile, int(count(*)) AS genre_count
+        FROM (SELECT user_id, mean_rating, array_position(_labels, genre) AS place FROM $means)
+        GROUP BY user_id
         """,
-        means=means,
+        means=_with_labels(means, labels),
     )
-    profile = "transform(_labels, label -> coalesce(means[label], 0D)) AS profile"
-    return _with_labels(users, labels).selectExpr("user_id", profile, "genre_count")

@@ -38,7 +38,7 @@ class Queries:
     @classmethod
     def _of_terms(cls, index: TextIndex, requests: DataFrame, terms: str) -> "Queries":
         termed = requests.selectExpr("*", f"{terms} AS terms")
-        texts = sql("SELECT terms, min(query_id) AS text_id FROM $termed GROUP BY terms", termed=termed)
+        texts = materialize(sql("SELECT terms, min(query_id) AS text_id FROM $termed GROUP BY terms", termed=termed))
         words = texts.selectExpr("text_id", "explode(terms) AS query_term")
         # All spellings of a word share the frequency of the commonest, so a rare misprint does not outrank it.
         weights = sql(

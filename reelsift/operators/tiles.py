@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelsift.functions.values import rounded
-from reelsift.functions.vectors import dot
 from reelsift.operators.arrays import to_entries, to_matrix, to_values
 from reelsift.operators.ranking import top_n_per_group
 from reelsift.session import broadcast_if_small, parallelism, small_table, sql
@@ -99,16 +98,18 @@ class Tiles:
         )
 
     def scores(self, size: int) -> DataFrame:
-        """Every pair with both sides' columns, its dot product ``score``, and whether it is ``seen``."""
-        return sql(
-            f"""
-            SELECT /*+ SHUFFLE_HASH(i) */ q.* EXCEPT (tile, vector, seen), i.* EXCEPT (tile, item_vector),
-                   {dot("vector", "item_vector", size)} AS score,
-                   coalesce(array_contains(seen, item_id), false) AS seen
-            FROM $queries q JOIN $items i ON q.tile = i.tile
-            """,
-            queries=self.queries,
-            items=self.items,
+        """Every ``query_id`` with every item's columns, their dot product ``score``, and whether it is ``seen``."""
+        # Entries are taken out of their arrays once per vector, not once per pair.
+        queries, items = (
+            rows.selectExpr("*", *(f"coalesce({vector}[{i}], 0D) AS {vector}_{i}" for i in range(size))).drop(vector)
+            for rows, vector in [(self.queries, "vector"), (self.items, "item_vector")]
+        )
+        carried = [name for name in self.items.columns if name not in ("tile", "item_vector")]
+        return queries.join(items.hint("shuffle_hash"), "tile").selectExpr(
+            "query_id",
+            *carried,
+            " + ".join(f"vector_{i} * item_vector_{i}" for i in range(size)) + " AS score",
+            "coalesce(array_contains(seen, item_id), false) AS seen",
         )
 
     def best(self, k: int, euclidean: bool = False, above: float = -np.inf) -> DataFrame:

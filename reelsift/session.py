@@ -15,6 +15,8 @@ SQL_SETTINGS = {
     # A blockbuster or a shared account can hold a third of a table. Joins here keep such keys on a side
     # that Spark can split; this makes it split them even when that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting when every partition of one side has been measured at under this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM's own Unicode case tables give the same lower case and need no ten-second warm-up.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

@@ -4,32 +4,80 @@ import os
 
 import pytest
 
-from reelsift.session import build_session
+from reelsift import session
+from reelsift.operators import factorization, neighbors, points, profiles, retrieval, skew, tiles
 from reelsift.sources.store import Store
+from tests import odd_rows
+from tests.helpers import write_tables
+
+SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("reelsift-tests", "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"})
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    started = session.build_session("reelsift-tests", "local[*]", SETTINGS)
+    started.sparkContext.setLogLevel("ERROR")
+    return started
+
+
+def _tables(scale):
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_dir(tmp_path_factory):
+    """About 1,200 movies and users, and the odd rows."""
+    return write_tables(tmp_path_factory.mktemp("tables"), odd_rows.ROWS, on_top_of=_tables("sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def tiny_dir(tmp_path_factory):
+    """About 120 movies and users, and the odd rows."""
+    return write_tables(tmp_path_factory.mktemp("tables"), odd_rows.ROWS, on_top_of=_tables("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    """About 12,000 movies and users."""
+    return _tables("sf0.1")
 
 
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings for the length of one test."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch, settings):
+    """Lower every size limit, so that small tables take the paths that are meant for large ones."""
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "SLICE_ROWS", 20)
+    monkeypatch.setattr(retrieval, "PRUNE_FROM_PAIRS", 0)
+    monkeypatch.setattr(profiles, "MAX_PIVOT_COLUMNS", 0)
+    monkeypatch.setattr(points, "MOST_PER_TASK", 400)
+    monkeypatch.setattr(points, "MERGE_WIDTH", 3)
+    monkeypatch.setattr(factorization, "COLUMNS_PER_BLOCK", 400)
+    monkeypatch.setattr(tiles, "ITEMS_PER_PART", 150)
+    monkeypatch.setattr(tiles, "QUERIES_PER_SLICE", 700)
+    monkeypatch.setattr(tiles, "PAIR_TILE_SIDE", 50)
+    monkeypatch.setattr(neighbors, "EXACT_UP_TO_PAIRS", 0)
+    monkeypatch.setattr(neighbors, "ITEMS_PER_CELL", 100)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

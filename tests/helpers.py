@@ -3,10 +3,36 @@
 import math
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from reelsift.sources.inputs import INPUT_SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "BOOLEAN": "boolean"}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def write_tables(folder, rows, on_top_of=None):
+    """Write all input tables to a folder: the given rows of each, after those of another folder if one is named."""
+    for name, declared in INPUT_SCHEMAS.items():
+        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in map(str.split, declared.split(", "))})
+        table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows.get(name, [])], schema)
+        if on_top_of:
+            table = pa.concat_tables([pq.read_table(f"{on_top_of}/{name}.parquet").cast(schema), table])
+        pq.write_table(table, f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def keyed_matrix(rows):
+    """From rows that start with an id and a vector: the sorted ids, and the matrix of their vectors."""
+    ordered = sorted(rows, key=lambda row: row[0])
+    return np.array([row[0] for row in ordered]), np.array([row[1] for row in ordered])
 
 
 def tuples(frame):
