@@ -28,19 +28,40 @@ def train_ranker(store: Store, positives: DataFrame, seed: int = 0) -> tuple[Dat
     return store["user_factors"].replace(users), store["movie_factors"].replace(movies)
 
 
+def train_ranker_by_item_key(
+    store: Store, positives: DataFrame, catalog: DataFrame, seed: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """``train_ranker`` with all movies of one ``item_key`` as one item. Each of them gets its factors, rated or not."""
+    items = sql(
+        """
+        SELECT movie_id, item_id
+        FROM $features
+        JOIN (SELECT item_key, min(movie_id) AS item_id FROM $features GROUP BY item_key) USING (item_key)
+        """,
+        features=save_item_features(store, catalog, seed),
+    )
+    pooled = materialize(positives.join(items, "movie_id").selectExpr("user_id", "item_id AS movie_id").distinct())
+    users, by_item = models.train_ranker(pooled, seed, save=store["ranker_epochs"].replace)
+    movies = items.join(by_item.withColumnRenamed("movie_id", "item_id"), "item_id").drop("item_id")
+    return store["user_factors"].replace(users), store["movie_factors"].replace(movies)
+
+
 def fold_in_users(store: Store, positives: DataFrame, seed: int = 0) -> DataFrame:
     """Add factors for the users of ``positives`` who have none yet, and return those. No stored vector changes."""
     newcomers = positives.join(store["user_factors"].read(), "user_id", "left_anti")
     return store["user_factors"].upsert(models.fold_in(newcomers, store["movie_factors"].read(), seed))
 
 
-def add_predictions(store: Store, seed: int = 0, tag: str = "") -> DataFrame:
-    """Publish item features, train the ranker on the stored index, and merge a score for every pair into it."""
+def add_predictions(store: Store, seed: int = 0, tag: str = "", top: int | None = None) -> DataFrame:
+    """Publish item features, train the ranker on the stored index, and merge a score for every pair into it.
+
+    With ``top``, new rows are added only for that many movies per user, the best that they have not rated.
+    """
     index, catalog = store["ratings_index"].read(), store["movies"].read()
-    if not (tag and store["item_features"].has(tag)):
+    if not store["item_features"].has(tag):
         save_item_features(store, catalog, seed, tag)
     users, movies = train_ranker(store, materialize(in_catalog(rated_rows(index), catalog).selectExpr(*PAIR)), seed)
-    return store["ratings_index"].replace(predictions.with_predictions(index, catalog, users, movies), tag)
+    return store["ratings_index"].replace(predictions.with_predictions(index, catalog, users, movies, top), tag)
 
 
 def recommend(store: Store, positives: DataFrame, k: int = predictions.RECOMMENDATIONS, seed: int = 0) -> DataFrame:

@@ -16,6 +16,8 @@ from reelsift.sources.store import Store
 # The movies whose ratings the content ranker is tested on; it learns from all the others.
 TEST_MOVIES = "movie_id % 5 = 0"
 
+NEW_ROWS_PER_USER = 20
+
 
 def _positive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(datasets.positives(spark, data_dir).selectExpr(*PAIR))
@@ -27,6 +29,13 @@ def train_pairwise_ranker(spark: SparkSession, data_dir: str, seed: int = 0) ->
     return recommending.as_entities(users, movies)
 
 
+def train_ranker_by_item_key(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The ranker trained with the feature text as a movie's identity, so that duplicate entries pool their ratings."""
+    positives, catalog = datasets.positives(spark, data_dir), read_catalog(spark, data_dir)
+    users, movies = recommending.train_ranker_by_item_key(Store.scratch(spark), positives, catalog, seed)
+    return recommending.as_entities(users, movies)
+
+
 def fold_in_feed_users(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Movie factors learnt from the history, and factors fitted to them for the newcomers in the live feed."""
     store = Store.scratch(spark)
@@ -77,6 +86,12 @@ def prediction_enrich(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
     return index.selectExpr("user_id", "movie_id", "title", "rating", "predicted_rating")
 
 
+def top_prediction_enrich(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The ratings index with every row scored by the ranker, and new rows for each user's twenty best movies."""
+    index = recommending.add_predictions(datasets.loaded_store(spark, data_dir), seed, top=NEW_ROWS_PER_USER)
+    return index.selectExpr("user_id", "movie_id", "title", "rating", "predicted_rating")
+
+
 def refresh_and_search(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The answers to all requests, plain and personalised, after loading and both enrichments."""
     return refresh(spark, data_dir, Store.scratch(spark).folder, seed)

@@ -44,6 +44,7 @@ SCHEMAS = {
     "metrics": "job string, metric string, value double",
     # Streams
     "rating_log": f"line_no bigint, file_name string, {_RATING}, title string, known_movie boolean",
+    "rating_log_rejects": f"{LINE_SCHEMA}, status string",
     "index_events": f"{_RATING}, event_id bigint",
     "profile_events": f"{_RATING}, event_id bigint",
     "starting_ratings": f"{_PAIR}, rating double",

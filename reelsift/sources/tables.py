@@ -54,7 +54,7 @@ class Table:
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return any(write.tag == tag for write in self.writes())
+        return self._tagged(self.writes(), tag) is not None
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -95,7 +95,7 @@ class Table:
         if not writes:
             self.create_if_absent()
             writes = self.writes()
-        elif len(self._live(writes)) > MAX_CHANGE_SETS:
+        elif len(self._live(writes)) > MAX_CHANGE_SETS and not self._tagged(writes, tag):
             self.replace(self.read())
             writes = self.writes()
         changes = rows.selectExpr("*", "false AS _deleted")
@@ -104,6 +104,10 @@ class Table:
         stored = self._write(writes, "changes", changes.selectExpr("*", f"{writes[-1].number + 1} AS _write"), tag)
         return stored.where("NOT _deleted").drop("_deleted", "_write")
 
+    @staticmethod
+    def _tagged(writes: list[Write], tag: str) -> Write | None:
+        return next((write for write in writes if tag and write.tag == tag), None)
+
     @staticmethod
     def _live(writes: list[Write]) -> list[Write]:
         snapshots = [place for place, write in enumerate(writes) if write.kind == "snapshot"]
@@ -115,7 +119,7 @@ class Table:
     def _write(self, writes: list[Write], kind: str, rows: DataFrame, tag: str) -> DataFrame:
         if not re.fullmatch(r"[\w-]*", tag):
             raise ValueError(f"A tag may hold only letters, digits, '_' and '-': {tag!r}")
-        write = next((earlier for earlier in writes if tag and earlier.tag == tag), None)
+        write = self._tagged(writes, tag)
         if write is None:
             number = writes[-1].number + 1 if writes else 1
             write = Write(number, kind, tag, f"{self.path}/{number:06d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}")

@@ -11,7 +11,7 @@ from reelsift.streaming.runner import BatchHandler
 
 
 def rating_line_loader(store: Store, catalog: DataFrame) -> BatchHandler:
-    """Append good rating lines, with their titles, to ``rating_log`` and the others to ``rejected_rating_lines``."""
+    """Append good rating lines, with their titles, to ``rating_log`` and the others to ``rating_log_rejects``."""
     store["rating_log"].create_if_absent()
 
     def handle(lines: DataFrame, tag: str) -> None:
@@ -24,7 +24,7 @@ def rating_line_loader(store: Store, catalog: DataFrame) -> BatchHandler:
             ratings=records.accepted(parsed),
             catalog=catalog,
         )
-        store["rejected_rating_lines"].append(records.rejected(parsed), tag)
+        store["rating_log_rejects"].append(records.rejected(parsed), tag)
         store["rating_log"].append(titled, tag)
 
     return handle

@@ -7,7 +7,8 @@ import pytest
 from reelsift import session
 from reelsift.operators import factorization, neighbors, points, profiles, retrieval, skew, tiles
 from reelsift.sources.store import Store
-from tests import odd_rows
+from reelsift.sources.tables import Table
+from tests import odd_rows, six_movies
 from tests.helpers import write_tables
 
 SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
@@ -42,6 +43,30 @@ def large_dir():
     return _tables("sf0.1")
 
 
+@pytest.fixture(scope="session")
+def six_dir(tmp_path_factory):
+    """Six movies and four users: few enough to work results out by hand."""
+    return write_tables(tmp_path_factory.mktemp("tables"), six_movies.ROWS)
+
+
+@pytest.fixture
+def fail_once(monkeypatch):
+    """A function that makes the next write to a table whose tag has a given ending fail half-way through."""
+    write, pending = Table._write, []
+
+    def write_or_fail(table, writes, kind, rows, tag):
+        due = [fault for fault in pending if table.path.endswith(f"/{fault[0]}") and tag.endswith(fault[1])]
+        if due:
+            pending.remove(due[0])
+            broken = table.spark.range(1).selectExpr("string(raise_error('stopped for the test')) AS broken")
+            rows = rows.unionByName(broken, allowMissingColumns=True)
+        return write(table, writes, kind, rows, tag)
+
+    monkeypatch.setattr(Table, "_write", write_or_fail)
+    yield lambda table, ending="": pending.append((table, ending))
+    assert not pending
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -1,6 +1,9 @@
 """Building small tables and comparing results."""
 
+import contextlib
+import io
 import math
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -40,6 +43,14 @@ def tuples(frame):
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def executed_plan(frame):
+    """Run a DataFrame and return the physical plan that Spark settled on."""
+    frame.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def relation(data_dir, statement):
     """A DuckDB relation over the input tables of a folder."""
     connection = duckdb.connect()
@@ -67,12 +78,16 @@ def _same(left, right):
     return left == right
 
 
+def _counted(rows):
+    return Counter(tuple([tuple(value) if type(value) is list else value for value in row]) for row in rows)
+
+
 def assert_same_rows(actual, wanted):
     """Compare two lists of rows in any order, allowing for floating-point noise."""
-    actual, wanted = sorted(actual, key=_sort_key), sorted(wanted, key=_sort_key)
-    for left, right in zip(actual, wanted):
-        assert left == right or _same(left, right), f"{left} != {right}"
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
+    actual, wanted = _counted(actual), _counted(wanted)
+    for left, right in zip(*(sorted(rest.elements(), key=_sort_key) for rest in (actual - wanted, wanted - actual))):
+        assert _same(left, right), f"{left} != {right}"
 
 
 def assert_matches_sql(frame, data_dir, statement):
