@@ -124,7 +124,7 @@ class Factorization:
             copies = []
             for side in (ROW, COLUMN) if move_columns else (ROW,):
                 weights, used = sides[side].pairs.astype(float), sides[side].pairs > 0
-                trained = [np.full(len(used), side), ids[side], weights, from_matrix(sides[side].entries.T)]
+                trained = [np.full(len(used), side), ids[side], weights, from_matrix(sides[side].vectors)]
                 copies.append(pa.table(trained, schema=_COPIES).filter(used))
             return pa.concat_tables(copies)
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # Pairs handled at once, few enough for their vectors to stay in the processor's cache.
-_CHUNK = 8192
+_CHUNK = 4096
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -52,21 +52,28 @@ class Side:
     """The row or column vectors of a cell, moved by AdaGrad with one rate per vector."""
 
     def __init__(self, vectors: np.ndarray, pairs: np.ndarray, objective: Objective):
-        self.entries = np.array(vectors.T, dtype=np.float32, order="C")
-        self.pairs = pairs
-        self.decay = ((objective.penalty + objective.pair_penalty * pairs) / objective.steps_per_epoch).astype("f4")
-        self.gradient = np.zeros_like(self.entries)
-        self.history = np.full(len(vectors), 1e-8, dtype=np.float32)
+        self.rank, self.pairs = vectors.shape[1], pairs
+        self.entries = np.pad(vectors.astype(np.float32), [(0, 0), (0, self.rank % 2)])
+        self._decay = ((objective.penalty + objective.pair_penalty * pairs) / objective.steps_per_epoch).astype("f4")
+        self._gradient = np.zeros_like(self.entries)
+        self._history = np.full(len(vectors), 1e-8, dtype=np.float32)
+
+    @property
+    def vectors(self) -> np.ndarray:
+        return self.entries[:, : self.rank]
 
     def add_gradient(self, places: np.ndarray, parts: np.ndarray) -> None:
-        for total, part in zip(self.gradient, parts):
-            np.add.at(total, places.ravel(), part.ravel())
+        """Scattered additions dominate training. Reading two entries as one complex number halves their count."""
+        total = self._gradient.view(np.complex64)
+        targets = places.reshape(-1, 1) * total.shape[1] + np.arange(total.shape[1])
+        np.add.at(total.ravel(), targets.ravel(), parts.ravel().view(np.complex64))
 
     def step(self, size: float) -> None:
-        self.gradient -= self.decay * self.entries
-        self.history += np.einsum("dn,dn->n", self.gradient, self.gradient) / len(self.gradient)
-        self.entries += self.gradient * (size / np.sqrt(self.history))
-        self.gradient.fill(0)
+        self._gradient -= self._decay[:, None] * self.entries
+        self._history += np.einsum("nd,nd->n", self._gradient, self._gradient) / self.rank
+        self._gradient *= (size / np.sqrt(self._history))[:, None]
+        self.entries += self._gradient
+        self._gradient.fill(0)
 
 
 def train_cell(
@@ -98,11 +105,12 @@ def train_cell(
             batch = np.flatnonzero(step_of == step)
             for chunk in np.array_split(batch, len(batch) // _CHUNK + 1):
                 row, column = row_of[chunk], compared.take(chunk, axis=1)
-                left, right = rows.entries.take(row, axis=1), columns.entries.take(column, axis=1)
-                slopes = objective.slopes(np.einsum("dn,dkn->kn", left, right), usable[:, chunk], values[chunk])
-                rows.add_gradient(row, np.einsum("kn,dkn->dn", slopes, right))
+                left, right = rows.entries.take(row, axis=0), columns.entries.take(column, axis=0)
+                scores = np.einsum("nd,knd->kn", left, right)
+                slopes = objective.slopes(scores, usable[:, chunk], values[chunk]).astype(np.float32)
+                rows.add_gradient(row, np.einsum("kn,knd->nd", slopes, right))
                 if move_columns:
-                    columns.add_gradient(column, left[:, None, :] * slopes)
+                    columns.add_gradient(column, np.einsum("kn,nd->knd", slopes, left))
             rows.step(step_size)
             if move_columns:
                 columns.step(step_size)

@@ -1,148 +1,13 @@
-"""Approximate best matches between two tables of vectors, through an inverted file (Jégou et al., 2011).
+"""Similar users and similar movies."""
 
-Items are clustered into cells, and a query visits only the cells whose centre suits it nearly as well as the best
-one. How near is enough is not guessed: some queries are answered exactly first, and the margin is set so that
-they would find the wanted share of their true matches. Scores are always exact; only the choice is approximate.
-"""
-
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelsift.functions.values import rounded
 from reelsift.functions.vectors import unit_vector
-from reelsift.operators import kmeans, tiles
-from reelsift.operators.arrays import to_matrix
-from reelsift.operators.kmeans import nearest
-from reelsift.operators.points import Points
 from reelsift.operators.ranking import top_n_per_group
-from reelsift.operators.tiles import Tiles
+from reelsift.operators.vector_search import approximate_best
 from reelsift.session import materialize, sql
 
-RECALL = 0.96
-
-# Up to this many pairs, scoring all of them takes less time than building the cells.
-EXACT_UP_TO_PAIRS = 20_000_000_000
-
-ITEMS_PER_CELL = 4096
-MAX_CELLS = 65_536
-
-# Lloyd's iterations spent on the cells, and the number of queries that are answered exactly to set the margin.
-CELL_ITERATIONS = 4
-TRIAL_QUERIES = 400
-
-_CHUNK_ENTRIES = 1 << 20
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """Cell centres, and into how many parts each cell is split to bound a tile."""
-
-    centers: np.ndarray
-    parts: np.ndarray
-    euclidean: bool
-
-    def shortfall(self, queries: np.ndarray) -> np.ndarray:
-        """How much worse each cell's centre suits each query than the best one does."""
-        products, lengths = queries @ self.centers.T, np.square(queries).sum(axis=1, keepdims=True)
-        if self.euclidean:
-            misfit = np.sqrt(np.maximum(lengths - 2 * products + np.square(self.centers).sum(axis=1), 0))
-        else:
-            misfit = -products / np.sqrt(lengths + 1e-300)
-        return misfit - misfit.min(axis=1, keepdims=True)
-
-    def homes(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each item's row and its one cell."""
-        return np.arange(len(items)), nearest(items, self.centers)[0]
-
-    def visits(self, queries: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
-        """The row and the cell of every visit that these queries make."""
-        step = _CHUNK_ENTRIES // len(self.centers) + 1
-        found = [
-            np.argwhere(self.shortfall(queries[first : first + step]) <= margin) + [first, 0]
-            for first in range(0, len(queries), step)
-        ]
-        return tuple(np.vstack(found).T)
-
-
-def _cells_around(items: DataFrame, euclidean: bool, seed: int) -> _Cells:
-    with Points(items, "vector", seed) as points:
-        wanted = min(math.ceil(points.count / ITEMS_PER_CELL), 4 * math.isqrt(points.count), MAX_CELLS)
-        (clustering,) = kmeans.measure(points, [points.draw(wanted)])
-        for _ in range(CELL_ITERATIONS):
-            (clustering,) = kmeans.measure(points, [clustering.recentered().centers])
-    used = clustering.sizes > 0
-    parts = np.ceil(clustering.sizes[used] / tiles.ITEMS_PER_PART).astype(np.int32)
-    return _Cells(clustering.centers[used], parts, euclidean)
-
-
-def _route(rows: DataFrame, parts: np.ndarray, choose: Callable[[np.ndarray], tuple]) -> DataFrame:
-    """Repeat each row for the cells that ``choose`` gives it, with the cell's ``first_part`` and ``parts``."""
-    first_parts = np.cumsum(parts, dtype=np.int32) - parts
-
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, cell = choose(to_matrix(batch["vector"]))
-            routed = batch.take(row).append_column("first_part", pa.array(first_parts[cell]))
-            yield routed.append_column("parts", pa.array(parts[cell]))
-
-    return rows.mapInArrow(add_cells, f"{rows.schema.toDDL()}, first_part int, parts int")
-
-
-def _margin(cells: _Cells, queries: DataFrame, items: DataFrame, seen: DataFrame | None, k: int, seed: int) -> float:
-    trial = materialize(
-        sql(f"SELECT * FROM $queries ORDER BY xxhash64(query_id, {seed}L) LIMIT {TRIAL_QUERIES}", queries=queries)
-    )
-    trial_seen = None if seen is None else seen.join(trial.hint("broadcast"), "query_id", "left_semi")
-    truth = sql(
-        """
-        SELECT /*+ BROADCAST(b, q) */ q.vector AS query, i.vector AS item
-        FROM $items i JOIN $best b USING (item_id) JOIN $trial q USING (query_id)
-        WHERE q.vector != i.vector
-        """,
-        best=Tiles.covering(trial, items, trial_seen).best(k, cells.euclidean),
-        trial=trial,
-        items=items,
-    ).toArrow()
-    if not len(truth):
-        return 0.0
-    needed = [
-        cells.shortfall(query[None])[0, home]
-        for query, home in zip(to_matrix(truth["query"]), cells.homes(to_matrix(truth["item"]))[1])
-    ]
-    return float(np.quantile(needed, RECALL, method="higher"))
-
-
-def approximate_best(
-    queries: DataFrame, items: DataFrame, k: int, seen: DataFrame | None = None, euclidean: bool = False, seed: int = 0
-) -> DataFrame:
-    """Like ``Tiles.best`` over stored or materialised tables, finding about ``RECALL`` of the true matches.
-
-    Every query gets ``k`` items if it has that many: one whose cells hold too few is answered exactly.
-    """
-    if queries.count() * items.count() <= EXACT_UP_TO_PAIRS:
-        return Tiles.covering(queries, items, seen).best(k, euclidean)
-    cells = _cells_around(items, euclidean, seed)
-    margin = _margin(cells, queries, items, seen, k, seed) + 1e-9
-    with Points(queries, "vector") as points:
-        visitors = points.total(lambda block: np.bincount(cells.visits(block, margin)[1], minlength=len(cells.parts)))
-    visits = _route(queries, cells.parts, lambda block: cells.visits(block, margin)).selectExpr(
-        "query_id", "vector", "explode(sequence(first_part, first_part + parts - 1)) AS part"
-    )
-    housed = _route(items, cells.parts, cells.homes).selectExpr(
-        "item_id", "vector", "first_part + int(pmod(xxhash64(item_id), parts)) AS part"
-    )
-    slices = [tiles.slices_for(count) for count in np.repeat(visitors, cells.parts)]
-    found = materialize(Tiles.of_parts(visits, housed, slices, seen, tiles_per_task=4).best(k, euclidean))
-    short = materialize(queries.join(found.where(f"rank = {k}"), "query_id", "left_anti"))
-    if short.isEmpty():
-        return found
-    return found.join(short, "query_id", "left_anti").unionByName(Tiles.covering(short, items, seen).best(k, euclidean))
-
 
 def nearest_others(rows: DataFrame, k: int = 10, seed: int = 0) -> DataFrame:
     """For each row (``id``, ``vector``) of a stored table, about its ``k`` nearest other rows and their ``distance``.
@@ -150,7 +15,8 @@ def nearest_others(rows: DataFrame, k: int = 10, seed: int = 0) -> DataFrame:
     Equal vectors are looked up once, and only ``k + 1`` of them can be anyone's neighbours, so a large group of
     copies costs no more than a small one.
     """
-    copies = materialize(top_n_per_group(rows, "vector", "id", k + 1))
+    # The hash only makes sorting cheap; the vector itself still decides what is equal.
+    copies = materialize(top_n_per_group(rows, "xxhash64(vector), vector", "id", k + 1))
     queries = copies.where("rank = 1").selectExpr("id AS query_id", "vector")
     others = sql(
         """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from reelsift.functions.relevance import inverse_frequency, term_impact
 from reelsift.functions.text import tokens
+from reelsift.operators.ranking import top_n_per_group
 from reelsift.session import materialize, sql
 
 
@@ -14,6 +15,22 @@ def movie_documents(catalog: DataFrame) -> DataFrame:
     return catalog.selectExpr("movie_id AS doc_id", "title")
 
 
+def leading_movie_documents(catalog: DataFrame, k: int) -> DataFrame:
+    """The documents that can be among ``k`` results: movies with one title always tie, so only its first ``k``.
+
+    The first stands for all ``copies`` of the title and the others for none, which keeps term statistics whole.
+    """
+    return sql(
+        """
+        SELECT movie_id AS doc_id, title, if(rank = 1, coalesce(movies, 1), 0) AS copies
+        FROM $leading
+        LEFT JOIN (SELECT title, count(*) AS movies FROM $catalog GROUP BY title HAVING count(*) > 1) USING (title)
+        """,
+        leading=top_n_per_group(catalog, "title", "movie_id", k),
+        catalog=catalog,
+    )
+
+
 def postings(documents: DataFrame) -> DataFrame:
     """One row per document and distinct ``term``, with its count ``tf`` and the document's token count ``dl``.
 

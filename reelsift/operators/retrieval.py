@@ -17,10 +17,14 @@ from reelsift.session import broadcast_if_small, is_small, materialize, sql, tas
 # Below this many pairs of query and posting, adding all of them up is quicker than working out which to skip.
 PRUNE_FROM_PAIRS = 4_000_000
 
-PAIRS_PER_TASK = 4_000_000
+PAIRS_PER_TASK = 1_000_000
 
-# Skipping a list costs a lookup per candidate, so only a list with this share of its query's postings is skipped.
-LONG_LIST_SHARE = 0.125
+# Skipping a list costs a lookup per candidate. It pays only for a query's few longest lists, and only if they
+# hold this share of its postings; the others are joined in full.
+MAX_SKIPPED = 4
+LONG_LIST_SHARE = 0.05
+
+_LONGEST_FIRST = "PARTITION BY text_id ORDER BY list_length DESC, term"
 
 # Scores further apart than this cannot tie at six decimals.
 _TIE_MARGIN = 2e-6
@@ -86,6 +90,30 @@ def _list_bounds(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _skip_plan(weights: TermWeights, bounds: DataFrame) -> DataFrame:
+    """Each query's terms, longest list first, with the query's ``bar`` and whether the list's tail is ``skipped``."""
+    return sql(
+        f"""
+        SELECT text_id, term, weight, list_length, head_length, bar, ceiling, place,
+               worthwhile AND sum(if(worthwhile, ceiling, 0)) OVER longest_first < bar AS skipped
+        FROM (
+            SELECT *, tail_best IS NOT NULL AND place <= {MAX_SKIPPED}
+                          AND list_length >= {LONG_LIST_SHARE}D * query_length AS worthwhile
+            FROM (
+                SELECT *, weight * greatest(tail_best, 0) AS ceiling, row_number() OVER longest_first AS place,
+                       sum(list_length) OVER query AS query_length,
+                       max(if(kth_best > 0, weight * kth_best, double('-Infinity'))) OVER query - {_TIE_MARGIN}D AS bar
+                FROM $weights LEFT JOIN $bounds USING (term)
+                WINDOW query AS (PARTITION BY text_id), longest_first AS ({_LONGEST_FIRST})
+            )
+        )
+        WINDOW longest_first AS ({_LONGEST_FIRST})
+        """,
+        weights=weights.rows,
+        bounds=bounds,
+    )
+
+
 def _contenders(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
     """Exact scores of all documents that can be among the ``k`` best, by MaxScore (Turtle and Flood, 1995).
 
@@ -94,25 +122,7 @@ def _contenders(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
     for the documents that the other lists bring in.
     """
     bounds = materialize(_list_bounds(weights, impacts, k))
-    plan = materialize(
-        sql(
-            f"""
-            SELECT text_id, term, weight, list_length, head_length, bar,
-                   is_long AND sum(if(is_long, weight * greatest(tail_best, 0), 0))
-                       OVER (PARTITION BY text_id ORDER BY list_length DESC, term) < bar AS skipped
-            FROM (
-                SELECT *, max(if(kth_best > 0, weight * kth_best, double('-Infinity'))) OVER query
-                           - {_TIE_MARGIN}D AS bar,
-                       tail_best IS NOT NULL
-                           AND list_length >= {LONG_LIST_SHARE}D * sum(list_length) OVER query AS is_long
-                FROM $weights LEFT JOIN $bounds USING (term)
-                WINDOW query AS (PARTITION BY text_id)
-            )
-            """,
-            weights=weights.rows,
-            bounds=bounds,
-        )
-    )
+    plan = materialize(_skip_plan(weights, bounds))
     joined_lists = sql(
         """
         SELECT text_id, term, false AS in_tail, weight, coalesce(head_length, list_length) AS list_length FROM $plan
@@ -132,27 +142,29 @@ def _contenders(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
     )
     queries = sql(
         """
-        SELECT text_id, first(bar) AS bar, collect_list(struct(term, weight)) FILTER (WHERE skipped) AS skipped
+        SELECT text_id, first(bar) AS bar, sum(if(skipped, ceiling, 0)) AS slack,
+               collect_list(struct(term, weight)) FILTER (WHERE skipped) AS skipped
         FROM $plan GROUP BY text_id
         """,
         plan=plan,
     )
+    lookups = (f"coalesce(get(skipped, {n}).weight * tails[get(skipped, {n}).term], 0)" for n in range(MAX_SKIPPED))
     return sql(
-        """
+        f"""
         SELECT text_id, doc_id, score
         FROM (
-            SELECT /*+ SHUFFLE_HASH(documents) */ text_id, doc_id, bar,
-                   aggregate(skipped, score, (total, s) -> total + s.weight * coalesce(tails[s.term], 0)) AS score
-            FROM $partial
+            SELECT text_id, doc_id, bar, score + {" + ".join(lookups)} AS score
+            FROM (SELECT * FROM $partial JOIN $queries USING (text_id) WHERE score + slack >= bar)
             LEFT JOIN (
                 SELECT doc_id, map_from_entries(collect_list(struct(term, impact))) AS tails
-                FROM $tiered WHERE in_tail GROUP BY doc_id
+                FROM $tiered LEFT SEMI JOIN (SELECT DISTINCT term FROM $plan WHERE skipped) USING (term)
+                WHERE in_tail GROUP BY doc_id
             ) documents USING (doc_id)
-            JOIN $queries USING (text_id)
         )
         WHERE score >= bar
         """,
         partial=_add_up(TermWeights.of(joined_lists), tiered, ["term", "in_tail"]),
         tiered=tiered,
-        queries=broadcast_if_small(queries, weights.count),
+        plan=plan,
+        queries=broadcast_if_small(queries, plan.where("place = 1").count()),
     )

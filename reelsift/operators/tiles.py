@@ -28,7 +28,7 @@ PAIR_TILES_PER_TASK = 16
 
 # Scores computed at once inside a task, and the stripes into which one query's scores are folded.
 _CHUNK_ENTRIES = 1 << 21
-_STRIPES = 128
+_STRIPES = 256
 
 # Scores closer than this are equal but for the order of summation.
 _NOISE = 1e-11

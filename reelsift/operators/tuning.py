@@ -16,7 +16,7 @@ from reelsift.functions.relevance import SIGNALS, Blend
 from reelsift.operators.arrays import to_entries
 from reelsift.operators.personalized import DEFAULT_BLEND, PersonalizedSearch, TitleCorpus
 from reelsift.operators.ratings import DERIVED_SIGNALS, with_signal_columns
-from reelsift.session import materialize, small_table, sql
+from reelsift.session import materialize, parallelism, small_table, sql
 
 WEIGHTS = ("user", *SIGNALS)
 
@@ -99,9 +99,12 @@ def reciprocal_ranks(pages: DataFrame, blends: list[Blend]) -> DataFrame:
                 totals[tested] += 1 / (1 + (scores[~good] >= scores[good].max(axis=0)).sum(axis=0))
                 counts[tested] += 1
             tested, choice = np.indices(totals.shape).reshape(2, -1)
-            yield pa.record_batch({"tested": tested, "choice": choice, "pages": counts[tested], "total": totals.ravel()})
+            yield pa.record_batch(
+                {"tested": tested, "choice": choice, "pages": counts[tested], "total": totals.ravel()}
+            )
 
-    split = pages.selectExpr(f"int(pmod(xxhash64(user_id), {TEST_ONE_IN}) = 0) AS tested", "liked", "terms")
+    tested = f"int(pmod(xxhash64(user_id), {TEST_ONE_IN}) = 0) AS tested"
+    split = pages.selectExpr(tested, "liked", "terms").repartition(parallelism(pages.sparkSession))
     return sql(
         """
         SELECT choice, boolean(tested) AS tested, sum(pages) AS pages, sum(total) / sum(pages) AS mrr

@@ -48,7 +48,8 @@ def share_beaten(scores, others):
 
 def mean_auc(scores, positive):
     """Over the rows of a score matrix that have both kinds of column: how often a positive beats another."""
-    return np.mean([share_beaten(row[own], row[~own]) for row, own in zip(scores, positive) if 0 < own.sum() < len(own)])
+    mixed = positive.any(axis=1) & ~positive.all(axis=1)
+    return np.mean([share_beaten(row[own], row[~own]) for row, own in zip(scores[mixed], positive[mixed])])
 
 
 def pair_mask(pairs, user_ids, movie_ids):

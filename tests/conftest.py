@@ -5,7 +5,7 @@ import os
 import pytest
 
 from reelsift import session
-from reelsift.operators import factorization, neighbors, points, profiles, retrieval, skew, tiles
+from reelsift.operators import factorization, points, profiles, retrieval, skew, tiles, vector_search
 from reelsift.sources.store import Store
 from reelsift.sources.tables import Table
 from tests import odd_rows, six_movies
@@ -103,6 +103,7 @@ def as_if_huge(monkeypatch, settings):
     monkeypatch.setattr(tiles, "ITEMS_PER_PART", 150)
     monkeypatch.setattr(tiles, "QUERIES_PER_SLICE", 700)
     monkeypatch.setattr(tiles, "PAIR_TILE_SIDE", 50)
-    monkeypatch.setattr(neighbors, "EXACT_UP_TO_PAIRS", 0)
-    monkeypatch.setattr(neighbors, "ITEMS_PER_CELL", 100)
+    monkeypatch.setattr(vector_search, "SCORE_ALL_UP_TO", 0)
+    monkeypatch.setattr(vector_search, "ITEMS_PER_CELL", 100)
+    monkeypatch.setattr(vector_search, "VISIT_COST", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -92,7 +92,8 @@ def test_cluster_means_are_those_worked_out_by_hand_and_a_rerun_changes_nothing(
     index = clustering.add_cluster_means(store, k=2)
     means = {(0, 1): {1: 4.5, 2: 3.0, 3: 2.0}, (2, 3): {3: 4.5, 4: 3.5, 5: 4.5}}
     wanted = [(user, *mean) for users in means for user in users for mean in means[users].items()]
-    assert_same_rows(tuples(index.select("user_id", "movie_id", "cluster_mean")), [*wanted, (3, 99, None), (None, 6, None)])
+    untouched = [(3, 99, None), (None, 6, None)]
+    assert_same_rows(tuples(index.select("user_id", "movie_id", "cluster_mean")), wanted + untouched)
     added = index.where("outcome = 'added' AND rating IS NULL AND title IS NOT NULL").select("user_id", "movie_id")
     assert_same_rows(tuples(added), [(0, 2), (1, 3), (3, 3), (3, 4)])
     before = tuples(store["ratings_index"].read())

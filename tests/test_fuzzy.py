@@ -36,7 +36,8 @@ def all_words(letters, lengths):
 
 
 def short_words():
-    return random.Random(1).sample(all_words("abc", range(8)), 25) + all_words("ab", range(4)), all_words("abc", range(1, 9))
+    queries = random.Random(1).sample(all_words("abc", range(8)), 25) + all_words("ab", range(4))
+    return queries, all_words("abc", range(1, 9))
 
 
 def long_words():

@@ -79,7 +79,7 @@ def test_lines_keep_their_order_when_a_file_is_read_in_pieces(spark, tmp_path, s
 
 def test_wrong_input_columns_stop_the_load_before_it_writes(store, tmp_path):
     pq.write_table(pa.table({"movie_id": ["1"], "title": ["One"]}), tmp_path / "movies.parquet")
-    with pytest.raises(ValueError, match="movie_id should be bigint but is string; genres should be string but is miss"):
+    with pytest.raises(ValueError, match="movie_id should be bigint but is string; genres .* is missing"):
         loading.load_history(store, str(tmp_path))
     assert not store["movies"].exists()
 

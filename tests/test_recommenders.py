@@ -52,7 +52,8 @@ def test_recommendations_are_the_best_unseen_movies_and_suit_the_users_taste(dat
     rows, (user_ids, users, movie_ids, movies) = tuples(trained["recommendations"].read()), stored_factors(trained)
     seen = brute_force.pair_mask(expected(data_dir, SPLIT), user_ids, movie_ids)
     known = seen.any(axis=1)
-    assert_same_rows(rows, brute_force.best_unseen(users[known] @ movies.T, seen[known], user_ids[known], movie_ids, 10))
+    wanted = brute_force.best_unseen(users[known] @ movies.T, seen[known], user_ids[known], movie_ids, 10)
+    assert_same_rows(rows, wanted)
     favorite = dict(expected(data_dir, taste_sql.COHORTS))
     genres = {movie: labels or [] for movie, _, labels in expected(data_dir, loading_sql.CATALOG)}
 

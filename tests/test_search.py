@@ -53,7 +53,7 @@ def test_skipping_long_lists_loses_no_result(spark, monkeypatch):
     chance, k = random.Random(3), 5
     shares = {"the": 0.9, "of": 0.5, **{f"word{n}": 0.1 / n for n in range(1, 30)}}
     lists = {
-        term: {doc: chance.randint(1, 40) / (-8 if doc % 7 == 0 else 8) for doc in range(600) if chance.random() < share}
+        term: {doc: chance.randint(1, 40) / (8 if doc % 7 else -8) for doc in range(600) if chance.random() < share}
         for term, share in shares.items()
     }
     queries = {
@@ -73,7 +73,8 @@ def test_skipping_long_lists_loses_no_result(spark, monkeypatch):
     monkeypatch.setattr(retrieval, "PRUNE_FROM_PAIRS", 0)
     monkeypatch.setattr(retrieval, "_add_up", lambda sent, *rest: joined.append(sent.pairs) or add_up(sent, *rest))
     asked = [(text, term, weight, len(lists[term])) for text in queries for term, weight in queries[text].items()]
-    weights = retrieval.TermWeights.of(small_table(spark, "text_id int, term string, weight double, list_length int", asked))
+    schema = "text_id int, term string, weight double, list_length int"
+    weights = retrieval.TermWeights.of(small_table(spark, schema, asked))
     postings = [(term, *posting) for term in lists for posting in lists[term].items()]
     impacts = small_table(spark, "term string, doc_id bigint, impact double", postings)
     assert_same_rows(tuples(retrieval.best_matches(weights, impacts, k)), wanted)
@@ -87,7 +88,7 @@ def test_an_unknown_blend_mode_is_refused():
 
 def test_tuning_finds_the_signal_that_predicts_what_searchers_like(spark):
     """Everyone likes the title with the best cluster mean, while high predictions point at another."""
-    rows = [(999, "Night Liked", 3.0, 5.0, 0.0), (999, "Night Decoy", 3.0, 1.0, 5.0), (999, "Night Dull", 3.0, 2.0, 1.0)]
+    rows = [(999, "Night Liked", 3.0, 5.0, 0.0), (999, "Night Decoy", 3.0, 1.0, 5.0), (999, "Night Out", 3.0, 2.0, 1.0)]
     rows += [(user, "Night Liked", 5.0, None, None) for user in range(40)]
     requests = small_table(spark, REQUESTS, [(user, "night", user) for user in range(40)])
     tuned = {row.weight_name: row for row in tuning.tune_weights(small_table(spark, INDEX, rows), requests).collect()}

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelsift.jobs.searching import load_title_index, save_title_index
+from reelsift.operators.postings import TextIndex
 from reelsift.plans import datasets, loading_sql, streams, streams_sql, taste_sql
 from reelsift.sources.inputs import read_catalog, read_input
 from reelsift.streaming import deliveries, feed, requests, runner
@@ -39,9 +40,9 @@ def test_rating_lines_are_stored_or_quarantined_exactly_once(spark, tiny_dir, st
 def test_the_title_index_ends_up_as_if_rebuilt(spark, tiny_dir, store, play_with_a_stop, failing_table):
     save_title_index(store, read_catalog(spark, tiny_dir))
     play_with_a_stop(store, "movie_lines", lambda: deliveries.title_indexer(store), failing_table)
-    index = load_title_index(store)
-    assert_matches_sql(index.statistics().drop("idf"), tiny_dir, streams_sql.FINAL_VOCABULARY)
-    assert_matches_sql(index.of_postings(index.postings).statistics().drop("idf"), tiny_dir, streams_sql.FINAL_VOCABULARY)
+    stored = load_title_index(store)
+    for index in (stored, TextIndex.of_postings(stored.postings)):
+        assert_matches_sql(index.statistics().drop("idf"), tiny_dir, streams_sql.FINAL_VOCABULARY)
 
 
 def test_each_alert_is_raised_once_for_its_first_line(spark, tiny_dir, store, play_with_a_stop):
