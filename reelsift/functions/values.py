@@ -1,5 +1,8 @@
 """Cleaning, parsing and ordering numbers and ids."""
 
+# Scores further apart than this cannot tie under ``rounded``.
+TIE_MARGIN = 2e-6
+
 
 def finite(value: str) -> str:
     """The value, with NaN and the infinities turned into null."""

@@ -19,12 +19,14 @@ def as_entities(users: DataFrame, movies: DataFrame) -> DataFrame:
     return users.unionByName(movies)
 
 
-def train_ranker(store: Store, positives: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+def train_ranker(
+    store: Store, positives: DataFrame, seed: int = 0, factors: int = models.FACTORS, epochs: int = models.EPOCHS
+) -> tuple[DataFrame, DataFrame]:
     """Write and return ``user_factors`` and ``movie_factors``, learnt from materialised positives.
 
     Progress is saved in ``ranker_epochs``; a rerun on the same positives and seed resumes from the last epoch there.
     """
-    users, movies = models.train_ranker(positives, seed, save=store["ranker_epochs"].replace)
+    users, movies = models.train_ranker(positives, seed, store["ranker_epochs"].replace, factors, epochs)
     return store["user_factors"].replace(users), store["movie_factors"].replace(movies)
 
 

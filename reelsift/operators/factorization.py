@@ -28,7 +28,7 @@ COLUMNS_PER_BLOCK = 65_536
 
 # Bounds on the pairs per cell: smaller cells average noisier copies, larger ones strain a task's memory.
 FEWEST_PER_CELL = 5_000
-MOST_PER_CELL = 2_000_000
+MOST_PER_CELL = 1_000_000
 
 # Vectors start with entries of up to this size.
 INITIAL_SPREAD = 0.1

@@ -8,6 +8,9 @@ import numpy as np
 # Pairs handled at once, few enough for their vectors to stay in the processor's cache.
 _CHUNK = 4096
 
+# Uneven draws come from an urn that is filled once, with this many tickets per column on average.
+_URN_PER_COLUMN = 16
+
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
@@ -94,23 +97,24 @@ def train_cell(
     draws = odds * objective.negatives * len(values)
     rows = Side(vectors[0], np.bincount(row_of, minlength=height), objective)
     columns = Side(vectors[1], np.bincount(column_of, minlength=width) + draws, objective)
+    urn = random.choice(width, _URN_PER_COLUMN * width, p=odds) if objective.draw_power else np.arange(width)
+
+    def add_gradients(chunk: np.ndarray) -> None:
+        row, drawn = row_of[chunk], random.choice(urn, (objective.negatives, len(chunk)))
+        column, keys = np.vstack([column_of[chunk], drawn]), row * width + drawn
+        unobserved = observed.take(np.searchsorted(observed, keys), mode="clip") != keys
+        left, right = rows.entries.take(row, axis=0), columns.entries.take(column, axis=0)
+        slopes = objective.slopes(np.einsum("nd,knd->kn", left, right), unobserved, values[chunk]).astype(np.float32)
+        rows.add_gradient(row, np.einsum("kn,knd->nd", slopes, right))
+        if move_columns:
+            columns.add_gradient(column, np.einsum("kn,nd->knd", slopes, left))
 
     for _ in range(epochs):
-        drawn = random.choice(width, (objective.negatives, len(values)), p=odds if objective.draw_power else None)
-        keys = row_of * width + drawn
-        usable = observed.take(np.searchsorted(observed, keys), mode="clip") != keys
-        compared = np.vstack([column_of, drawn])
         step_of = random.integers(objective.steps_per_epoch, size=len(values))
         for step in range(objective.steps_per_epoch):
             batch = np.flatnonzero(step_of == step)
-            for chunk in np.array_split(batch, len(batch) // _CHUNK + 1):
-                row, column = row_of[chunk], compared.take(chunk, axis=1)
-                left, right = rows.entries.take(row, axis=0), columns.entries.take(column, axis=0)
-                scores = np.einsum("nd,knd->kn", left, right)
-                slopes = objective.slopes(scores, usable[:, chunk], values[chunk]).astype(np.float32)
-                rows.add_gradient(row, np.einsum("kn,knd->nd", slopes, right))
-                if move_columns:
-                    columns.add_gradient(column, np.einsum("kn,nd->knd", slopes, left))
+            for first in range(0, len(batch), _CHUNK):
+                add_gradients(batch[first : first + _CHUNK])
             rows.step(step_size)
             if move_columns:
                 columns.step(step_size)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from reelsift.session import sql
+from reelsift.session import is_small, sql
 
 
 def _same_key(keys: Sequence[str]) -> str:
@@ -31,6 +31,21 @@ def _patched(name: str, patch: DataFrame, fields: Sequence[str]) -> str:
     return f"if(s.{name}_set, s.{name}, t.{name})" if f"{name}_set" in patch.columns else f"s.{name}"
 
 
+def narrow_to(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of ``target`` whose key is in ``batch``, a table that is cheap to count.
+
+    A merge keeps every row of the batch, so Spark cannot broadcast it and would shuffle the whole target. If the
+    batch is small, its keys filter the target as it is read instead.
+    """
+    if not is_small(batch.count()):
+        return target
+    return sql(
+        f"SELECT /*+ BROADCAST(s) */ * FROM $target t LEFT SEMI JOIN $keys s ON {_same_key(keys)}",
+        target=target,
+        keys=batch.selectExpr(*keys),
+    )
+
+
 def replace_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Write whole rows (``replaced`` or ``added``). Columns that ``rows`` lacks become null."""
     return sql(

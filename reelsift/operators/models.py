@@ -13,9 +13,11 @@ from reelsift.operators.reports import RATING_SCALE
 from reelsift.session import materialize, sql
 
 FACTORS = 30
+EPOCHS = 80
+
+# Vectors are averaged and saved after these shares of the epochs: often at first, while cells could drift apart.
+STOPS = (1 / 16, 3 / 16, 1 / 2, 1)
 
-# Eighty epochs, with the vectors averaged after these: often at first, while the cells could still drift apart.
-RANKER_EPOCHS = (5, 15, 40, 80)
 RANKER = Objective(pairwise_slopes, negatives=1, step_size=0.2, penalty=0.1, pair_penalty=0.02)
 
 CONTENT_EPOCHS = 20
@@ -49,14 +51,19 @@ def _factor_table(vectors: DataFrame, side: int, positives: DataFrame) -> DataFr
 
 
 def train_ranker(
-    positives: DataFrame, seed: int, save: Callable[[DataFrame, str], DataFrame]
+    positives: DataFrame,
+    seed: int,
+    save: Callable[[DataFrame, str], DataFrame],
+    factors: int = FACTORS,
+    epochs: int = EPOCHS,
 ) -> tuple[DataFrame, DataFrame]:
     """User and movie factors under which each user's stored ``positives`` outrank their other movies.
 
     ``save`` stores the vectors after an epoch under a name, and may return those it has under that name already.
     """
-    matrix = Factorization(_interest(positives), RANKER, FACTORS, seed)
-    vectors = matrix.fit(RANKER_EPOCHS, lambda trained, epoch: save(trained, f"{matrix.fingerprint}-epoch-{epoch}"))
+    matrix = Factorization(_interest(positives), RANKER, factors, seed)
+    stops = sorted({math.ceil(share * epochs) for share in STOPS})
+    vectors = matrix.fit(stops, lambda trained, epoch: save(trained, f"{matrix.fingerprint}-{epochs}-epoch-{epoch}"))
     return _factor_table(vectors, ROW, positives), _factor_table(vectors, COLUMN, positives)
 
 
@@ -69,7 +76,7 @@ def _fit_users(positives: DataFrame, movies: DataFrame, objective: Objective, ep
 
 def fold_in(positives: DataFrame, movie_factors: DataFrame, seed: int = 0) -> DataFrame:
     """Factors for new users, from their positives on movies that have factors. Movie factors do not move."""
-    return _fit_users(positives, movie_factors, RANKER, RANKER_EPOCHS[-1], seed)
+    return _fit_users(positives, movie_factors, RANKER, EPOCHS, seed)
 
 
 def content_factors(features: DataFrame) -> DataFrame:

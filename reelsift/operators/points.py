@@ -35,7 +35,8 @@ class Points:
                 vectors, luck = to_matrix(batch["vector"]), to_values(batch["luck"])
                 yield pa.record_batch({"vectors": [vectors.tobytes()], "luck": [luck.tobytes()]})
 
-        luck = f"(shiftrightunsigned(xxhash64({column}, {seed}L), 12) + 0.5D) / {2**52}D"
+        # Hashing single precision ignores the last digits, which depend on the order that a mean was summed in.
+        luck = f"(shiftrightunsigned(xxhash64(cast({column} AS array<float>), {seed}L), 12) + 0.5D) / {2**52}D"
         spread = rows.selectExpr(f"{column} AS vector", f"{luck} AS luck").repartition(self._tasks)
         self._blocks = spread.mapInArrow(pack, "vectors binary, luck binary").persist()
 

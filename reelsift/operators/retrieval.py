@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reelsift.functions.values import rounded
+from reelsift.functions.values import TIE_MARGIN, rounded
 from reelsift.operators.ranking import top_n_per_group
 from reelsift.operators.skew import sliced_join
 from reelsift.session import broadcast_if_small, is_small, materialize, sql, task_count
@@ -26,9 +26,6 @@ LONG_LIST_SHARE = 0.05
 
 _LONGEST_FIRST = "PARTITION BY text_id ORDER BY list_length DESC, term"
 
-# Scores further apart than this cannot tie at six decimals.
-_TIE_MARGIN = 2e-6
-
 
 @dataclass(frozen=True)
 class TermWeights:
@@ -102,7 +99,7 @@ def _skip_plan(weights: TermWeights, bounds: DataFrame) -> DataFrame:
             FROM (
                 SELECT *, weight * greatest(tail_best, 0) AS ceiling, row_number() OVER longest_first AS place,
                        sum(list_length) OVER query AS query_length,
-                       max(if(kth_best > 0, weight * kth_best, double('-Infinity'))) OVER query - {_TIE_MARGIN}D AS bar
+                       max(if(kth_best > 0, weight * kth_best, double('-Infinity'))) OVER query - {TIE_MARGIN}D AS bar
                 FROM $weights LEFT JOIN $bounds USING (term)
                 WINDOW query AS (PARTITION BY text_id), longest_first AS ({_LONGEST_FIRST})
             )

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelsift.functions.values import rounded
+from reelsift.functions.values import TIE_MARGIN, rounded
 from reelsift.operators.arrays import to_entries, to_matrix, to_values
 from reelsift.operators.ranking import top_n_per_group
 from reelsift.session import broadcast_if_small, parallelism, small_table, sql
@@ -54,6 +54,7 @@ class Tiles:
         layout = small_table(spark, "part int, slices int, first_tile int", zip(range(len(slices)), slices, starts))
         layout = broadcast_if_small(layout, len(slices))
         tasks = min(starts[-1], max(parallelism(spark), math.ceil(starts[-1] / tiles_per_task)))
+        identity = ", ".join(name for name in visits.columns if name not in ("vector", "part"))
         if seen is None:
             visits = visits.selectExpr("*", "cast(NULL AS array<bigint>) AS seen")
         else:
@@ -78,7 +79,7 @@ class Tiles:
             )
             return tiled.repartitionById(tasks, "tile")
 
-        own_slice = "first_tile + pmod(hash(query_id), slices)"
+        own_slice = f"first_tile + pmod(hash({identity}), slices)"
         every_slice = "explode(sequence(first_tile, first_tile + slices - 1))"
         return cls(placed(visits, own_slice), placed(items.withColumnRenamed("vector", "item_vector"), every_slice))
 
@@ -133,40 +134,26 @@ class Tiles:
         partial = self._apply(best_of_tile, {"query_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
         return top_n_per_group(partial, "query_id", f"{rounded('score')} DESC, item_id", k)
 
-    def standings(self) -> DataFrame:
-        """For queries with lists ``probe_ids`` and ``probe_scores``: how many unseen items each probe outscores.
+    def count_ahead(self) -> DataFrame:
+        """For queries with lists ``probe_ids`` and ``probe_scores``: how many unseen items outscore each probe.
 
-        Returns ``query_id``, ``probe_id``, ``score``, the number of ``candidates``, and ``beaten``, a tie being half.
+        Returns ``query_id``, ``probe_id`` and ``ahead``, in which a tie counts half.
         """
 
         def count_in_tile(queries: pa.Table, items: pa.Table) -> Iterator[dict]:
             owner, probe_ids = to_entries(queries["probe_ids"])
-            probes = to_entries(queries["probe_scores"])[1]
             edges = np.searchsorted(owner, np.arange(len(queries) + 1))
-            candidates = len(items) - np.bincount(to_entries(queries["seen"])[0], minlength=len(queries))[owner]
-            bars = probes[:, None] + [-_NOISE, _NOISE]
-            ahead = [
+            bars = to_entries(queries["probe_scores"])[1][:, None] + [-_NOISE, _NOISE]
+            above = [
                 _count_above(row, bars[edges[place] : edges[place + 1]].ravel())
                 for first, scores in _score_chunks(queries, items)
                 for place, row in enumerate(scores, first)
             ]
-            yield {
-                "query_id": to_values(queries["query_id"])[owner],
-                "probe_id": probe_ids,
-                "score": probes,
-                "candidates": candidates,
-                "beaten": candidates - np.concatenate(ahead).reshape(-1, 2).mean(axis=1),
-            }
-
-        whole, real = pa.int64(), pa.float64()
-        columns = {"query_id": whole, "probe_id": whole, "score": real, "candidates": whole, "beaten": real}
-        return sql(
-            """
-            SELECT query_id, probe_id, score, sum(candidates) AS candidates, sum(beaten) AS beaten
-            FROM $partial GROUP BY ALL
-            """,
-            partial=self._apply(count_in_tile, columns),
-        )
+            ahead = np.concatenate(above).reshape(-1, 2).mean(axis=1)
+            yield {"query_id": to_values(queries["query_id"])[owner], "probe_id": probe_ids, "ahead": ahead}
+
+        partial = self._apply(count_in_tile, {"query_id": pa.int64(), "probe_id": pa.int64(), "ahead": pa.float64()})
+        return sql("SELECT query_id, probe_id, sum(ahead) AS ahead FROM $partial GROUP BY ALL", partial=partial)
 
     def _apply(self, work: Callable[[pa.Table, pa.Table], Iterator[dict]], columns: dict) -> DataFrame:
         """Run ``work`` on each tile that has both queries and items, the items sorted by id."""
@@ -208,7 +195,7 @@ def _contenders(scores: np.ndarray, k: int, above: float) -> tuple[np.ndarray, n
     stripes = scores.reshape(len(scores), -1, _STRIPES)
     peaks = stripes.max(axis=1)
     reached = np.partition(peaks, -k, axis=1)[:, -k] if k <= _STRIPES else np.full(len(scores), -np.inf)
-    bar = np.maximum(reached - 2e-6 - 1e-12 * np.abs(reached), above)
+    bar = np.maximum(reached - TIE_MARGIN - 1e-12 * np.abs(reached), above)
     row, stripe = np.nonzero(peaks > bar[:, None])
     hit, depth = np.nonzero(stripes[row, :, stripe] > bar[row, None])
     return row[hit], depth * _STRIPES + stripe[hit]

@@ -31,6 +31,7 @@ def build_session(app_name: str = "reelsift", master: str | None = None, setting
         map={
             **SQL_SETTINGS,
             "spark.sql.session.timeZone": "UTC",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reelsift.operators import postings, records
+from reelsift.operators.merges import narrow_to
 from reelsift.operators.ranking import earliest_per_key
 from reelsift.operators.search import matching_searches
 from reelsift.session import materialize, sql
@@ -58,7 +59,7 @@ def title_indexer(store: Store) -> BatchHandler:
                 SELECT term, doc_id, tf, dl, -1 FROM $stored LEFT SEMI JOIN $documents USING (doc_id)
                 """,
                 new=postings.postings(documents),
-                stored=store["postings"].read(),
+                stored=narrow_to(store["postings"].read(), documents, ["doc_id"]),
                 documents=documents,
             )
         )
@@ -68,7 +69,7 @@ def title_indexer(store: Store) -> BatchHandler:
             FROM $difference d LEFT JOIN $stored v USING (term)
             """,
             difference=postings.vocabulary(difference, copies="sign"),
-            stored=store["vocabulary"].read(),
+            stored=narrow_to(store["vocabulary"].read(), difference, ["term"]),
         )
         totals = sql(
             """

@@ -77,6 +77,13 @@ def test_lines_keep_their_order_when_a_file_is_read_in_pieces(spark, tmp_path, s
     assert sorted(lines) == [(number, "lines.csv", str(number)) for number in range(1, 2001)]
 
 
+def test_numbered_files_give_every_line_back_unchanged(spark, tmp_path):
+    texts = [" padded ", '"', '""', 'a,"b\\",c', "#comment", "\ufeffmarked", "ends in return\r", "\t", "nul\0", "\\N"]
+    lines = [(number, "one, file.csv", text) for number, text in enumerate(texts)]
+    csv_files.write_numbered_lines(small_table(spark, LINE_SCHEMA, lines), str(tmp_path / "lines"))
+    assert sorted(tuples(csv_files.read_numbered_lines(spark, str(tmp_path / "lines")))) == lines
+
+
 def test_wrong_input_columns_stop_the_load_before_it_writes(store, tmp_path):
     pq.write_table(pa.table({"movie_id": ["1"], "title": ["One"]}), tmp_path / "movies.parquet")
     with pytest.raises(ValueError, match="movie_id should be bigint but is string; genres .* is missing"):

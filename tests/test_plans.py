@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelsift.operators import cohorts, ratings
+from reelsift.operators import cohorts, merges, ratings
 from reelsift.operators.skew import sliced_join
 from reelsift.plans import reports, search, taste
 from tests.helpers import executed_plan
@@ -56,6 +56,14 @@ def test_top_movies_of_a_cluster_are_cut_before_the_shuffle(hot_ratings):
     assert "row_number(), 1000, Partial" in plan and "partial_avg" in plan
 
 
+def test_a_small_batch_filters_a_table_without_shuffling_it(hot_ratings, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    narrowed = merges.narrow_to(hot_ratings, hot_ratings.where("line_no < 5"), ratings.PAIR)
+    assert "hashpartitioning" not in executed_plan(narrowed)
+    # Line 7 has the same user and movie as line 0.
+    assert sorted(row.line_no for row in narrowed.collect()) == [0, 1, 2, 3, 4, 7]
+
+
 def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, tiny_dir):
     plan = executed_plan(taste.user_genre_means(spark, tiny_dir))
     assert "struct<line_no:bigint,user_id:bigint,movie_id:bigint,rating:double>" in plan
