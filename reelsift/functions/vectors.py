@@ -17,9 +17,9 @@ def weighted_mean_vector(vector: str, weight: str, size: int) -> str:
 
 
 def unit_vector(vector: str) -> str:
-    """A vector of any size, not all zero, scaled to length one."""
+    """A vector of any size scaled to length one; all zeros stay as they are."""
     return f"""aggregate({vector}, 0D, (squares, entry) -> squares + entry * entry,
-        squares -> transform({vector}, entry -> entry / sqrt(squares)))"""
+        squares -> transform({vector}, entry -> if(squares > 0, entry / sqrt(squares), 0D)))"""
 
 
 def vector_key(vector: str) -> str:

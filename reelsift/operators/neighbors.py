@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from reelsift.functions.values import rounded
 from reelsift.functions.vectors import unit_vector
 from reelsift.operators.ranking import top_n_per_group
-from reelsift.operators.vector_search import approximate_best
+from reelsift.operators.vector_search import approximate_nearest
 from reelsift.session import materialize, sql
 
 
@@ -26,7 +26,7 @@ def nearest_others(rows: DataFrame, k: int = 10, seed: int = 0) -> DataFrame:
         """,
         rows=rows,
         queries=queries,
-        best=approximate_best(queries, copies.selectExpr("id AS item_id", "vector"), k + 1, euclidean=True, seed=seed),
+        best=approximate_nearest(queries, copies.selectExpr("id AS item_id", "vector"), k + 1, seed),
     )
     return top_n_per_group(others, "id", f"{rounded('distance')}, neighbor_id", k)
 

@@ -49,7 +49,7 @@ class Tiles:
     def of_parts(
         cls, visits: DataFrame, items: DataFrame, slices: Sequence[int], seen: DataFrame | None, tiles_per_task: int = 1
     ) -> "Tiles":
-        """Lay out queries and items that have a ``part``, given the number of slices for each part."""
+        """Lay out queries, items and seen pairs that all have a ``part``, given the number of slices for each part."""
         spark, starts = items.sparkSession, np.cumsum([0, *slices]).tolist()
         layout = small_table(spark, "part int, slices int, first_tile int", zip(range(len(slices)), slices, starts))
         layout = broadcast_if_small(layout, len(slices))
@@ -62,13 +62,11 @@ class Tiles:
                 """
                 SELECT * FROM $visits
                 LEFT JOIN (
-                    SELECT query_id, part, collect_list(item_id) AS seen
-                    FROM $seen JOIN $items USING (item_id) GROUP BY query_id, part
+                    SELECT query_id, part, collect_list(item_id) AS seen FROM $seen GROUP BY query_id, part
                 ) USING (query_id, part)
                 """,
                 visits=visits,
                 seen=seen,
-                items=items,
             )
 
         def placed(rows: DataFrame, tile: str) -> DataFrame:
@@ -90,11 +88,12 @@ class Tiles:
         parts = max(1, math.ceil(item_count / (PAIR_TILE_SIDE if as_rows else ITEMS_PER_PART)))
         busy = math.ceil(parallelism(items.sparkSession) / parts)
         slices = max(busy, math.ceil(query_count / PAIR_TILE_SIDE)) if as_rows else slices_for(query_count, busy)
+        part = f"int(pmod(xxhash64(item_id), {parts})) AS part"
         return cls.of_parts(
             queries.selectExpr("*", f"explode(sequence(0, {parts - 1})) AS part"),
-            items.selectExpr("*", f"int(pmod(xxhash64(item_id), {parts})) AS part"),
+            items.selectExpr("*", part),
             [slices] * parts,
-            seen,
+            None if seen is None else seen.selectExpr("*", part),
             PAIR_TILES_PER_TASK if as_rows else 1,
         )
 
@@ -174,8 +173,9 @@ def _score_chunks(queries: pa.Table, items: pa.Table, euclidean: bool = False) -
     if euclidean:
         left = np.column_stack([left, np.ones(len(left))])
         right = np.column_stack([right, -0.5 * np.square(right).sum(axis=1)])
-    seen_rows, seen_ids = to_entries(queries["seen"])
-    seen_columns = np.searchsorted(to_values(items["item_id"]), seen_ids)
+    item_ids, (seen_rows, seen_ids) = to_values(items["item_id"]), to_entries(queries["seen"])
+    in_tile = np.isin(seen_ids, item_ids)
+    seen_rows, seen_columns = seen_rows[in_tile], np.searchsorted(item_ids, seen_ids[in_tile])
     padded = np.pad(right, [(0, -len(right) % _STRIPES), (0, 0)]).T.copy()
     buffer = np.empty((min(len(left), _CHUNK_ENTRIES // padded.shape[1] + 1), padded.shape[1]))
     for first in range(0, len(left), len(buffer)):

@@ -104,6 +104,6 @@ def as_if_huge(monkeypatch, settings):
     monkeypatch.setattr(tiles, "QUERIES_PER_SLICE", 700)
     monkeypatch.setattr(tiles, "PAIR_TILE_SIDE", 50)
     monkeypatch.setattr(vector_search, "SCORE_ALL_UP_TO", 0)
-    monkeypatch.setattr(vector_search, "ITEMS_PER_CELL", 100)
+    monkeypatch.setattr(vector_search, "VECTORS_PER_CELL", 100)
     monkeypatch.setattr(vector_search, "VISIT_COST", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
