@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from reelsift.functions.vectors import weighted_mean_vector
 from reelsift.operators.arrays import from_matrix, to_entries, to_matrix, to_values
 from reelsift.operators.gradients import Objective, train_cell
-from reelsift.session import materialize, parallelism, sql
+from reelsift.session import materialize, sql, task_count
 
 # The values of ``side`` in a table of vectors.
 ROW, COLUMN = 0, 1
@@ -58,8 +58,7 @@ class Factorization:
         ).collect()
         # Names this matrix and seed, so that saved epochs are only ever resumed for the same task.
         self.fingerprint = size.fingerprint
-        busy = min(parallelism(pairs.sparkSession), max(2, size.pairs // FEWEST_PER_CELL))
-        cells = busy * max(1, math.ceil(size.pairs / MOST_PER_CELL / busy))
+        cells = task_count(pairs.sparkSession, size.pairs, MOST_PER_CELL, FEWEST_PER_CELL)
         self.column_blocks = max(1, math.ceil(max(columns, size.width) / COLUMNS_PER_BLOCK))
         self.row_blocks = math.ceil(cells / self.column_blocks)
         self._lists = materialize(

@@ -24,7 +24,7 @@ MAX_EXPANSIONS = 50
 # Query terms up to this length are matched by deletions, longer ones by pieces.
 SHORT_TERM = 20
 
-QUERY_KEYS_PER_TASK = 500_000
+KEYS_PER_TASK = 1_000_000
 
 
 def _keyed(words: DataFrame, word: str, reach: int, slack: int) -> DataFrame:
@@ -55,12 +55,21 @@ def _keyed(words: DataFrame, word: str, reach: int, slack: int) -> DataFrame:
 
 def _sharing_a_key(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Keys outnumber words some fifty times, which Spark cannot foresee, so the join is sized from a count."""
-    wanted = materialize(query_terms.selectExpr("query_term").distinct())
-    length = f"least(length(query_term), {SHORT_TERM})"
-    ((most_keys,),) = wanted.selectExpr(f"coalesce(sum(1 + {length} * ({length} + 1) DIV 2), 0)").collect()
-    tasks = task_count(wanted.sparkSession, most_keys, QUERY_KEYS_PER_TASK)
-    terms = _keyed(materialize(vocabulary.repartition(tasks)), "term", reach=MAX_EDITS, slack=0)
-    if is_small(most_keys):
+    wanted, known = materialize(query_terms.selectExpr("query_term").distinct()), materialize(vocabulary)
+    ((query_keys, term_keys),) = sql(
+        f"""
+        SELECT coalesce(sum(keys) FILTER (WHERE asked), 0), coalesce(sum(keys) FILTER (WHERE NOT asked), 0)
+        FROM (
+            SELECT asked, least(length(word), {SHORT_TERM + MAX_EDITS}) AS n, 1 + n * (n + 1) DIV 2 AS keys
+            FROM (SELECT true AS asked, query_term AS word FROM $wanted UNION ALL SELECT false, term FROM $known)
+        )
+        """,
+        wanted=wanted,
+        known=known,
+    ).collect()
+    tasks = task_count(wanted.sparkSession, query_keys + term_keys, KEYS_PER_TASK)
+    terms = _keyed(known.repartition(tasks), "term", reach=MAX_EDITS, slack=0)
+    if is_small(query_keys):
         return terms.join(_keyed(wanted, "query_term", reach=0, slack=MAX_EDITS).hint("broadcast"), "key")
     queries = _keyed(wanted.repartition(tasks), "query_term", reach=0, slack=MAX_EDITS)
     return terms.repartition(tasks, "key").join(queries.repartition(tasks, "key").hint("shuffle_hash"), "key")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelsift.operators.arrays import to_matrix, to_values
-from reelsift.session import parallelism
+from reelsift.session import task_count
 
 # Bounds on the vectors per task: fewer would only add scheduling to every pass, more might not fit the cache.
 FEWEST_PER_TASK = 20_000
@@ -27,8 +27,7 @@ class Points:
 
     def __init__(self, rows: DataFrame, column: str, seed: int = 0):
         self.count = rows.count()
-        busy = min(parallelism(rows.sparkSession), max(2, self.count // FEWEST_PER_TASK))
-        self._tasks = max(busy, math.ceil(self.count / MOST_PER_TASK))
+        self._tasks = task_count(rows.sparkSession, self.count, MOST_PER_TASK, FEWEST_PER_TASK)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

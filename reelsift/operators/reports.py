@@ -115,15 +115,15 @@ def shared_titles(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def top_genres(index: DataFrame, size: int = 10) -> DataFrame:
-    """The genre buckets with most index rows, and the mean rating in each."""
+def top_buckets(index: DataFrame, buckets: str, size: int = 10) -> DataFrame:
+    """The buckets with most index rows and their mean rating. ``buckets`` lists those that a row counts in."""
     return sql(
         f"""
-        SELECT row_number() OVER (ORDER BY doc_count DESC, genre) AS rank, *
+        SELECT row_number() OVER (ORDER BY doc_count DESC, bucket) AS rank, *
         FROM (
-            SELECT genre, count(*) AS doc_count, avg(rating) AS mean_rating
-            FROM $index LATERAL VIEW explode({genre_buckets("genres")}) AS genre
-            GROUP BY genre ORDER BY doc_count DESC, genre LIMIT {size}
+            SELECT bucket, count(*) AS doc_count, avg(rating) AS mean_rating
+            FROM $index LATERAL VIEW explode({buckets}) AS bucket
+            GROUP BY bucket ORDER BY doc_count DESC, bucket LIMIT {size}
         )
         """,
         index=index,

@@ -58,23 +58,24 @@ def judged_pages(index: DataFrame, requests: DataFrame, start: Blend, depth: int
         "* EXCEPT (rating)", "if(asks, NULL, rating) AS rating"
     )
     search = PersonalizedSearch(TitleCorpus.build(blind), requests.where("user_id IS NOT NULL"))
-    prior = start.own_prior("total", "own")
+    hits = search.with_sums(search.top_hits(start, depth)).selectExpr(
+        "*", f"try_divide(score, {start.own_prior('total', 'own')} * total.doc_count) AS relevance_per_row"
+    )
     sums = [*(f"total.{name} - own.{name}" for name in SIGNALS), "own.doc_count", *(f"own.{name}" for name in SIGNALS)]
-    terms = ", ".join(f"({value}) * score / {prior} / total.doc_count" for value in sums)
+    terms = ", ".join(f"({value}) * relevance_per_row" for value in sums)
     return sql(
         f"""
         SELECT user_id, page.liked, flatten(page.terms) AS terms
         FROM (
-            SELECT user_id, collect_list(struct(liked IS NOT NULL AS liked, array({terms}) AS terms)) AS page
-            FROM $hits
+            SELECT user_id, collect_list(struct(liked IS NOT NULL AS liked, terms)) AS page
+            FROM (SELECT *, array({terms}) AS terms FROM $hits WHERE relevance_per_row IS NOT NULL)
             LEFT JOIN (
                 SELECT DISTINCT user_id, title, true AS liked FROM $rows WHERE asks AND rating >= {LIKED_FROM}D
             ) USING (user_id, title)
-            WHERE {prior} != 0
             GROUP BY query_id, user_id HAVING count(liked) BETWEEN 1 AND count(*) - 1
         )
         """,
-        hits=search.with_sums(search.top_hits(start, depth)),
+        hits=hits,
         rows=rows,
     )
 

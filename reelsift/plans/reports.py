@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelsift.functions.text import genre_buckets
 from reelsift.operators import reports, sketches
 from reelsift.operators.ordering import forward_fill
 from reelsift.operators.ratings import latest_ratings, outer_join_ratings, with_movie
@@ -46,7 +47,8 @@ def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_genre_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten genres with most index rows."""
-    return reports.top_genres(datasets.fresh_index(spark, data_dir))
+    buckets = reports.top_buckets(datasets.fresh_index(spark, data_dir), genre_buckets("genres"))
+    return buckets.withColumnRenamed("bucket", "genre")
 
 
 def top_titles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ def build_session(app_name: str = "reelsift", master: str | None = None, setting
             **SQL_SETTINGS,
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -78,9 +79,10 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
-    """Tasks for a step that Spark cannot size from its input: enough to bound each, and to keep every core busy."""
-    return max(parallelism(spark), math.ceil(rows / rows_per_task))
+def task_count(spark: SparkSession, rows: int, most_per_task: int, fewest_per_task: int = 1) -> int:
+    """Tasks for a step that Spark cannot size from its input: whole waves over as many cores as the rows are worth."""
+    cores = min(parallelism(spark), max(2, rows // fewest_per_task))
+    return cores * max(1, math.ceil(rows / most_per_task / cores))
 
 
 def is_small(most_rows: int) -> bool:

@@ -69,6 +69,13 @@ def test_genre_means_end_up_as_if_recomputed(spark, tiny_dir, store, play_with_a
     assert_matches_sql(store["genre_means"].read(), tiny_dir, streams_sql.GENRE_MEANS_AFTER_FEED)
 
 
+def test_profiles_stay_current_and_centres_are_saved_once_per_batch(spark, tiny_dir, store, play_with_a_stop):
+    ratings, catalog = datasets.current_ratings(spark, tiny_dir), read_catalog(spark, tiny_dir)
+    play_with_a_stop(store, "rating_feed", lambda: feed.taste_cluster_keeper(store, ratings, catalog), "centers")
+    assert_matches_sql(store["profiles"].read(), tiny_dir, taste_sql.profile_vectors(streams_sql.RATINGS_AFTER_FEED))
+    assert [write.tag for write in store["centers"].writes()] == ["", "rating_feed-0", "rating_feed-1"]
+
+
 def test_daily_charts_count_each_event_once(spark, tiny_dir, store, play_with_a_stop):
     catalog = read_catalog(spark, tiny_dir)
     play_with_a_stop(store, "rating_feed", lambda: feed.daily_chart_keeper(store, catalog), "daily_top_movies")
