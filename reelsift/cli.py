@@ -114,7 +114,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig()
     logging.getLogger("reelsift").setLevel(logging.INFO)
-    rows = _run(build_session(), args)
+    try:
+        rows = _run(build_session(), args)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"reelsift: {missing}") from missing
     if getattr(args, "output", None):
         rows.write.parquet(args.output)
     elif rows is not None:

@@ -10,9 +10,10 @@ from reelsift.operators.ratings import ratings_index
 from reelsift.session import materialize
 from reelsift.sources.csv_files import read_plain_lines
 from reelsift.sources.inputs import check_input, read_catalog, read_input
+from reelsift.sources.paths import matching_paths
 from reelsift.sources.store import Store
 
-LineReader = Callable[[SparkSession, str], DataFrame]
+LineReader = Callable[[SparkSession, list[str]], DataFrame]
 
 
 def validate_movie_lines(store: Store, lines: DataFrame) -> DataFrame:
@@ -50,11 +51,17 @@ def load_history(store: Store, data_dir: str, tag: str = "") -> DataFrame:
 
 
 def load_csv_files(store: Store, input_dir: str, read_lines: LineReader = read_plain_lines) -> DataFrame:
-    """Rebuild both tables from the files or folders ``movies*`` and ``ratings*`` in ``input_dir``."""
+    """Rebuild both tables from the files or folders ``movies*.csv`` and ``ratings*.csv`` in ``input_dir``."""
+
+    def delivered(kind: str) -> DataFrame:
+        paths = matching_paths(store.spark, f"{input_dir}/{kind}*.{{csv,csv.gz}}")
+        if not paths:
+            raise FileNotFoundError(f"There is no {kind}*.csv in {input_dir}")
+        return read_lines(store.spark, paths)
+
+    movie_lines, rating_lines = delivered("movies"), delivered("ratings")
     store["movies"].create_if_absent()
     store["ratings_index"].create_if_absent()
-    movie_lines = read_lines(store.spark, f"{input_dir}/movies*")
-    rating_lines = read_lines(store.spark, f"{input_dir}/ratings*")
     return load_tables(store, *accept_delivery(store, movie_lines, rating_lines))
 
 

@@ -5,80 +5,66 @@ range carries state from each range into the next. The order must be unique, whi
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from reelsift.session import materialize, sql
+from reelsift.session import materialize, small_table, sql
 
-# The first window runs over the summaries, one row per range; the second over the rows of one range.
-_EARLIER_RANGES = "OVER (ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _RANGE_SO_FAR = "OVER (PARTITION BY _range ORDER BY _place ROWS UNBOUNDED PRECEDING)"
 
 
-def _in_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Sorted rows with their ``_range`` and a ``_place`` that rises by one within it.
+class _Ranges:
+    """Sorted rows with their ``_range`` and a ``_place`` that rises by one within it, and a summary of each range.
 
-    Range bounds come from a sample, so the result is stored: everything that reads it must see the same cut.
+    Range bounds come from a sample, so the rows are stored: everything that reads them must see the same cut.
     """
-    ordered = sql(f"SELECT * FROM $rows ORDER BY {', '.join(order_by)}", rows=rows)
-    return materialize(
-        ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place")
-    )
 
+    def __init__(self, rows: DataFrame, order_by: Sequence[str], summary: Sequence[str]):
+        ordered = sql(f"SELECT * FROM $rows ORDER BY {', '.join(order_by)}", rows=rows)
+        self._rows = materialize(
+            ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place")
+        )
+        summaries = sql(f"SELECT _range, {', '.join(summary)} FROM $rows GROUP BY _range", rows=self._rows)
+        self._numbers, *values = (column.to_pylist() for column in summaries.toArrow().sort_by("_range").columns)
+        self.summaries = list(zip(*values))
 
-def _one_per_task(ranges: DataFrame) -> DataFrame:
-    """Left to itself, a window would hash several ranges into one task."""
-    return ranges.repartitionById(max(1, ranges.rdd.getNumPartitions()), "_range")
+    def starting_from(self, schema: str, states: Sequence[tuple], windowed: bool = True) -> DataFrame:
+        """The rows, each with the state that its range starts from. A window gets a task of its own per range."""
+        starts = [(number, *state) for number, state in zip(self._numbers, states)]
+        rows = self._rows.repartitionById(max(self._numbers, default=0) + 1, "_range") if windowed else self._rows
+        return rows.join(small_table(rows.sparkSession, f"_range int, {schema}", starts).hint("broadcast"), "_range")
 
 
 def with_row_number(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Add a ``bigint`` column that numbers all rows from 1 without gaps."""
-    return sql(
-        f"""
-        SELECT /*+ BROADCAST(starts) */ r.* EXCEPT (_range, _place), _place + _shift AS {name}
-        FROM $ranges r
-        JOIN (
-            SELECT _range, coalesce(sum(count(*)) {_EARLIER_RANGES}, 0) - min(_place) + 1 AS _shift
-            FROM $ranges GROUP BY _range
-        ) starts ON r._range = starts._range
-        """,
-        ranges=_in_ranges(rows, order_by),
-    )
+    ranges = _Ranges(rows, order_by, ["count(*)", "min(_place)"])
+    first_numbers = accumulate((size for size, _ in ranges.summaries), initial=1)
+    shifts = [(number - first_place,) for number, (_, first_place) in zip(first_numbers, ranges.summaries)]
+    shifted = ranges.starting_from("_shift bigint", shifts, windowed=False)
+    return shifted.selectExpr(*rows.columns, f"_place + _shift AS {name}")
 
 
-def with_running_total(rows: DataFrame, order_by: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add the sum of the column ``amount`` over all rows up to and including each row."""
-    ranges = _in_ranges(rows, order_by)
-    return sql(
-        f"""
-        SELECT /*+ BROADCAST(starts) */ r.* EXCEPT (_range, _place), _before + sum({amount}) {_RANGE_SO_FAR} AS {name}
-        FROM $spread r
-        JOIN (
-            SELECT _range AS _of, coalesce(sum(sum({amount})) {_EARLIER_RANGES}, 0) AS _before
-            FROM $ranges GROUP BY _range
-        ) starts ON _range = _of
-        """,
-        ranges=ranges,
-        spread=_one_per_task(ranges),
-    )
+def with_running_total(rows: DataFrame, order_by: Sequence[str], count: str, name: str) -> DataFrame:
+    """Add the sum of the whole-number column ``count`` over all rows up to and including each row."""
+    ranges = _Ranges(rows, order_by, [f"sum({count})"])
+    before = [(total,) for total in accumulate((subtotal for (subtotal,) in ranges.summaries), initial=0)]
+    running = f"_before + sum({count}) {_RANGE_SO_FAR} AS {name}"
+    return ranges.starting_from("_before bigint", before).selectExpr(*rows.columns, running)
 
 
 def forward_fill(rows: DataFrame, order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Replace each null in ``columns`` by the nearest earlier value of that column, however far back."""
-    ranges = _in_ranges(rows, order_by)
-    carried = (
-        f"last(max_by({name}, _place) FILTER (WHERE {name} IS NOT NULL), true) {_EARLIER_RANGES} AS _carried_{name}"
-        for name in columns
-    )
+
+    def carry(earlier: Sequence, last: Sequence) -> tuple:
+        return tuple(old if new is None else new for old, new in zip(earlier, last))
+
+    ranges = _Ranges(rows, order_by, [f"max_by({name}, _place) FILTER (WHERE {name} IS NOT NULL)" for name in columns])
+    carried = list(accumulate(ranges.summaries, carry, initial=(None,) * len(columns)))
+    kinds = dict(rows.dtypes)
     filled = (
         f"coalesce(last({name}, true) {_RANGE_SO_FAR}, _carried_{name}) AS {name}" if name in columns else name
         for name in rows.columns
     )
-    return sql(
-        f"""
-        SELECT /*+ BROADCAST(carries) */ {", ".join(filled)}
-        FROM $spread JOIN (SELECT _range, {", ".join(carried)} FROM $ranges GROUP BY _range) carries USING (_range)
-        """,
-        ranges=ranges,
-        spread=_one_per_task(ranges),
-    )
+    schema = ", ".join(f"_carried_{name} {kinds[name]}" for name in columns)
+    return ranges.starting_from(schema, carried).selectExpr(*filled)

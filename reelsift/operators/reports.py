@@ -119,12 +119,16 @@ def top_buckets(index: DataFrame, buckets: str, size: int = 10) -> DataFrame:
     """The buckets with most index rows and their mean rating. ``buckets`` lists those that a row counts in."""
     return sql(
         f"""
-        SELECT row_number() OVER (ORDER BY doc_count DESC, bucket) AS rank, *
+        SELECT place + 1 AS rank, top.bucket, top.doc_count, top.mean_rating
         FROM (
-            SELECT bucket, count(*) AS doc_count, avg(rating) AS mean_rating
-            FROM $index LATERAL VIEW explode({buckets}) AS bucket
-            GROUP BY bucket ORDER BY doc_count DESC, bucket LIMIT {size}
+            SELECT sort_array(collect_list(struct(-doc_count, bucket, doc_count, mean_rating))) AS chart
+            FROM (
+                SELECT bucket, count(*) AS doc_count, avg(rating) AS mean_rating
+                FROM $index LATERAL VIEW explode({buckets}) AS bucket
+                GROUP BY bucket ORDER BY doc_count DESC, bucket LIMIT {size}
+            )
         )
+        LATERAL VIEW posexplode(chart) AS place, top
         """,
         index=index,
     )

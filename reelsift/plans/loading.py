@@ -26,8 +26,8 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings index that loading the delivery's CSV files stores. The last good line of a key wins."""
     store = Store.scratch(spark)
     delivery = store.path("delivery")
-    csv_files.write_numbered_lines(read_input(spark, data_dir, "movie_lines"), f"{delivery}/movies")
-    csv_files.write_numbered_lines(read_input(spark, data_dir, "rating_lines"), f"{delivery}/ratings")
+    csv_files.write_numbered_lines(read_input(spark, data_dir, "movie_lines"), f"{delivery}/movies.csv")
+    csv_files.write_numbered_lines(read_input(spark, data_dir, "rating_lines"), f"{delivery}/ratings.csv")
     return loading.load_csv_files(store, delivery, csv_files.read_numbered_lines)
 
 

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.session import small_table, sql
+from reelsift.sources.paths import matching_paths
 
 # Reading applies every change set since the last snapshot; after this many, the next write is a snapshot.
 MAX_CHANGE_SETS = 16
@@ -40,11 +41,9 @@ class Table:
 
     def writes(self) -> list[Write]:
         """The finished writes, oldest first."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*.*.*.*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers)
         writes = []
-        for marker in found or []:
-            name = marker.getPath().toString().split("/")[-2]
+        for marker in matching_paths(self.spark, f"{self.path}/*.*.*.*/_SUCCESS"):
+            name = marker.split("/")[-2]
             number, kind, tag, _ = name.split(".")
             writes.append(Write(int(number), kind, tag, f"{self.path}/{name}"))
         return sorted(writes)

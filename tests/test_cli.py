@@ -1,6 +1,7 @@
 import csv
 
 import pyarrow.parquet as pq
+import pytest
 
 from reelsift.cli import main
 from tests import six_movies
@@ -23,6 +24,13 @@ def test_csv_files_can_be_loaded_enriched_searched_and_exported(spark, tmp_path,
     assert spark.read.text(str(tmp_path / "documents")).count() == 14
 
 
+def test_missing_files_and_tables_are_named(spark, tmp_path):
+    with pytest.raises(SystemExit, match=r"no movies\*.csv"):
+        main(["load-csv", str(tmp_path / "store"), str(tmp_path)])
+    with pytest.raises(SystemExit, match="No table has been written"):
+        main(["search", str(tmp_path / "store"), "story"])
+
+
 def test_named_queries_are_listed_and_can_be_written_out(spark, six_dir, tmp_path, capsys):
     main(["list"])
     assert "\nshared_titles: " in capsys.readouterr().out
