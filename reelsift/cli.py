@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     clusters.add_argument("--clusters", type=int, default=CLUSTERS)
     predicting = command("add-predictions", "train the ranker and merge its scores in", "store", seeded=True)
     refreshing = command("refresh", "load, enrich and answer all requests", "store", "data_dir", seeded=True)
-    refreshing.add_argument("--run", default="refresh", help="a stopped run resumes under the same name")
+    refreshing.add_argument("--run", help="a name, such as the date, under which the run happens only once")
     for scoring in (predicting, refreshing):
         scoring.add_argument("--top", type=int, help="add rows only for each user's best TOP new movies, not for all")
     command("answer", "answer search_requests.parquet into the table 'answers'", "store", "data_dir")

@@ -3,6 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelsift.jobs import recommending
+from reelsift.jobs import refresh as refresh_job
 from reelsift.jobs.refresh import refresh
 from reelsift.plans import datasets, loading_sql, search_sql
 from tests import brute_force
@@ -45,6 +46,15 @@ def test_a_stopped_refresh_resumes_and_its_answers_agree_with_its_index(spark, t
     assert_same_rows(tuples(store["ratings_index"].read()), list(wanted.values()))
 
 
+def test_a_finished_refresh_is_repeated_unless_it_has_a_name(spark, six_dir, store, monkeypatch):
+    monkeypatch.setattr(refresh_job, "add_cluster_means", lambda *_, **__: None)
+    monkeypatch.setattr(refresh_job, "add_predictions", lambda *_: None)
+    monkeypatch.setattr(refresh_job, "answer_requests", lambda _, __, tag: store["answers"].replace_with([], tag))
+    for run in [None, None, "monday", "monday"]:
+        refresh(spark, six_dir, store.folder, run=run)
+    assert [write.tag.split("-")[0] for write in store["ratings_index"].writes()] == ["run1", "run2", "monday"]
+
+
 def test_predictions_can_be_added_for_the_best_movies_only(spark, tiny_dir):
     store = datasets.loaded_store(spark, tiny_dir)
     index = recommending.add_predictions(store, top=3).select("user_id", "movie_id", "rating", "predicted_rating")
