@@ -24,6 +24,9 @@ PAIRS_PER_TASK = 1_000_000
 MAX_SKIPPED = 4
 LONG_LIST_SHARE = 0.05
 
+# The tiers of a list: its first k postings, those that tie with the last of them, and the rest.
+HEAD, TIES, TAIL = range(3)
+
 _LONGEST_FIRST = "PARTITION BY text_id ORDER BY list_length DESC, term"
 
 
@@ -65,46 +68,55 @@ def _add_up(weights: TermWeights, impacts: DataFrame, list_key: list[str]) -> Da
 
 
 def _list_bounds(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
-    """Per list of ``k`` postings or more: its ``k``-th best impact, and the best one in the tail below that."""
-    levels = sql(
+    """Per list of ``k`` postings or more: where its head ends, how many tie with that, and the nearest impacts."""
+    long_lists = sql(
         f"""
-        SELECT term, impact, count(*) AS postings
+        SELECT term, doc_id, impact
         FROM $impacts LEFT SEMI JOIN (SELECT DISTINCT term FROM $weights WHERE list_length >= {k}) USING (term)
-        GROUP BY term, impact
         """,
         weights=weights.rows,
         impacts=impacts,
     )
     return sql(
         f"""
-        SELECT term, max(impact) FILTER (WHERE through >= {k}) AS kth_best,
-               max(impact) FILTER (WHERE through - postings >= {k}) AS tail_best,
-               min(through) FILTER (WHERE through >= {k}) AS head_length
-        FROM (SELECT *, sum(postings) OVER (PARTITION BY term ORDER BY rank) AS through FROM $levels)
-        GROUP BY term
+        SELECT term, kth_best, kth_doc, count_if(impact = kth_best AND doc_id > kth_doc) AS ties,
+               max(impact) FILTER (WHERE impact < kth_best) AS tail_best,
+               min(if(impact > kth_best, impact - kth_best, double('Infinity'))) AS step_up
+        FROM $lists
+        JOIN (SELECT term, impact AS kth_best, doc_id AS kth_doc FROM $heads WHERE rank = {k}) USING (term)
+        GROUP BY ALL
         """,
-        levels=top_n_per_group(levels, "term", "impact DESC", k + 1),
+        lists=long_lists,
+        heads=top_n_per_group(long_lists, "term", "impact DESC, doc_id", k),
     )
 
 
 def _skip_plan(weights: TermWeights, bounds: DataFrame) -> DataFrame:
-    """Each query's terms, longest list first, with the query's ``bar`` and whether the list's tail is ``skipped``."""
+    """Each query's terms with the query's ``bar`` and the ``last_tier`` of the term's list that must be joined."""
     return sql(
         f"""
-        SELECT text_id, term, weight, list_length, head_length, bar, ceiling, place,
-               worthwhile AND sum(if(worthwhile, ceiling, 0)) OVER longest_first < bar AS skipped
-        FROM (
-            SELECT *, tail_best IS NOT NULL AND place <= {MAX_SKIPPED}
+        WITH measured AS (
+            SELECT *, weight * greatest(tail_best, 0) AS tail_gain, weight * greatest(kth_best, 0) AS tie_gain,
+                   row_number() OVER ({_LONGEST_FIRST}) AS place, sum(list_length) OVER query AS query_length,
+                   max(if(kth_best > 0, weight * kth_best, double('-Infinity'))) OVER query - {TIE_MARGIN}D AS bar
+            FROM $weights LEFT JOIN $bounds USING (term)
+            WINDOW query AS (PARTITION BY text_id)
+        ), judged AS (
+            SELECT *, kth_best IS NOT NULL AND place <= {MAX_SKIPPED}
                           AND list_length >= {LONG_LIST_SHARE}D * query_length AS worthwhile
-            FROM (
-                SELECT *, weight * greatest(tail_best, 0) AS ceiling, row_number() OVER longest_first AS place,
-                       sum(list_length) OVER query AS query_length,
-                       max(if(kth_best > 0, weight * kth_best, double('-Infinity'))) OVER query - {TIE_MARGIN}D AS bar
-                FROM $weights LEFT JOIN $bounds USING (term)
-                WINDOW query AS (PARTITION BY text_id), longest_first AS ({_LONGEST_FIRST})
-            )
+            FROM measured
+        ), chosen AS (
+            SELECT *, worthwhile AND sum(if(worthwhile, tail_gain, 0)) OVER ({_LONGEST_FIRST}) < bar AS skipped
+            FROM judged
         )
-        WINDOW longest_first AS ({_LONGEST_FIRST})
+        SELECT text_id, term, weight, list_length, ties, bar, place,
+               CASE WHEN NOT skipped THEN {TAIL}
+                    WHEN sum(if(skipped, tie_gain, 0)) OVER query < bar THEN {HEAD}
+                    WHEN sum(int(skipped)) OVER query = 1 AND weight * step_up > {TIE_MARGIN}D THEN {HEAD}
+                    ELSE {TIES} END AS last_tier,
+               if(skipped, tie_gain, 0) AS slack
+        FROM chosen
+        WINDOW query AS (PARTITION BY text_id)
         """,
         weights=weights.rows,
         bounds=bounds,
@@ -114,53 +126,59 @@ def _skip_plan(weights: TermWeights, bounds: DataFrame) -> DataFrame:
 def _contenders(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
     """Exact scores of all documents that can be among the ``k`` best, by MaxScore (Turtle and Flood, 1995).
 
-    Some list of a query has ``k`` documents that each earn its ``bar`` from that list alone. Tails of long lists
-    that together cannot reach the bar bring in no contender, so they are not joined. They are only looked up,
-    for the documents that the other lists bring in.
+    The head of some list of a query holds ``k`` documents that each earn its ``bar`` from that list alone. Tiers of
+    long lists that together cannot reach the bar bring in no contender. Nor do the ties of a list if all other
+    lists are joined in full, for alone they lose to its head on ``doc_id``. Such tiers are not joined. They are
+    only looked up, for the documents that the others bring in.
     """
     bounds = materialize(_list_bounds(weights, impacts, k))
     plan = materialize(_skip_plan(weights, bounds))
-    joined_lists = sql(
-        """
-        SELECT text_id, term, false AS in_tail, weight, coalesce(head_length, list_length) AS list_length FROM $plan
-        UNION ALL
-        SELECT text_id, term, true, weight, list_length - head_length
-        FROM $plan WHERE list_length > head_length AND NOT skipped
+    joined_tiers = sql(
+        f"""
+        SELECT text_id, term, tier, weight, postings AS list_length
+        FROM $plan
+        LATERAL VIEW posexplode(array(least(list_length, {k}), ties, list_length - ties - {k})) AS tier, postings
+        WHERE tier <= last_tier AND postings > 0
         """,
         plan=plan,
     )
     tiered = sql(
-        """
-        SELECT term, doc_id, impact, coalesce(impact <= tail_best, false) AS in_tail
+        f"""
+        SELECT term, doc_id, impact,
+               CASE WHEN impact < kth_best THEN {TAIL} WHEN impact = kth_best AND doc_id > kth_doc THEN {TIES}
+                    ELSE {HEAD} END AS tier
         FROM $impacts LEFT JOIN $bounds USING (term)
         """,
         impacts=impacts,
         bounds=bounds,
     )
     queries = sql(
-        """
-        SELECT text_id, first(bar) AS bar, sum(if(skipped, ceiling, 0)) AS slack,
-               collect_list(struct(term, weight)) FILTER (WHERE skipped) AS skipped
+        f"""
+        SELECT text_id, first(bar) AS bar, sum(slack) AS slack,
+               collect_list(struct(term, weight, last_tier)) FILTER (WHERE last_tier < {TAIL}) AS skipped
         FROM $plan GROUP BY text_id
         """,
         plan=plan,
     )
-    lookups = (f"coalesce(get(skipped, {n}).weight * tails[get(skipped, {n}).term], 0)" for n in range(MAX_SKIPPED))
+
+    def looked_up(skipped: str) -> str:
+        posting = f"postings[{skipped}.term]"
+        return f"if({posting}.tier > {skipped}.last_tier, {skipped}.weight * {posting}.impact, 0)"
+
+    lookups = " + ".join(looked_up(f"get(skipped, {place})") for place in range(MAX_SKIPPED))
     return sql(
         f"""
-        SELECT text_id, doc_id, score
-        FROM (
-            SELECT text_id, doc_id, bar, score + {" + ".join(lookups)} AS score
-            FROM (SELECT * FROM $partial JOIN $queries USING (text_id) WHERE score + slack >= bar)
-            LEFT JOIN (
-                SELECT doc_id, map_from_entries(collect_list(struct(term, impact))) AS tails
-                FROM $tiered LEFT SEMI JOIN (SELECT DISTINCT term FROM $plan WHERE skipped) USING (term)
-                WHERE in_tail GROUP BY doc_id
-            ) documents USING (doc_id)
-        )
-        WHERE score >= bar
+        SELECT text_id, doc_id, whole_score AS score
+        FROM (SELECT * FROM $partial JOIN $queries USING (text_id) WHERE score + slack >= bar)
+        LEFT JOIN (
+            SELECT doc_id, map_from_entries(collect_list(struct(term, struct(tier, impact)))) AS postings
+            FROM $tiered LEFT SEMI JOIN (SELECT DISTINCT term FROM $plan WHERE last_tier < {TAIL}) USING (term)
+            WHERE tier > {HEAD} GROUP BY doc_id
+        ) USING (doc_id)
+        LATERAL VIEW explode(array(score + {lookups})) AS whole_score
+        WHERE whole_score >= bar
         """,
-        partial=_add_up(TermWeights.of(joined_lists), tiered, ["term", "in_tail"]),
+        partial=_add_up(TermWeights.of(joined_tiers), tiered, ["term", "tier"]),
         tiered=tiered,
         plan=plan,
         queries=broadcast_if_small(queries, plan.where("place = 1").count()),

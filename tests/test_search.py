@@ -49,13 +49,15 @@ def test_a_user_who_owns_the_whole_shortlist_still_gets_the_best_of_the_rest(spa
     assert [title for title, _ in found[2]] == [f"Night {number}" for number in range(100, 120)]
 
 
-def test_skipping_long_lists_loses_no_result(spark, monkeypatch):
+@pytest.mark.parametrize("distinct_impacts", [1, 3, 40])
+def test_skipping_long_lists_loses_no_result(spark, monkeypatch, distinct_impacts):
     chance, k = random.Random(3), 5
     shares = {"the": 0.9, "of": 0.5, **{f"word{n}": 0.1 / n for n in range(1, 30)}}
-    lists = {
-        term: {doc: chance.randint(1, 40) / (8 if doc % 7 else -8) for doc in range(600) if chance.random() < share}
-        for term, share in shares.items()
-    }
+
+    def impact(doc):
+        return chance.randint(1, distinct_impacts) / (8 if doc % 7 else -8)
+
+    lists = {term: {doc: impact(doc) for doc in range(600) if chance.random() < shares[term]} for term in shares}
     queries = {
         text: {term: chance.randint(1, 8) / 4 for term in ["the", *chance.sample(sorted(lists), text % 4)]}
         for text in range(200)
@@ -81,6 +83,14 @@ def test_skipping_long_lists_loses_no_result(spark, monkeypatch):
     assert sum(joined) < weights.pairs / 4
 
 
+def test_scores_that_differ_only_by_noise_still_tie_when_lists_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "PRUNE_FROM_PAIRS", 0)
+    impacts = spark.range(20).selectExpr("'the' AS term", "id AS doc_id", "if(id = 19, 1 + 1e-12, 1D) AS impact")
+    asked = spark.range(1).selectExpr("id AS text_id", "'the' AS term", "1D AS weight", "20L AS list_length")
+    best = retrieval.best_matches(retrieval.TermWeights.of(asked), impacts, 3)
+    assert sorted(row.doc_id for row in best.collect()) == [0, 1, 2]
+
+
 def test_an_unknown_blend_mode_is_refused():
     with pytest.raises(ValueError, match="mode"):
         Blend(mode="max")
