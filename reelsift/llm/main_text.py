@@ -8,6 +8,7 @@ is widened to the element that holds it, so that headings and short paragraphs a
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -35,10 +36,13 @@ def split_point(values: np.ndarray) -> float:
 
 
 class _Outline:
-    """For each element of a page: the nearest container, the outermost article (or 0), and whether it is furniture."""
+    """For each element of a page: the nearest container, the outermost article (or 0), and whether it is furniture.
+
+    ``usable`` marks the lines that may be content, and ``headline`` is the first ``h1`` among them, or -1.
+    """
 
     def __init__(self, lines: list[Line], elements: list[Element]):
-        self.elements = elements
+        self.lines, self.elements = lines, elements
         characters, leads = [0] * len(elements), [element.tag in ("h1", "main") for element in elements]
         for line in lines:
             characters[line.element] += line.plain * (elements[line.element].tag != "h1")
@@ -56,49 +60,62 @@ class _Outline:
             self.article.append(article or number * (element.tag == "article"))
             self.furniture.append(self.furniture[element.parent] or element.furniture and not (wrapper or own_header))
 
-    def may_be_content(self, line: Line) -> bool:
+        self.usable = np.array(list(map(self._may_be_content, lines)), bool)
+        headlines = (place for place in np.flatnonzero(self.usable) if self._tag(lines[place]) == "h1")
+        self.headline = next((place for place in headlines if lines[place].plain), -1)
+
+    def _tag(self, line: Line) -> str:
+        return self.elements[line.element].tag
+
+    def _may_be_content(self, line: Line) -> bool:
         """Furniture is never content, nor are lines of links other than paragraphs and headings."""
-        tag = self.elements[line.element].tag
-        return not self.furniture[line.element] and (2 * line.plain >= len(line.text) or tag == "p" or tag in HEADINGS)
+        prose = 2 * line.plain >= len(line.text) or self._tag(line) == "p" or self._tag(line) in HEADINGS
+        return prose and not self.furniture[line.element]
 
-    def region(self, dense: list[Line], headline: Line | None) -> list[bool]:
-        """Which elements lie in the container with most dense text, or in a like sibling that has some too."""
-        beside_headline = self.container[headline.element] if headline else None
+    def holder(self, dense: list[Line]) -> int:
+        """The article or container with most dense text. Text also counts half for the container around its own."""
+        beside_headline = self.container[self.lines[self.headline].element] if self.headline >= 0 else None
         votes = Counter()
         for line in dense:
             holder = self.article[line.element] or self.container[line.element]
-            favoured = self.article[holder] or holder == beside_headline and line is not headline
+            favoured = self.article[holder] or holder == beside_headline and self._tag(line) != "h1"
             weight = max(1, line.plain) * (ARTICLE_WEIGHT if favoured else 1)
             votes[holder] += weight
             if not self.article[holder]:
                 votes[self.container[self.elements[holder].parent]] += weight / 2
-        best = max(votes, key=votes.get)
-        model, inside = self.elements[best], []
-        has_siblings = bool(model.names) or model.tag == "section"
-        for number, element in enumerate(self.elements):
-            alike = (element.parent, element.tag, element.names) == (model.parent, model.tag, model.names)
-            inside.append(number == best or has_siblings and alike and number in votes or number and inside[element.parent])
-        return inside
+        return max(votes, key=votes.get)
+
+    def lines_in(self, holder: int) -> np.ndarray:
+        """Which lines lie in an element, or in its fellow sections or siblings of the same name."""
+        model, inside = self.elements[holder], [holder == 0]
+        in_parts = bool(model.names) or model.tag == "section"
+        for number, element in enumerate(self.elements[1:], start=1):
+            alike = in_parts and (element.parent, element.tag, element.names) == (model.parent, model.tag, model.names)
+            inside.append(number == holder or alike or inside[element.parent])
+        return np.array([inside[line.element] for line in self.lines])
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The content lines of one page, joined by line breaks."""
     lines, elements = read_lines(html)
     outline = _Outline(lines, elements)
-    usable = np.array([outline.may_be_content(line) for line in lines], bool)
+    usable = outline.usable
     ratios = np.array([line.plain / line.tags for line in lines]) * usable
     if not ratios.any():
         return ""
     density = smooth(np.log1p(ratios), sigma) * usable
     # A zero anchors the lower cluster, so that a page that is all content is not split in two.
     dense = density >= split_point(np.append(density, 0.0))
-    candidates = [line for line, wanted in zip(lines, usable) if wanted]
-    headline = next((line for line in candidates if elements[line.element].tag == "h1"), None)
-    inside = outline.region([line for line, wanted in zip(lines, dense) if wanted], headline)
-    chosen = [place for place, line in enumerate(candidates) if inside[line.element]]
-    if chosen[0] and candidates[chosen[0] - 1] is headline and headline.plain:
-        chosen.insert(0, chosen[0] - 1)
-    return "\n".join(candidates[place].text for place in chosen)
+    holder = outline.holder(list(compress(lines, dense)))
+    chosen, is_headline = usable & outline.lines_in(holder), np.arange(len(lines)) == outline.headline
+    if not outline.article[holder]:
+        # Furniture cuts the lines into regions. Those before the first and after the last dense one are not content.
+        regions = np.cumsum(~usable)
+        content = regions[chosen & (dense | is_headline)]
+        chosen &= (regions >= content[0]) & (regions <= content[-1])
+    leading = np.flatnonzero(usable[: chosen.argmax()])[-1:]
+    chosen[leading] = is_headline[leading]
+    return "\n".join(line.text for line in compress(lines, chosen))
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0, keep: Sequence[str] = ("page_id", "url")) -> DataFrame:

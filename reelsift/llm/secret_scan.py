@@ -53,7 +53,8 @@ def tagged_spans(texts: pa.LargeStringArray, model: crf.ChainModel) -> Iterator[
 def planted_examples(docs: DataFrame, rows: int = 4000, seed: int = 0) -> DataFrame:
     """Examples for ``fit_secret_tagger`` made from excerpts of at most ``rows`` documents, reused if there are fewer.
 
-    The planted secret and whatever ``PATTERNS`` find in an excerpt are its labelled spans.
+    The planted secret and whatever ``PATTERNS`` find in an excerpt are its labelled spans. Rows without an id are
+    not used, and no documents give no examples.
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
     chosen = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(order).limit(rows)
@@ -67,7 +68,9 @@ def planted_examples(docs: DataFrame, rows: int = 4000, seed: int = 0) -> DataFr
     rows_of = arrow_rows(schema)
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        backgrounds = [text for batch in batches for text in as_texts(batch["text"]).to_pylist()] or [""]
+        backgrounds = [text for batch in batches for text in as_texts(batch["text"]).to_pylist()]
+        if not backgrounds:
+            return
         texts, spans = zip(*(plant(backgrounds[number % len(backgrounds)], seed * rows + number) for number in range(rows)))
         for planted, found in zip(spans, pattern_spans(as_texts(texts))):
             planted[:0] = [(start, end) for _, start, end in found if not any(a < end and start < b for a, b in planted)]

@@ -94,7 +94,7 @@ def probe_lists(index: Entries, probes: Entries) -> tuple[np.ndarray, np.ndarray
     leave each of them.
     """
     order = np.lexsort((-index.reach, index.sizes, index.keys))
-    span = 1 + max(values.max() for values in (index.sizes, index.reach, probes.sizes, probes.reach))
+    span = 1 + max(values.max(initial=0) for values in (index.sizes, index.reach, probes.sizes, probes.reach))
     blocks, starts = np.unique((index.keys * span + index.sizes)[order], return_index=True)
     positions = owners_of(np.append(starts, len(order))) * span - index.reach[order]
 
