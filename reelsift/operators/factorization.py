@@ -1,15 +1,17 @@
 """Learning a vector for every row and column of a sparse matrix, with all vectors kept in DataFrames.
 
-Rows and columns are hashed into blocks, which cuts the matrix into cells (Gemulla et al., 2011). A task gets one
+Columns are hashed into blocks, and the rows of each block into as many parts as its pairs need. That cuts the
+matrix into cells of bounded size (Gemulla et al., 2011), even where one column is in every row. A task gets one
 cell with the vectors it touches and trains them for some epochs; then the copies of each vector are averaged,
-weighted by the pairs that each saw (McDonald et al., 2010). A hot column is thereby spread over all row blocks
-and a hot row over all column blocks. Negatives are drawn from the cell's own columns, where the task knows
-exactly which pairs were observed.
+weighted by the pairs that each saw (McDonald et al., 2010). Negatives are drawn from the cell's own columns, where
+the task knows exactly which pairs were observed, and columns are hashed anew for each such leg. The cells depend
+on the data alone, so one seed gives one model on any cluster.
 """
 
 import itertools
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from reelsift.functions.vectors import weighted_mean_vector
 from reelsift.operators.arrays import from_matrix, to_entries, to_matrix, to_values
 from reelsift.operators.gradients import Objective, train_cell
-from reelsift.session import materialize, sql, task_count
+from reelsift.session import broadcast_if_small, materialize, small_table, sql
 
 # The values of ``side`` in a table of vectors.
 ROW, COLUMN = 0, 1
@@ -29,6 +31,8 @@ COLUMNS_PER_BLOCK = 65_536
 # Bounds on the pairs per cell: smaller cells average noisier copies, larger ones strain a task's memory.
 FEWEST_PER_CELL = 5_000
 MOST_PER_CELL = 1_000_000
+# Between those bounds, a matrix is cut into this many cells.
+USUAL_CELLS = 8
 
 # Vectors start with entries of up to this size.
 INITIAL_SPREAD = 0.1
@@ -42,6 +46,14 @@ def random_vector(key: str, size: int, seed: int) -> str:
     return f"transform(sequence(1, {size}), entry -> {entry})"
 
 
+class Cells(NamedTuple):
+    """A cut of the matrix: the cells of each block of columns, and each row's ``lists`` of pairs per ``cell``."""
+
+    total: int
+    blocks: DataFrame
+    lists: DataFrame
+
+
 class Factorization:
     """A matrix to be factorised: a stored or materialised table of ``row_id``, ``column_id`` and ``value``.
 
@@ -56,25 +68,38 @@ class Factorization:
             "approx_count_distinct(column_id) AS width",
             f"hex(xxhash64(bit_xor(xxhash64(row_id, column_id, value)), {rank}, {seed}L)) AS fingerprint",
         ).collect()
-        # Names this matrix and seed, so that saved epochs are only ever resumed for the same task.
-        self.fingerprint = size.fingerprint
-        cells = task_count(pairs.sparkSession, size.pairs, MOST_PER_CELL, FEWEST_PER_CELL)
         self.column_blocks = max(1, math.ceil(max(columns, size.width) / COLUMNS_PER_BLOCK))
-        self.row_blocks = math.ceil(cells / self.column_blocks)
-        self._lists = materialize(
-            sql(
-                f"""
-                SELECT int(block * {self.row_blocks} + pmod(hash(id), {self.row_blocks})) AS cell, id,
-                       entries.column_id AS column_ids, entries.value AS column_values
-                FROM (
-                    SELECT row_id AS id, pmod(xxhash64(column_id), {self.column_blocks}) AS block,
-                           collect_list(struct(column_id, float(value) AS value)) AS entries
-                    FROM $pairs GROUP BY ALL
-                )
-                """,
-                pairs=pairs,
-            )
+        self.cell_pairs = min(MOST_PER_CELL, max(FEWEST_PER_CELL, math.ceil(size.pairs / USUAL_CELLS)))
+        # Names this matrix, seed and grid, so that saved epochs are only ever resumed for the same task.
+        self.fingerprint = f"{size.fingerprint}-{self.column_blocks}x{self.cell_pairs}"
+        self._pair_count, self._last_cut = size.pairs, None
+
+    def cut(self, leg: int) -> Cells:
+        """The cells of one leg. A single block of columns is the same in every leg, so it is cut only once."""
+        if self.column_blocks == 1 and self._last_cut:
+            return self._last_cut
+        block = self._block("column_id", leg)
+        sizes = [(0, self._pair_count)]
+        if self.column_blocks > 1:
+            sizes = sorted(sql(f"SELECT {block}, count(*) FROM $pairs GROUP BY 1", pairs=self.pairs).collect())
+        parts = [max(1, math.ceil(pairs / self.cell_pairs)) for _, pairs in sizes]
+        layout = zip((number for number, _ in sizes), parts, itertools.accumulate(parts, initial=0))
+        blocks = small_table(self.pairs.sparkSession, "block bigint, parts int, first_cell int", layout)
+        blocks = broadcast_if_small(blocks, len(sizes))
+        lists = sql(
+            f"""
+            SELECT first_cell + pmod(hash(id), parts) AS cell, id,
+                   entries.column_id AS column_ids, entries.value AS column_values
+            FROM (
+                SELECT row_id AS id, {block} AS block, collect_list(struct(column_id, float(value) AS value)) AS entries
+                FROM $pairs GROUP BY ALL
+            ) JOIN $blocks USING (block)
+            """,
+            pairs=self.pairs,
+            blocks=blocks,
         )
+        self._last_cut = Cells(max(1, sum(parts)), blocks, materialize(lists))
+        return self._last_cut
 
     def fit(self, stops: Sequence[int], save: Callable[[DataFrame, int], DataFrame] | None = None) -> DataFrame:
         """Train rows and columns, averaging after each epoch in ``stops``, the last of which ends the training.
@@ -92,6 +117,9 @@ class Factorization:
         fixed = columns.selectExpr(f"{COLUMN} AS side", "id", "cast(vector AS array<float>) AS vector")
         return self._train(self._initial(ROW, "row_id").unionByName(fixed), 0, epochs, move_columns=False)
 
+    def _block(self, column_id: str, leg: int) -> str:
+        return f"pmod(xxhash64(bigint({column_id}), {leg}), {self.column_blocks})"
+
     def _initial(self, side: int, id_column: str) -> DataFrame:
         return sql(
             f"""
@@ -104,16 +132,16 @@ class Factorization:
     def _train(self, vectors: DataFrame, leg: int, epochs: int, move_columns: bool) -> DataFrame:
         objective, seed = self.objective, self.seed
 
-        def train(key: tuple[pa.Scalar], rows: pa.Table, columns: pa.Table) -> pa.Table:
+        def train(key: tuple[pa.Scalar], rows: pa.Table, held: pa.Table) -> pa.Table:
             if not len(rows):
                 return _COPIES.empty_table()
-            rows, columns = rows.sort_by("id"), columns.sort_by("column_id")
-            ids = to_values(rows["id"]), to_values(columns["column_id"])
+            rows, held = rows.sort_by("id"), held.sort_by([("side", "ascending"), ("id", "ascending")])
+            ids = np.split(to_values(held["id"]), [len(rows)])
             row_of, column_ids = to_entries(rows["column_ids"])
             order = np.lexsort((column_ids, row_of))
             sides = train_cell(
                 objective,
-                (to_matrix(rows["vector"]), to_matrix(columns["column_vector"])),
+                tuple(np.split(to_matrix(held["vector"]), [len(rows)])),
                 (row_of, np.searchsorted(ids[COLUMN], column_ids[order]), to_entries(rows["column_values"])[1][order]),
                 epochs,
                 objective.step_size / math.sqrt(1 + leg),
@@ -127,19 +155,21 @@ class Factorization:
                 copies.append(pa.table(trained, schema=_COPIES).filter(used))
             return pa.concat_tables(copies)
 
-        rows = sql(
-            f"SELECT l.*, vector FROM $lists l JOIN $vectors v ON l.id = v.id AND side = {ROW}",
-            lists=self._lists,
+        cells = self.cut(leg)
+        # Vectors find their cells by ids alone, so the lists are shuffled only once.
+        routed = sql(
+            f"""
+            SELECT cell AS destination, v.* FROM $lists l JOIN $vectors v ON l.id = v.id AND side = {ROW}
+            UNION ALL
+            SELECT explode(sequence(first_cell, first_cell + parts - 1)), v.*
+            FROM $vectors v JOIN $blocks ON block = {self._block("id", leg)} AND side = {COLUMN}
+            """,
+            lists=cells.lists,
+            blocks=cells.blocks,
             vectors=vectors,
         )
-        first_cell = f"int(pmod(xxhash64(id), {self.column_blocks}) * {self.row_blocks})"
-        columns = vectors.where(f"side = {COLUMN}").selectExpr(
-            f"explode(sequence({first_cell}, {first_cell} + {self.row_blocks - 1})) AS cell",
-            "id AS column_id",
-            "vector AS column_vector",
-        )
-        cells = self.row_blocks * self.column_blocks
-        left, right = (side.repartitionById(cells, "cell").groupBy("cell") for side in (rows, columns))
+        left = cells.lists.repartitionById(cells.total, "cell").groupBy("cell")
+        right = routed.repartitionById(cells.total, "destination").groupBy("destination")
         return sql(
             f"""
             SELECT side, id, cast({weighted_mean_vector("vector", "weight", self.rank)} AS array<float>) AS vector
