@@ -4,9 +4,12 @@ Two words within ``d`` edits share a string made by deleting at most ``d`` chara
 those deletions tell the distance (Bocek et al., 2007). A long word has too many such strings. It is cut into
 three pieces with one character between them instead: no edit, not even a swap, can damage two pieces, so one
 survives two edits, at most two places from where it was (Li et al., 2011). Only such pairs need measuring.
+Where so many long words share a piece that measuring their pairs would cost more, they get deletions after all.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row
 
 from reelsift.functions.edit_distance import (
     MAX_EDITS,
@@ -17,6 +20,7 @@ from reelsift.functions.edit_distance import (
     without,
 )
 from reelsift.operators.ranking import top_n_per_group
+from reelsift.operators.skew import tiled_join
 from reelsift.session import is_small, materialize, sql, task_count
 
 MAX_EXPANSIONS = 50
@@ -26,26 +30,37 @@ SHORT_TERM = 20
 
 KEYS_PER_TASK = 1_000_000
 
+# Measuring a pair of long words costs about as much as making and joining this many keys.
+KEYS_PER_PAIR = 8
 
-def _keyed(words: DataFrame, word: str, reach: int, slack: int) -> DataFrame:
-    """Each word once per ``key``, with the deleted places ``<word>_i`` and ``<word>_j``, which are null for a piece.
 
-    Words within ``reach`` of the boundary between short and long get both kinds of key. With ``slack``, the pieces
-    are those of any word up to that much longer or shorter, found up to that far from their place.
+def _deletion_keys(words: DataFrame, word: str) -> DataFrame:
+    """Each word once per ``key`` that deletions leave, with the deleted places ``<word>_i`` and ``<word>_j``."""
+    edits = allowed_edits(word)
+    return sql(
+        f"""
+        SELECT w.*, i AS {word}_i, j AS {word}_j, xxhash64({without(word, "i", "j")}) AS key
+        FROM $words w
+        LATERAL VIEW explode(sequence(0, if({edits} >= 1, length({word}), 0))) AS j
+        LATERAL VIEW explode(sequence(0, if({edits} >= 2, greatest(j - 1, 0), 0))) AS i
+        """,
+        words=words,
+    )
+
+
+def _piece_keys(words: DataFrame, word: str, slack: int) -> DataFrame:
+    """Each word once per piece, with null for the deleted places.
+
+    With ``slack``, the pieces are those of any word up to that much longer or shorter, found up to that far from
+    their place.
     """
-    length, edits = f"length({word})", allowed_edits(word)
     width = f"int((cut_length - {MAX_EDITS}) DIV {MAX_EDITS + 1})"
     piece = f"substr({word}, greatest(1 + piece * ({width} + 1) + shift, 1), {width})"
     return sql(
         f"""
-        SELECT w.*, i AS {word}_i, j AS {word}_j, xxhash64({without(word, "i", "j")}) AS key
-        FROM (SELECT * FROM $words WHERE {length} <= {SHORT_TERM + reach}) w
-        LATERAL VIEW explode(sequence(0, if({edits} >= 1, {length}, 0))) AS j
-        LATERAL VIEW explode(sequence(0, if({edits} >= 2, greatest(j - 1, 0), 0))) AS i
-        UNION ALL
-        SELECT w.*, NULL, NULL, xxhash64(cut_length, piece, {piece})
-        FROM (SELECT * FROM $words WHERE {length} > {SHORT_TERM - reach}) w
-        LATERAL VIEW explode(sequence({length} - {slack}, {length} + {slack})) AS cut_length
+        SELECT w.*, int(NULL) AS {word}_i, int(NULL) AS {word}_j, xxhash64(cut_length, piece, {piece}) AS key
+        FROM $words w
+        LATERAL VIEW explode(sequence(length({word}) - {slack}, length({word}) + {slack})) AS cut_length
         LATERAL VIEW explode(sequence(0, {MAX_EDITS})) AS piece
         LATERAL VIEW explode(sequence(-{slack}, {slack})) AS shift
         """,
@@ -53,26 +68,85 @@ def _keyed(words: DataFrame, word: str, reach: int, slack: int) -> DataFrame:
     )
 
 
-def _sharing_a_key(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Keys outnumber words some fifty times, which Spark cannot foresee, so the join is sized from a count."""
-    wanted, known = materialize(query_terms.selectExpr("query_term").distinct()), materialize(vocabulary)
-    ((query_keys, term_keys),) = sql(
-        f"""
-        SELECT coalesce(sum(keys) FILTER (WHERE asked), 0), coalesce(sum(keys) FILTER (WHERE NOT asked), 0)
+@dataclass(frozen=True)
+class _Side:
+    """The words of one side of the join that get deletion keys, and the piece keys of its long words."""
+
+    word: str
+    by_deletions: DataFrame
+    pieces: DataFrame
+
+    @classmethod
+    def of(cls, words: DataFrame, word: str, reach: int, slack: int) -> "_Side":
+        """Words within ``reach`` of the boundary between short and long count as both."""
+        long_words = words.where(f"length({word}) > {SHORT_TERM - reach}")
+        return cls(word, words.where(f"length({word}) <= {SHORT_TERM + reach}"), _piece_keys(long_words, word, slack))
+
+    def avoiding(self, crowded: DataFrame) -> "_Side":
+        """Replace these piece keys by the deletion keys of the words that have them."""
+        moved = self.pieces.join(crowded, "key", "left_semi").select(self.by_deletions.columns)
+        return _Side(self.word, self.by_deletions.union(moved).distinct(), self.pieces.join(crowded, "key", "left_anti"))
+
+    def deletions(self, tasks: int | None = None) -> DataFrame:
+        return _deletion_keys(self.by_deletions.repartition(tasks) if tasks else self.by_deletions, self.word)
+
+
+def _measure(queries: _Side, terms: _Side) -> Row:
+    """Keys outnumber words some fifty times, which Spark cannot foresee, so the join is sized from these counts."""
+    (size,) = sql(
+        """
+        SELECT coalesce(sum(keys), 0) AS keys, coalesce(sum(keys * asked), 0) AS query_keys,
+               coalesce(sum(keys * asked * octet_length(word)), 0) AS query_bytes,
+               least(count_if(piece AND asked = 1), count_if(piece AND asked = 0)) AS fewer_pieces
         FROM (
-            SELECT asked, least(length(word), {SHORT_TERM + MAX_EDITS}) AS n, 1 + n * (n + 1) DIV 2 AS keys
-            FROM (SELECT true AS asked, query_term AS word FROM $wanted UNION ALL SELECT false, term FROM $known)
+            SELECT *, if(piece, 1, 1 + length(word) * (length(word) + 1L) DIV 2) AS keys
+            FROM (
+                SELECT 1 AS asked, false AS piece, query_term AS word FROM $queries
+                UNION ALL SELECT 1, true, query_term FROM $query_pieces
+                UNION ALL SELECT 0, false, term FROM $terms
+                UNION ALL SELECT 0, true, term FROM $term_pieces
+            )
         )
         """,
-        wanted=wanted,
-        known=known,
+        queries=queries.by_deletions,
+        query_pieces=queries.pieces,
+        terms=terms.by_deletions,
+        term_pieces=terms.pieces,
     ).collect()
-    tasks = task_count(wanted.sparkSession, query_keys + term_keys, KEYS_PER_TASK)
-    terms = _keyed(known.repartition(tasks), "term", reach=MAX_EDITS, slack=0)
-    if is_small(query_keys):
-        return terms.join(_keyed(wanted, "query_term", reach=0, slack=MAX_EDITS).hint("broadcast"), "key")
-    queries = _keyed(wanted.repartition(tasks), "query_term", reach=0, slack=MAX_EDITS)
-    return terms.repartition(tasks, "key").join(queries.repartition(tasks, "key").hint("shuffle_hash"), "key")
+    return size
+
+
+def _crowded_pieces(queries: _Side, terms: _Side) -> DataFrame:
+    """The piece keys whose pairs cost more than the deletion keys of all their words."""
+    return sql(
+        f"""
+        SELECT key
+        FROM (SELECT key, count(*) AS asked FROM $queries GROUP BY key)
+        JOIN (SELECT key, count(*) AS known, double(max(length(term))) AS n FROM $terms GROUP BY key) USING (key)
+        WHERE {KEYS_PER_PAIR}D * asked * known > (asked + known) * n * n / 2
+        """,
+        queries=queries.pieces,
+        terms=terms.pieces,
+    )
+
+
+def _sharing_a_key(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    wanted = materialize(query_terms.selectExpr("query_term").distinct())
+    queries = _Side.of(wanted, "query_term", reach=0, slack=MAX_EDITS)
+    terms = _Side.of(materialize(vocabulary), "term", reach=MAX_EDITS, slack=0)
+    size = _measure(queries, terms)
+    if KEYS_PER_PAIR * size.fewer_pieces > (SHORT_TERM - MAX_EDITS) ** 2 / 2:
+        crowded = materialize(_crowded_pieces(queries, terms))
+        if not crowded.isEmpty():
+            queries, terms = queries.avoiding(crowded), terms.avoiding(crowded)
+            size = _measure(queries, terms)
+    tasks = task_count(wanted.sparkSession, size["keys"], KEYS_PER_TASK)
+    if is_small(size.query_keys, size.query_bytes):
+        asked = queries.deletions().unionByName(queries.pieces)
+        return terms.deletions(tasks).unionByName(terms.pieces).join(asked.hint("broadcast"), "key")
+    known, asked = (side.deletions(tasks).repartition(tasks, "key") for side in (terms, queries))
+    by_pieces = tiled_join(terms.pieces, queries.pieces, "key", "term", "query_term")
+    return known.join(asked.hint("shuffle_hash"), "key").unionByName(by_pieces)
 
 
 def near_terms(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:

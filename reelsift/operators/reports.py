@@ -6,7 +6,7 @@ from reelsift.functions.text import MISSING_BUCKET, genre_buckets
 from reelsift.functions.values import finite, floor_at_zero
 from reelsift.operators.ordering import with_row_number, with_running_total
 from reelsift.operators.ranking import top_n_per_group
-from reelsift.operators.skew import sliced_join
+from reelsift.operators.skew import tiled_join
 from reelsift.session import sql
 
 # The lowest and highest rating of the scale.
@@ -88,7 +88,7 @@ def ratings_by_title(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
         catalog=catalog,
         ratings=ratings,
     )
-    shared = sliced_join(titled, catalog.selectExpr("movie_id", "title"), ["title"], "line_no")
+    shared = tiled_join(titled, catalog.selectExpr("movie_id", "title"), "title", "line_no", "movie_id")
     return shared.selectExpr("line_no", "movie_id", "rated_movie_id", "title", "user_id", "rating")
 
 

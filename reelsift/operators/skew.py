@@ -1,4 +1,4 @@
-"""A join for keys that are hot on one side and repeated on the other.
+"""Joins for keys that are hot on one side and repeated, or hot too, on the other.
 
 Spark splits a hot key by the size of a join's input. That misses joins whose output is far larger.
 """
@@ -7,9 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from reelsift.session import sql
+from reelsift.session import materialize, sql, task_count
 
 SLICE_ROWS = 4096
+PAIRS_PER_TASK = 16_000_000
 
 
 def sliced_join(
@@ -39,3 +40,33 @@ def sliced_join(
     dealt = sliced(many, f"pmod(hash({spread_by}), coalesce(_slices, 1))")
     copied = sliced(few, "explode(sequence(0, coalesce(_slices, 1) - 1))")
     return dealt.join(copied.hint("merge"), [*keys, "_slice"]).drop("_slice")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, spread_left: str, spread_right: str) -> DataFrame:
+    """An inner join in which both sides of a key are dealt into slices, and each pair of slices is joined apart.
+
+    The tasks are sized by the rows that the join will make. Both sides are read twice, so they should be cheap.
+    """
+    sizes = materialize(
+        sql(
+            f"""
+            SELECT * FROM (SELECT {key}, count(*) AS _left FROM $left GROUP BY {key})
+            JOIN (SELECT {key}, count(*) AS _right FROM $right GROUP BY {key}) USING ({key})
+            """,
+            left=left,
+            right=right,
+        )
+    )
+    ((pairs,),) = sizes.selectExpr("coalesce(sum(_left * _right + 4 * (_left + _right)), 0)").collect()
+    tasks, tile = task_count(left.sparkSession, pairs, PAIRS_PER_TASK), [key, "_left_slice", "_right_slice"]
+
+    def tiled(rows: DataFrame, spread_by: str, own: str, other: str) -> DataFrame:
+        placed = rows.join(sizes, key).selectExpr(
+            "* EXCEPT (_left, _right)",
+            f"pmod(xxhash64({spread_by}), ceil({own} / {SLICE_ROWS})) AS {own}_slice",
+            f"explode(sequence(0, ceil({other} / {SLICE_ROWS}) - 1)) AS {other}_slice",
+        )
+        return placed.repartition(tasks, *tile)
+
+    left, right = tiled(left, spread_left, "_left", "_right"), tiled(right, spread_right, "_right", "_left")
+    return left.join(right.hint("merge"), tile).drop(*tile[1:])

@@ -133,6 +133,16 @@ class Tiles:
         partial = self._apply(best_of_tile, {"query_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
         return top_n_per_group(partial, "query_id", f"{rounded('score')} DESC, item_id", k)
 
+    def positive_sums(self) -> DataFrame:
+        """Each ``item_id`` with the ``total`` of its dot products with all queries, the negative ones counting zero."""
+
+        def sum_tile(queries: pa.Table, items: pa.Table) -> Iterator[dict]:
+            sums = sum(np.maximum(scores, 0, out=scores).sum(axis=0) for _, scores in _score_chunks(queries, items))
+            yield {"item_id": to_values(items["item_id"]), "total": sums[: len(items)]}
+
+        partial = self._apply(sum_tile, {"item_id": pa.int64(), "total": pa.float64()})
+        return sql("SELECT item_id, sum(total) AS total FROM $partial GROUP BY item_id", partial=partial)
+
     def count_ahead(self) -> DataFrame:
         """For queries with lists ``probe_ids`` and ``probe_scores``: how many unseen items outscore each probe.
 

@@ -1,7 +1,9 @@
 """Session settings, the shared working folder, and small helpers for composing DataFrames."""
 
+import atexit
 import math
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable
@@ -17,12 +19,11 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when every partition of one side has been measured at under this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The JVM's own Unicode case tables give the same lower case and need no ten-second warm-up.
-    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
-# The most narrow rows that a counted table may have and still be sent to every executor.
+# The most rows, and the most bytes of text in them, that a measured table may have and still go to every executor.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_TEXT_BYTES = 32 << 20
 
 
 def build_session(app_name: str = "reelsift", master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -50,7 +51,10 @@ def tune(spark: SparkSession) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share: ``spark.checkpoint.dir``. Only local sessions may leave it unset."""
+    """The folder that all executors share: ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It gets a temporary folder, which is removed when the program ends.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
@@ -58,6 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="reelsift-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -85,13 +90,13 @@ def task_count(spark: SparkSession, rows: int, most_per_task: int, fewest_per_ta
     return cores * max(1, math.ceil(rows / most_per_task / cores))
 
 
-def is_small(most_rows: int) -> bool:
-    """Whether a table of at most this many narrow rows may be broadcast."""
-    return most_rows <= BROADCAST_ROWS
+def is_small(most_rows: int, text_bytes: int = 0) -> bool:
+    """Whether a table may be broadcast, given its rows and the size of any texts that they hold."""
+    return most_rows <= BROADCAST_ROWS and text_bytes <= BROADCAST_TEXT_BYTES
 
 
 def broadcast_if_small(frame: DataFrame, most_rows: int) -> DataFrame:
-    """Mark a join side of at most ``most_rows`` rows for broadcast if that is few enough, else for a shuffle."""
+    """Mark a join side of at most ``most_rows`` narrow rows for broadcast if that is few enough, else for a shuffle."""
     return frame.hint("broadcast" if is_small(most_rows) else "merge")
 
 

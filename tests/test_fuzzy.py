@@ -3,11 +3,12 @@ import random
 
 import pytest
 
+from reelsift import session
 from reelsift.functions.edit_distance import typo_distance
-from reelsift.functions.text import join_words, title_words, tokens
+from reelsift.functions.text import join_words, lower_case, title_words, tokens
 from reelsift.operators import fuzzy
 from reelsift.session import small_table
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, executed_plan, tuples
 
 
 def alignment_distance(a, b):
@@ -59,6 +60,29 @@ def test_the_join_finds_exactly_the_pairs_that_comparing_all_would(spark, words)
     assert_same_rows(tuples(found.drop("similarity")), [row for row in close if row[2] <= allowed[row[0]]])
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, session.BROADCAST_ROWS])
+def test_long_words_with_one_prefix_are_not_all_compared(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(session, "BROADCAST_ROWS", broadcast_rows)
+    chance, prefix, joined = random.Random(3), "thesameoldbeginning", []
+    endings = ["".join(chance.choices("abcdefghijklmnop", k=7)) for _ in range(600)]
+    asked = [f"x{ending[1:]}y" for ending in endings]
+    for size in (300, 600):
+        queries = column(spark, "query_term", [prefix + ending for ending in asked[:size]])
+        terms = column(spark, "term", [prefix + ending for ending in endings[:size]])
+        joined.append(fuzzy._sharing_a_key(queries, terms).count())
+    assert joined[1] < 2.5 * joined[0]
+    close = ((a, b, alignment_distance(a, b)) for a in set(asked) for b in endings if len(set(a) - set(b)) <= 2)
+    wanted = [(prefix + a, prefix + b, distance) for a, b, distance in close if distance <= 2]
+    assert_same_rows(tuples(fuzzy.near_terms(queries, terms).drop("similarity")), wanted)
+
+
+def test_a_few_very_long_texts_are_not_broadcast(spark, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(session, "BROADCAST_TEXT_BYTES", 100_000)
+    found = fuzzy.near_terms(column(spark, "query_term", ["ab" * 5000]), column(spark, "term", ["ab" * 4999]))
+    assert "BroadcastExchange" not in executed_plan(found) and found.count() == 1
+
+
 def test_the_distance_formula_agrees_with_the_full_table(spark):
     pairs = [*itertools.product(all_words("abé", range(5)), repeat=2), ("xxxxca", "xxxxabc"), ("abxcd", "baxdc")]
     measured = small_table(spark, "a string, b string", pairs).repartition(8).selectExpr("*", typo_distance("a", "b"))
@@ -84,6 +108,11 @@ def test_titles_split_into_search_tokens(spark):
     assert dict(tuples(column(spark, "title", cases).selectExpr("title", tokens("title")))) == cases
 
 
+def test_lower_case_follows_unicode_for_the_final_sigma(spark):
+    titles = ["ΟΔΟΣ-ΑΘΗΝΑ", "ΟΔΟΣ:ΑΘΗΝΑ", "ΟΔΟΣ_Α", "ΟΔΟΣ2Α", "Α-Σ", "İIÌ"]
+    assert tuples(column(spark, "title", titles).selectExpr(lower_case("title"))) == [(t.lower(),) for t in titles]
+
+
 def test_raw_words_join_back_to_the_title(spark):
     titles = ["", " ", " Two  spaces ", "No break\there"]
     words = column(spark, "title", titles).selectExpr(f"{title_words('title')} AS words")

@@ -2,7 +2,8 @@
 
 import pytest
 
-from reelsift.operators import cohorts, merges, ratings
+from reelsift.operators import cohorts, factorization, features, merges, models, predictions, ratings
+from reelsift.operators.reports import ratings_by_title
 from reelsift.operators.skew import sliced_join
 from reelsift.plans import reports, search, taste
 from tests.helpers import executed_plan
@@ -30,8 +31,8 @@ def largest_share(frame):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_the_index_join_splits_a_hot_movie(catalog, hot_ratings, settings):
+@pytest.fixture
+def small_partitions(as_if_huge, settings):
     settings(
         {
             "spark.sql.shuffle.partitions": "32",
@@ -39,9 +40,44 @@ def test_the_index_join_splits_a_hot_movie(catalog, hot_ratings, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
         }
     )
+
+
+@pytest.mark.usefixtures("small_partitions")
+def test_the_index_join_splits_a_hot_movie(catalog, hot_ratings):
     assert "skew=true" in executed_plan(ratings.ratings_index(catalog, hot_ratings))
 
 
+@pytest.mark.usefixtures("small_partitions")
+def test_the_popularity_baseline_splits_a_hot_user(catalog, hot_ratings):
+    movies, probes = catalog.selectExpr("movie_id", "movie_id % 9 AS positives"), hot_ratings.where("line_no = 1")
+    plan = executed_plan(predictions.popularity_wins(movies, probes, hot_ratings))
+    assert any("skew=true" in line and "user_id" in line for line in plan.splitlines())
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_title_join_spreads_the_movies_of_a_hot_title(catalog, hot_ratings):
+    shared = catalog.selectExpr("movie_id", "if(movie_id % 3 = 1, 'Untitled', title) AS title")
+    joined = ratings_by_title(shared, hot_ratings.where("line_no < 9"))
+    assert joined.count() == 6 * 23_333 + 3 and largest_share(joined) < 2 / joined.sparkSession.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("hot", ["movie", "word"])
+def test_a_column_in_every_row_does_not_overfill_the_trainers_cells(spark, monkeypatch, hot):
+    monkeypatch.setattr(factorization, "COLUMNS_PER_BLOCK", 50)
+    monkeypatch.setattr(factorization, "MOST_PER_CELL", 200)
+    rows = spark.range(6000)
+    if hot == "movie":
+        pairs = rows.selectExpr("id AS row_id", "explode(array(-7L, id, id * 31 % 6000)) AS column_id", "1 AS value")
+    else:
+        pairs = features._contexts(rows.selectExpr("concat('The ', id, ' ', id * 31 % 6000) AS title"))
+    matrix = factorization.Factorization(pairs, models.RANKER, 2, seed=0)
+    cuts = [matrix.cut(leg).lists.selectExpr("cell", "id", "explode(column_ids)") for leg in range(2)]
+    assert matrix.column_blocks >= 100 and not cuts[0].exceptAll(cuts[1]).isEmpty()
+    for cut in cuts:
+        sizes = [size for _, size in cut.groupBy("cell").count().collect()]
+        assert max(sizes) <= 2 * 200 and sum(sizes) == pairs.count()
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_sliced_join_spreads_a_hot_key_and_keeps_every_pair(spark, hot_ratings):
     few = spark.range(10).selectExpr("if(id < 9, 7, 8) AS movie_id", "id AS other")
