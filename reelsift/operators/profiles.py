@@ -6,23 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.operators.ranking import top_n_per_group
-from reelsift.session import sql
+from reelsift.session import broadcast_if_small, small_table, sql
 
 GENRES_PER_USER = 10
 
-# Every vector has one entry per label, so a catalogue with more labels than this is taken to be damaged.
-MAX_LABELS = 10_000
-
 # A pivot with a column per label is fastest, but Spark compiles it only up to about this width.
 MAX_PIVOT_COLUMNS = 90
 
 
 def genre_labels(catalog: DataFrame) -> list[str]:
-    """The distinct labels of the catalogue, sorted by code point."""
-    rows = sql(f"SELECT DISTINCT explode(genres) FROM $catalog LIMIT {MAX_LABELS + 1}", catalog=catalog).collect()
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"The catalogue has more than {MAX_LABELS} genre labels")
-    return sorted(label for (label,) in rows)
+    """All distinct labels of the catalogue, sorted by code point. The list is as long as one vector."""
+    return sorted(label for (label,) in sql("SELECT DISTINCT explode(genres) FROM $catalog", catalog=catalog).collect())
 
 
 def _with_labels(rows: DataFrame, labels: list[str]) -> DataFrame:
@@ -54,6 +48,7 @@ def genre_means(ratings: DataFrame, catalog: DataFrame, top_genres: int | None =
 
 def profile_vectors(means: DataFrame, labels: list[str]) -> DataFrame:
     """``genre_means`` pivoted to one unscaled ``profile`` per user, with zero for the labels not among them."""
+    places = small_table(means.sparkSession, "place bigint, genre string", enumerate(labels, 1))
     if len(labels) <= MAX_PIVOT_COLUMNS:
         entries = (f"sum(if(place = {place}, mean_rating, 0D))" for place in range(1, len(labels) + 1))
         profile = f"cast(array({', '.join(entries)}) AS array<double>)"
@@ -63,8 +58,9 @@ def profile_vectors(means: DataFrame, labels: list[str]) -> DataFrame:
     return sql(
         f"""
         SELECT user_id, {profile} AS profile, int(count(*)) AS genre_count
-        FROM (SELECT user_id, mean_rating, array_position(_labels, genre) AS place FROM $means)
+        FROM $means LEFT JOIN $places USING (genre)
         GROUP BY user_id
         """,
-        means=_with_labels(means, labels),
+        means=means,
+        places=broadcast_if_small(places, len(labels)),
     )

@@ -5,7 +5,7 @@ ratings are hidden from the index first; otherwise the weights would only learn
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelsift.functions.relevance import SIGNALS, Blend
-from reelsift.operators.arrays import to_entries
+from reelsift.operators.arrays import from_matrix
 from reelsift.operators.personalized import DEFAULT_BLEND, PersonalizedSearch, TitleCorpus
 from reelsift.operators.ratings import DERIVED_SIGNALS, with_signal_columns
-from reelsift.session import materialize, parallelism, small_table, sql
+from reelsift.operators.skew import tiled_join
+from reelsift.session import materialize, small_table, sql
 
 WEIGHTS = ("user", *SIGNALS)
 
@@ -28,6 +29,9 @@ LIKED_FROM = 3.5
 # One searcher in this many is kept out of the choice, to test it.
 TEST_ONE_IN = 4
 
+# The matches of a request are scored in slices of about this many titles.
+TITLES_PER_SLICE = 4096
+
 
 def candidate_blends(start: Blend) -> list[Blend]:
     """The blends to try, those closest to ``start`` first, so that a tie changes as little as possible."""
@@ -39,10 +43,11 @@ def candidate_blends(start: Blend) -> list[Blend]:
     return [blend for blend in blends if any(getattr(blend, name) for name in SIGNALS)]
 
 
-def judged_pages(index: DataFrame, requests: DataFrame, start: Blend, depth: int) -> DataFrame:
-    """Per request whose first ``depth`` titles hold both liked and other ones: ``liked``, and their ``terms``.
+def judged_slices(index: DataFrame, requests: DataFrame) -> DataFrame:
+    """All matches of the requests that match a liked title, in slices of bounded size that are ``liked`` or not.
 
-    Each title has seven terms, and its score under any blend is their sum weighted by ``_coefficients``.
+    ``requests`` with one user and text are one ``asker``. Each title has seven ``terms``, and its score under any
+    blend is their sum weighted by ``_coefficients``.
     """
     rows = materialize(
         sql(
@@ -58,25 +63,36 @@ def judged_pages(index: DataFrame, requests: DataFrame, start: Blend, depth: int
         "* EXCEPT (rating)", "if(asks, NULL, rating) AS rating"
     )
     search = PersonalizedSearch(TitleCorpus.build(blind), requests.where("user_id IS NOT NULL"))
-    hits = search.with_sums(search.top_hits(start, depth)).selectExpr(
-        "*", f"try_divide(score, {start.own_prior('total', 'own')} * total.doc_count) AS relevance_per_row"
+    liked = rows.where(f"asks AND rating >= {LIKED_FROM}D").join(search.corpus.titles, "title")
+    liked, matches = materialize(liked.selectExpr("user_id", "doc_id").distinct()), materialize(search.matches())
+    askers = sql(
+        f"""
+        SELECT user_id, text_id, requests, slices
+        FROM (SELECT user_id, text_id, count(*) AS requests FROM $requests GROUP BY ALL)
+        JOIN (SELECT text_id, ceil(count(*) / {TITLES_PER_SLICE}) AS slices FROM $matches GROUP BY ALL) USING (text_id)
+        LEFT SEMI JOIN (
+            SELECT DISTINCT user_id, text_id
+            FROM $requests JOIN $weights USING (text_id)
+            LEFT SEMI JOIN (SELECT DISTINCT user_id, term FROM $liked JOIN $postings USING (doc_id)) USING (user_id, term)
+        ) USING (user_id, text_id)
+        """,
+        requests=search.requests,
+        weights=search.queries.weights.rows,
+        postings=search.corpus.text.postings,
+        liked=liked,
+        matches=matches,
     )
     sums = [*(f"total.{name} - own.{name}" for name in SIGNALS), "own.doc_count", *(f"own.{name}" for name in SIGNALS)]
-    terms = ", ".join(f"({value}) * relevance_per_row" for value in sums)
+    terms = ", ".join(f"({value}) * score / total.doc_count" for value in sums)
     return sql(
         f"""
-        SELECT user_id, page.liked, flatten(page.terms) AS terms
-        FROM (
-            SELECT user_id, collect_list(struct(liked IS NOT NULL AS liked, terms)) AS page
-            FROM (SELECT *, array({terms}) AS terms FROM $hits WHERE relevance_per_row IS NOT NULL)
-            LEFT JOIN (
-                SELECT DISTINCT user_id, title, true AS liked FROM $rows WHERE asks AND rating >= {LIKED_FROM}D
-            ) USING (user_id, title)
-            GROUP BY query_id, user_id HAVING count(liked) BETWEEN 1 AND count(*) - 1
-        )
+        SELECT struct(user_id, text_id, requests) AS asker, liked IS NOT NULL AS liked,
+               flatten(collect_list(array({terms}))) AS terms
+        FROM $hits LEFT JOIN (SELECT *, true AS liked FROM $liked) USING (user_id, doc_id)
+        GROUP BY user_id, text_id, requests, liked, pmod(xxhash64(doc_id), slices)
         """,
-        hits=hits,
-        rows=rows,
+        hits=search.with_sums(tiled_join(matches, materialize(askers), "text_id", "doc_id", "user_id")),
+        liked=liked,
     )
 
 
@@ -85,44 +101,53 @@ def _coefficients(blend: Blend) -> list[float]:
     return others + [getattr(blend, name) / blend.own_divisor for name in WEIGHTS]
 
 
-def reciprocal_ranks(pages: DataFrame, blends: list[Blend]) -> DataFrame:
-    """Per blend (``choice``) and side of the split: the mean of one over the rank of a page's first liked title."""
+def _per_blend(slices: DataFrame, blends: list[Blend], reduce: Callable[..., np.ndarray]) -> DataFrame:
+    """``asker``, ``choice`` and the ``value`` that ``reduce`` makes of a slice's scores and its further arrays."""
     coefficients = np.array([_coefficients(blend) for blend in blends]).T
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            page_of, liked = to_entries(batch["liked"])
-            terms = to_entries(batch["terms"])[1].reshape(len(liked), -1)
-            edges = np.searchsorted(page_of, np.arange(len(batch) + 1))
-            totals, counts = np.zeros((2, coefficients.shape[1])), np.zeros(2, dtype=np.int64)
-            for tested, first, end in zip(batch["tested"].to_pylist(), edges, edges[1:]):
-                scores, good = terms[first:end] @ coefficients, liked[first:end]
-                totals[tested] += 1 / (1 + (scores[~good] >= scores[good].max(axis=0)).sum(axis=0))
-                counts[tested] += 1
-            tested, choice = np.indices(totals.shape).reshape(2, -1)
-            yield pa.record_batch(
-                {"tested": tested, "choice": choice, "pages": counts[tested], "total": totals.ravel()}
-            )
-
-    tested = f"int(pmod(xxhash64(user_id), {TEST_ONE_IN}) = 0) AS tested"
-    split = pages.selectExpr(tested, "liked", "terms").repartition(parallelism(pages.sparkSession))
-    return sql(
+            for part in pa.table(batch).to_batches(max_chunksize=256):
+                rows = ([cell.values.to_numpy() for cell in row] for row in zip(*part.columns[1:]))
+                values = [reduce(terms.reshape(-1, len(coefficients)) @ coefficients, *more) for terms, *more in rows]
+                yield pa.record_batch({"asker": part["asker"], "results": from_matrix(np.array(values, float))})
+
+    scored = slices.mapInArrow(score, f"{slices.select('asker').schema.toDDL()}, results array<double>")
+    return scored.selectExpr("asker", "posexplode(results) AS (choice, value)")
+
+
+def reciprocal_ranks(slices: DataFrame, blends: list[Blend]) -> DataFrame:
+    """Per blend (``choice``) and side of the split: the mean of one over the rank of a request's first liked title.
+
+    The best liked score is a bar, and the rank follows from counting the other titles that reach it. Requests that
+    match only liked titles say nothing about the weights and do not count.
+    """
+    bars = sql(
         """
-        SELECT choice, boolean(tested) AS tested, sum(pages) AS pages, sum(total) / sum(pages) AS mrr
-        FROM $partial WHERE pages > 0 GROUP BY ALL
+        SELECT asker, sort_array(collect_list(struct(choice, bar))).bar AS bars
+        FROM (SELECT asker, choice, max(value) - 1e-9 AS bar FROM $best GROUP BY ALL) GROUP BY asker
+        """,
+        best=_per_blend(slices.where("liked").drop("liked"), blends, lambda scores: scores.max(axis=0)),
+    )
+    others = slices.where("NOT liked").drop("liked").join(bars, "asker")
+    return sql(
+        f"""
+        SELECT choice, pmod(xxhash64(asker.user_id), {TEST_ONE_IN}) = 0 AS tested, sum(asker.requests) AS pages,
+               sum(asker.requests / rank) / sum(asker.requests) AS mrr
+        FROM (SELECT asker, choice, 1 + sum(value) AS rank FROM $ahead GROUP BY ALL) GROUP BY ALL
         """,
-        partial=split.mapInArrow(add_up, "tested bigint, choice bigint, pages bigint, total double"),
+        ahead=_per_blend(others, blends, lambda scores, bars: (scores >= bars).sum(axis=0)),
     )
 
 
-def tune_weights(index: DataFrame, requests: DataFrame, start: Blend = DEFAULT_BLEND, depth: int = 100) -> DataFrame:
+def tune_weights(index: DataFrame, requests: DataFrame, start: Blend = DEFAULT_BLEND) -> DataFrame:
     """One row per weight with its starting and its tuned value, beside the mean reciprocal rank of both blends.
 
-    All candidate blends re-rank the first ``depth`` titles of every request in one pass. The best on the
-    training searchers is chosen, and the ``test`` columns say how it does on the others.
+    All candidate blends rank every match of every request. The best on the training searchers is chosen, and the
+    ``test`` columns say how it does on the others.
     """
     blends = candidate_blends(start)
-    results = reciprocal_ranks(judged_pages(index, requests, start, depth), blends).collect()
+    results = reciprocal_ranks(materialize(judged_slices(index, requests)), blends).collect()
     pages = {row.tested: row.pages for row in results}
     mrr = {(row.tested, row.choice): row.mrr for row in results}
     best = max(range(len(blends)), key=lambda choice: round(mrr.get((False, choice), 0.0), 9))

@@ -6,10 +6,10 @@ import pytest
 from reelsift.functions.vectors import vector_key
 from reelsift.jobs import embedding
 from reelsift.jobs.clustering import load_labels
-from reelsift.plans import features, features_sql, loading_sql
+from reelsift.plans import features, features_sql, loading_sql, taste
 from reelsift.sources.inputs import read_catalog
 from reelsift.sources.store import Store
-from tests.helpers import assert_same_rows, expected, tuples
+from tests.helpers import assert_same_rows, expected, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +70,11 @@ def test_delivered_movies_are_embedded_with_the_vectors_of_the_same_seed(spark,
         for movie, title, genres in expected(data_dir, loading_sql.DELIVERED_MOVIES)
     ]
     assert_same_rows(tuples(features.embed_delivered_movies(spark, data_dir)), wanted)
+
+
+def test_a_catalogue_may_have_any_number_of_labels(spark, tmp_path):
+    labels = sorted(f"label {number}" for number in range(10_001))
+    movies = [(1, "All", "|".join(labels)), (2, "Last", labels[-1])]
+    folder = write_tables(tmp_path, {"movies": movies, "ratings": [(1, 5, 2, 4.0, 0)]})
+    assert dict(tuples(features.genre_count_vectors(spark, folder))) == {1: [1] * 10_001, 2: [0] * 10_000 + [1]}
+    assert tuples(taste.user_profile_vectors(spark, folder)) == [(5, [0] * 10_000 + [4], 1)]
