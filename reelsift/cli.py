@@ -8,8 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.functions.relevance import Blend
-from reelsift.jobs import clustering, loading, recommending, searching
-from reelsift.jobs.refresh import refresh
+from reelsift.jobs import clustering, loading, maintenance, recommending, searching
+from reelsift.jobs.refresh import refresh, refresh_after_delivery
 from reelsift.operators.kmeans import CLUSTERS
 from reelsift.plans import features, recommend, reports, search, streams, taste
 from reelsift.plans import loading as loading_plans
@@ -17,6 +17,7 @@ from reelsift.session import build_session, small_table
 from reelsift.sources.documents import write_documents
 from reelsift.sources.inputs import read_input
 from reelsift.sources.store import SCHEMAS, Store
+from reelsift.streaming.deliveries import watch_rating_files
 
 SHOWN_ROWS = 20
 
@@ -34,13 +35,22 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _search(store: Store, args: argparse.Namespace) -> DataFrame:
     schema = "query_id bigint, query_text string, user_id bigint"
     request = small_table(store.spark, schema, [(1, args.text, args.user)])
+    searching.update_search_indexes(store)
     if args.user is not None:
-        hits = searching.search_personalized(store["ratings_index"].read(), request, Blend(mode=args.mode))
+        hits = searching.stored_personalized_search(store, request, Blend(mode=args.mode))
     else:
-        hits = (searching.search_words if args.words else searching.search_titles)(store["movies"].read(), request)
+        hits = searching.stored_title_search(store, request, args.words)
     return hits.drop("query_id").orderBy("rank")
 
 
+def _apply_delivery(store: Store, args: argparse.Namespace) -> None:
+    lines = loading.delivered_lines(store.spark, args.data_dir)
+    if args.searches:
+        refresh_after_delivery(store, *lines, store.spark.read.parquet(args.searches), args.seed)
+    else:
+        maintenance.apply_delivery(store, *lines)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelsift", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -55,6 +65,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("load", "rebuild the store from movies.parquet and ratings.parquet", "store", "data_dir")
     command("load-csv", "rebuild the store from movies*.csv and ratings*.csv", "store", "data_dir")
+    delivery = command("apply-csv", "add movies*.csv and ratings*.csv to the store", "store", "data_dir", seeded=True)
+    delivery.add_argument("--searches", help="then relearn both signals and rerun the saved searches in this Parquet")
+    watching = command("watch-csv", "append the rating CSV files that arrive to 'rating_log'", "store", "folder")
+    watching.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
+    compacting = command("compact", "compact tables and list the folders that are no longer needed", "store")
+    compacting.add_argument("names", nargs="*", choices=SCHEMAS, metavar="table")
     clusters = command("add-cluster-means", "cluster users and merge their movie means in", "store", seeded=True)
     clusters.add_argument("--clusters", type=int, default=CLUSTERS)
     predicting = command("add-predictions", "train the ranker and merge its scores in", "store", seeded=True)
@@ -62,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--run", help="a name, such as the date, under which the run happens only once")
     for scoring in (predicting, refreshing):
         scoring.add_argument("--top", type=int, help="add rows only for each user's best TOP new movies, not for all")
+    predicting.add_argument("--approximate", action="store_true", help="with --top: score fewer pairs, miss a few")
     command("answer", "answer search_requests.parquet into the table 'answers'", "store", "data_dir")
     one_search = command("search", "answer one search", "store", "text")
     one_search.add_argument("--user", type=int, help="personalise for this user")
@@ -93,10 +110,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
             loading.load_history(store, args.data_dir)
         case "load-csv":
             loading.load_csv_files(store, args.data_dir)
+        case "apply-csv":
+            _apply_delivery(store, args)
+        case "watch-csv":
+            watch_rating_files(store, args.folder, args.every).awaitTermination()
+        case "compact":
+            print(*maintenance.compact_tables(store, args.names), sep="\n")
         case "add-cluster-means":
             clustering.add_cluster_means(store, args.clusters, args.seed)
         case "add-predictions":
-            recommending.add_predictions(store, args.seed, top=args.top)
+            recommending.add_predictions(store, args.seed, top=args.top, exact=not args.approximate)
         case "refresh":
             refresh(spark, args.data_dir, args.store, args.seed, args.run, args.top)
         case "answer":

@@ -5,11 +5,17 @@ from pyspark.sql import DataFrame
 
 from reelsift.jobs import metrics
 from reelsift.operators import cohorts, kmeans, profiles
+from reelsift.operators.merges import narrow_to
 from reelsift.operators.points import Points
 from reelsift.operators.ratings import mark_last_held_out, rated_rows
 from reelsift.session import materialize
 from reelsift.sources.store import Store
 
+# Centres that follow a stream are fitted to all profiles again when the mean cost has risen by the first share, or
+# the second share of the profiles has changed.
+REFIT_AFTER_DRIFT = 0.05
+REFIT_AFTER_SHARE = 0.5
+
 
 def save_labels(store: Store, catalog: DataFrame) -> list[str]:
     """Write ``genre_labels``, the label of each vector position, and return them in that order."""
@@ -39,13 +45,51 @@ def load_centers(store: Store) -> tuple[np.ndarray, list[str]]:
     return np.array([row.center for row in rows]), rows[0].labels if rows else []
 
 
-def fit_centers(stored_profiles: DataFrame, k: int, seed: int, start: np.ndarray | None = None) -> np.ndarray:
-    """``k`` centres for the profiles, from nothing or from the centres in ``start``."""
+def fit_centers(stored_profiles: DataFrame, k: int, seed: int, start: np.ndarray | None = None) -> kmeans.Clustering:
+    """``k`` clusters of the profiles, from nothing or from the centres in ``start``."""
     with Points(stored_profiles, "profile", seed) as points:
         if not points.count:
-            return np.empty((0, 0))
+            return kmeans.NO_CLUSTERS
         fits = kmeans.improve(points, {k: start}) if start is not None and len(start) else kmeans.fit(points, [k], seed)
-    return fits[k].centers
+    return fits[k]
+
+
+def _save_tallies(store: Store, found: kmeans.Clustering, labels: list[str], drift: tuple[float, int], tag: str) -> None:
+    save_centers(store, found.centers, labels, tag)
+    tallies = zip(found.centers.tolist(), found.sizes.tolist(), found.costs.tolist())
+    store["center_tallies"].replace_with(((cluster, *tally, *drift) for cluster, tally in enumerate(tallies)), tag)
+
+
+def start_following(
+    store: Store, current: DataFrame, labels: list[str], k: int, seed: int, start: np.ndarray | None = None, tag: str = ""
+) -> None:
+    """Fit all ``current`` profiles, and write ``centers`` and the ``center_tallies`` that ``follow_changes`` updates."""
+    found = fit_centers(current, k, seed, start).recentered()
+    _save_tallies(store, found, labels, (found.mean_cost(), 0), tag)
+
+
+def follow_changes(
+    store: Store, users: DataFrame, changed: DataFrame, labels: list[str], k: int, seed: int, tag: str
+) -> None:
+    """Move the centres for the replacement of the stored profiles of ``users`` by those in ``changed``.
+
+    Only those profiles are read: the old ones leave their clusters' sums and the new ones enter. All profiles are
+    passed over again only once the cost has drifted, or enough of them have changed since the last such pass.
+    """
+    if store["center_tallies"].has(tag):
+        return
+    rows = sorted(store["center_tallies"].read().collect())
+    centers, sizes, costs = (np.array([row[name] for row in rows]) for name in ("center", "size", "cost"))
+    changes = users.count() + (rows[0].changes if rows else 0)
+    if len(rows) == k and changes <= REFIT_AFTER_SHARE * sizes.sum():
+        leaving = narrow_to(store["profiles"].read(users), users, ["user_id"]).join(users, "user_id", "left_semi")
+        before = kmeans.Clustering(centers, sizes, centers * sizes[:, None], costs)
+        after = kmeans.exchange(before, materialize(leaving), changed, "profile")
+        if after.sizes.min() > 0 and after.mean_cost() <= (1 + REFIT_AFTER_DRIFT) * rows[0].fitted_cost:
+            _save_tallies(store, after, labels, (rows[0].fitted_cost, changes), tag)
+            return
+    current = store["profiles"].read().join(users, "user_id", "left_anti").unionByName(changed)
+    start_following(store, current, labels, k, seed, centers, tag)
 
 
 def fit_clusters(
@@ -54,7 +98,7 @@ def fit_clusters(
     """Write ``profiles``, ``centers`` and ``assignments``; return each user's cluster, centre and distance."""
     labels = profiles.genre_labels(catalog)
     stored = save_profiles(store, ratings, catalog, labels)
-    centers = fit_centers(stored, k, seed)
+    centers = fit_centers(stored, k, seed).centers
     save_centers(store, centers, labels)
     return store["assignments"].replace(kmeans.assign(stored.drop("genre_count"), "profile", centers).drop("profile"))
 

@@ -50,16 +50,23 @@ def load_history(store: Store, data_dir: str, tag: str = "") -> DataFrame:
     return load_tables(store, read_catalog(spark, data_dir), read_input(spark, data_dir, "ratings"), tag)
 
 
-def load_csv_files(store: Store, input_dir: str, read_lines: LineReader = read_plain_lines) -> DataFrame:
-    """Rebuild both tables from the files or folders ``movies*.csv`` and ``ratings*.csv`` in ``input_dir``."""
+def delivered_lines(
+    spark: SparkSession, input_dir: str, read_lines: LineReader = read_plain_lines
+) -> tuple[DataFrame, DataFrame]:
+    """The lines of the files or folders ``movies*.csv`` and of ``ratings*.csv`` in ``input_dir``."""
 
     def delivered(kind: str) -> DataFrame:
-        paths = matching_paths(store.spark, f"{input_dir}/{kind}*.{{csv,csv.gz}}")
+        paths = matching_paths(spark, f"{input_dir}/{kind}*.{{csv,csv.gz}}")
         if not paths:
             raise FileNotFoundError(f"There is no {kind}*.csv in {input_dir}")
-        return read_lines(store.spark, paths)
+        return read_lines(spark, paths)
+
+    return delivered("movies"), delivered("ratings")
 
-    movie_lines, rating_lines = delivered("movies"), delivered("ratings")
+
+def load_csv_files(store: Store, input_dir: str, read_lines: LineReader = read_plain_lines) -> DataFrame:
+    """Rebuild both tables from the ``delivered_lines`` of ``input_dir``."""
+    movie_lines, rating_lines = delivered_lines(store.spark, input_dir, read_lines)
     store["movies"].create_if_absent()
     store["ratings_index"].create_if_absent()
     return load_tables(store, *accept_delivery(store, movie_lines, rating_lines))

@@ -20,14 +20,19 @@ def as_entities(users: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def train_ranker(
-    store: Store, positives: DataFrame, seed: int = 0, factors: int = models.FACTORS, epochs: int = models.EPOCHS
+    store: Store,
+    positives: DataFrame,
+    seed: int = 0,
+    factors: int = models.FACTORS,
+    epochs: int = models.EPOCHS,
+    tag: str = "",
 ) -> tuple[DataFrame, DataFrame]:
     """Write and return ``user_factors`` and ``movie_factors``, learnt from materialised positives.
 
     Progress is saved in ``ranker_epochs``; a rerun on the same positives and seed resumes from the last epoch there.
     """
     users, movies = models.train_ranker(positives, seed, store["ranker_epochs"].replace, factors, epochs)
-    return store["user_factors"].replace(users), store["movie_factors"].replace(movies)
+    return store["user_factors"].replace(users, tag), store["movie_factors"].replace(movies, tag)
 
 
 def train_ranker_by_item_key(
@@ -54,16 +59,19 @@ def fold_in_users(store: Store, positives: DataFrame, seed: int = 0) -> DataFram
     return store["user_factors"].upsert(models.fold_in(newcomers, store["movie_factors"].read(), seed))
 
 
-def add_predictions(store: Store, seed: int = 0, tag: str = "", top: int | None = None) -> DataFrame:
+def add_predictions(
+    store: Store, seed: int = 0, tag: str = "", top: int | None = None, exact: bool = True
+) -> DataFrame:
     """Publish item features, train the ranker on the stored index, and merge a score for every pair into it.
 
-    With ``top``, new rows are added only for that many movies per user, the best that they have not rated.
+    With ``top``, new rows are added only for that many movies per user, the best that they have not rated. Unless
+    ``exact``, the search for them may miss a few and scores fewer pairs.
     """
     index, catalog = store["ratings_index"].read(), store["movies"].read()
     if not store["item_features"].has(tag):
         save_item_features(store, catalog, seed, tag)
     users, movies = train_ranker(store, materialize(in_catalog(rated_rows(index), catalog).selectExpr(*PAIR)), seed)
-    return store["ratings_index"].replace(predictions.with_predictions(index, catalog, users, movies, top), tag)
+    return store["ratings_index"].replace(predictions.with_predictions(index, catalog, users, movies, top, exact), tag)
 
 
 def recommend(store: Store, positives: DataFrame, k: int = predictions.RECOMMENDATIONS, seed: int = 0) -> DataFrame:

@@ -47,6 +47,13 @@ class Clustering:
         gain = self.sizes * np.square(means - self.centers).sum(axis=1)
         return Clustering(means, self.sizes, self.sums, np.maximum(self.costs - gain, 0.0))
 
+    def mean_cost(self) -> float:
+        """The mean squared distance of a vector from its centre."""
+        return float(self.costs.sum() / max(1, self.sizes.sum()))
+
+
+NO_CLUSTERS = Clustering(np.empty((0, 0)), np.empty(0, np.int64), np.empty((0, 0)), np.empty(0))
+
 
 def nearest(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's nearest centre, the first of several that tie within rounding, and its squared distance."""
@@ -79,6 +86,15 @@ def measure(points: Points, models: list[np.ndarray]) -> list[Clustering]:
     return list(map(_clustering, models, np.split(flat.reshape(ends[-1], -1), ends[:-1])))
 
 
+def exchange(before: Clustering, leaving: DataFrame, entering: DataFrame, column: str) -> Clustering:
+    """The clustering after some vectors have left their nearest clusters and others have entered theirs."""
+    tally = np.column_stack([before.sizes, before.costs, before.sums])
+    for rows, sign in [(leaving, -1), (entering, 1)]:
+        with Points(rows, column) as points:
+            tally.flat[:] += sign * points.total(lambda vectors: _tally(vectors, before.centers).ravel())
+    return _clustering(before.centers, tally).recentered()
+
+
 def _draw_far_from(points: Points, centers: np.ndarray, size: int) -> np.ndarray:
     """``centers`` and up to ``size`` further vectors, drawn by their squared distance from them."""
     return np.vstack([centers, *points.draw(size, lambda vectors: nearest(vectors, centers)[1].round(9))])

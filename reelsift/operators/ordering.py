@@ -45,6 +45,17 @@ def with_row_number(rows: DataFrame, order_by: Sequence[str], name: str) -> Data
     return shifted.selectExpr(*rows.columns, f"_place + _shift AS {name}")
 
 
+def with_rank(rows: DataFrame, group: str, order_by: Sequence[str]) -> DataFrame:
+    """Add each row's ``rank`` from 1 within its ``group``, which may be too large for one task."""
+    return sql(
+        f"""
+        SELECT r.* EXCEPT (_number), int(_number - _first + 1) AS rank
+        FROM $rows r JOIN (SELECT {group} AS _group, min(_number) AS _first FROM $rows GROUP BY 1) ON {group} <=> _group
+        """,
+        rows=with_row_number(rows, [group, *order_by], "_number"),
+    )
+
+
 def with_running_total(rows: DataFrame, order_by: Sequence[str], count: str, name: str) -> DataFrame:
     """Add the sum of the whole-number column ``count`` over all rows up to and including each row."""
     ranges = _Ranges(rows, order_by, [f"sum({count})"])

@@ -31,6 +31,11 @@ def newcomer_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.newcomer_ratings(read_input(spark, data_dir, "rating_feed"), read_input(spark, data_dir, "ratings"))
 
 
+def delivery(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The delivered catalogue lines and rating lines."""
+    return read_input(spark, data_dir, "movie_lines"), read_input(spark, data_dir, "rating_lines")
+
+
 def delivered_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last good line of each movie in the catalogue delivery."""
     return records.latest_movies(records.parse_movie_lines(read_input(spark, data_dir, "movie_lines")))

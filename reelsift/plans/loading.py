@@ -47,11 +47,15 @@ def append_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched index after the delivery has replaced whole rows, each marked replaced, added or kept."""
-    return maintenance.reload(
-        datasets.patched_store(spark, data_dir),
-        read_input(spark, data_dir, "movie_lines"),
-        read_input(spark, data_dir, "rating_lines"),
-    )
+    return maintenance.reload(datasets.patched_store(spark, data_dir), *datasets.delivery(spark, data_dir))
+
+
+def apply_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched index after the delivery has been loaded into both it and the catalogue."""
+    store = datasets.patched_store(spark, data_dir)
+    index = maintenance.apply_delivery(store, *datasets.delivery(spark, data_dir))
+    known = store["movies"].read().selectExpr("movie_id", "true AS known")
+    return index.join(known, "movie_id", "left").selectExpr(*index.columns, "known IS NOT NULL AS in_catalog")
 
 
 def update_existing_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,3 +123,17 @@ SELECT i.user_id, d.movie_id, d.title, d.genres, i.rating, if(i.movie_id IS NULL
 FROM ({DELIVERED_MOVIES}) d LEFT JOIN ({RATINGS_INDEX}) i ON d.movie_id = i.movie_id
 WHERE i.movie_id IS NULL OR i.title IS DISTINCT FROM d.title OR i.genres IS DISTINCT FROM d.genres
 """
+
+CATALOG_AFTER_DELIVERY = f"""
+FROM ({DELIVERED_MOVIES}) UNION ALL FROM ({CATALOG}) ANTI JOIN ({DELIVERED_MOVIES}) USING (movie_id)
+"""
+
+INDEX_AFTER_DELIVERY = f"""
+SELECT user_id, movie_id, title, genres, rating, rated_at, cluster_mean, predicted_rating,
+       c.movie_id IS NOT NULL AS in_catalog
+FROM (
+    SELECT user_id, movie_id, rating, rated_at, cluster_mean, predicted_rating
+    FROM (FROM ({PATCHED_INDEX}) UNION ALL BY NAME FROM ({RATING_LINES}) WHERE status = 'ok')
+    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY line_no DESC NULLS LAST) = 1
+) FULL JOIN ({CATALOG_AFTER_DELIVERY}) c USING (movie_id)
+"""

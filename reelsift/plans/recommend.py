@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsift.jobs import recommending
-from reelsift.jobs.refresh import refresh
+from reelsift.jobs import recommending, refresh
+from reelsift.operators.audiences import related_movies
 from reelsift.operators.predictions import best_by_genre
 from reelsift.operators.profiles import genre_labels
 from reelsift.operators.ratings import PAIR
@@ -64,6 +64,11 @@ def recommend_cold_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_by_genre(profiles, catalog.join(rated, "movie_id", "left_anti"), labels)
 
 
+def related_movies_by_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie, the ten others whose audience overlaps most with its own."""
+    return related_movies(_positive_pairs(spark, data_dir))
+
+
 def evaluate_ranker_holdout(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """How high the ranker, and popularity alone, place each user's held-out last movie."""
     return recommending.evaluate_ranker(Store.scratch(spark), datasets.positives(spark, data_dir), seed)
@@ -94,4 +99,15 @@ def top_prediction_enrich(spark: SparkSession, data_dir: str, seed: int = 0) ->
 
 def refresh_and_search(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The answers to all requests, plain and personalised, after loading and both enrichments."""
-    return refresh(spark, data_dir, Store.scratch(spark).folder, seed)
+    return refresh.refresh(spark, data_dir, Store.scratch(spark).folder, seed)
+
+
+def refresh_top_and_search(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The answers to all requests after a refresh that adds predictions only for each user's twenty best movies."""
+    return refresh.refresh(spark, data_dir, Store.scratch(spark).folder, seed, top=NEW_ROWS_PER_USER)
+
+
+def refresh_after_delivery(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Every title that matches a saved search, ranked and explained, after a delivery and newly learnt signals."""
+    store, searches = datasets.loaded_store(spark, data_dir), read_input(spark, data_dir, "saved_searches")
+    return refresh.refresh_after_delivery(store, *datasets.delivery(spark, data_dir), searches, seed)

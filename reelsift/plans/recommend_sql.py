@@ -28,3 +28,16 @@ FROM (
 )
 WHERE round(similarity, 6) > 0 QUALIFY rank <= 10
 """
+
+RELATED_MOVIES = f"""
+WITH counted AS (SELECT user_id, movie_id, count(*) OVER (PARTITION BY movie_id) AS raters FROM ({POSITIVES}))
+SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 6) DESC, related_id)::INT AS rank,
+       related_id, common_raters, similarity
+FROM (
+    SELECT a.movie_id, b.movie_id AS related_id, count(*) AS common_raters,
+           count(*) / sqrt(any_value(a.raters * b.raters)) AS similarity
+    FROM counted a JOIN counted b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+    GROUP BY 1, 2 HAVING count(*) >= 2
+)
+QUALIFY rank <= 10
+"""

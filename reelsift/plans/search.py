@@ -29,7 +29,8 @@ def _vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _searchable_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(datasets.patched_index(spark, data_dir).selectExpr("user_id", "title", *SIGNALS))
+    rows = datasets.patched_index(spark, data_dir).selectExpr("user_id", "title", *SIGNALS)
+    return Store.scratch(spark)["ratings_index"].replace(rows)
 
 
 def analyze_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +139,20 @@ def explain_personalized_scores(spark: SparkSession, data_dir: str) -> DataFrame
 def tune_search_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four weights of personalised search, tuned to rank first the titles that past searchers liked."""
     return tune_weights(datasets.patched_index(spark, data_dir), _requests(spark, data_dir))
+
+
+def search_stored_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result pages for the requests and then for the saved searches, from search indexes that were stored once."""
+    store = datasets.patched_store(spark, data_dir)
+    searching.update_search_indexes(store)
+    first, second = (
+        searching.result_pages(store, rows).selectExpr(f"'{name}' AS batch", "query_id AS request_id", "* EXCEPT (query_id)")
+        for name, rows in [("requests", _requests(spark, data_dir)), ("saved", _saved_searches(spark, data_dir))]
+    )
+    return first.unionByName(second)
+
+
+def evaluate_search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How high plain, word-by-word and personalised search rank the titles that each searcher clicked or played."""
+    clicks = read_input(spark, data_dir, "search_clicks")
+    return searching.evaluate_search(datasets.patched_store(spark, data_dir), _requests(spark, data_dir), clicks)

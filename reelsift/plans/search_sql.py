@@ -115,15 +115,15 @@ def _matching_rows(requests: str, index: str) -> str:
     """
 
 
-def _ranked_titles(index: str) -> str:
+def _ranked_titles(index: str, requests: str = "search_requests") -> str:
     """Every matching title of the requests with a user, scored and ranked by averaging and by summing."""
     return f"""
     SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(averaged, 6) DESC, title)::INT AS averaged_rank,
            row_number() OVER (PARTITION BY query_id ORDER BY round(summed, 6) DESC, title)::INT AS summed_rank
     FROM (
         SELECT query_id, title, avg(5 * text_score * if(own, (50 + s) / 53, s / 3)) AS averaged,
-               avg(5 * text_score * if(own, 50 + s, s)) AS summed
-        FROM ({_matching_rows("FROM search_requests WHERE user_id IS NOT NULL", index)}) GROUP BY query_id, title
+               avg(5 * text_score * if(own, 50 + s, s)) AS summed, count(*) AS index_rows
+        FROM ({_matching_rows(f"FROM {requests} WHERE user_id IS NOT NULL", index)}) GROUP BY query_id, title
     )
     """
 
@@ -135,6 +135,20 @@ def personalized_titles(index: str) -> str:
     """
 
 
+def score_shares(index: str) -> str:
+    return f"""
+    SELECT *, 5 * text_score * (user_share + rating_share + cluster_share + prediction_share) AS score
+    FROM (
+        SELECT query_id AS search_id, title, count(*) AS doc_count, count(*) FILTER (own) AS own_count,
+               any_value(text_score) AS text_score, avg(if(own, 50, 0) / divisor) AS user_share,
+               avg(s1 / divisor) AS rating_share, avg(s2 / divisor) AS cluster_share,
+               avg(s3 / divisor) AS prediction_share
+        FROM (SELECT *, if(own, 53, 3) AS divisor FROM ({_matching_rows(SAVED_SEARCHES, index)}))
+        GROUP BY query_id, title
+    )
+    """
+
+
 SAVED_SEARCHES = "SELECT search_id AS query_id, query_text, user_id FROM saved_searches"
 
 TITLE_TOKENS = f"SELECT movie_id, {tokens('title')} AS tokens, len(tokens) AS token_count FROM movies"
@@ -207,13 +221,43 @@ SELECT query_id, summed_rank AS rank, title, summed AS score,
 FROM ({_ranked_titles(PATCHED_INDEX)}) WHERE summed_rank <= 20
 """
 
-SCORE_SHARES = f"""
-SELECT *, 5 * text_score * (user_share + rating_share + cluster_share + prediction_share) AS score
-FROM (
-    SELECT query_id AS search_id, title, count(*) AS doc_count, count(*) FILTER (own) AS own_count,
-           any_value(text_score) AS text_score, avg(if(own, 50, 0) / divisor) AS user_share,
-           avg(s1 / divisor) AS rating_share, avg(s2 / divisor) AS cluster_share, avg(s3 / divisor) AS prediction_share
-    FROM (SELECT *, if(own, 53, 3) AS divisor FROM ({_matching_rows(SAVED_SEARCHES, PATCHED_INDEX)}))
-    GROUP BY query_id, title
+SCORE_SHARES = score_shares(PATCHED_INDEX)
+
+_BOTH_BATCHES = f"""
+SELECT {{batch: 'requests', id: query_id}} AS query_id, query_text, user_id FROM search_requests
+UNION ALL SELECT {{batch: 'saved', id: query_id}}, query_text, user_id FROM ({SAVED_SEARCHES})
+"""
+
+RESULT_PAGES = f"""
+WITH asked AS MATERIALIZED ({_BOTH_BATCHES})
+SELECT query_id.batch AS batch, query_id.id AS request_id, coalesce(rank, 0) AS rank,
+       if(user_id IS NULL, 'plain', 'personalized') AS search_mode, movie_id, title, score,
+       coalesce(hits, 0)::BIGINT AS total_hits
+FROM asked LEFT JOIN (
+    SELECT *, count(*) OVER (PARTITION BY query_id) AS hits
+    FROM ({_ranked_movies("SELECT query_id, lower(query_text) AS query_term FROM asked WHERE user_id IS NULL")})
+    QUALIFY rank <= 10
+    UNION ALL
+    SELECT query_id, averaged_rank, NULL, title, averaged, sum(index_rows) OVER (PARTITION BY query_id)
+    FROM ({_ranked_titles(PATCHED_INDEX, "asked")}) QUALIFY averaged_rank <= 20
+) USING (query_id)
+"""
+
+SEARCH_QUALITY = f"""
+WITH wanted AS (
+    SELECT query_id, title, max(if(action = 'play', 2, 1)) AS gain,
+           row_number() OVER (PARTITION BY query_id ORDER BY gain DESC) AS place
+    FROM search_clicks JOIN movies USING (movie_id) WHERE title IS NOT NULL GROUP BY query_id, title
+), answers AS (
+    SELECT query_id, 'plain' AS search_mode, title, rank FROM ({TOP_WHOLE_TEXT_MATCHES})
+    UNION ALL SELECT query_id, 'words', title, rank FROM ({TOP_WORD_MATCHES})
+    UNION ALL SELECT query_id, 'personalized', title, rank FROM ({PERSONALIZED_TITLES}) WHERE rank <= 10
 )
+SELECT query_id, search_mode, count(*) AS relevant, count(rank) AS found, coalesce(1 / min(rank), 0) AS reciprocal_rank,
+       coalesce(sum(gain / log2(rank + 1)), 0) / sum(gain / log2(place + 1)) FILTER (place <= 10) AS ndcg
+FROM (SELECT query_id, user_id, unnest(['plain', 'words', 'personalized']) AS search_mode FROM search_requests)
+JOIN wanted USING (query_id)
+LEFT JOIN (SELECT * REPLACE (min(rank) AS rank) FROM answers GROUP BY ALL) USING (query_id, search_mode, title)
+WHERE user_id IS NOT NULL OR search_mode <> 'personalized'
+GROUP BY query_id, search_mode
 """

@@ -88,3 +88,12 @@ FROM (
 ) LEFT JOIN movies USING (movie_id)
 GROUP BY day_start, movie_id, title QUALIFY rank <= 10
 """
+
+SEARCH_OUTCOMES = """
+SELECT r.query_id, user_id, count(click_id) AS click_count, count(*) FILTER (action = 'play') AS play_count,
+       first(movie_id ORDER BY clicked_at, click_id) AS first_movie_id
+FROM search_requests r
+LEFT JOIN (SELECT DISTINCT * FROM search_clicks) c
+    ON r.query_id = c.query_id AND epoch_us(clicked_at) - epoch_us(asked_at) BETWEEN 0 AND 30 * 60e6
+GROUP BY r.query_id, user_id
+"""

@@ -17,6 +17,7 @@ INPUT_SCHEMAS = {
     ),
     "signal_patches": "patch_id bigint, user_id bigint, movie_id bigint, field_name string, field_value double",
     "search_requests": "query_id bigint, query_text string, user_id bigint, asked_at timestamp",
+    "search_clicks": "click_id bigint, query_id bigint, movie_id bigint, action string, clicked_at timestamp",
     "saved_searches": "search_id bigint, query_text string, user_id bigint",
 }
 

@@ -3,12 +3,13 @@
 from pyspark.sql import SparkSession
 
 from reelsift.session import scratch_folder, tune
-from reelsift.sources.inputs import LINE_SCHEMA
+from reelsift.sources.inputs import INPUT_SCHEMAS, LINE_SCHEMA
 from reelsift.sources.tables import Table
 
 _MOVIE = "movie_id bigint, title string, genres array<string>"
 _PAIR = "user_id bigint, movie_id bigint"
 _RATING = f"{_PAIR}, rating double, rated_at bigint"
+_SUMS = "struct<doc_count: bigint, rating: double, cluster_mean: double, predicted_rating: double>"
 
 SCHEMAS = {
     # Loading
@@ -23,12 +24,22 @@ SCHEMAS = {
     "postings": "term string, doc_id bigint, tf bigint, dl bigint",
     "vocabulary": "term string, df bigint, total_tf bigint",
     "corpus_totals": "doc_count bigint, token_count bigint, avgdl double",
+    "rated_titles": f"doc_id bigint, title string, total {_SUMS}",
+    "rated_postings": f"term string, doc_id bigint, total {_SUMS}, tf bigint, dl bigint",
+    "rated_vocabulary": "term string, df bigint, total_tf bigint, list_length bigint",
+    "rated_totals": "doc_count bigint, token_count bigint, avgdl double",
+    "saved_search_scores": (
+        "search_id bigint, title string, rank int, doc_count bigint, own_count bigint, text_score double,"
+        " user_share double, rating_share double, cluster_share double, prediction_share double, score double"
+    ),
+    "saved_search_answers": "search_id bigint, rank int, title string, score double",
     "answers": "query_id bigint, rank int, search_mode string, title string, score double",
     # Taste clusters
     "genre_labels": "position int, label string",
     "profiles": "user_id bigint, profile array<double>, genre_count int",
     "centers": "cluster int, center array<double>, labels array<string>",
     "assignments": "user_id bigint, cluster int",
+    "cluster_means": "cluster int, movie_id bigint, cluster_mean double",
     # Features and recommenders
     "word_vectors": "word string, occurrences bigint, vector array<double>",
     "item_features": (
@@ -49,6 +60,10 @@ SCHEMAS = {
     "profile_events": f"{_RATING}, event_id bigint",
     "starting_ratings": f"{_PAIR}, rating double",
     "genre_means": "user_id bigint, genre string, rank int, rating_count bigint, mean_rating double",
+    "center_tallies": "cluster int, center array<double>, size bigint, cost double, fitted_cost double, changes bigint",
+    "asked_requests": "query_id bigint, user_id bigint, asked_at timestamp",
+    "received_clicks": INPUT_SCHEMAS["search_clicks"],
+    "search_outcomes": "query_id bigint, user_id bigint, click_count bigint, play_count bigint, first_movie_id bigint",
     "title_versions": "movie_id bigint, line_no bigint",
     "title_replies": "query_id bigint, total_hits bigint, movie_ids array<bigint>, scores array<double>",
     "personalized_replies": "query_id bigint, user_id bigint, titles array<string>, scores array<double>",
@@ -72,7 +87,11 @@ KEYS = {
     "profile_events": ("user_id", "movie_id"),
     "genre_means": ("user_id",),
     "title_versions": ("movie_id",),
-    "alerts": ("search_id", "movie_id"),
+    "alerts": ("movie_id", "search_id"),
+    "starting_ratings": ("user_id", "movie_id"),
+    "asked_requests": ("query_id",),
+    "received_clicks": ("query_id", "click_id"),
+    "search_outcomes": ("query_id",),
     "daily_top_movies": ("day_start",),
 }
 

@@ -2,27 +2,36 @@
 
 Parquet cannot be changed in place, and a job cannot safely overwrite what it reads. So each write goes to a
 folder of its own and counts once Spark has put ``_SUCCESS`` there. A failed write leaves the table as it was,
-and nothing is ever deleted. A table has one writer at a time.
+and nothing is ever deleted. A table has one writer at a time, besides ``compact``.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelsift.session import small_table, sql
 from reelsift.sources.paths import matching_paths
 
-# Reading applies every change set since the last snapshot; after this many, the next write is a snapshot.
-MAX_CHANGE_SETS = 16
+# Compacting partitions a keyed table into buckets of about this many rows, unless that makes too many folders.
+ROWS_PER_BUCKET = 250_000
+MOST_BUCKETS = 16_384
+
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Write(NamedTuple):
-    """A finished write: a ``snapshot`` of the whole table, an ``append``, or ``changes`` to some keys."""
+    """A finished write: a ``snapshot`` of the whole table, an ``append``, or ``changes`` to some keys.
+
+    A compacted snapshot has the number of the last write that it includes, and at least one of ``buckets``.
+    """
 
     number: int
+    buckets: int
     kind: str
     tag: str
     folder: str
@@ -44,28 +53,32 @@ class Table:
         writes = []
         for marker in matching_paths(self.spark, f"{self.path}/*.*.*.*/_SUCCESS"):
             name = marker.split("/")[-2]
-            number, kind, tag, _ = name.split(".")
-            writes.append(Write(int(number), kind, tag, f"{self.path}/{name}"))
+            version, kind, tag, _ = name.split(".")
+            number, _, buckets = version.partition("-")
+            writes.append(Write(int(number), int(buckets or 0), kind, tag, f"{self.path}/{name}"))
         return sorted(writes)
 
     def exists(self) -> bool:
         return bool(self.writes())
 
+    def version(self) -> int:
+        """A number that rises with every change to the rows; 0 before the first."""
+        return max((write.number for write in self.writes()), default=0)
+
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
         return self._tagged(self.writes(), tag) is not None
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
+    def read(self, touching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned DataFrame.
+
+        With ``touching``, rows may be left out unless their first key occurs there: of a compacted table, only
+        those buckets are read.
+        """
         writes = self._live(self.writes())
         if not writes:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        rows = self._scan(self.schema, [write for write in writes if write.kind != "changes"])
-        change_sets = [write for write in writes if write.kind == "changes"]
-        if not change_sets:
-            return rows
-        changes = self._scan(f"{self.schema}, _write int, _deleted boolean", change_sets)
-        return self._apply(rows, changes, overlapping=len(change_sets) > 1)
+        return self._assemble(writes, touching)
 
     def create_if_absent(self) -> None:
         """Write an empty table unless there is one."""
@@ -94,15 +107,33 @@ class Table:
         if not writes:
             self.create_if_absent()
             writes = self.writes()
-        elif len(self._live(writes)) > MAX_CHANGE_SETS and not self._tagged(writes, tag):
-            self.replace(self.read())
-            writes = self.writes()
         changes = rows.selectExpr("*", "false AS _deleted")
         if clear is not None:
             changes = changes.unionByName(clear.selectExpr(*self.keys, "true AS _deleted"), allowMissingColumns=True)
         stored = self._write(writes, "changes", changes.selectExpr("*", f"{writes[-1].number + 1} AS _write"), tag)
         return stored.where("NOT _deleted").drop("_deleted", "_write")
 
+    def compact(self) -> None:
+        """Fold all writes into one snapshot, partitioned by a hash of the first key. A stream may keep writing."""
+        writes = self._live(self.writes())
+        if not writes or writes[-1].buckets:
+            return
+        stored_rows = self._scan(self.schema, writes).count() if self.keys else 0
+        buckets = min(MOST_BUCKETS, max(1, math.ceil(stored_rows / ROWS_PER_BUCKET)))
+        rows = self._assemble(writes).selectExpr("*", f"{self._bucket(buckets)} AS bucket")
+        folder = f"{self.path}/{writes[-1].number:06d}-{buckets}.snapshot..{uuid.uuid4().hex[:8]}"
+        gathered = rows.hint("rebalance", "bucket") if buckets > 1 else rows
+        gathered.write.options(**_MARK_SUCCESS).partitionBy("bucket").parquet(folder)
+
+    def superseded(self) -> list[str]:
+        """The folders that can go once no job is reading them. The latest tagged write stays, for a restart to find."""
+        writes = self.writes()
+        needed = self._live(writes) + [write for write in writes if write.tag][-1:]
+        return [write.folder for write in writes if write not in needed]
+
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod(hash(string({self.keys[0]})), {buckets})" if self.keys else "0"
+
     @staticmethod
     def _tagged(writes: list[Write], tag: str) -> Write | None:
         return next((write for write in writes if tag and write.tag == tag), None)
@@ -115,14 +146,28 @@ class Table:
     def _scan(self, schema, writes: list[Write]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(write.folder for write in writes))
 
+    def _assemble(self, writes: list[Write], touching: DataFrame | None = None) -> DataFrame:
+        base, *later = writes
+        rows = self._scan(self.schema, [base])
+        if touching is not None and base.buckets > 1:
+            touched = touching.selectExpr(self._bucket(base.buckets)).distinct().collect()
+            rows = rows.where(F.col("bucket").isin([bucket for (bucket,) in touched]))
+        rows = rows.drop("bucket") if base.buckets else rows
+        if not later:
+            return rows
+        if not self.keys:
+            return rows.unionByName(self._scan(self.schema, later))
+        changes = self._scan(f"{self.schema}, _write int, _deleted boolean", later)
+        return self._apply(rows, changes, overlapping=len(later) > 1)
+
     def _write(self, writes: list[Write], kind: str, rows: DataFrame, tag: str) -> DataFrame:
         if not re.fullmatch(r"[\w-]*", tag):
             raise ValueError(f"A tag may hold only letters, digits, '_' and '-': {tag!r}")
         write = self._tagged(writes, tag)
         if write is None:
             number = writes[-1].number + 1 if writes else 1
-            write = Write(number, kind, tag, f"{self.path}/{number:06d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}")
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(write.folder)
+            write = Write(number, 0, kind, tag, f"{self.path}/{number:06d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}")
+            rows.write.options(**_MARK_SUCCESS).parquet(write.folder)
         return self._scan(rows.schema, [write])
 
     def _apply(self, rows: DataFrame, changes: DataFrame, overlapping: bool) -> DataFrame:

@@ -1,14 +1,16 @@
 """Batch handlers for streams of delivered CSV lines."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from reelsift.operators import postings, records
 from reelsift.operators.merges import narrow_to
 from reelsift.operators.ranking import earliest_per_key
 from reelsift.operators.search import matching_searches
 from reelsift.session import materialize, sql
+from reelsift.sources.csv_files import number_lines, watch_plain_files
 from reelsift.sources.store import Store
-from reelsift.streaming.runner import BatchHandler
+from reelsift.streaming.runner import BatchHandler, start
 
 
 def rating_line_loader(store: Store, catalog: DataFrame) -> BatchHandler:
@@ -31,6 +33,13 @@ def rating_line_loader(store: Store, catalog: DataFrame) -> BatchHandler:
     return handle
 
 
+def watch_rating_files(store: Store, folder: str, every: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
+    """Load the rating CSV files that arrive in a folder, with the stored titles. ``line_no`` counts within a batch."""
+    load = rating_line_loader(store, store["movies"].read())
+    files = watch_plain_files(store.spark, folder, files_per_batch)
+    return start(store, "rating_files", files, lambda lines, tag: load(number_lines(lines), tag), every)
+
+
 def title_indexer(store: Store) -> BatchHandler:
     """Keep a saved title index current as catalogue lines arrive, in any order. A movie's greatest line wins.
 
@@ -40,14 +49,15 @@ def title_indexer(store: Store) -> BatchHandler:
     store["title_versions"].create_if_absent()
 
     def handle(lines: DataFrame, tag: str) -> None:
+        arrived = materialize(records.latest_movies(records.parse_movie_lines(lines)))
         movies = materialize(
             sql(
                 """
                 SELECT * FROM $arrived a
                 LEFT ANTI JOIN $versions v ON a.movie_id = v.movie_id AND a.line_no <= v.line_no
                 """,
-                arrived=records.latest_movies(records.parse_movie_lines(lines)),
-                versions=store["title_versions"].read(),
+                arrived=arrived,
+                versions=store["title_versions"].read(arrived),
             )
         )
         documents = postings.movie_documents(movies)
@@ -59,7 +69,7 @@ def title_indexer(store: Store) -> BatchHandler:
                 SELECT term, doc_id, tf, dl, -1 FROM $stored LEFT SEMI JOIN $documents USING (doc_id)
                 """,
                 new=postings.postings(documents),
-                stored=narrow_to(store["postings"].read(), documents, ["doc_id"]),
+                stored=narrow_to(store["postings"].read(documents), documents, ["doc_id"]),
                 documents=documents,
             )
         )
@@ -69,7 +79,7 @@ def title_indexer(store: Store) -> BatchHandler:
             FROM $difference d LEFT JOIN $stored v USING (term)
             """,
             difference=postings.vocabulary(difference, copies="sign"),
-            stored=narrow_to(store["vocabulary"].read(), difference, ["term"]),
+            stored=narrow_to(store["vocabulary"].read(difference), difference, ["term"]),
         )
         totals = sql(
             """
@@ -105,7 +115,7 @@ def saved_search_alerter(store: Store, searches: DataFrame, catalog: DataFrame)
             LEFT ANTI JOIN $alerts a ON f.search_id = a.search_id AND f.movie_id = a.movie_id AND f.line_no >= a.line_no
             """,
             firsts=earliest_per_key(matches, alerts.keys, "line_no"),
-            alerts=alerts.read(),
+            alerts=alerts.read(new),
         )
         alerts.upsert(earlier, tag)
 

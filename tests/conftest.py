@@ -6,6 +6,7 @@ import pytest
 
 from reelsift import session
 from reelsift.operators import factorization, points, profiles, retrieval, skew, tiles, vector_search
+from reelsift.sources import tables
 from reelsift.sources.store import Store
 from reelsift.sources.tables import Table
 from tests import odd_rows, six_movies
@@ -72,6 +73,13 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def query_store(store, monkeypatch):
+    """The store that a named query writes its tables to during the test."""
+    monkeypatch.setattr(Store, "scratch", lambda _: store)
+    return store
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for the length of one test."""
@@ -94,12 +102,14 @@ def settings(spark):
 def as_if_huge(monkeypatch, settings):
     """Lower every size limit, so that small tables take the paths that are meant for large ones."""
     monkeypatch.setattr(session, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 100)
     monkeypatch.setattr(skew, "SLICE_ROWS", 20)
     monkeypatch.setattr(retrieval, "PRUNE_FROM_PAIRS", 0)
     monkeypatch.setattr(profiles, "MAX_PIVOT_COLUMNS", 0)
     monkeypatch.setattr(points, "MOST_PER_TASK", 400)
     monkeypatch.setattr(points, "MERGE_WIDTH", 3)
     monkeypatch.setattr(factorization, "COLUMNS_PER_BLOCK", 400)
+    monkeypatch.setattr(factorization, "MOST_PER_CELL", 4000)
     monkeypatch.setattr(tiles, "ITEMS_PER_PART", 150)
     monkeypatch.setattr(tiles, "QUERIES_PER_SLICE", 700)
     monkeypatch.setattr(tiles, "PAIR_TILE_SIDE", 50)

@@ -1,6 +1,6 @@
 """Awkward rows, all made up for the tests, that are added to the ordinary test tables."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 NAN, INFINITY = float("nan"), float("inf")
 LARGEST, SMALLEST = 2**63 - 1, -(2**63)
@@ -118,6 +118,18 @@ SEARCHES = [
 
 _FIRST_ID = 10**12
 
+_HALF_HOUR, _INSTANT = timedelta(minutes=30), timedelta(microseconds=1)
+CLICKS = [
+    (_FIRST_ID, -5, "Play", NOON),
+    (_FIRST_ID, -1, "play", NOON),
+    (_FIRST_ID, -3, None, NOON + _HALF_HOUR),
+    (_FIRST_ID + 1, -1, "play", NOON + _HALF_HOUR + _INSTANT),
+    (_FIRST_ID + 1, 0, "click", NOON - _INSTANT),
+    (_FIRST_ID + 2, -997, "click", NOON),
+    (_FIRST_ID + 11, LARGEST, "play", NOON),
+    (-1, -1, "play", NOON),
+]
+
 
 def _numbered(rows, *last):
     return [(_FIRST_ID + place, *row, *last) for place, row in enumerate(rows)]
@@ -131,5 +143,6 @@ ROWS = {
     "rating_feed": _numbered(FEED, NOON) * 2,
     "signal_patches": _numbered(PATCHES) * 2,
     "search_requests": _numbered(SEARCHES, NOON),
+    "search_clicks": _numbered(CLICKS) * 2,
     "saved_searches": _numbered(SEARCHES),
 }

@@ -116,9 +116,8 @@ def test_the_enriched_index_follows_from_its_clusters(spark, tiny_dir):
     assert_same_rows(rows, [(*key, *values) for key, values in wanted.items()])
 
 
-def test_held_out_ratings_are_estimated_from_the_others(spark, data_dir, store):
-    ratings, catalog = datasets.positives(spark, data_dir), read_catalog(spark, data_dir)
-    rows = clustering.evaluate_cluster_means(store, ratings, catalog).collect()
+def test_held_out_ratings_are_estimated_from_the_others(spark, data_dir, query_store):
+    rows, store = taste.evaluate_cluster_means(spark, data_dir).collect(), query_store
     cluster_of, by_user = {row.user_id: row.cluster for row in rows}, defaultdict(list)
     for user, movie, rating, *_ in expected(data_dir, f"{loading_sql.POSITIVES} ORDER BY line_no"):
         by_user[user].append((movie, rating))

@@ -1,11 +1,11 @@
 import numpy as np
 import pytest
 
+from reelsift import session
 from reelsift.jobs import recommending
 from reelsift.operators.unseen import popular_unseen
 from reelsift.plans import datasets, loading_sql, recommend, recommend_sql, streams_sql, taste_sql
 from reelsift.session import materialize
-from reelsift.sources.inputs import read_catalog
 from reelsift.sources.store import Store
 from tests import brute_force, six_movies
 from tests.helpers import assert_same_rows, expected, keyed_matrix, tuples, write_tables
@@ -33,7 +33,9 @@ def reported(store):
 @pytest.fixture(scope="module")
 def trained(spark, data_dir):
     store = Store.scratch(spark)
-    recommending.recommend(store, datasets.positives(spark, data_dir))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "scratch", lambda _: store)
+        assert_same_rows(tuples(recommend.recommend_unseen_movies(spark, data_dir)), tuples(store["recommendations"].read()))
     return store
 
 
@@ -80,6 +82,26 @@ def test_newcomers_get_good_factors_and_nobody_elses_change(spark, data_dir, tra
     assert brute_force.mean_auc(users @ movies.T, positive) > 0.9
 
 
+def test_the_fold_in_query_returns_all_movies_and_only_the_newcomers(spark, tiny_dir):
+    rows = tuples(recommend.fold_in_feed_users(spark, tiny_dir).drop("factors"))
+    wanted = f"""
+    SELECT 'movie', movie_id, count(*) FROM ({loading_sql.POSITIVES}) GROUP BY movie_id
+    UNION ALL
+    SELECT 'user', user_id, count(*) FROM ({streams_sql.WINNING_EVENTS}) ANTI JOIN ratings USING (user_id)
+    SEMI JOIN ({loading_sql.POSITIVES}) USING (movie_id) WHERE rating IS NOT NULL GROUP BY user_id
+    """
+    assert_same_rows(rows, expected(tiny_dir, wanted))
+
+
+def test_one_seed_gives_one_model_on_clusters_of_any_size(spark, data_dir, monkeypatch, settings):
+    models = []
+    for cores in (2, 11):
+        monkeypatch.setattr(session, "parallelism", lambda _, cores=cores: cores)
+        settings({"spark.sql.shuffle.partitions": str(cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        models.append([row.factors for row in sorted(recommend.train_pairwise_ranker(spark, data_dir).collect())])
+    np.testing.assert_allclose(*models, atol=1e-5)
+
+
 def test_stopped_training_resumes_from_the_last_saved_epoch(spark, tiny_dir, store, fail_once):
     positives = materialize(datasets.positives(spark, tiny_dir))
     fail_once("ranker_epochs", "epoch-40")
@@ -91,8 +113,8 @@ def test_stopped_training_resumes_from_the_last_saved_epoch(spark, tiny_dir, sto
     assert_same_rows(tuples(resumed), tuples(recommend.train_pairwise_ranker(spark, tiny_dir)))
 
 
-def test_held_out_movies_are_ranked_against_all_candidates(spark, data_dir, store):
-    rows = tuples(recommending.evaluate_ranker(store, datasets.positives(spark, data_dir)))
+def test_held_out_movies_are_ranked_against_all_candidates(spark, data_dir, query_store):
+    rows, store = tuples(recommend.evaluate_ranker_holdout(spark, data_dir)), query_store
     split, (user_ids, users, movie_ids, movies) = expected(data_dir, SPLIT), stored_factors(store)
     seen = brute_force.pair_mask(split, user_ids, movie_ids)
     held = brute_force.pair_mask([row for row in split if row[3]], user_ids, movie_ids)
@@ -106,9 +128,8 @@ def test_held_out_movies_are_ranked_against_all_candidates(spark, data_dir, stor
     assert reported(store)["model_auc"] > reported(store)["popularity_auc"] > 0.6
 
 
-def test_the_content_ranker_places_movies_it_never_saw_rated(spark, data_dir, store):
-    positives, catalog = datasets.positives(spark, data_dir), read_catalog(spark, data_dir)
-    rows = tuples(recommending.evaluate_content_ranker(store, positives, catalog, recommend.TEST_MOVIES))
+def test_the_content_ranker_places_movies_it_never_saw_rated(spark, data_dir, query_store):
+    rows, store = tuples(recommend.train_content_ranker(spark, data_dir)), query_store
     model, pairs = store["content_model"].read().collect(), expected(data_dir, SPLIT)
     user_ids, users = of_kind(model, "user")
     movie_ids, movies = of_kind([row for row in model if row.entity_id % 5 == 0], "movie")
@@ -122,8 +143,8 @@ def test_the_content_ranker_places_movies_it_never_saw_rated(spark, data_dir, st
     assert brute_force.mean_auc(scores, positive) > 0.7
 
 
-def test_star_predictions_beat_the_overall_mean(spark, data_dir, store):
-    rows = tuples(recommending.evaluate_star_model(store, datasets.positives(spark, data_dir)))
+def test_star_predictions_beat_the_overall_mean(spark, data_dir, query_store):
+    rows, store = tuples(recommend.predict_star_ratings(spark, data_dir)), query_store
     split = expected(data_dir, SPLIT)
     training = [row for row in split if not row[3]]
     mean, learnt = np.mean([row[2] for row in training]), {row[1] for row in training}

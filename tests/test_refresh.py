@@ -2,15 +2,28 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from reelsift.jobs import recommending
+from reelsift.jobs import clustering, maintenance, recommending
 from reelsift.jobs import refresh as refresh_job
 from reelsift.jobs.refresh import refresh
-from reelsift.plans import datasets, loading_sql, search_sql
+from reelsift.operators import predictions
+from reelsift.plans import datasets, loading_sql, recommend, search_sql
+from reelsift.sources.inputs import read_input
 from tests import brute_force
-from tests.helpers import assert_same_rows, expected, tuples
+from tests.helpers import assert_matches_sql, assert_same_rows, expected, tuples
 from tests.test_recommenders import stored_factors
 
 
+def assert_answers_agree(answers, index, data_dir, tmp_path):
+    pq.write_table(index.toArrow(), tmp_path / "index.parquet")
+    plain = f"FROM ({search_sql.TOP_WHOLE_TEXT_MATCHES}) JOIN search_requests USING (query_id) WHERE user_id IS NULL"
+    personal = search_sql.personalized_titles(f"FROM '{tmp_path / 'index.parquet'}'")
+    assert_same_rows(
+        tuples(answers),
+        expected(data_dir, f"SELECT query_id, rank, 'plain', title, score {plain}")
+        + expected(data_dir, f"SELECT query_id, rank, 'personalized', title, score FROM ({personal})"),
+    )
+
+
 def test_a_stopped_refresh_resumes_and_its_answers_agree_with_its_index(spark, tiny_dir, store, fail_once, tmp_path):
     fail_once("ratings_index", "predictions")
     with pytest.raises(Exception, match="stopped for the test"):
@@ -33,14 +46,7 @@ def test_a_stopped_refresh_resumes_and_its_answers_agree_with_its_index(spark, t
     positive = brute_force.pair_mask(expected(tiny_dir, loading_sql.POSITIVES), user_ids, movie_ids)
     assert positive.any(axis=0).all() and brute_force.mean_auc(scores, positive) > 0.75
 
-    pq.write_table(index.toArrow(), tmp_path / "index.parquet")
-    plain = f"FROM ({search_sql.TOP_WHOLE_TEXT_MATCHES}) JOIN search_requests USING (query_id) WHERE user_id IS NULL"
-    personal = search_sql.personalized_titles(f"FROM '{tmp_path / 'index.parquet'}'")
-    assert_same_rows(
-        tuples(answers),
-        expected(tiny_dir, f"SELECT query_id, rank, 'plain', title, score {plain}")
-        + expected(tiny_dir, f"SELECT query_id, rank, 'personalized', title, score FROM ({personal})"),
-    )
+    assert_answers_agree(answers, index, tiny_dir, tmp_path)
 
     recommending.add_predictions(store)
     assert_same_rows(tuples(store["ratings_index"].read()), list(wanted.values()))
@@ -55,13 +61,58 @@ def test_a_finished_refresh_is_repeated_unless_it_has_a_name(spark, six_dir, sto
     assert [write.tag.split("-")[0] for write in store["ratings_index"].writes()] == ["run1", "run2", "monday"]
 
 
-def test_predictions_can_be_added_for_the_best_movies_only(spark, tiny_dir):
-    store = datasets.loaded_store(spark, tiny_dir)
-    index = recommending.add_predictions(store, top=3).select("user_id", "movie_id", "rating", "predicted_rating")
-    user_ids, users, movie_ids, movies = stored_factors(store)
+@pytest.mark.parametrize(("query", "top"), [(recommend.top_prediction_enrich, 20), (recommend.prediction_enrich, None)])
+def test_predictions_can_be_added_for_the_best_movies_or_for_all(spark, tiny_dir, query_store, query, top):
+    index = query(spark, tiny_dir).drop("title")
+    user_ids, users, movie_ids, movies = stored_factors(query_store)
     scores = users @ movies.T
     seen = brute_force.pair_mask(expected(tiny_dir, loading_sql.POSITIVES), user_ids, movie_ids)
-    ratings = {row[::2]: None for row in brute_force.best_unseen(scores, seen, user_ids, movie_ids, 3)}
+    ratings = {row[::2]: None for row in brute_force.best_unseen(scores, seen, user_ids, movie_ids, top)}
     ratings |= {row[:2]: row[4] for row in expected(tiny_dir, loading_sql.RATINGS_INDEX)}
     floored = {(user_ids[u].item(), movie_ids[m].item()): max(score, 0.0) for (u, m), score in np.ndenumerate(scores)}
     assert_same_rows(tuples(index), [(*pair, rating, floored.get(pair)) for pair, rating in ratings.items()])
+
+
+def test_the_linear_refresh_adds_few_predictions_and_its_answers_agree_with_its_index(spark, tiny_dir, query_store, tmp_path):
+    answers, index = recommend.refresh_top_and_search(spark, tiny_dir), query_store["ratings_index"].read()
+    added = index.where("cluster_mean IS NULL").join(datasets.fresh_index(spark, tiny_dir), ["user_id", "movie_id"], "anti")
+    assert 0 < max(rows for user, rows in added.groupBy("user_id").count().collect() if user is not None) <= 20
+    assert_answers_agree(answers, index, tiny_dir, tmp_path)
+
+
+def test_the_full_refresh_answers_from_every_pair(spark, six_dir, query_store, tmp_path):
+    answers, index = recommend.refresh_and_search(spark, six_dir), query_store["ratings_index"].read()
+    assert index.where("predicted_rating IS NOT NULL").count() == 4 * 5
+    assert_answers_agree(answers, index, six_dir, tmp_path)
+
+
+def test_a_delivery_that_stopped_between_the_two_tables_can_be_applied_again_and_again(spark, tiny_dir, fail_once):
+    store = datasets.patched_store(spark, tiny_dir)
+    fail_once("ratings_index")
+    with pytest.raises(Exception, match="stopped for the test"):
+        maintenance.apply_delivery(store, *datasets.delivery(spark, tiny_dir))
+    for _ in range(2):
+        index = maintenance.apply_delivery(store, *datasets.delivery(spark, tiny_dir))
+        assert_matches_sql(index, tiny_dir, f"SELECT * EXCLUDE (in_catalog) FROM ({loading_sql.INDEX_AFTER_DELIVERY})")
+        assert_matches_sql(store["movies"].read(), tiny_dir, loading_sql.CATALOG_AFTER_DELIVERY)
+
+
+def test_searching_the_implied_index_equals_searching_all_its_rows(spark, tiny_dir, query_store, fail_once, tmp_path):
+    store, searches = query_store, read_input(spark, tiny_dir, "saved_searches")
+    fail_once("saved_search_scores")
+    with pytest.raises(Exception, match="stopped for the test"):
+        recommend.refresh_after_delivery(spark, tiny_dir)
+    finished = {name: store[name].writes() for name in ("ratings_index", "centers", "ranker_epochs", "user_factors")}
+    scores = refresh_job.refresh_after_delivery(store, *datasets.delivery(spark, tiny_dir), searches)
+    assert finished == {name: store[name].writes() for name in finished}
+    first_pages = scores.where("rank <= 20").select("search_id", "rank", "title", "score")
+    assert_same_rows(tuples(store["saved_search_answers"].read()), tuples(first_pages))
+
+    clustering.add_group_means(store, store["assignments"].read())
+    tables = (store[name].read() for name in ("ratings_index", "movies", "user_factors", "movie_factors"))
+    pq.write_table(predictions.with_predictions(*tables).toArrow(), tmp_path / "index.parquet")
+    full = f"FROM '{tmp_path / 'index.parquet'}'"
+    rank = "row_number() OVER (PARTITION BY search_id ORDER BY round(score, 6) DESC, title)::INT AS rank"
+    wanted = f"SELECT search_id, title, {rank}, * EXCLUDE (search_id, title) FROM ({search_sql.score_shares(full)})"
+    assert_matches_sql(scores, tiny_dir, wanted)
+    assert expected(tiny_dir, f"{full} ANTI JOIN movies USING (movie_id) WHERE cluster_mean + predicted_rating >= 0")

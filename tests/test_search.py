@@ -5,7 +5,7 @@ import pytest
 
 from reelsift.functions.relevance import Blend
 from reelsift.jobs import searching
-from reelsift.operators import retrieval, tuning
+from reelsift.operators import postings, retrieval, tuning
 from reelsift.plans import datasets, search
 from reelsift.session import small_table
 from reelsift.sources.inputs import read_input
@@ -107,7 +107,44 @@ def test_tuning_finds_the_signal_that_predicts_what_searchers_like(spark):
     assert tuned["user"].train_requests + tuned["user"].test_requests == 40
 
 
-def test_tuned_weights_do_no_worse_on_the_requests_they_were_chosen_on(spark, data_dir):
-    rows = search.tune_search_weights(spark, data_dir).collect()
+def test_tuning_judges_liked_titles_however_deep_they_rank(spark, monkeypatch):
+    monkeypatch.setattr(tuning, "TITLES_PER_SLICE", 16)
+    chance = random.Random(5)
+    signals = {f"Night {100 + place}": [chance.uniform(1, 5) for _ in range(3)] for place in range(300)}
+
+    def score(title, weights):
+        return sum(weight * signal for weight, signal in zip(weights, signals[title]))
+
+    deep = sorted(signals, key=lambda title: -score(title, (30, 20, 25)))[120:]
+    liked = {user: chance.sample(deep, 2) for user in range(30)}
+    rows = [(999, title, *values) for title, values in signals.items()]
+    rows += [(user, title, 5.0, None, None) for user, titles in liked.items() for title in titles]
+    askers = [*liked, 0, 0]
+    requests = small_table(spark, REQUESTS, [(number, "night", user) for number, user in enumerate([*askers, 77])])
+    figures, *tuned = tuning.tune_weights(small_table(spark, INDEX, rows), requests).collect()
+    assert figures.train_requests + figures.test_requests == len(askers)
+    for blend in ("default", "tuned"):
+        weights, total = [row[f"{blend}_weight"] for row in tuned], 0
+        for user in askers:
+            bar = max(score(title, weights) for title in liked[user])
+            total += 1 / (1 + sum(score(title, weights) > bar for title in signals))
+        reported = sum(figures[f"{side}_requests"] * figures[f"{side}_{blend}_mrr"] for side in ("train", "test"))
+        assert reported == pytest.approx(total)
+
+
+def test_tuned_weights_hold_up_on_searchers_they_were_not_chosen_on(spark, large_dir):
+    rows = search.tune_search_weights(spark, large_dir).collect()
     assert [row.default_weight for row in rows] == [50, 30, 20, 25]
-    assert all(row.train_requests > 10 and row.train_tuned_mrr >= row.train_default_mrr for row in rows)
+    assert rows[0].test_requests > 100 and rows[0].test_tuned_mrr > rows[0].test_default_mrr
+
+
+def test_stored_indexes_answer_alike_without_indexing_again(spark, six_dir, monkeypatch):
+    store, requests = datasets.loaded_store(spark, six_dir), read_input(spark, six_dir, "search_requests")
+    plain = tuples(searching.search_titles(store["movies"].read(), requests).drop("movie_id"))
+    personal = tuples(searching.search_personalized(store["ratings_index"].read(), requests))
+    searching.update_search_indexes(store)
+    with monkeypatch.context() as patch:
+        patch.setattr(postings, "tokens", lambda _: pytest.fail("titles were tokenised again"))
+        assert_same_rows(tuples(searching.answer_requests(store, requests).drop("search_mode")), plain + personal)
+    store["movies"].upsert(small_table(spark, store["movies"].schema, [(9, "Up", None)]))
+    assert "Up" in {row.title for row in searching.answer_requests(store, requests).collect()}

@@ -1,27 +1,46 @@
 """Streams that are stopped in the middle of a batch and started again, with their input in a shuffled order."""
 
+from pathlib import Path
+
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelsift.jobs import clustering
+from reelsift.jobs.maintenance import compact_tables
 from reelsift.jobs.searching import load_title_index, save_title_index
 from reelsift.operators.postings import TextIndex
 from reelsift.plans import datasets, loading_sql, streams, streams_sql, taste_sql
+from reelsift.sources import tables
 from reelsift.sources.inputs import read_catalog, read_input
-from reelsift.streaming import deliveries, feed, requests, runner
+from reelsift.streaming import deliveries, feed, outcomes, requests, runner
 from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_same_rows, expected, keyed_matrix, tuples
 
 
 @pytest.fixture
-def play_with_a_stop(spark, tiny_dir, fail_once):
-    """Play an input in two batches, failing the second one's write to a table and then starting from scratch."""
+def shuffled(spark, tiny_dir):
+    """A function that replays an input in two batches and in no particular order."""
 
-    def play(store, name, make_handler, failing_table):
+    def replay(store, name):
         rows = read_input(spark, tiny_dir, name).selectExpr("*", "rand(1) AS arrival")
-        stream = runner.replay(rows, store.path("incoming"), "arrival", batches=2).drop("arrival")
+        return runner.replay(rows, store.path(f"incoming/{name}"), "arrival", batches=2).drop("arrival")
+
+    return replay
+
+
+@pytest.fixture
+def play_with_a_stop(shuffled, fail_once, monkeypatch):
+    """Play an input, fail the second batch's write to a table, compact all tables, and start again."""
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(tables, "MOST_BUCKETS", 4)
+
+    def play(store, name, make_handler, failing_table, joined_by=None):
+        stream = shuffled(store, name) if joined_by is None else joined_by(shuffled(store, name))
         fail_once(failing_table, f"{name}-1")
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             runner.start(store, name, stream, make_handler()).awaitTermination()
+        compact_tables(store)
         runner.start(store, name, stream, make_handler()).awaitTermination()
 
     return play
@@ -34,6 +53,23 @@ def test_rating_lines_are_stored_or_quarantined_exactly_once(spark, tiny_dir, st
     quarantined = store["rating_log_rejects"].read().select("line_no", "status")
     wanted = [row[:2] for row in expected(tiny_dir, loading_sql.RATING_LINES)]
     assert_same_rows(tuples(stored) + tuples(quarantined), wanted)
+    assert {path.suffix for path in Path(store.path("incoming")).rglob("part-*")} == {".csv"}
+
+
+def test_ordinary_csv_files_are_loaded_as_they_arrive(store, tmp_path, fail_once):
+    store["movies"].replace_with([(1, "Storm", None)])
+    (folder := tmp_path / "arriving").mkdir()
+    (folder / "monday.csv").write_text("userId,movieId,rating,timestamp\n5,1,4.5,100\nnot a rating\n")
+    (folder / "notes.txt").write_text("7,1,1.0,100\n")
+    deliveries.watch_rating_files(store, str(folder)).awaitTermination()
+    (folder / "tuesday.csv").write_text("6,2,3.0,200\n")
+    fail_once("rating_log", "rating_files-1")
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        deliveries.watch_rating_files(store, str(folder)).awaitTermination()
+    deliveries.watch_rating_files(store, str(folder)).awaitTermination()
+    wanted = [(2, "monday.csv", 5, 1, 4.5, 100, "Storm", True), (1, "tuesday.csv", 6, 2, 3.0, 200, None, False)]
+    assert_same_rows(tuples(store["rating_log"].read()), wanted)
+    assert tuples(store["rating_log_rejects"].read()) == [(3, "monday.csv", "not a rating", "bad_shape")]
 
 
 @pytest.mark.parametrize("failing_table", ["corpus_totals", "title_versions"])
@@ -57,6 +93,20 @@ def test_each_request_gets_one_reply(spark, tiny_dir, store, play_with_a_stop):
     assert_matches_sql(store["title_replies"].read(), tiny_dir, streams_sql.TITLE_REPLIES)
 
 
+def test_each_personalised_request_gets_one_reply(spark, tiny_dir, play_with_a_stop):
+    store = datasets.loaded_store(spark, tiny_dir)
+    play_with_a_stop(store, "search_requests", lambda: requests.personalized_responder(store), "personalized_replies")
+    assert_matches_sql(store["personalized_replies"].read(), tiny_dir, streams_sql.PERSONALIZED_REPLIES)
+
+
+def test_clicks_meet_their_requests_whichever_arrives_first(tiny_dir, store, shuffled, play_with_a_stop):
+    def with_clicks(asked):
+        return outcomes.merge_streams(asked, shuffled(store, "search_clicks"))
+
+    play_with_a_stop(store, "search_requests", lambda: outcomes.outcome_keeper(store), "search_outcomes", with_clicks)
+    assert_matches_sql(store["search_outcomes"].read(), tiny_dir, streams_sql.SEARCH_OUTCOMES)
+
+
 def test_the_index_takes_each_pairs_winning_event(spark, tiny_dir, play_with_a_stop):
     store = datasets.patched_store(spark, tiny_dir)
     play_with_a_stop(store, "rating_feed", lambda: feed.rating_upserter(store), "ratings_index")
@@ -76,6 +126,16 @@ def test_profiles_stay_current_and_centres_are_saved_once_per_batch(spark, tiny_
     assert [write.tag for write in store["centers"].writes()] == ["", "rating_feed-0", "rating_feed-1"]
 
 
+def test_a_small_batch_moves_the_centres_without_a_pass_over_all_profiles(spark, data_dir, store, monkeypatch):
+    handle = feed.taste_cluster_keeper(store, datasets.current_ratings(spark, data_dir), read_catalog(spark, data_dir))
+    before = clustering.load_centers(store)[0]
+    monkeypatch.setattr(clustering, "fit_centers", lambda *_: pytest.fail("all profiles were read"))
+    handle(read_input(spark, data_dir, "rating_feed").where("user_id % 50 = 1"), "batch-0")
+    tallies, vectors = store["center_tallies"].read().collect(), keyed_matrix(tuples(store["profiles"].read()))[1]
+    assert sum(row.size for row in tallies) == len(vectors) and (clustering.load_centers(store)[0] != before).any()
+    assert sum(row.size * np.array(row.center) for row in tallies) == pytest.approx(vectors.sum(axis=0))
+
+
 def test_daily_charts_count_each_event_once(spark, tiny_dir, store, play_with_a_stop):
     catalog = read_catalog(spark, tiny_dir)
     play_with_a_stop(store, "rating_feed", lambda: feed.daily_chart_keeper(store, catalog), "daily_top_movies")

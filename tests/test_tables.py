@@ -60,13 +60,37 @@ def test_upserts_replace_clear_and_restore_whole_keys(keyed, rows):
     assert before.count() == 5
 
 
-def test_change_sets_are_folded_into_a_snapshot_without_forgetting_tags(keyed, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+def test_compacting_folds_change_sets_into_a_snapshot_without_forgetting_tags(keyed, rows):
     for batch in range(4):
         keyed.upsert(rows((batch % 3, str(batch))), tag=f"batch-{batch}")
+        if batch == 1:
+            keyed.compact()
+            keyed.compact()
     keyed.upsert(rows((0, "replayed")), tag="batch-0")
     assert [write.kind for write in keyed.writes()] == ["snapshot", "changes", "changes"] * 2
     assert_same_rows(tuples(keyed.read()), [(0, "3"), (1, "1"), (2, "2")])
+    assert keyed.superseded() == [write.folder for write in keyed.writes()[:3]]
+
+
+def test_a_write_that_lands_during_compaction_is_kept(log, rows, monkeypatch):
+    log.append(rows((1, "before")))
+    assemble = Table._assemble
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_assemble", lambda *args: [log.append(rows((2, "meanwhile"))), assemble(*args)][1])
+        log.compact()
+    assert_same_rows(tuples(log.read()), [(1, "before"), (2, "meanwhile")])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_small_batch_reads_only_the_buckets_that_it_touches(spark, keyed, rows):
+    keyed.replace(spark.range(2000).selectExpr("nullif(id, 0) AS id", "string(id) AS name"))
+    keyed.compact()
+    batch = small_table(spark, "id int", [(7,), (None,)])
+    files = keyed.read(batch).selectExpr("regexp_extract(input_file_name(), 'bucket=([0-9]+)')").distinct()
+    assert keyed.writes()[-1].buckets == 20 and files.count() == 2
+    keyed.upsert(rows((7, "changed")))
+    assert_same_rows(tuples(keyed.read(batch).where("id IS NULL OR id = 7")), [(None, "0"), (7, "changed")])
+    assert keyed.read().count() == 2000
 
 
 def test_misuse_is_refused(keyed, log, rows):
