@@ -6,7 +6,7 @@ import numpy as np
 
 
 def minimize(weights: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float):
-    """Change ``weights`` in place. ``gradients()`` draws a batch; the learning rate falls from ``rate`` towards zero."""
+    """Change ``weights`` in place. ``gradients()`` draws a batch; the step size falls from ``rate`` to zero."""
     means, squares = ([np.zeros_like(array) for array in weights] for _ in range(2))
     for step in range(1, steps + 1):
         size = rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)

@@ -103,11 +103,12 @@ def flat_map_texts(
     """Make any number of rows from each text, without a shuffle.
 
     ``kernel(texts)`` returns the number of the text that each new row stems from, then the columns of ``schema``.
-    The columns in ``keep`` are copied in front of those, unless ``schema`` has one of the same name.
+    The columns in ``keep`` are copied in front of those, unless ``schema`` has one of the same name. Bytes
+    that are not UTF-8 reach the kernel as replacement characters.
     """
     added, batch_of = StructType.fromDDL(schema), arrow_rows(schema)
     kept = [name for name in keep if name.lower() not in added.names]
-    inputs = rows.select(F.col(text).alias("text"), *(F.col(name).alias(f"kept_{name}") for name in kept))
+    inputs = rows.select(F.make_valid_utf8(text).alias("text"), *(F.col(name).alias(f"kept_{name}") for name in kept))
     names = kept + added.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

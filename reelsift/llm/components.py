@@ -8,7 +8,14 @@ long chain, and a node's neighbours are only ever aggregated, never gathered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.session import broadcast_if_small, materialize, sql
+from reelsift.session import broadcast_if_small, materialize, scratch_folder, sql
+
+
+def _written(edges: DataFrame) -> DataFrame:
+    """A checkpoint would keep Spark's size estimate, which every step cubes until planning stalls. A table resets it."""
+    folder = scratch_folder(edges.sparkSession)
+    edges.write.parquet(folder)
+    return edges.sparkSession.read.schema(edges.schema).parquet(folder)
 
 
 def _new_names(edges: DataFrame, step: int) -> DataFrame:
@@ -21,8 +28,8 @@ def _new_names(edges: DataFrame, step: int) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges ``a, b``: each ``node`` that has a neighbour, and the smallest node that it can reach as ``component``."""
-    edges = materialize(edges.select("a", "b").where("a != b").distinct())
+    """For edges ``a, b``: each ``node`` with a neighbour, and the smallest node it can reach as ``component``."""
+    edges = _written(edges.select("a", "b").where("a != b").distinct())
     steps = []
     while count := edges.count():
         names = materialize(_new_names(edges, len(steps)))
@@ -36,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges=edges,
             names=broadcast_if_small(names, 2 * count),
         )
-        edges = materialize(contracted)
+        edges = _written(contracted)
     if not steps:
         return edges.selectExpr("a AS node", "b AS component")
 

@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def materialize_and_release(rows: DataFrame) -> DataFrame:
-    """``materialize``, after which Spark frees the shuffle files of the computation at once instead of some time later."""
+    """``materialize``, after which Spark frees the shuffle files at once instead of some time later."""
     settings, key = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = settings.get(key)
     settings.set(key, "true")
@@ -73,7 +73,7 @@ def possibly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     This filters at the scan, so that costly work and the exact join that follows see few needless texts.
     """
-    word = f"pmod(xxhash64(shiftright(doc_id, 6)), {FILTER_WORDS})"
+    word = f"pmod(xxhash64(shiftright(bigint(doc_id), 6)), {FILTER_WORDS})"
     marked = F.expr(f"_word = {word} AND getbit(_bits, int(doc_id & 63)) = 1")
     return docs.select("doc_id", "text").join(F.broadcast(_bitmap(ids, "doc_id", word)), marked, "left_semi")
 

@@ -90,8 +90,8 @@ class ChainModel(NamedTuple):
         wanted = np.full(real.shape, OUTSIDE)
         wanted[real] = tags
         excess[*np.indices(real.shape), np.roll(wanted, 1, axis=1), wanted] -= 1
-        by_token = excess.sum(axis=2)[real]
-        by_feature = [np.bincount(features.ravel(), np.tile(column, len(features)), len(self.weights)) for column in by_token.T]
+        by_tag = np.tile(excess.sum(axis=2)[real].T, len(features))
+        by_feature = [np.bincount(features.ravel(), values, len(self.weights)) for values in by_tag]
         return ChainModel(np.transpose(by_feature) / len(lengths), excess.sum(axis=(0, 1)) / len(lengths))
 
 

@@ -88,8 +88,8 @@ def _align_candidates(batch: pa.RecordBatch) -> Iterator[list]:
         documents, items = (np.split(each.hashes("utf8_lower"), each.bounds[1:-1]) for each in (words, item_words))
         found = []
         for number, doc in enumerate(np.repeat(np.arange(len(texts)), candidates.value_lengths())):
-            best = _best_passage(items[number], documents[doc], places[number].values.to_numpy(), needed[number].as_py())
-            if best:
+            hits = places[number].values.to_numpy()
+            if best := _best_passage(items[number], documents[doc], hits, needed[number].as_py()):
                 found.append((number, len(items[number]), words.bounds[doc], *best))
         if found:
             numbers, lengths, origins, points, matched, first, stop = np.array(found).T
@@ -132,10 +132,9 @@ def find_leaks(
         items=materialize(items),
     )
     candidates, rows_of = materialize(candidates), arrow_rows(_ALIGNMENTS)
-    alignments = (
-        possibly_among(docs, candidates)
-        .join(candidates, "doc_id")
-        .mapInArrow(lambda batches: (rows_of(rows) for batch in batches for rows in _align_candidates(batch)), _ALIGNMENTS)
+    passages = possibly_among(docs, candidates).withColumn("text", F.make_valid_utf8("text")).join(candidates, "doc_id")
+    alignments = passages.mapInArrow(
+        lambda batches: (rows_of(rows) for batch in batches for rows in _align_candidates(batch)), _ALIGNMENTS
     )
     words_needed = f"least(item_words, {enough_words}, greatest({min_words}, {min_score} * item_words))"
     return alignments.where(f"points >= {MATCH} * {words_needed}").selectExpr(

@@ -49,7 +49,8 @@ def find_copies(docs: DataFrame, hash_all: bool = False) -> DataFrame:
     hashed = materialize(_keys(reread, True)).join(open_groups, by_beginning, "left_semi")
     groups = hashed.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
 
-    unique = everyone.join(open_groups, by_beginning, "left_anti").selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
+    unique = everyone.join(open_groups, by_beginning, "left_anti")
+    unique = unique.selectExpr("*", "doc_id AS keep_id", "1L AS group_size")
     return unique.unionByName(hashed.join(join_side(groups), "text_sha256")).selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256"
     )

@@ -19,7 +19,8 @@ _INVISIBLE = frozenset(
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Open elements that a start tag ends although their end tag is missing.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = {"dd", "dt"}, {"td", "th"}
+_ENDS = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
 # Words in a class, id or role by which pages name what surrounds an article.
 _FURNITURE_WORDS = frozenset(
@@ -99,8 +100,10 @@ class _LineReader(HTMLParser):
         names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
         named = any(part.lower() in _FURNITURE_WORDS for part in _NAME_PARTS.findall(names))
         furniture = tag in _FURNITURE_TAGS or named and tag not in ("html", "body", "main")
-        hidden = tag in _INVISIBLE or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        invisible = parent.invisible or hidden or furniture and tag not in _BLOCKS and not self._open["pre"]
+        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        # Furniture within a line has no line of its own to drop. In code listings, a "comment" is content.
+        inline_furniture = furniture and tag not in _BLOCKS and not self._open["pre"]
+        invisible = parent.invisible or tag in _INVISIBLE or hidden or inline_furniture
         link = parent.link or tag == "a" and "href" in attributes
         block = number if tag in _BLOCKS else parent.block
         self.elements.append(Element(tag, self._current, names, furniture, invisible, link, block))

@@ -99,7 +99,8 @@ def fit_languages(
         drawn = random.choice(len(labels), _WINDOWS_PER_STEP, p=chances)
         # Some windows are cut short, so that the network also learns to judge texts of a few words.
         lengths = random.integers(4, 3 * WINDOW_BYTES, (len(drawn), 1))
-        return network.gradients(_by_time(np.where(np.arange(WINDOW_BYTES) < lengths, windows[drawn], PAD)), labels[drawn])
+        batch = np.where(np.arange(WINDOW_BYTES) < lengths, windows[drawn], PAD)
+        return network.gradients(_by_time(batch), labels[drawn])
 
     adam.minimize(network, gradients, steps, rate=0.05)
     return LanguageModel(languages.tolist(), network)

@@ -7,6 +7,7 @@ start, and the alignment explores only a band around that diagonal.
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,16 @@ def _word_hashes(texts: list[str]) -> list[np.ndarray]:
     return np.split(words.hashes("utf8_lower"), words.bounds[1:])[:-1]
 
 
+class _Match(NamedTuple):
+    """A range of words that a template matches. ``merit`` is the alignment's points less the words that it lacks."""
+
+    first: int
+    stop: int
+    template: int
+    coverage: float
+    merit: int
+
+
 class LicenseIndex:
     """An inverted index from fingerprints to the templates that have them, and their places there."""
 
@@ -63,23 +74,37 @@ class LicenseIndex:
         self.present = np.zeros(1 << 20, bool)
         self.present[[fingerprint >> 44 for fingerprint in self.postings]] = True
 
-    def _alignments(self, text: np.ndarray, diagonals: dict[int, list[int]], min_coverage: float) -> Iterator[tuple]:
-        """Of each candidate that holds up: points less missing words, coverage, template, first word and end."""
+    def _in_band(self, number: int, text: np.ndarray, low: int, high: int, min_coverage: float) -> Iterator[_Match]:
+        """The copies of a template that start between two places: the best one, then those on either side of it."""
+        template, required = self.words[number], self.required[number]
+        stretches = [(max(0, low), high + len(template))]
+        while stretches:
+            origin, end = stretches.pop()
+            passage = text[origin:end]
+            if len(passage) < min_coverage * len(template) or not required.issubset(passage.tolist()):
+                continue
+            score, matched, start, stop = align(template, passage, (low - origin, high - origin))
+            if matched >= min_coverage * len(template):
+                stretches += [(origin, origin + start), (origin + stop, end)]
+                if required.issubset(passage[start:stop].tolist()):
+                    merit = score - (len(template) - matched)
+                    yield _Match(origin + start, origin + stop, number, matched / len(template), merit)
+
+    def _best_matches(self, text: np.ndarray, diagonals: dict[int, list[int]], min_coverage: float) -> list[_Match]:
+        """From where each fingerprint says that its template starts: the matches that no better one overlaps."""
+        found = []
         for number, hits in diagonals.items():
-            template, required = self.words[number], self.required[number]
             for near in clusters(np.array(hits), BAND_WORDS) if len(hits) >= self.needed[number] else ():
-                low, high = int(near[0]) - BAND_WORDS, int(near[-1]) + BAND_WORDS
-                stretches = [(max(0, low), high + len(template))] if len(near) >= self.needed[number] else []
-                while stretches:
-                    origin, end = stretches.pop()
-                    passage = text[origin:end]
-                    if len(passage) < min_coverage * len(template) or not required.issubset(passage.tolist()):
-                        continue
-                    score, matched, start, stop = align(template, passage, (low - origin, high - origin))
-                    if matched >= min_coverage * len(template):
-                        stretches += [(origin, origin + start), (origin + stop, end)]
-                        if required.issubset(passage[start:stop].tolist()):
-                            yield score + matched - len(template), matched / len(template), number, origin + start, origin + stop
+                # A notice that is repeated over and over is taken one band at a time.
+                for low in range(near[0], near[-1] + 1, 4 * BAND_WORDS) if len(near) >= self.needed[number] else ():
+                    high = min(int(near[-1]), low + 4 * BAND_WORDS)
+                    found += self._in_band(number, text, low - BAND_WORDS, high + BAND_WORDS, min_coverage)
+        taken, best = np.zeros(len(text), bool), []
+        for match in sorted(found, key=lambda match: (-match.merit, -match.coverage, match.template, match.first)):
+            if not taken[match.first : match.stop].any():
+                taken[match.first : match.stop] = True
+                best.append(match)
+        return sorted(best)
 
     def scan(self, texts: pa.LargeStringArray, min_coverage: float) -> list[list[tuple]]:
         """The license, coverage, start and end of the matches in each text."""
@@ -87,27 +112,23 @@ class LicenseIndex:
         hashes = words.hashes("utf8_lower")
         grams, places = ngrams(hashes, words.bounds, GRAM_WORDS)
         hit = np.flatnonzero(self.present[grams >> 44])
-        owners = np.searchsorted(words.bounds, places[hit], "right") - 1
+        rows = np.searchsorted(words.bounds, places[hit], "right") - 1
         diagonals = defaultdict(lambda: defaultdict(list))
-        for row, gram, place in zip(owners.tolist(), grams[hit].tolist(), (places[hit] - words.bounds[owners]).tolist()):
+        for row, gram, place in zip(rows.tolist(), grams[hit].tolist(), (places[hit] - words.bounds[rows]).tolist()):
             for number, template_place in self.postings.get(gram, ()):
                 diagonals[row][number].append(place - template_place)
 
-        taken, chosen = np.zeros(len(hashes), bool), []
-        for row, hits in diagonals.items():
-            origin = words.bounds[row]
-            found = self._alignments(hashes[origin : words.bounds[row + 1]], hits, min_coverage)
-            for _, coverage, number, start, stop in sorted(found, key=lambda match: (-match[0], -match[1], *match[2:])):
-                if not taken[origin + start : origin + stop].any():
-                    taken[origin + start : origin + stop] = True
-                    chosen.append((origin + start, origin + stop, self.names[number], coverage))
-
-        matches = [[] for _ in range(len(texts))]
+        chosen = [
+            (words.bounds[row] + match.first, words.bounds[row] + match.stop, match)
+            for row, hits in diagonals.items()
+            for match in self._best_matches(hashes[words.bounds[row] : words.bounds[row + 1]], hits, min_coverage)
+        ]
+        listed = [[] for _ in range(len(texts))]
         if chosen:
-            first, stop, names, coverages = zip(*sorted(chosen))
-            for name, coverage, row, start, end in zip(names, coverages, *words.spans(first, stop)):
-                matches[row].append((name, coverage, start, end))
-        return matches
+            first, stop, matches = zip(*chosen)
+            for match, row, start, end in zip(matches, *words.spans(first, stop)):
+                listed[row].append((self.names[match.template], match.coverage, start, end))
+        return listed
 
 
 def find_licenses(

@@ -38,7 +38,12 @@ _NAMES = {
         "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
     ),
 }
-_NOTICES = ("Licensed under {}", "Released under {}", "Distributed under the terms of {}", "This work is licensed under {}")
+_NOTICES = (
+    "Licensed under {}",
+    "Released under {}",
+    "Distributed under the terms of {}",
+    "This work is licensed under {}",
+)
 _OPTIONAL_WORDS = {"the", "a", "version", "license", "license,", "international"}
 
 # The standard headers and the operative paragraphs of the licenses themselves.

@@ -6,6 +6,7 @@ smoothed with a Gaussian and split into two clusters. The dense cluster shows wh
 is widened to the element that holds it, so that headings and short paragraphs at its edges are not lost.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from itertools import compress
@@ -19,6 +20,8 @@ from reelsift.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, read_li
 # Dense text counts this many times in an ``article`` element or next to the headline.
 ARTICLE_WEIGHT = 4
 
+_COMMENTS = re.compile(r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?:?|leave a (comment|reply)", re.I)
+
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     """The mean around each value with Gaussian weights, which are renormalised at the ends."""
@@ -46,9 +49,12 @@ class _Outline:
         characters, leads = [0] * len(elements), [element.tag in ("h1", "main") for element in elements]
         for line in lines:
             characters[line.element] += line.plain * (elements[line.element].tag != "h1")
+        self.last_inside = list(range(len(elements)))
         for number in range(len(elements) - 1, 0, -1):
-            characters[elements[number].parent] += characters[number]
-            leads[elements[number].parent] |= leads[number]
+            parent = elements[number].parent
+            characters[parent] += characters[number]
+            leads[parent] |= leads[number]
+            self.last_inside[parent] = max(self.last_inside[parent], self.last_inside[number])
 
         self.container, self.article, self.furniture = [0], [0], [False]
         for number, element in enumerate(elements[1:], start=1):
@@ -58,9 +64,12 @@ class _Outline:
             own_header = article and (element.tag == "header" or leads[number])
             self.container.append(number if element.tag in CONTAINERS else self.container[element.parent])
             self.article.append(article or number * (element.tag == "article"))
-            self.furniture.append(self.furniture[element.parent] or element.furniture and not (wrapper or own_header))
+            # An article inside an article is how HTML marks up a comment.
+            marked = element.furniture or article and element.tag == "article"
+            self.furniture.append(self.furniture[element.parent] or marked and not (wrapper or own_header))
 
         self.usable = np.array(list(map(self._may_be_content, lines)), bool)
+        self._drop_announced_comments()
         headlines = (place for place in np.flatnonzero(self.usable) if self._tag(lines[place]) == "h1")
         self.headline = next((place for place in headlines if lines[place].plain), -1)
 
@@ -72,6 +81,17 @@ class _Outline:
         prose = 2 * line.plain >= len(line.text) or self._tag(line) == "p" or self._tag(line) in HEADINGS
         return prose and not self.furniture[line.element]
 
+    def _drop_announced_comments(self) -> None:
+        """Rule out a heading such as "3 comments" and the rest of its container, if that is not how the page begins."""
+        container, after_text = None, False
+        for place, line in enumerate(self.lines):
+            if container is not None and not container <= line.element <= self.last_inside[container]:
+                container = None
+            if container is None and after_text and self._tag(line) in HEADINGS and _COMMENTS.fullmatch(line.text):
+                container = self.container[line.element]
+            after_text |= self.usable[place] and self._tag(line) not in HEADINGS
+            self.usable[place] &= container is None
+
     def holder(self, dense: list[Line]) -> int:
         """The article or container with most dense text. Text also counts half for the container around its own."""
         beside_headline = self.container[self.lines[self.headline].element] if self.headline >= 0 else None
@@ -83,7 +103,10 @@ class _Outline:
             votes[holder] += weight
             if not self.article[holder]:
                 votes[self.container[self.elements[holder].parent]] += weight / 2
-        return max(votes, key=votes.get)
+        best = max(votes, key=votes.get)
+        # A container with a single line is only a paragraph by another name.
+        paragraph = not self.article[best] and self.lines_in(best).sum() == 1
+        return self.container[self.elements[best].parent] if paragraph else best
 
     def lines_in(self, holder: int) -> np.ndarray:
         """Which lines lie in an element, or in its fellow sections or siblings of the same name."""
@@ -94,6 +117,13 @@ class _Outline:
             inside.append(number == holder or alike or inside[element.parent])
         return np.array([inside[line.element] for line in self.lines])
 
+    def lead_up_to(self, first: int) -> np.ndarray:
+        """The headline and the lead paragraphs beside it, if they come just before a text that has no heading."""
+        if not 0 <= self.headline < first or self._tag(self.lines[first]) in HEADINGS:
+            return np.empty(0, int)
+        leading = self.headline + np.flatnonzero(self.usable[self.headline : first])
+        return leading if len({self.container[self.lines[place].element] for place in leading}) == 1 else leading[:0]
+
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The content lines of one page, joined by line breaks."""
@@ -113,8 +143,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         regions = np.cumsum(~usable)
         content = regions[chosen & (dense | is_headline)]
         chosen &= (regions >= content[0]) & (regions <= content[-1])
-    leading = np.flatnonzero(usable[: chosen.argmax()])[-1:]
-    chosen[leading] = is_headline[leading]
+    chosen[outline.lead_up_to(chosen.argmax())] = True
     return "\n".join(line.text for line in compress(lines, chosen))
 
 

@@ -7,6 +7,9 @@
 5. Each pair of families yields a link count and one spanning edge per member, never its pairs of documents.
 
 Steps 3 to 5 use the skipping rules of ``set_relations``. How families are formed affects only the cost.
+
+A text with millions of near copies fills thousands of families, too many to compare in pairs. Each of them is first
+compared with just one other. That *settles* most classes in one component, whose families need not meet again.
 """
 
 from collections.abc import Iterator
@@ -26,13 +29,19 @@ from reelsift.operators.arrays import to_values
 from reelsift.session import materialize, sql
 
 # Families are formed within groups of about this many sets and shingles at most.
-GROUP_SETS = 1024
+GROUP_SETS = 512
 GROUP_SHINGLES = 1 << 18
+# Similar classes that fill more groups than this are settled first.
+CROWDED_GROUPS = 8
 # A tile of an inverted list has about this many indexed entries and this many probes at most.
 TILE_SIDE = 512
 
-_FAMILY = ", ".join(f"{name} binary" for name in Family._fields)
-_ENTRIES = "shingles array<bigint>, least_sizes array<bigint>, reach array<bigint>"
+_FAMILIES = (
+    f"settled bigint, family bigint, weight bigint, {', '.join(f'{name} binary' for name in Family._fields)},"
+    " shingles array<bigint>, least_sizes array<bigint>, reach array<bigint>"
+)
+_PAIRS = "lighter bigint, heavier bigint"
+_LINKS = "set_id bigint, root bigint, links bigint"
 
 
 def _classes(sets: DataFrame) -> DataFrame:
@@ -47,99 +56,134 @@ def _classes(sets: DataFrame) -> DataFrame:
     )
 
 
-def _families(sets: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each family as a row, with its index entries."""
-    linkable = classes.where(f"(common - own) * {threshold.denominator} >= size * {threshold.numerator}")
+def _overflowing(classes: DataFrame, key: str, groups: int) -> DataFrame:
+    """The values of ``key`` whose classes fill more than so many groups, and how many ``parts`` they need."""
     parts = F.expr(f"ceil(greatest(count(*) / {GROUP_SETS}, sum(size) / {GROUP_SHINGLES})) AS parts")
+    return classes.groupBy(key).agg(parts).where(f"parts > {groups}")
+
+
+def _families(sets: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each family as a stored row with its index entries. Its members are ``settled`` in one component, or none is."""
+    keyed = classes.withColumn("kin", F.xxhash64("anchor", "settled"))
     groups = sql(
         """
-        SELECT collect_list(struct(set_id, c.size, copies, substring(shared, int(8 * own + 1)) AS shared)) AS members
-        FROM $classes c LEFT JOIN $crowded USING (anchor) JOIN $sets ON set_id = doc_id AND shared IS NOT NULL
-        GROUP BY c.anchor, pmod(xxhash64(set_id), coalesce(parts, 1))
+        SELECT settled, collect_list(struct(set_id, size, copies, substring(shared, int(8 * own + 1)))) AS members
+        FROM $classes LEFT JOIN $split USING (kin) JOIN $sets ON set_id = doc_id AND shared IS NOT NULL
+        GROUP BY settled, kin, pmod(xxhash64(set_id), coalesce(parts, 1))
         """,
-        classes=linkable,
-        crowded=join_side(linkable.groupBy("anchor").agg(parts).where("parts > 1")),
+        classes=keyed,
+        split=join_side(_overflowing(keyed, "kin", 1)),
         sets=sets.select("doc_id", "shared"),
     )
-    schema = f"family bigint, weight bigint, {_FAMILY}, {_ENTRIES}"
-    rows_of = arrow_rows(schema)
+    rows_of = arrow_rows(_FAMILIES)
 
-    def families_of(members: pa.StructArray) -> Iterator[tuple]:
-        *numbers, shared = members.flatten()
+    def families_of(settled: pa.Scalar, members: pa.ListScalar) -> Iterator[tuple]:
+        *numbers, shared = members.values.flatten()
         data, bounds = text_bytes(shared.cast(pa.large_binary()))
         for family, entries in form_families(*map(to_values, numbers), data.view(np.int64), bounds // 8, threshold):
-            yield family.ids.min(), sum(map(len, family)), *(values.tobytes() for values in family), *entries
+            packed = (values.tobytes() for values in family)
+            yield settled.as_py(), family.ids.min(), sum(map(len, family)), *packed, *entries
 
     def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(to_values(batch["members"].value_lengths()), GROUP_SETS):
-                rows = [row for members in batch["members"][part] for row in families_of(members.values)]
+                rows = [row for group in zip(*batch[part].columns) for row in families_of(*group)]
                 yield rows_of(map(list, zip(*rows)))
 
-    return groups.mapInArrow(form, schema)
-
+    return materialize(groups.mapInArrow(form, _FAMILIES))
 
-def _tile_entries(lists: pa.ListArray) -> tuple[Entries, np.ndarray]:
-    """The entries of some tiles, keyed by tile, and the weight and id of the family of each."""
-    size, reach, *family = map(to_values, lists.flatten().flatten())
-    return Entries(np.repeat(np.arange(len(lists)), lists.value_lengths()), size, reach), np.stack(family)
 
+def _tiles(families: DataFrame) -> DataFrame:
+    """The inverted lists, cut into tiles of ``indexed`` entries and the ``probes`` that visit them.
 
-def _candidates(families: DataFrame) -> DataFrame:
-    """The pairs of different families that may hold a link, as ``lighter, heavier``."""
-    # The smaller set of a pair must reach at least its own size, so only such entries are indexed. All entries probe.
+    All entries probe, and it is enough to index one of every pair. Usually that is the smaller set, which reaches at
+    least its own size. In a list with families of one settled component, it is the family that is not among them.
+    """
     entries = families.selectExpr(
-        "family", "weight", "inline(arrays_zip(shingles, least_sizes, reach)) AS (shingle, size, reach)"
-    ).selectExpr("shingle", "reach >= size AS indexed", "struct(size, reach, weight, family) AS entry")
+        "settled", "family", "weight", "inline(arrays_zip(shingles, least_sizes, reach)) AS (shingle, size, reach)"
+    )
     lists = sql(
         f"""
-        SELECT shingle, ceil(count_if(indexed) / {TILE_SIDE}) AS tile_rows, ceil(count(*) / {TILE_SIDE}) AS tile_columns
-        FROM $entries GROUP BY shingle HAVING count(*) > 1 AND any(indexed)
+        SELECT shingle, one_settled, ceil(if(one_settled, unsettled, smaller) / {TILE_SIDE}) AS tile_rows, tile_columns
+        FROM (
+            SELECT shingle, min(settled) = max(settled) AS one_settled, count_if(settled IS NULL) AS unsettled,
+                   count_if(reach >= size) AS smaller, ceil(count(*) / {TILE_SIDE}) AS tile_columns
+            FROM $entries GROUP BY shingle HAVING count(*) > 1
+        )
         """,
         entries=entries,
     )
-    tiles = sql(
+    return sql(
         """
-        SELECT collect_list(entry) FILTER (WHERE NOT probe) AS indexed, collect_list(entry) FILTER (WHERE probe) AS probes
-        FROM (SELECT *, xxhash64(entry.family) AS draw FROM $entries JOIN $lists USING (shingle))
-        LATERAL VIEW explode(if(indexed, array(true, false), array(true))) AS probe
+        SELECT collect_list(entry) FILTER (WHERE NOT probe) AS indexed,
+               collect_list(entry) FILTER (WHERE probe) AS probes
+        FROM (
+            SELECT *, struct(size, reach, weight, family, coalesce(settled, family) AS circle) AS entry,
+                   if(one_settled, settled IS NULL, reach >= size) AS in_index, xxhash64(family) AS draw
+            FROM $entries JOIN $lists USING (shingle)
+        )
+        LATERAL VIEW explode(if(in_index, array(true, false), array(true))) AS probe
         LATERAL VIEW explode(sequence(0, if(probe, tile_rows, tile_columns) - 1)) AS copy
         GROUP BY shingle, if(probe, copy, pmod(draw, tile_rows)), if(probe, pmod(draw, tile_columns), copy)
         """,
         entries=entries,
-        lists=join_side(lists),
+        lists=join_side(lists.where("tile_rows > 0")),
     )
-    schema = "lighter bigint, heavier bigint"
-    rows_of = arrow_rows(schema)
+
+
+def _tile_entries(lists: pa.ListArray) -> tuple[Entries, np.ndarray]:
+    """The entries of some tiles, keyed by tile, and the other three fields of each."""
+    size, reach, *family = map(to_values, lists.flatten().flatten())
+    return Entries(np.repeat(np.arange(len(lists)), lists.value_lengths()), size, reach), np.stack(family)
+
+
+def _candidates(families: DataFrame) -> DataFrame:
+    """The pairs of families that may hold a link and are not settled in the same component."""
+    rows_of = arrow_rows(_PAIRS)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             heights, widths = (to_values(column.value_lengths()).astype(np.int64) for column in batch.columns)
             for part in bounded_slices(heights * widths, TILE_SIDE**2):
-                (index, indexed), (probes, probing) = (_tile_entries(column[part]) for column in batch.columns)
+                (index, indexed), (probes, probing) = map(_tile_entries, batch[part].columns)
                 found, finders = probe_lists(index, probes)
-                (a_weight, a), (b_weight, b) = indexed[:, found], probing[:, finders]
+                (a_weight, a, a_circle), (b_weight, b, b_circle) = indexed[:, found], probing[:, finders]
                 a_first = (a_weight < b_weight) | (a_weight == b_weight) & (a < b)
-                pairs = rows_of(np.where(a_first, [a, b], [b, a])[:, a != b])
-                yield from pa.table(pairs).group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
+                pairs = pa.table(rows_of(np.where(a_first, [a, b], [b, a])[:, a_circle != b_circle]))
+                yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return _tiles(families).mapInArrow(probe, _PAIRS).distinct()
+
+
+def _with_largest_neighbour(families: DataFrame) -> DataFrame:
+    """At most one pair per family: with the largest family in any of its lists."""
+    return sql(
+        """
+        WITH entries AS (SELECT struct(length(ids), family) AS own, explode(shingles) AS shingle FROM $families)
+        SELECT own.family AS lighter, max(largest).family AS heavier
+        FROM entries JOIN (SELECT shingle, max(own) AS largest FROM entries GROUP BY shingle) USING (shingle)
+        GROUP BY 1 HAVING lighter != heavier
+        """,
+        families=families,
+    )
 
-    return tiles.mapInArrow(probe, schema).distinct()
 
+def _links(families: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare these pairs, and each unsettled family with itself.
 
-def _links(families: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each pair of families and each class with links there: ``set_id``, a ``root`` it can reach, and ``links``."""
-    with_themselves = families.where("length(ids) > 8").selectExpr("family AS lighter", "family AS heavier")
+    Each class gets a row wherever it has ``links``, with its ``set_id`` and a ``root`` that it reaches by them.
+    """
+    alone = families.where("settled IS NULL AND length(ids) > 8").selectExpr("family AS lighter", "family AS heavier")
     # The lighter family is attached first, since only that one is shuffled once per pair.
-    pairs = sql(
+    attached = sql(
         """
         SELECT /*+ MERGE(l, h) */ l.members AS lighter, h.members AS heavier
         FROM $pairs JOIN $families l ON lighter = l.family JOIN $families h ON heavier = h.family
         """,
-        pairs=materialize(_candidates(families)).unionByName(with_themselves),
+        pairs=materialize(pairs).unionByName(alone),
         families=families.select("family", F.struct(*Family._fields).alias("members")),
     )
-    schema = "set_id bigint, root bigint, links bigint"
-    rows_of = arrow_rows(schema)
+    rows_of = arrow_rows(_LINKS)
 
     def unpack(members: pa.StructScalar) -> Family:
         return Family(*(np.frombuffer(values, np.int64) for values in members.as_py().values()))
@@ -150,16 +194,40 @@ def _links(families: DataFrame, threshold: Fraction) -> DataFrame:
             by_root = pa.table(rows_of(np.hstack(summaries))).group_by(["set_id", "root"], use_threads=False)
             yield from by_root.aggregate([("links", "sum")]).rename_columns({"links_sum": "links"}).to_batches()
 
-    return pairs.mapInArrow(compare, schema)
+    return materialize(attached.mapInArrow(compare, _LINKS))
+
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("set_id AS a", "root AS b")).withColumnRenamed("node", "set_id")
 
-def find_near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, n_links``.
+
+def _join(sets: DataFrame, classes: DataFrame, threshold: Fraction, every_link: bool) -> DataFrame:
+    """The links between classes: each one once, or else enough of them to give the same components."""
+    linkable = classes.where(f"(common - own) * {threshold.denominator} >= size * {threshold.numerator}")
+    unsettled = linkable.withColumn("settled", F.lit(None).cast("bigint"))
+    crowded = _overflowing(linkable, "anchor", CROWDED_GROUPS)
+    if every_link or crowded.isEmpty():
+        families = _families(sets, unsettled, threshold)
+        return _links(families, _candidates(families), threshold)
+
+    families = _families(sets, unsettled.join(join_side(crowded), "anchor", "left_semi"), threshold)
+    first_links = _links(families, _with_largest_neighbour(families), threshold)
+    placed = materialize(linkable.join(_components(first_links), "set_id", "left"))
+    large = join_side(_overflowing(placed, "component", 1).selectExpr("component", "component AS settled"))
+    families = _families(sets, placed.join(large, "component", "left"), threshold)
+    return first_links.unionByName(_links(families, _candidates(families), threshold))
+
+
+def find_near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, count_links: bool = False) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id``.
 
     A document's set holds its distinct runs of ``width`` words, split at ASCII white space and with A-Z in lower
     case; fewer words are one shingle. Two documents are linked if the Jaccard similarity of their sets is at least
-    ``threshold``, ties included. ``n_links`` counts the documents that one is linked to, and ``component_id`` is the
-    smallest id that it can reach. No link is missed; shingles are compared by 64-bit hashes.
+    ``threshold``, ties included, and ``component_id`` is the smallest id that a document can reach by links. The
+    result is exact, given that shingles are compared by 64-bit hashes.
+
+    ``count_links`` adds ``n_links``, the exact number of documents that one is linked to. Links within a settled
+    component then matter too, so the work for a group of near copies grows with the square of its families.
 
     A null or blank text has an empty set and no links. Null and repeated ids are treated as ``one_per_id`` says,
     and no documents give no rows.
@@ -169,8 +237,7 @@ def find_near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5) -
     exact = Fraction(threshold).limit_denominator(1_000_000)
     sets = materialize_and_release(shared_shingles(one_per_id(docs.select("doc_id", "text")), width, exact))
     classes = materialize(_classes(sets))
-    families = materialize_and_release(_families(sets, classes, exact))
-    links = materialize_and_release(_links(families, exact))
+    links = _join(sets, classes, exact, count_links)
     twins_link = f"common * {exact.denominator} >= (2 * size - common) * {exact.numerator}"
     linked_classes = sql(
         f"""
@@ -178,12 +245,13 @@ def find_near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5) -
                coalesce(links, 0) + if({twins_link}, copies - 1, 0) AS n_links
         FROM $classes
         LEFT JOIN (SELECT set_id, sum(links) AS links FROM $links GROUP BY set_id) USING (set_id)
-        LEFT JOIN $components ON set_id = node
+        LEFT JOIN $components USING (set_id)
         """,
         classes=classes,
         links=links,
-        components=connected_components(links.selectExpr("set_id AS a", "root AS b")),
+        components=_components(links),
     )
-    return sets.join(join_side(linked_classes.where("n_links > 0")), "twin_key", "left").selectExpr(
+    result = sets.join(join_side(linked_classes.where("n_links > 0")), "twin_key", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
     )
+    return result if count_links else result.drop("n_links")

@@ -136,7 +136,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: ``sequence_id``, its ``doc_ids`` and their ``offsets``, and its ``ids``."""
+    """One row per sequence: ``sequence_id``, its ``doc_ids`` and their ``offsets``, and its token ``ids``."""
     parts = F.expr("array_sort(collect_list(struct(offset, doc_id, ids))) AS parts")
     return packed.groupBy("sequence_id").agg(parts).selectExpr(
         "sequence_id",

@@ -136,8 +136,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, pooling: float = 0.05, shrin
             classes = (points[to_values(batch["quality"]) == label] for label in (0, 1))
             yield rows_of([np.arange(2 * side**2), np.ravel([rows.T @ rows for rows in classes])])
 
-    moments = np.zeros((2, side, side))
-    for cell, moment in described.join(known, "doc_id").mapInArrow(add_up, schema).groupBy("cell").sum("moment").collect():
+    moments, partial_sums = np.zeros((2, side, side)), described.join(known, "doc_id").mapInArrow(add_up, schema)
+    for cell, moment in partial_sums.groupBy("cell").sum("moment").collect():
         moments.flat[cell] = moment
     return QualityModel.from_moments(moments, pooling, shrinkage)
 

@@ -27,7 +27,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies and its number of links, at a Jaccard similarity of 0.75 on five words."""
+    """Each document's group of near copies, at a Jaccard similarity of 0.75 on shingles of five words."""
     return find_near_copies(read_table(spark, data_dir, "documents"))
 
 

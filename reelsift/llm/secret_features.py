@@ -69,11 +69,14 @@ def _describe(vocabulary: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray,
     restless = (lengths >= 12) & (row_sums(switches, bounds) >= 0.34 * lengths)
     letters, digits = flags & (_SMALL | _CAPITAL) > 0, flags & _DIGIT > 0
     punctuation = (data[bounds[:-1]] < 128) & ~letters & ~digits
-    looks = np.select(
-        [punctuation, _matches(vocabulary, _KEY_PREFIX), restless & letters & (flags < _OTHER), letters & digits, digits],
-        [_MARK, _PREFIXED, _RANDOM, _MIXED, _NUMBER],
-        _PLAIN,
-    ).astype(np.int16)
+    tests = {
+        _MARK: punctuation,
+        _PREFIXED: _matches(vocabulary, _KEY_PREFIX),
+        _RANDOM: restless & letters & (flags < _OTHER),
+        _MIXED: letters & digits,
+        _NUMBER: digits,
+    }
+    looks = np.select(list(tests.values()), list(tests), _PLAIN).astype(np.int16)
 
     roles = looks.copy()
     for role, mark in enumerate(_MARKS.encode(), start=len(_LOOKS) + len(_CUES)):

@@ -1,5 +1,6 @@
 """Finding credentials in texts: fixed patterns, and a conditional random field for what they miss."""
 
+import itertools
 import re
 from collections.abc import Iterator, Sequence
 
@@ -71,9 +72,9 @@ def planted_examples(docs: DataFrame, rows: int = 4000, seed: int = 0) -> DataFr
         backgrounds = [text for batch in batches for text in as_texts(batch["text"]).to_pylist()]
         if not backgrounds:
             return
-        texts, spans = zip(*(plant(backgrounds[number % len(backgrounds)], seed * rows + number) for number in range(rows)))
+        texts, spans = zip(*map(plant, itertools.cycle(backgrounds), range(seed * rows, (seed + 1) * rows)))
         for planted, found in zip(spans, pattern_spans(as_texts(texts))):
-            planted[:0] = [(start, end) for _, start, end in found if not any(a < end and start < b for a, b in planted)]
+            planted[:0] = [(start, end) for _, start, end in found if all(end <= a or b <= start for a, b in planted)]
         yield rows_of([list(texts), list(spans)])
 
     return excerpts.repartition(1).mapInArrow(make, schema)

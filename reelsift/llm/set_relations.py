@@ -57,7 +57,12 @@ def _prefix_entries(shingles: np.ndarray, remaining: np.ndarray, sizes: np.ndarr
 
 
 def form_families(
-    ids: np.ndarray, sizes: np.ndarray, copies: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, threshold: Fraction
+    ids: np.ndarray,
+    sizes: np.ndarray,
+    copies: np.ndarray,
+    shingles: np.ndarray,
+    bounds: np.ndarray,
+    threshold: Fraction,
 ) -> Iterator[tuple[Family, Entries]]:
     """Split a bounded group of sets into families. ``shingles`` holds the shared ones of each set, rarest first."""
     lengths = np.diff(bounds)

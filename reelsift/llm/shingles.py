@@ -24,13 +24,15 @@ from reelsift.session import task_count
 
 BLOCK_BYTES = 8 << 20
 _ROW_BYTES = 64
+# Beyond this many blocks, a task takes several in turn.
+MOST_TASKS = 100_000
 
 _COUNTS = "block int, bucket int, fingerprints binary, counts binary"
 _SETS = "doc_id bigint, size bigint, shared binary, twin_key binary, anchor bigint, lowest_count bigint, rarest bigint"
 
 
 def shingle_sets(texts: pa.LargeStringArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct shingle hashes of each text, and their bounds. Fewer words than ``width`` are one shingle."""
+    """Each text's sorted, distinct shingle hashes, and their bounds. Fewer words than ``width`` are one shingle."""
     words = split_on_spaces(texts)
     lengths = np.diff(words.bounds)
     padding = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
@@ -127,7 +129,7 @@ def shared_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
         return pa.Table.from_batches(map(set_rows, _reduce_block(block, totals, width, blocks, threshold)))
 
     def dealt(rows: DataFrame, number: str):
-        return rows.repartitionById(blocks, number).groupBy(number)
+        return rows.repartitionById(min(blocks, MOST_TASKS), number).groupBy(number)
 
     texts = dealt(docs.selectExpr("doc_id", "text", f"int(pmod(xxhash64(doc_id), {blocks})) AS block"), "block")
     totals = dealt(texts.applyInArrow(count, _COUNTS), "bucket").applyInArrow(total, _COUNTS)

@@ -20,23 +20,45 @@ BLOCK_TOKENS = 8 << 20
 BLOCKS_PER_TASK = 8
 # The prefix scan runs within stretches of this many blocks, then over the stretches of a file.
 STRETCH_BLOCKS = 4096
+# The file systems on which PyArrow can read a block from the middle of a file.
+SEEKABLE_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs")
 
 _SEPARATORS = "path string, block bigint, file_tokens bigint, places array<bigint>"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def _read_range(path: str, start: int, length: int) -> bytes:
+    files, name = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+    with files.open_input_file(name) as file:
+        return file.read_at(length, start)
+
+
+def _blocks(spark: SparkSession, path: str, id_bytes: int, block_tokens: int) -> DataFrame:
+    """``path, block, file_tokens`` of every block, with its ``data`` if only Spark can read the files."""
+    files = spark.read.format("binaryFile").load(path).selectExpr("*", f"length DIV {id_bytes} AS file_tokens")
+    blocks = files.where("file_tokens > 0").selectExpr(
+        "path", f"explode(sequence(0, (file_tokens - 1) DIV {block_tokens})) AS block", "file_tokens", "content"
+    )
+    count, seekable = blocks.selectExpr("count(*)", f"every(split_part(path, ':', 1) IN {SEEKABLE_SCHEMES})").first()
+    if not seekable:
+        size = block_tokens * id_bytes
+        return blocks.selectExpr("* EXCEPT (content)", f"substring(content, int(1 + block * {size}), {size}) AS data")
+    unread = blocks.selectExpr("* EXCEPT (content)", "binary(NULL) AS data")
+    return unread.repartition(task_count(spark, count, BLOCKS_PER_TASK), "path", "block")
 
 
 def _find_separators(blocks: DataFrame, separator: int, id_type: np.dtype, block_tokens: int) -> DataFrame:
-    rows_of, block_bytes = arrow_rows(_SEPARATORS), block_tokens * id_type.itemsize
+    rows_of, size = arrow_rows(_SEPARATORS), block_tokens * id_type.itemsize
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, block, file_tokens in zip(*(column.to_pylist() for column in batch.columns)):
-                files, name = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
-                with files.open_input_file(name) as file:
-                    data = file.read_at(block_bytes, block * block_bytes)
+            for path, block, file_tokens, given in zip(*(column.to_pylist() for column in batch.columns)):
+                data = given or _read_range(path, block * size, size)
                 ids = np.frombuffer(data, id_type, len(data) // id_type.itemsize)
-                yield rows_of([[path], [block], [file_tokens], [np.flatnonzero(ids == separator) + block * block_tokens]])
+                places = np.flatnonzero(ids == separator) + block * block_tokens
+                yield rows_of([[path], [block], [file_tokens], [places]])
 
-    return blocks.select("path", "block", "file_tokens").mapInArrow(search, _SEPARATORS)
+    return blocks.mapInArrow(search, _SEPARATORS)
 
 
 def count_tokens(
@@ -47,43 +69,38 @@ def count_tokens(
     ``ordinal`` numbers a file's documents from 0, ``start`` is the place of the first token, and ``n_tokens`` leaves
     the separator out. Two separators in a row enclose an empty document. Tokens after a file's last separator are a
     document that is not ``terminated``; bytes that do not fill a last id are ignored. Empty files and folders give
-    no rows. ``id_type`` is a NumPy type. Blocks are read with PyArrow, so the files must be on a shared mount, HDFS,
-    S3 or GCS.
+    no rows. ``id_type`` is a NumPy type.
+
+    On ``SEEKABLE_SCHEMES`` files may have any size. Elsewhere Spark reads each file whole, which it does up to 2 GB.
     """
     kind = np.dtype(id_type)
-    blocks = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .selectExpr("path", f"length DIV {kind.itemsize} AS file_tokens")
-        .where("file_tokens > 0")
-        .selectExpr("*", f"explode(sequence(0, (file_tokens - 1) DIV {block_tokens})) AS block")
-    )
-    spread = blocks.repartition(task_count(spark, blocks.count(), BLOCKS_PER_TASK), "path", "block")
-    found = materialize(_find_separators(spread, separator, kind, block_tokens))
+    found = _find_separators(_blocks(spark, path, kind.itemsize, block_tokens), separator, kind, block_tokens)
     return sql(
         f"""
         WITH blocks AS (
-            SELECT *, block DIV {STRETCH_BLOCKS} AS stretch, size(places) AS ended, array_max(places) AS last FROM $found
-        ),
-        stretches AS (
-            SELECT path, stretch, sum(sum(ended)) OVER earlier AS ended_before, max(max(last)) OVER earlier AS last_before
+            SELECT *, block DIV {STRETCH_BLOCKS} AS stretch, size(places) AS ended, array_max(places) AS last
+            FROM $found
+        ), stretches AS (
+            SELECT path, stretch, sum(sum(ended)) OVER earlier AS ended_before,
+                   max(max(last)) OVER earlier AS last_before
             FROM blocks GROUP BY path, stretch
-            WINDOW earlier AS (PARTITION BY path ORDER BY stretch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-        ),
-        stitched AS (
+            WINDOW earlier AS (PARTITION BY path ORDER BY stretch {_EARLIER})
+        ), stitched AS (
             SELECT path, file_tokens,
                    coalesce(ended_before, 0) + coalesce(sum(ended) OVER earlier, 0) AS first_ordinal,
                    coalesce(max(last) OVER earlier, last_before, -1) AS previous,
                    if((block + 1) * {block_tokens} < file_tokens, places, array_append(places, file_tokens)) AS stops
             FROM blocks JOIN stretches USING (path, stretch)
-            WINDOW earlier AS (PARTITION BY path, stretch ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-        ),
-        documents AS (
-            SELECT path, first_ordinal + number AS ordinal, coalesce(get(stops, number - 1), previous) + 1 AS start,
-                   stop, stop < file_tokens AS terminated
-            FROM stitched LATERAL VIEW posexplode(stops) AS number, stop
+            WINDOW earlier AS (PARTITION BY path, stretch ORDER BY block {_EARLIER})
+        ), documents AS (
+            SELECT path, first_ordinal + number AS ordinal, span.*, span.stop < file_tokens AS terminated
+            FROM stitched
+            LATERAL VIEW posexplode(
+                transform(stops, (stop, i) -> struct(coalesce(get(stops, i - 1), previous) + 1 AS start, stop AS stop))
+            ) AS number, span
         )
-        SELECT path, ordinal, start, stop - start AS n_tokens, terminated FROM documents WHERE terminated OR start < stop
+        SELECT path, ordinal, start, stop - start AS n_tokens, terminated
+        FROM documents WHERE terminated OR start < stop
         """,
-        found=found,
+        found=materialize(found),
     )

@@ -36,3 +36,9 @@ def test_words_and_ngrams_stay_within_their_text_and_spans_count_code_points():
     found = [texts[row + 1][start:end] for row, start, end in zip(*words.spans(numbers, numbers + 1))]
     assert found == ["Él", "dijo", "𝒜", "b", "c", "d", "e", "f"]
     assert ngrams(words.hashes("utf8_lower"), words.bounds, 3)[1].tolist() == [0, 1, 5]
+
+
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    # Corrupted on purpose for the test.
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(X'61E2') AS text")
+    assert tuples(batches.map_texts(docs, lambda texts: [texts], "seen string")) == [(0, "a\ufffd")]

@@ -30,6 +30,10 @@ LAYOUTS = {
     "headline apart": f"<div>{LINKS}</div><div>{HEADLINE}</div><div>{PARAGRAPHS}</div><div>{ASIDE}</div>",
     "article header": f"<article><header>{HEADLINE}</header>{PARAGRAPHS}<footer>{ASIDE}</footer></article><div>{REPLIES}</div>",
     "sections": f"<div>{HEADLINE}" + "".join(f"<section>{block}</section>" for block in BLOCKS[1:]) + f"</div><div>{ASIDE}</div>",
+    "lead": f"<div>{HEADLINE}<p>{BLOCKS[1]}</p></div>{LINKS}<article>{'<p>'.join(BLOCKS[2:])}</article>",
+    "divisions": f"<div>{HEADLINE}<div>{'</div><div>'.join(BLOCKS[1:])}</div></div><div>{LINKS}</div>",
+    "announced comments": f"<div>{STORY}<h3>8 Comments</h3>{REPLIES}</div>",
+    "nested articles": f"<article>{STORY}<article>{ASIDE}</article></article>",
     "line breaks": f"<div>{LINKS}</div><div>{HEADLINE}{'<br><br>'.join(BLOCKS[1:])}</div><div>{ASIDE}</div>",
     "flat": f"<p>Welcome</p>{LINKS}{STORY}{LINKS}<p>Imprint</p>",
     "interrupted": "<article>"

@@ -4,6 +4,8 @@ import re
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,14 +52,17 @@ def test_the_corpus_matches_its_sql(spark):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize(("threshold", "width"), [(Fraction(3, 4), 5), (Fraction(9, 10), 2)])
-def test_no_link_is_lost_when_blocks_groups_and_lists_are_split(spark, monkeypatch, threshold, width):
+@pytest.mark.parametrize(("percent", "width", "count_links"), [(75, 5, True), (75, 5, False), (90, 2, True)])
+def test_no_link_is_lost_when_blocks_groups_and_lists_are_split(spark, monkeypatch, percent, width, count_links):
+    monkeypatch.setattr(near_copies, "CROWDED_GROUPS", 2)
+    monkeypatch.setattr(shingles, "MOST_TASKS", 5)
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 15_000)
     monkeypatch.setattr(near_copies, "GROUP_SETS", 6)
     monkeypatch.setattr(near_copies, "TILE_SIDE", 3)
     rows = edited_copies(400, seed=width)
-    found = find_near_copies(documents(spark, rows), float(threshold), width)
-    assert_same_rows(tuples(found), compare_all_pairs(rows, threshold, width))
+    found = find_near_copies(documents(spark, rows), percent / 100, width, count_links)
+    wanted = compare_all_pairs(rows, Fraction(percent, 100), width)
+    assert_same_rows(tuples(found), [row if count_links else row[:3] for row in wanted])
 
 
 def test_odd_rows_and_ties_at_the_threshold(spark):
@@ -67,22 +72,41 @@ def test_odd_rows_and_ties_at_the_threshold(spark):
     # Three quarters of each are shared, which is not enough between two texts that both have more.
     texts += [f"{body} p q", f"{body} r s"]
     rows = list(enumerate(texts))
-    found = sorted(tuples(find_near_copies(documents(spark, [*rows, rows[7], (None, "one")]))))
+    found = sorted(tuples(find_near_copies(documents(spark, [*rows, rows[7], (None, "one")]), count_links=True)))
     assert found == compare_all_pairs(rows)
     assert [row[2] for row in found[12:]] == [12, 12, 14, 14, 16, 17]
 
 
-def test_thousands_of_near_copies_are_counted_without_listing_their_pairs(spark, monkeypatch):
-    summaries, links = [], near_copies._links
-    monkeypatch.setattr(near_copies, "_links", lambda *args: summaries.append(links(*args)) or summaries[-1])
-    text = words(160, 3)
-    rows = [
-        (doc_id, " ".join(f"new{doc_id}" if at in places else word for at, word in enumerate(text)))
-        for doc_id, places in enumerate(random.Random(3).sample(list(itertools.combinations(range(160), 2)), 3000))
-    ]
-    found = find_near_copies(documents(spark, rows)).select("component_id", "n_links").distinct()
-    assert tuples(found) == [(0, 2999)]
-    assert summaries[0].count() < 30 * len(rows)
+@pytest.fixture
+def one_large_group(spark, tmp_path):
+    """Three thousand texts that each differ from one original in two words."""
+    text, edits = words(160, 3), random.Random(3).sample(list(itertools.combinations(range(160), 2)), 3000)
+    copies = (" ".join(f"new{places}" if at in places else word for at, word in enumerate(text)) for places in edits)
+    texts = [copy.replace(", ", ",") for copy in copies]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    return spark.read.parquet(str(tmp_path))
+
+
+@pytest.fixture
+def link_rows(monkeypatch):
+    """The tables of links that the join makes."""
+    made, links = [], near_copies._links
+    monkeypatch.setattr(near_copies, "_links", lambda *args: made.append(links(*args)) or made[-1])
+    return made
+
+
+def test_links_are_counted_without_listing_their_pairs(one_large_group, link_rows):
+    found = find_near_copies(one_large_group, count_links=True).select("component_id", "n_links").distinct()
+    assert tuples(found) == [(0, 2999)] and link_rows[0].count() < 30 * 3000
+
+
+def test_a_group_of_a_hundred_families_is_joined_in_linear_work(one_large_group, link_rows, monkeypatch):
+    monkeypatch.setattr(near_copies, "GROUP_SETS", 30)
+    monkeypatch.setattr(near_copies, "CROWDED_GROUPS", 1)
+    compared, candidates = [], near_copies._candidates
+    monkeypatch.setattr(near_copies, "_candidates", lambda rows: compared.append(candidates(rows)) or compared[-1])
+    assert tuples(find_near_copies(one_large_group).select("component_id").distinct()) == [(0,)]
+    assert link_rows[0].count() <= 3 * 3000 and compared[0].count() < 5 * 100
 
 
 def test_no_documents_give_no_rows(spark):

@@ -16,8 +16,12 @@ FILES = {
 }
 
 
-@pytest.mark.parametrize(("id_type", "block_tokens"), [("<u2", 8), (">u4", 3), ("<u2", 1 << 20)])
-def test_documents_are_stitched_across_blocks(spark, tmp_path, monkeypatch, id_type, block_tokens):
+@pytest.mark.parametrize(
+    ("id_type", "block_tokens", "mount"),
+    [("<u2", 8, None), (">u4", 3, None), ("<u2", 1 << 20, None), ("<u2", 5, "viewfs://only-spark/tokens")],
+)
+def test_documents_are_stitched_across_blocks(spark, tmp_path, monkeypatch, settings, id_type, block_tokens, mount):
+    settings({"fs.viewfs.mounttable.only-spark.link./tokens": tmp_path.as_uri()})
     monkeypatch.setattr(token_counts, "STRETCH_BLOCKS", 3)
     wanted = []
     for name, (lengths, rest) in FILES.items():
@@ -29,7 +33,7 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, monkeypatch, id_t
             # Read one byte off, these ids would look like the separator.
             ids += [513] * length + [SEPARATOR] * terminated
         (tmp_path / name).write_bytes(np.array(ids, id_type).tobytes() + b"\x02" * bool(rest))
-    found = token_counts.count_tokens(spark, str(tmp_path), SEPARATOR, id_type, block_tokens)
+    found = token_counts.count_tokens(spark, mount or str(tmp_path), SEPARATOR, id_type, block_tokens)
     assert_same_rows(tuples(found.selectExpr("substring_index(path, '/', -1)", "* EXCEPT (path)")), wanted)
 
 
