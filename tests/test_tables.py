@@ -1,7 +1,6 @@
 import pytest
 
 from reelsift.session import small_table
-from reelsift.sources import tables
 from reelsift.sources.store import Store
 from reelsift.sources.tables import Table
 from tests.helpers import assert_same_rows, tuples
