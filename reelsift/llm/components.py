@@ -12,7 +12,7 @@ from reelsift.session import broadcast_if_small, materialize, scratch_folder, sq
 
 
 def _written(edges: DataFrame) -> DataFrame:
-    """A checkpoint would keep Spark's size estimate, which every step cubes until planning stalls. A table resets it."""
+    """A checkpoint keeps Spark's size estimate, which every step cubes until planning stalls. A table resets it."""
     folder = scratch_folder(edges.sparkSession)
     edges.write.parquet(folder)
     return edges.sparkSession.read.schema(edges.schema).parquet(folder)

@@ -8,7 +8,8 @@ from tests.llm.helpers import documents
 
 
 def test_rows_without_an_id_go_and_rows_that_share_one_become_one(spark):
-    docs = documents(spark, [(1, "a"), (1, "a"), (2, None), (2, "b"), (2, "a"), (3, None), (3, None), (None, "c"), (4, "d")])
+    rows = [(1, "a"), (1, "a"), (2, None), (2, "b"), (2, "a"), (3, None), (3, None), (None, "c"), (4, "d")]
+    docs = documents(spark, rows)
     merged = corpus.one_per_id(docs)
     assert merged.columns == docs.columns
     assert_same_rows(tuples(merged.select("doc_id", "text")), [(1, "a"), (2, "b"), (3, None), (4, "d")])

@@ -16,7 +16,8 @@ def test_the_corpus_matches_its_sql(spark):
 
 def test_only_ascii_white_space_is_normalised_and_only_survivors_are_hashed(spark):
     texts = ["a b", "a \t\r\n b", "a\x0bb", " a b", "a  b", "A b", None, "", LONG + "x", LONG + "y", LONG + "x"]
-    rows = {row.doc_id: row for row in find_copies(documents(spark, [*enumerate(texts), (0, "a b"), (None, "")])).collect()}
+    docs = documents(spark, [*enumerate(texts), (0, "a b"), (None, "")])
+    rows = {row.doc_id: row for row in find_copies(docs).collect()}
     assert [rows[doc].keep_id for doc in range(len(texts))] == [0, 0, 0, 3, 4, 5, 6, 6, 8, 9, 8]
     assert [rows[doc].group_size for doc in range(len(texts))] == [3, 3, 3, 1, 1, 1, 2, 2, 2, 1, 2]
     assert sorted(doc for doc, row in rows.items() if row.text_sha256 is None) == [3, 4, 5]

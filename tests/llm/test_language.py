@@ -44,7 +44,8 @@ def test_padding_changes_nothing_and_both_directions_count():
 
 
 def test_odd_rows_are_judged_on_their_whole_text(spark):
-    rows = [(doc, prose(30, doc), "la") for doc in range(200)] + [(doc, prose(30, doc).translate(TO_GREEK), "gr") for doc in range(9)]
+    rows = [(doc, prose(30, doc), "la") for doc in range(200)]
+    rows += [(doc, prose(30, doc).translate(TO_GREEK), "gr") for doc in range(9)]
     rows += [(300, None, "xx"), (301, "123", "xx"), (302, "unlabelled", None), (None, prose(30, 1), "la"), rows[0]]
     model = language.fit_languages(with_clashes(small_table(spark, LABELLED, rows)), sample_rows=40, steps=30)
     assert model.languages == ["gr", "la"]

@@ -25,7 +25,8 @@ def test_winnowing_keeps_the_rightmost_smallest_of_every_window(hashes):
 
 def test_every_template_is_told_from_all_the_others():
     found = scan(*(f"{prose(30, 1)}\n{template.text}\n{prose(30, 2)}" for template in TEMPLATES))
-    assert [[match[:2] for match in matches] for matches in found] == [[(template.license, 1)] for template in TEMPLATES]
+    for template, matches in zip(TEMPLATES, found, strict=True):
+        assert [match[:2] for match in matches] == [(template.license, 1)]
 
 
 def test_coverage_and_span_of_an_edited_copy():
@@ -42,7 +43,8 @@ def test_fragments_and_other_licenses_do_not_match():
 def test_odd_rows_and_repeated_notices(spark):
     twice = "All rights reserved. All rights reserved. Released under the MIT License."
     rows = [(1, None), (2, ""), (None, twice), (4, f"{prose(50_000, 1)} {MIT}"), (1, None)]
-    found = [(doc, [match.license[:10] for match in matches]) for doc, matches in find_licenses(documents(spark, rows)).collect()]
+    scanned = find_licenses(documents(spark, rows)).collect()
+    found = [(doc, [match.license[:10] for match in matches]) for doc, matches in scanned]
     assert found == [(1, []), (2, []), (None, ["LicenseRef", "LicenseRef", "MIT"]), (4, ["MIT"]), (1, [])]
     assert find_licenses(documents(spark, [])).collect() == []
 
@@ -66,6 +68,7 @@ def test_the_report_has_every_notice_of_the_corpus(spark):
     }
     wanted = []
     for doc, text in expected(tables("sf0.01"), "SELECT doc_id, text FROM documents"):
-        held = [(doc, name, 1.0, text.find(line), text.find(line) + len(line)) for line, name in notices.items() if line in text]
+        starts = {line: text.find(line) for line in notices if line in text}
+        held = [(doc, notices[line], 1.0, start, start + len(line)) for line, start in starts.items()]
         wanted += held or [(doc, None, None, None, None)]
     assert_same_rows(tuples(queries.license_report(spark, tables("sf0.01"))), wanted)

@@ -19,17 +19,26 @@ HEADLINE, PARAGRAPHS = f"<h1>{BLOCKS[0]}</h1>", "".join(f"<p>{block}</p>" for bl
 STORY = HEADLINE + PARAGRAPHS
 LINKS = "<ul>" + "".join(f'<li><a href="/{link}">{prose(3, link)}</a></li>' for link in range(6)) + "</ul>"
 ASIDE = prose(25, 4)
-REPLIES = "".join(f"<div><b>reader {n}</b><div><p>{prose(40, 10 + n)}</p></div><a href='#'>Reply</a></div>" for n in range(8))
+REPLIES = "".join(
+    f"<div><b>reader {n}</b><div><p>{prose(40, 10 + n)}</p></div><a href='#'>Reply</a></div>" for n in range(8)
+)
+SCRAPS = ["<a href=x>", *"<p> </p> <div> </div> <article> <h1> </a> <nav> <li> <td> <svg> <![x <!-- &# < word".split()]
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1>{ASIDE}</header><nav>{LINKS}</nav><main><article>{STORY}</article></main><aside>{ASIDE}</aside>",
+    "semantic": f"<header><h1>Site</h1>{ASIDE}</header><nav>{LINKS}</nav>"
+    f"<main><article>{STORY}</article></main><aside>{ASIDE}</aside>",
     "named": f'<div id="cookieNotice">{ASIDE}</div><div class="post">{STORY}<div id="comments">{REPLIES}</div></div>',
-    "unnamed": f"<div>{LINKS}</div><div>{ASIDE}</div><div><div>{STORY}</div><div>{REPLIES}</div></div><div>{ASIDE}</div>",
+    "unnamed": f"<div>{LINKS}</div><div>{ASIDE}</div>"
+    f"<div><div>{STORY}</div><div>{REPLIES}</div></div><div>{ASIDE}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{ASIDE}<tr><td>{ASIDE}</table>",
-    "wrapped in a form": f'<form><div class="with-sidebar"><div>{STORY}</div><div class="sidebar">{ASIDE}</div></div></form>',
+    "wrapped in a form": f'<form><div class="with-sidebar"><div>{STORY}</div>'
+    f'<div class="sidebar">{ASIDE}</div></div></form>',
     "headline apart": f"<div>{LINKS}</div><div>{HEADLINE}</div><div>{PARAGRAPHS}</div><div>{ASIDE}</div>",
-    "article header": f"<article><header>{HEADLINE}</header>{PARAGRAPHS}<footer>{ASIDE}</footer></article><div>{REPLIES}</div>",
-    "sections": f"<div>{HEADLINE}" + "".join(f"<section>{block}</section>" for block in BLOCKS[1:]) + f"</div><div>{ASIDE}</div>",
+    "article header": f"<article><header>{HEADLINE}</header>{PARAGRAPHS}<footer>{ASIDE}</footer></article>"
+    f"<div>{REPLIES}</div>",
+    "sections": f"<div>{HEADLINE}"
+    + "".join(f"<section>{block}</section>" for block in BLOCKS[1:])
+    + f"</div><div>{ASIDE}</div>",
     "lead": f"<div>{HEADLINE}<p>{BLOCKS[1]}</p></div>{LINKS}<article>{'<p>'.join(BLOCKS[2:])}</article>",
     "divisions": f"<div>{HEADLINE}<div>{'</div><div>'.join(BLOCKS[1:])}</div></div><div>{LINKS}</div>",
     "announced comments": f"<div>{STORY}<h3>8 Comments</h3>{REPLIES}</div>",
@@ -60,14 +69,15 @@ def test_smoothing_and_clustering():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <article> <h1> <a\thref=x> </a> <nav> <li> <td> <svg> <![x <!-- &# < word".split(" "))))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(parts):
     assert "\n\n" not in main_text("".join(parts))
 
 
 def test_odd_pages(spark):
     long = prose(100_000, 1)
-    cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), ("just  text", "just text"), ("<div><b>" * 5000 + long, long)]
+    cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), ("just  text", "just text")]
+    cases += [("<div><b>" * 5000 + long, long)]
     pages = small_table(spark, "page_id bigint, url string, html string", [(None, None, page) for page, _ in cases * 2])
     found = extract_main_text(with_clashes(pages).selectExpr("*", "1 AS text"))
     assert tuples(found) == [(None, None, text) for _, text in cases * 2]
@@ -78,6 +88,7 @@ def test_every_page_gives_exactly_its_article(spark):
     wanted = []
     for page_id, url, page in expected(tables("sf0.01"), "FROM pages"):
         blocks = re.split(r"</?p>|<br>|</h1>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        text = "\n".join(filter(None, lines))
         wanted.append((page_id, url, text, len(text)))
     assert_same_rows(tuples(queries.page_texts(spark, tables("sf0.01"))), wanted)

@@ -121,7 +121,8 @@ def test_overlaps_derived_from_pivots_are_the_true_ones(sets):
     families = [family for family, _ in formed]
     assert sorted(np.concatenate([family.ids for family in families])) == list(range(len(sets)))
     for left, right in itertools.product(families, repeat=2):
-        assert set_relations.overlaps(left, right).tolist() == [[len(sets[a] & sets[b]) for b in right.ids] for a in left.ids]
+        wanted = [[len(sets[a] & sets[b]) for b in right.ids] for a in left.ids]
+        assert set_relations.overlaps(left, right).tolist() == wanted
 
 
 ENTRIES = st.lists(st.tuples(st.integers(0, 2), st.integers(1, 6), st.integers(0, 8)), max_size=20)
@@ -130,7 +131,8 @@ ENTRIES = st.lists(st.tuples(st.integers(0, 2), st.integers(1, 6), st.integers(0
 @settings(deadline=None)
 @given(ENTRIES, ENTRIES)
 def test_skipping_within_blocks_passes_exactly_the_entries_within_reach(index, probes):
-    found = set_relations.probe_lists(*(set_relations.Entries(*np.array(rows, int).reshape(-1, 3).T) for rows in (index, probes)))
+    entries = (set_relations.Entries(*np.array(rows, int).reshape(-1, 3).T) for rows in (index, probes))
+    found = set_relations.probe_lists(*entries)
     pairs = itertools.product(enumerate(index), enumerate(probes))
     assert sorted(zip(*found)) == [(i, j) for (i, a), (j, b) in pairs if a[0] == b[0] and a[1] <= b[2] and b[1] <= a[2]]
 

@@ -77,9 +77,9 @@ def test_the_word_cache_stays_bounded(ids_of, monkeypatch):
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 30)))
 def test_planning_on_counts_equals_placing_every_piece(histogram):
     placed = [
-        (slots.first_sequence + place // slots.per_sequence, slots.offset + place % slots.per_sequence * slots.length, slots.length)
-        for slots in packing.plan_best_fit(histogram, 24)
-        for place in range(slots.pieces)
+        (first + place // per_sequence, offset + place % per_sequence * length, length)
+        for length, _, pieces, first, per_sequence, offset in packing.plan_best_fit(histogram, 24)
+        for place in range(pieces)
     ]
     assert loads_without_gaps(placed) == best_fit_decreasing(Counter(histogram).elements(), 24)
 
@@ -125,6 +125,7 @@ def test_the_whole_corpus_is_packed_as_best_fit_decreasing_would(spark, ids_of):
     for doc_id, text in expected(tables("sf0.001"), "SELECT doc_id, text FROM documents"):
         ids = ids_of(text)
         for piece, (start, stop) in enumerate(itertools.pairwise([0, *reversed(range(len(ids), 0, -1024))])):
-            wanted.append((doc_id, piece, start, stop - start, zlib.crc32(struct.pack(f"<{stop - start}I", *ids[start:stop]))))
+            checksum = zlib.crc32(struct.pack(f"<{stop - start}I", *ids[start:stop]))
+            wanted.append((doc_id, piece, start, stop - start, checksum))
     assert_same_rows([row[:5] for row in rows], wanted)
     assert loads_without_gaps((*row[5:], row[3]) for row in rows) == best_fit_decreasing([row[3] for row in rows], 1024)

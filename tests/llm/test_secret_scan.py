@@ -24,7 +24,8 @@ def model(spark):
 
 def random_chain(seed, lengths):
     chance = np.random.default_rng(seed)
-    return crf.ChainModel(chance.normal(size=(9, 3)), chance.normal(size=(3, 3))), chance.integers(9, size=(2, sum(lengths)))
+    model = crf.ChainModel(chance.normal(size=(9, 3)), chance.normal(size=(3, 3)))
+    return model, chance.integers(9, size=(2, sum(lengths)))
 
 
 def path_scores(model, features):
@@ -41,7 +42,8 @@ def test_decoding_in_blocks_finds_the_best_of_all_paths(seed):
     lengths = [3, 0, 1, 6, 5, seed]
     model, features = random_chain(seed, lengths)
     texts = [path_scores(model, part) for part in np.split(features, bounds_of(lengths)[1:-1], axis=1)]
-    assert model.decode(features, bounds_of(lengths)).tolist() == [tag for paths in texts for tag in max(paths, key=paths.get)]
+    best = [tag for paths in texts for tag in max(paths, key=paths.get)]
+    assert model.decode(features, bounds_of(lengths)).tolist() == best
 
 
 def test_forward_backward_gives_the_gradient_of_the_likelihood():
@@ -90,7 +92,8 @@ def test_without_documents_or_examples_nothing_is_tagged(spark):
     examples = secret_scan.planted_examples(documents(spark, []), rows=10)
     untrained = secret_scan.fit_secret_tagger(examples)
     assert examples.isEmpty() and secret_scan.find_secrets(documents(spark, []), untrained).collect() == []
-    assert tuples(secret_scan.find_secrets(documents(spark, [(1, "key=Zq8vTn2xWb5k"), (2, " ")]), untrained)) == [(1, []), (2, [])]
+    docs = documents(spark, [(1, "key=Zq8vTn2xWb5k"), (2, " ")])
+    assert tuples(secret_scan.find_secrets(docs, untrained)) == [(1, []), (2, [])]
 
 
 def test_the_report_lists_every_pattern_match_of_the_corpus(spark):
@@ -101,7 +104,10 @@ def test_the_report_lists_every_pattern_match_of_the_corpus(spark):
     ]
     rows, added = {row[0]: row[1:] for row in tuples(queries.secret_report(spark, tables("sf0.01")))}, 0
     for doc_id, text in expected(tables("sf0.01"), "SELECT doc_id, text FROM documents"):
-        matches = [[(*m.span(1), kind) for m in re.finditer(rule, text) if len(m[1]) >= least] for kind, rule, least in patterns]
+        matches = [
+            [(*match.span(1), kind) for match in re.finditer(rule, text) if len(match[1]) >= least]
+            for kind, rule, least in patterns
+        ]
         base = [f"{kind}:{start}:{end}" for start, end, kind in sorted(sum(matches, []), key=lambda span: span[0])]
         *counts, digest, spans = rows.pop(doc_id)
         assert counts == list(map(len, matches)) and digest == hashlib.sha256(",".join(base).encode()).hexdigest()
