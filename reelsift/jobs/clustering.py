@@ -54,18 +54,21 @@ def fit_centers(stored_profiles: DataFrame, k: int, seed: int, start: np.ndarray
     return fits[k]
 
 
-def _save_tallies(store: Store, found: kmeans.Clustering, labels: list[str], drift: tuple[float, int], tag: str) -> None:
+def _save_tallies(
+    store: Store, found: kmeans.Clustering, labels: list[str], fitted_cost: float, changes: int, tag: str
+) -> None:
     save_centers(store, found.centers, labels, tag)
     tallies = zip(found.centers.tolist(), found.sizes.tolist(), found.costs.tolist())
-    store["center_tallies"].replace_with(((cluster, *tally, *drift) for cluster, tally in enumerate(tallies)), tag)
+    rows = ((cluster, *tally, fitted_cost, changes) for cluster, tally in enumerate(tallies))
+    store["center_tallies"].replace_with(rows, tag)
 
 
 def start_following(
-    store: Store, current: DataFrame, labels: list[str], k: int, seed: int, start: np.ndarray | None = None, tag: str = ""
+    store: Store, rows: DataFrame, labels: list[str], k: int, seed: int, start: np.ndarray | None = None, tag: str = ""
 ) -> None:
-    """Fit all ``current`` profiles, and write ``centers`` and the ``center_tallies`` that ``follow_changes`` updates."""
-    found = fit_centers(current, k, seed, start).recentered()
-    _save_tallies(store, found, labels, (found.mean_cost(), 0), tag)
+    """Fit all profiles in ``rows``; write ``centers`` and the ``center_tallies`` that ``follow_changes`` updates."""
+    found = fit_centers(rows, k, seed, start).recentered()
+    _save_tallies(store, found, labels, found.mean_cost(), 0, tag)
 
 
 def follow_changes(
@@ -86,7 +89,7 @@ def follow_changes(
         before = kmeans.Clustering(centers, sizes, centers * sizes[:, None], costs)
         after = kmeans.exchange(before, materialize(leaving), changed, "profile")
         if after.sizes.min() > 0 and after.mean_cost() <= (1 + REFIT_AFTER_DRIFT) * rows[0].fitted_cost:
-            _save_tallies(store, after, labels, (rows[0].fitted_cost, changes), tag)
+            _save_tallies(store, after, labels, rows[0].fitted_cost, changes, tag)
             return
     current = store["profiles"].read().join(users, "user_id", "left_anti").unionByName(changed)
     start_following(store, current, labels, k, seed, centers, tag)

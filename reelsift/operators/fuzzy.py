@@ -85,7 +85,8 @@ class _Side:
     def avoiding(self, crowded: DataFrame) -> "_Side":
         """Replace these piece keys by the deletion keys of the words that have them."""
         moved = self.pieces.join(crowded, "key", "left_semi").select(self.by_deletions.columns)
-        return _Side(self.word, self.by_deletions.union(moved).distinct(), self.pieces.join(crowded, "key", "left_anti"))
+        remaining = self.pieces.join(crowded, "key", "left_anti")
+        return _Side(self.word, self.by_deletions.union(moved).distinct(), remaining)
 
     def deletions(self, tasks: int | None = None) -> DataFrame:
         return _deletion_keys(self.by_deletions.repartition(tasks) if tasks else self.by_deletions, self.word)

@@ -25,7 +25,7 @@ def judge_answers(asked: DataFrame, answers: DataFrame, relevant: DataFrame, ran
     A title that is returned twice counts at its first rank. Requests without a relevant title are left out.
     """
     # The best possible answer lists the played titles first, so counting them is enough to know its gain.
-    ideal = " + ".join(f"(int(relevant >= {rank}) + int(played >= {rank})) / log2({rank + 1})" for rank in range(1, ranks + 1))
+    ideal = " + ".join(f"(int(relevant >= {n}) + int(played >= {n})) / log2({n + 1})" for n in range(1, ranks + 1))
     return sql(
         f"""
         SELECT query_id, search_mode, relevant, coalesce(found, 0) AS found,
@@ -35,9 +35,11 @@ def judge_answers(asked: DataFrame, answers: DataFrame, relevant: DataFrame, ran
             SELECT query_id, count(*) AS relevant, count_if(gain = 2) AS played FROM $relevant GROUP BY query_id
         ) USING (query_id)
         LEFT JOIN (
-            SELECT query_id, search_mode, count(*) AS found, min(rank) AS best_rank, sum(gain / log2(rank + 1)) AS gained
-            FROM (SELECT query_id, search_mode, title, min(rank) AS rank FROM $answers WHERE rank <= {ranks} GROUP BY ALL)
-            JOIN $relevant USING (query_id, title)
+            SELECT query_id, search_mode, count(*) AS found, min(rank) AS best_rank,
+                   sum(gain / log2(rank + 1)) AS gained
+            FROM (
+                SELECT query_id, search_mode, title, min(rank) AS rank FROM $answers WHERE rank <= {ranks} GROUP BY ALL
+            ) JOIN $relevant USING (query_id, title)
             GROUP BY query_id, search_mode
         ) USING (query_id, search_mode)
         """,

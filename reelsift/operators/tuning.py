@@ -73,7 +73,9 @@ def judged_slices(index: DataFrame, requests: DataFrame) -> DataFrame:
         LEFT SEMI JOIN (
             SELECT DISTINCT user_id, text_id
             FROM $requests JOIN $weights USING (text_id)
-            LEFT SEMI JOIN (SELECT DISTINCT user_id, term FROM $liked JOIN $postings USING (doc_id)) USING (user_id, term)
+            LEFT SEMI JOIN (
+                SELECT DISTINCT user_id, term FROM $liked JOIN $postings USING (doc_id)
+            ) USING (user_id, term)
         ) USING (user_id, text_id)
         """,
         requests=search.requests,

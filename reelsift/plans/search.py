@@ -145,11 +145,12 @@ def search_stored_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result pages for the requests and then for the saved searches, from search indexes that were stored once."""
     store = datasets.patched_store(spark, data_dir)
     searching.update_search_indexes(store)
-    first, second = (
-        searching.result_pages(store, rows).selectExpr(f"'{name}' AS batch", "query_id AS request_id", "* EXCEPT (query_id)")
-        for name, rows in [("requests", _requests(spark, data_dir)), ("saved", _saved_searches(spark, data_dir))]
-    )
-    return first.unionByName(second)
+
+    def answer(batch: str, requests: DataFrame) -> DataFrame:
+        pages = searching.result_pages(store, requests).withColumnRenamed("query_id", "request_id")
+        return pages.selectExpr(f"'{batch}' AS batch", "*")
+
+    return answer("requests", _requests(spark, data_dir)).union(answer("saved", _saved_searches(spark, data_dir)))
 
 
 def evaluate_search_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,9 @@ def rating_line_loader(store: Store, catalog: DataFrame) -> BatchHandler:
     return handle
 
 
-def watch_rating_files(store: Store, folder: str, every: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
+def watch_rating_files(
+    store: Store, folder: str, every: str | None = None, files_per_batch: int = 1000
+) -> StreamingQuery:
     """Load the rating CSV files that arrive in a folder, with the stored titles. ``line_no`` counts within a batch."""
     load = rating_line_loader(store, store["movies"].read())
     files = watch_plain_files(store.spark, folder, files_per_batch)

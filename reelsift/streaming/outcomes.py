@@ -21,7 +21,7 @@ def merge_streams(requests: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def search_outcomes(requests: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Per request: how many of the distinct ``clicks`` followed it in time, the plays among them, and the first movie."""
+    """Per request: how many distinct ``clicks`` followed it in time, the plays among them, and the first movie."""
     return sql(
         f"""
         SELECT query_id, user_id, coalesce(clicks, 0) AS click_count, coalesce(plays, 0) AS play_count, first_movie_id

@@ -6,6 +6,7 @@ from reelsift.operators import cohorts, factorization, features, merges, models,
 from reelsift.operators.reports import ratings_by_title
 from reelsift.operators.skew import sliced_join
 from reelsift.plans import reports, search, taste
+from reelsift.session import parallelism
 from tests.helpers import executed_plan
 
 
@@ -58,7 +59,8 @@ def test_the_popularity_baseline_splits_a_hot_user(catalog, hot_ratings):
 def test_the_title_join_spreads_the_movies_of_a_hot_title(catalog, hot_ratings):
     shared = catalog.selectExpr("movie_id", "if(movie_id % 3 = 1, 'Untitled', title) AS title")
     joined = ratings_by_title(shared, hot_ratings.where("line_no < 9"))
-    assert joined.count() == 6 * 23_333 + 3 and largest_share(joined) < 2 / joined.sparkSession.sparkContext.defaultParallelism
+    assert joined.count() == 6 * 23_333 + 3
+    assert largest_share(joined) < 2 / parallelism(joined.sparkSession)
 
 
 @pytest.mark.parametrize("hot", ["movie", "word"])

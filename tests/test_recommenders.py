@@ -35,7 +35,8 @@ def trained(spark, data_dir):
     store = Store.scratch(spark)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Store, "scratch", lambda _: store)
-        assert_same_rows(tuples(recommend.recommend_unseen_movies(spark, data_dir)), tuples(store["recommendations"].read()))
+        returned = recommend.recommend_unseen_movies(spark, data_dir)
+    assert_same_rows(tuples(returned), tuples(store["recommendations"].read()))
     return store
 
 

@@ -73,9 +73,10 @@ def test_predictions_can_be_added_for_the_best_movies_or_for_all(spark, tiny_dir
     assert_same_rows(tuples(index), [(*pair, rating, floored.get(pair)) for pair, rating in ratings.items()])
 
 
-def test_the_linear_refresh_adds_few_predictions_and_its_answers_agree_with_its_index(spark, tiny_dir, query_store, tmp_path):
+def test_the_linear_refresh_adds_few_predictions_and_answers_from_them(spark, tiny_dir, query_store, tmp_path):
     answers, index = recommend.refresh_top_and_search(spark, tiny_dir), query_store["ratings_index"].read()
-    added = index.where("cluster_mean IS NULL").join(datasets.fresh_index(spark, tiny_dir), ["user_id", "movie_id"], "anti")
+    loaded = datasets.fresh_index(spark, tiny_dir)
+    added = index.where("cluster_mean IS NULL").join(loaded, ["user_id", "movie_id"], "anti")
     assert 0 < max(rows for user, rows in added.groupBy("user_id").count().collect() if user is not None) <= 20
     assert_answers_agree(answers, index, tiny_dir, tmp_path)
 
