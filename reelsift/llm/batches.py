@@ -15,7 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A task works on this much text at a time, or on one text if that is longer.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+
+# Idle Python workers keep the memory of their largest batch, so batches of long texts are kept small.
+SQL_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -70,6 +73,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, pa.
     texts = as_texts(column)
     for rows in bounded_slices(np.diff(text_bytes(texts)[1]), SLICE_BYTES):
         yield rows, texts[rows]
+    pa.default_memory_pool().release_unused()
 
 
 def as_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
@@ -97,6 +101,12 @@ def arrow_rows(schema: str) -> Callable[[Sequence], pa.RecordBatch]:
     return lambda columns: pa.record_batch(list(columns), schema=arrow)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    for key, value in SQL_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def flat_map_texts(
     rows: DataFrame, kernel: Callable, schema: str, keep: Sequence[str] = ("doc_id",), text: str = "text"
 ) -> DataFrame:
@@ -110,6 +120,7 @@ def flat_map_texts(
     kept = [name for name in keep if name.lower() not in added.names]
     inputs = rows.select(F.make_valid_utf8(text).alias("text"), *(F.col(name).alias(f"kept_{name}") for name in kept))
     names = kept + added.names
+    _limit_batches(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

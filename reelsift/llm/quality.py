@@ -5,7 +5,7 @@ statistics, while junk strays from it in many directions. Fitting needs only sum
 """
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.llm.batches import arrow_rows, map_texts, owners_of, row_sums
+from reelsift.llm.batches import map_texts, owners_of, row_sums
 from reelsift.llm.corpus import possibly_among
 from reelsift.llm.words import WHITE_SPACE, byte_set, classify, ngrams, split_on_spaces
-from reelsift.operators.arrays import from_matrix, to_matrix, to_values
+from reelsift.operators.arrays import from_matrix, to_values
 
 # Each statistic and its rough value in ordinary prose. The first is bytes per word, the next four are shares of
 # those bytes, and the rest are shares of the words.
@@ -127,18 +127,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, pooling: float = 0.05, shrin
     described = map_texts(
         possibly_among(docs, labels), lambda texts: [from_matrix(text_statistics(texts))], "statistics array<double>"
     )
-    schema, side = "cell int, moment double", len(STATISTICS) + 1
-    rows_of = arrow_rows(schema)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = np.insert(to_matrix(batch["statistics"]), 0, 1.0, axis=1)
-            classes = (points[to_values(batch["quality"]) == label] for label in (0, 1))
-            yield rows_of([np.arange(2 * side**2), np.ravel([rows.T @ rows for rows in classes])])
-
-    moments, partial_sums = np.zeros((2, side, side)), described.join(known, "doc_id").mapInArrow(add_up, schema)
-    for cell, moment in partial_sums.groupBy("cell").sum("moment").collect():
-        moments.flat[cell] = moment
+    entries = ["1D", *(f"statistics[{place}]" for place in range(len(STATISTICS)))]
+    rows, columns = np.triu_indices(len(entries))
+    products = (F.expr(f"sum({entries[row]} * {entries[column]})") for row, column in zip(rows, columns))
+    moments = np.zeros((2, len(entries), len(entries)))
+    for label, *sums in described.join(known, "doc_id").groupBy("quality").agg(*products).collect():
+        moments[label, rows, columns] = moments[label, columns, rows] = sums
     return QualityModel.from_moments(moments, pooling, shrinkage)
 
 

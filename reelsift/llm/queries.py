@@ -37,7 +37,7 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict. The labels of a fifth, ``held_out``, are not learnt from."""
+    """Each document's quality score and class. The labels of a fifth, ``held_out``, are not learnt from."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
     model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int").alias("predicted")

@@ -4,6 +4,7 @@ A byte-level BPE tokenizer cuts its input at word boundaries before it merges an
 same places first therefore changes no id, and lets repeated words come from a cache.
 """
 
+import itertools
 import json
 import os
 import string
@@ -26,6 +27,7 @@ ID_TYPE = np.dtype("<u4")
 # A worker process caches this many words, which takes about 70 MB.
 CACHE_WORDS = 600_000
 _LONGEST_CACHED = 64
+_WORDS_AT_ONCE = 512
 
 _SPACE = byte_set(WHITE_SPACE)
 _LETTER = byte_set(string.ascii_letters)
@@ -73,14 +75,15 @@ class Encoder:
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         encoded = list(map(self._cache.get, words))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
-        fresh = self._tokenizer.encode_batch_fast([words[place].decode() for place in missing], add_special_tokens=False)
         # Common words are met early, so the latest entries make room.
         for _ in range(min(len(self._cache), len(self._cache) + len(missing) - CACHE_WORDS)):
             self._cache.popitem()
-        for place, encoding in zip(missing, fresh):
-            encoded[place] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
-            if len(words[place]) <= _LONGEST_CACHED:
-                self._cache[words[place]] = encoded[place]
+        for places in itertools.batched(missing, _WORDS_AT_ONCE):
+            texts = [words[place].decode() for place in places]
+            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                encoded[place] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
+                if len(words[place]) <= _LONGEST_CACHED:
+                    self._cache[words[place]] = encoded[place]
         return encoded
 
     @cached_property
