@@ -45,8 +45,7 @@ def load_centers(store: Store) -> tuple[np.ndarray, list[str]]:
     return np.array([row.center for row in rows]), rows[0].labels if rows else []
 
 
-def fit_centers(stored_profiles: DataFrame, k: int, seed: int, start: np.ndarray | None = None) -> kmeans.Clustering:
-    """``k`` clusters of the profiles, from nothing or from the centres in ``start``."""
+def _fit(stored_profiles: DataFrame, k: int, seed: int, start: np.ndarray | None) -> kmeans.Clustering:
     with Points(stored_profiles, "profile", seed) as points:
         if not points.count:
             return kmeans.NO_CLUSTERS
@@ -54,6 +53,11 @@ def fit_centers(stored_profiles: DataFrame, k: int, seed: int, start: np.ndarray
     return fits[k]
 
 
+def fit_centers(stored_profiles: DataFrame, k: int, seed: int, start: np.ndarray | None = None) -> np.ndarray:
+    """``k`` centres for the profiles, from nothing or from the centres in ``start``."""
+    return _fit(stored_profiles, k, seed, start).centers
+
+
 def _save_tallies(
     store: Store, found: kmeans.Clustering, labels: list[str], fitted_cost: float, changes: int, tag: str
 ) -> None:
@@ -67,7 +71,7 @@ def start_following(
     store: Store, rows: DataFrame, labels: list[str], k: int, seed: int, start: np.ndarray | None = None, tag: str = ""
 ) -> None:
     """Fit all profiles in ``rows``; write ``centers`` and the ``center_tallies`` that ``follow_changes`` updates."""
-    found = fit_centers(rows, k, seed, start).recentered()
+    found = _fit(rows, k, seed, start).recentered()
     _save_tallies(store, found, labels, found.mean_cost(), 0, tag)
 
 
@@ -101,7 +105,7 @@ def fit_clusters(
     """Write ``profiles``, ``centers`` and ``assignments``; return each user's cluster, centre and distance."""
     labels = profiles.genre_labels(catalog)
     stored = save_profiles(store, ratings, catalog, labels)
-    centers = fit_centers(stored, k, seed).centers
+    centers = fit_centers(stored, k, seed)
     save_centers(store, centers, labels)
     return store["assignments"].replace(kmeans.assign(stored.drop("genre_count"), "profile", centers).drop("profile"))
 

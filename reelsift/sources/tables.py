@@ -116,7 +116,7 @@ class Table:
     def compact(self) -> None:
         """Fold all writes into one snapshot, partitioned by a hash of the first key. A stream may keep writing."""
         writes = self._live(self.writes())
-        if not writes or writes[-1].buckets:
+        if not writes or len(writes) == 1 and (writes[0].buckets or not self.keys):
             return
         stored_rows = self._scan(self.schema, writes).count() if self.keys else 0
         buckets = min(MOST_BUCKETS, max(1, math.ceil(stored_rows / ROWS_PER_BUCKET)))

@@ -129,7 +129,7 @@ def test_profiles_stay_current_and_centres_are_saved_once_per_batch(spark, tiny_
 def test_a_small_batch_moves_the_centres_without_a_pass_over_all_profiles(spark, data_dir, store, monkeypatch):
     handle = feed.taste_cluster_keeper(store, datasets.current_ratings(spark, data_dir), read_catalog(spark, data_dir))
     before = clustering.load_centers(store)[0]
-    monkeypatch.setattr(clustering, "fit_centers", lambda *_: pytest.fail("all profiles were read"))
+    monkeypatch.setattr(clustering, "start_following", lambda *_: pytest.fail("all profiles were read"))
     handle(read_input(spark, data_dir, "rating_feed").where("user_id % 50 = 1"), "batch-0")
     tallies, vectors = store["center_tallies"].read().collect(), keyed_matrix(tuples(store["profiles"].read()))[1]
     assert sum(row.size for row in tallies) == len(vectors) and (clustering.load_centers(store)[0] != before).any()
