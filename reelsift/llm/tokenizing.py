@@ -4,9 +4,10 @@ A byte-level BPE tokenizer cuts its input at word boundaries before it merges an
 same places first therefore changes no id, and lets repeated words come from a cache.
 """
 
-import itertools
+import codecs
 import json
 import os
+import re
 import string
 import struct
 from functools import cached_property
@@ -27,7 +28,12 @@ ID_TYPE = np.dtype("<u4")
 # A worker process caches this many words, which takes about 70 MB.
 CACHE_WORDS = 600_000
 _LONGEST_CACHED = 64
-_WORDS_AT_ONCE = 512
+
+# A run of Latin-1 letters in UTF-8. The tokenizer would not cut it any further, so it goes straight to its merges.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[^\x97\xB7])++")
+# How byte-level vocabularies spell bytes: printable ones as themselves, the others as U+0100 onwards.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 _SPACE = byte_set(WHITE_SPACE)
 _LETTER = byte_set(string.ascii_letters)
@@ -78,12 +84,16 @@ class Encoder:
         # Common words are met early, so the latest entries make room.
         for _ in range(min(len(self._cache), len(self._cache) + len(missing) - CACHE_WORDS)):
             self._cache.popitem()
-        for places in itertools.batched(missing, _WORDS_AT_ONCE):
-            texts = [words[place].decode() for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
-                if len(words[place]) <= _LONGEST_CACHED:
-                    self._cache[words[place]] = encoded[place]
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        for place in missing:
+            word = words[place]
+            if self.by_word and _PLAIN_WORD.fullmatch(word):
+                ids = [token.id for token in merge(codecs.charmap_decode(word, "strict", _BYTE_SYMBOLS)[0])]
+            else:
+                ids = encode(word.decode(), add_special_tokens=False).ids
+            encoded[place] = struct.pack(f"<{len(ids)}I", *ids)
+            if len(word) <= _LONGEST_CACHED:
+                self._cache[word] = encoded[place]
         return encoded
 
     @cached_property
