@@ -1,14 +1,17 @@
 """Finding benchmark items in a training corpus, even where they were edited: rare seeds, then alignment.
 
-A *seed* is a run of three words of an item. One pass over the corpus measures how common each seed is, a second
-joins the places of the rare ones to their items, and Smith-Waterman alignment scores the passages around them.
-Only the texts of such candidates are shuffled, and the benchmark may have any size.
+A *seed* is three words: two neighbours, and the next word or the one after that. Both shapes hash alike, so a seed
+survives one replaced, added or missing word, and a copy is found even if no three words of it stay in a row.
+
+One pass over the corpus measures how common each seed of the benchmark is, a second joins the places of the rare
+ones to their items, and Smith-Waterman alignment scores the passages around them. Only the texts of such candidates
+are shuffled, and the benchmark may have any size.
 
 A seed is common if it occurs in many different surroundings, as a stock phrase does. Counting its occurrences
 instead would hide exactly those items that leaked most often.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +21,11 @@ from pyspark.sql import functions as F
 from reelsift.llm.alignment import MATCH, Alignment, align, clusters
 from reelsift.llm.batches import arrow_rows, as_texts, flat_map_texts, text_slices
 from reelsift.llm.corpus import hash_filter, join_side, one_per_id, possibly_among
-from reelsift.llm.words import chain, ngrams, split_on_punctuation
+from reelsift.llm.words import chain, split_on_punctuation
 from reelsift.session import materialize, sql
 
-SEED_WORDS = 3
+# How many words a seed stretches over: without a gap, and with one.
+SEED_SPANS = (3, 4)
 # This share of each item's seeds counts as rare, rarest first, and so does any seed with this few surroundings.
 RARE_SHARE = 0.75
 FEW_SURROUNDINGS = 16
@@ -32,20 +36,27 @@ _ITEMS_PER_ROW = 256
 _ALIGNMENTS = "doc_id bigint, item_id bigint, item_words int, points int, matched_words int, start bigint, end bigint"
 
 
-def _seed_places(rows: DataFrame, keep: list[str], wanted=None) -> DataFrame:
+def _seeds(hashes: np.ndarray, bounds: np.ndarray, span: int, wanted: Callable | None) -> tuple[np.ndarray, ...]:
+    """The text, hash, place and surroundings of the seeds of one span, from the hashes of the words of some texts."""
+    last = hashes[span - 1 :]
+    seeds = chain(chain(hashes[: len(last)], hashes[1 : len(last) + 1]), last)
+    places = np.flatnonzero(wanted(seeds)) if wanted else np.arange(len(seeds))
+    owners = np.searchsorted(bounds, places, "right") - 1
+    in_one_text = places + span <= bounds[owners + 1]
+    places, owners = places[in_one_text], owners[in_one_text]
+    before = hashes[places - 1] * (places > bounds[owners])
+    after = hashes.take(places + span, mode="clip") * (places + span < bounds[owners + 1])
+    return owners, seeds[places].view(np.int64), places - bounds[owners], chain(before, after).view(np.int64)
+
+
+def _seed_places(rows: DataFrame, keep: list[str], wanted: Callable | None = None) -> DataFrame:
     """Each ``seed`` that passes ``wanted``, with its ``place`` in words and a hash of the words on both sides."""
 
-    def find(texts: pa.LargeStringArray) -> tuple:
+    def find(texts: pa.LargeStringArray) -> list[np.ndarray]:
         words = split_on_punctuation(texts)
         hashes = words.hashes("utf8_lower")
-        seeds, places = ngrams(hashes, words.bounds, SEED_WORDS)
-        if wanted:
-            passed = wanted(seeds)
-            seeds, places = seeds[passed], places[passed]
-        owners = np.searchsorted(words.bounds, places, "right") - 1
-        before = hashes[places - 1] * (places > words.bounds[owners])
-        after = hashes.take(places + SEED_WORDS, mode="clip") * (places + SEED_WORDS < words.bounds[owners + 1])
-        return owners, seeds.view(np.int64), places - words.bounds[owners], chain(before, after).view(np.int64)
+        by_span = [_seeds(hashes, words.bounds, span, wanted) for span in SEED_SPANS]
+        return [np.concatenate(column) for column in zip(*by_span)]
 
     return flat_map_texts(rows, find, "seed bigint, place int, surroundings bigint", keep)
 
