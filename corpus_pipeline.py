@@ -6,18 +6,26 @@ dropped, whatever they are called. Empty input gives empty output, and ``lang``,
 null. From the second stage on, rows without an id go and rows that share one count as one document.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.llm import packing, quality
-from reelsift.llm.corpus import one_per_id, read_table, without_ids
+from reelsift.llm.corpus import SCHEMAS, one_per_id, read_table, without_ids
 from reelsift.llm.decontamination import find_leaks
 from reelsift.llm.exact_copies import find_copies
 from reelsift.llm.near_copies import find_near_copies
 from reelsift.llm.queries import END_OF_DOCUMENT, GOOD_FROM_SCORE, SEQUENCE_TOKENS
-from reelsift.session import scratch_folder
+from reelsift.session import build_session, scratch_folder
+from reelsift.sources.tables import Table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+PIECES = (
+    "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint,"
+    " ids binary"
+)
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -62,11 +70,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the ``documents`` table. Each result is written to the shared folder and read again."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply ``STAGES`` to the ``documents`` table. Each result is written as Parquet and read again.
+
+    Results go under ``folder``, by default a new one in the shared folder. Stages that have finished there are not
+    run again, so a stopped run resumes when it is given the same folder, and other inputs need another.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), folder or scratch_folder(spark)
+    schemas = [SCHEMAS["documents"]] * (len(STAGES) - 1) + [PIECES]
+    for (name, stage), schema in zip(STAGES, schemas):
+        result = Table(spark, f"{folder}/{name}", schema)
+        if not result.exists():
+            result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    parser.add_argument("--stages", help="keep the result of each stage in this folder, and resume from there")
+    args = parser.parse_args(argv)
+    pieces = run(build_session("corpus-pipeline"), args.data_dir, args.stages)
+    packing.assemble_sequences(pieces).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
