@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelsift.llm.corpus import SCHEMAS
@@ -48,6 +49,29 @@ def test_each_stage_removes_its_own_kind_of_document_and_nothing_else(spark, tmp
     assert all(len(piece.ids) == 4 * piece.length and piece.offset + piece.length <= 1024 for piece in pieces)
 
 
+def test_a_run_that_stopped_while_writing_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stopping_once(name, stage):
+        def run(spark, docs, sf_dir):
+            started.append(name)
+            if len(started) == 2:
+                return docs.withColumn("text", F.expr("string(raise_error('stopped for the test'))"))
+            return stage(spark, docs, sf_dir)
+
+        return name, run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stopping_once(*stage) for stage in corpus_pipeline.STAGES])
+    arguments = [write_corpus(spark, tmp_path, ROWS), f"{tmp_path}/sequences", "--stages", f"{tmp_path}/stages"]
+    with pytest.raises(Exception, match="stopped for the test"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    assert started == names[:2] + names[1:]
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert {doc for sequence in sequences for doc in sequence.doc_ids} == set(CLEAN)
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
