@@ -1,7 +1,8 @@
 """Training examples for the secret tagger when nobody has labelled any.
 
-Made-up credentials and harmless look-alikes are planted in excerpts of the corpus. The tagger so learns what
-ordinary text looks like there, and what the common key formats look like. Every value is drawn at random.
+Made-up credentials, harmless look-alikes and lines of source code are planted in excerpts of the corpus. The tagger
+so learns what ordinary text looks like there, and what the common key formats look like. Every value is drawn at
+random.
 """
 
 import string
@@ -26,8 +27,31 @@ _KEY_FORMATS = (
 )
 _SECRET_NAMES = ("password", "pwd", "db_pass", "passphrase", "token", "client_secret", "API_KEY", "accessKey", "key")
 _PLAIN_NAMES = ("user", "host", "version", "path", "id", "request_id", "name", "timeout", "title", "color", "contact")
-_ASSIGNMENTS = ("{name}={value}", '{name} = "{value}"', '"{name}": "{value}",', "{name}: {value}", "{name}='{value}';")
+_ASSIGNMENTS = (
+    "{name}={value}",
+    "{name} = {value}",
+    '{name} = "{value}"',
+    "{name}='{value}';",
+    "{name}: {value}",
+    '"{name}": "{value}",',
+    "'{name}' => '{value}',",
+)
+_CALLS = ('{name}("{value}")', "set('{name}', '{value}')", 'env["{name}"] = "{value}"', "<{name}>{value}</{name}>")
 _WORDS = ("admin", "summer", "value", "request", "server", "default", "hunter", "config", "required", "missing")
+_SHORT_WORDS = ("to", "is", "of", "get", "add", "set", "new", "len", "arg", "doc", "utf", "ip", "crc", "int", "test")
+_STATEMENTS = (
+    "{} = {}",
+    "{} = {}({}, {})",
+    "{}, {} = {}[{}]",
+    "def {}({}, {}={}):",
+    "return {}.{} & {}",
+    "'{}': '{}',",
+    '{} = "{}" % {}',
+    '["{}", "{}"]',
+    "if {} == {} or {} <= {}:",
+    "{} += {}",
+    "{}({});",
+)
 
 
 def _draw(random: Random, alphabet: str, length: int) -> str:
@@ -69,20 +93,43 @@ def _look_alike(random: Random) -> str:
     )
 
 
+def _code_term(random: Random) -> str:
+    """A name or a literal. Like secrets, these mix capitals, small letters and digits."""
+    parts = random.sample(_WORDS + _SHORT_WORDS, random.randint(1, 4))
+    if random.random() < 0.5:
+        parts[random.randrange(len(parts))] += str(random.choice((1, 2, 8, 32, 256)))
+    escapes = (random.choice((f"\\x{code % 256:02x}", f"\\u{code:04x}")) for code in random.sample(range(1 << 16), 4))
+    number = random.choice(("{:#x}", "{:#010x}", "{:#o}", "{}L")).format(random.getrandbits(random.choice((4, 16, 32))))
+    camel, snake = "".join(map(str.title, parts)), "_".join(parts)
+    names = camel, camel[0].lower() + camel[1:], camel.lower(), snake, snake.upper(), f"_{snake}", f"--{snake}"
+    return random.choice((*names, number, "".join(escapes)))
+
+
+def _code(random: Random) -> str:
+    """A few statements. Some speak of credentials, but none holds one."""
+    lines = [line.format(*(_code_term(random) for _ in range(4))) for line in random.sample(_STATEMENTS, 2)]
+    if random.random() < 0.3:
+        lines.append(f"{random.choice(_SECRET_NAMES)} = {_code_term(random)}({_code_term(random)})")
+    return "\n".join(lines)
+
+
 def _secret_line(random: Random) -> tuple[str, str]:
     """A line with the placeholder ``{value}``, and the secret that goes there."""
     name = random.choice(_SECRET_NAMES)
     body = "\n".join(_draw(random, _BASE64, length) for length in (64, 64, 64, random.randint(16, 60)))
     label = random.choice(("", "RSA ", "OPENSSH ")) + "PRIVATE KEY"
+    quote, next_setting = random.choice("'\"`"), f"{random.choice(';&,')}{random.choice(_PLAIN_NAMES)}=1"
     lines = (
         (random.choice(_ASSIGNMENTS).replace("{name}", name), _password(random)),
+        (random.choice((f"{quote}{name}: {{value}}{quote}", f"{name}={{value}}{next_setting}")), _password(random)),
+        (random.choice(_CALLS).replace("{name}", name), _password(random)),
         (random.choice(("{value}", "{value}", '"{value}"', "{value}.", "({value})", "{value},")), _key(random)),
         (f"the {name} {random.choice(('is ', 'was ', ''))}{{value}}{random.choice(('', '.'))}", _password(random)),
         (f"Authorization: {random.choice(('Bearer', 'Basic'))} {{value}}", _password(random)),
         (f"postgres://{random.choice(_WORDS)}:{{value}}@db.example.com/main", _password(random)),
         (f"-----BEGIN {label}-----\n{{value}}\n-----END {label}-----", body + "=" * random.randrange(3)),
     )
-    return random.choices(lines, (4, 3, 2, 1, 1, 1))[0]
+    return random.choices(lines, (4, 2, 2, 3, 2, 1, 1, 1))[0]
 
 
 def _harmless_line(random: Random) -> str:
@@ -93,8 +140,9 @@ def _harmless_line(random: Random) -> str:
         random.choice(_ASSIGNMENTS).format(name=random.choice(_PLAIN_NAMES), value=_look_alike(random)),
         random.choice(_ASSIGNMENTS).format(name=name, value=placeholder),
         f"the {name} {random.choice(('is', 'was', 'to', 'of'))} {word}",
+        _code(random),
     )
-    return random.choices(lines, (4, 3, 1, 1))[0]
+    return random.choices(lines, (4, 3, 1, 1, 5))[0]
 
 
 def plant(excerpt: str, seed: int) -> tuple[str, list[tuple[int, int]]]:

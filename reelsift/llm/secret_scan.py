@@ -73,14 +73,17 @@ def planted_examples(docs: DataFrame, rows: int = 4000, seed: int = 0) -> DataFr
         if not backgrounds:
             return
         texts, spans = zip(*map(plant, itertools.cycle(backgrounds), range(seed * rows, (seed + 1) * rows)))
-        for planted, found in zip(spans, pattern_spans(as_texts(texts))):
-            planted[:0] = [(start, end) for _, start, end in found if all(end <= a or b <= start for a, b in planted)]
+        matches = pattern_spans(as_texts(texts))
+        for text, planted, found, background in zip(texts, spans, matches, itertools.cycle(backgrounds)):
+            # The patterns also match some harmless lines, such as "token = next_token()".
+            own = [(start, end) for _, start, end in found if text[start:end] in background]
+            planted[:0] = [(start, end) for start, end in own if all(end <= a or b <= start for a, b in planted)]
         yield rows_of([list(texts), list(spans)])
 
     return excerpts.repartition(1).mapInArrow(make, schema)
 
 
-def fit_secret_tagger(examples: DataFrame, sample_rows: int = 4000, steps: int = 150, seed: int = 0) -> crf.ChainModel:
+def fit_secret_tagger(examples: DataFrame, sample_rows: int = 4000, steps: int = 400, seed: int = 0) -> crf.ChainModel:
     """Train on at most ``sample_rows`` rows of ``text`` and ``spans``, a list of ``start, end`` in code points.
 
     Examples are snippets: null texts and those of over ``EXAMPLE_CHARACTERS`` are not sampled. A null list means no

@@ -2,7 +2,11 @@
 
 import hashlib
 import itertools
+import random
 import re
+import string
+import sysconfig
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +18,21 @@ from tests.helpers import tuples
 from tests.llm.helpers import documents, expected, prose, tables
 
 HEX = "0123456789abcdef" * 2
+SETTINGS = [
+    "export AWS_SECRET_ACCESS_KEY={}",
+    "mysql -u root --password {} shop",
+    "<password>{}</password>",
+    "curl -H 'X-Api-Key: {}' https://example.com",
+    "Server=db;User Id=sa;Pwd={};Encrypt=true",
+    "'secret' => '{}',",
+    'token := "{}"',
+    "machine example.com login jo password {}",
+    "redis://:{}@cache:6379/0",
+    "https://example.com/v1?access_key={}&page=2",
+    'client.setApiKey("{}");',
+    "define('DB_PASSWORD', '{}');",
+    'os.environ["SERVICE_TOKEN"] = "{}"',
+]
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +85,23 @@ def test_held_out_secrets_are_found_with_few_false_alarms(model):
     assert len(found & wanted) > 0.9 * max(len(found), len(wanted))
 
 
+@pytest.mark.parametrize("setting", SETTINGS)
+def test_a_secret_is_cut_exactly_out_of_commands_and_settings(model, setting):
+    alphabet = string.ascii_letters + string.digits
+    values = ["".join(random.Random(row).choices(alphabet, k=16 + row)) for row in range(30)]
+    texts = [f"{prose(15, row)}\n{setting.format(value)}\n{prose(15, value)}" for row, value in enumerate(values)]
+    found = {texts[row][start:end] for row, start, end in secret_scan.tagged_spans(as_texts(texts), model)}
+    assert len(found & set(values)) >= 27
+
+
+def test_ordinary_source_code_raises_few_alarms(model):
+    library = Path(sysconfig.get_path("stdlib"))
+    files = [file for package in ("asyncio", "email", "http", "logging") for file in library.glob(f"{package}/*.py")]
+    sources = [file.read_text(encoding="utf-8") for file in files]
+    alarms = list(secret_scan.tagged_spans(as_texts(sources), model))
+    assert len(alarms) < sum(source.count("\n") for source in sources) / 1000
+
+
 def test_the_tagger_adds_to_the_patterns_and_odd_rows_are_scanned_whole(spark, model):
     key, long = "ghp_" + "aB3xK9mQ2pL7" * 3, prose(40_000, 1)
     cases = {
