@@ -1,14 +1,13 @@
-"""Finding benchmark items in a training corpus, even where they were edited: rare seeds, then alignment.
+"""Finding benchmark items in a training corpus, even where they were edited: seeds, then alignment.
 
 A *seed* is three words: two neighbours, and the next word or the one after that. Both shapes hash alike, so a seed
 survives one replaced, added or missing word, and a copy is found even if no three words of it stay in a row.
 
-One pass over the corpus measures how common each seed of the benchmark is, a second joins the places of the rare
-ones to their items, and Smith-Waterman alignment scores the passages around them. Only the texts of such candidates
-are shuffled, and the benchmark may have any size.
+One pass over the corpus joins the places of the benchmark's seeds to their items, and Smith-Waterman alignment scores
+the passages around them. Only the texts of such candidates are shuffled, and the benchmark may have any size.
 
-A seed is common if it occurs in many different surroundings, as a stock phrase does. Counting its occurrences
-instead would hide exactly those items that leaked most often.
+Every seed counts, however common: leaked copies make their own seeds common, so leaving those out would hide exactly
+the items that leaked most often. What is found in a document thus does not depend on the other documents.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,17 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.llm.alignment import MATCH, Alignment, align, clusters
-from reelsift.llm.batches import arrow_rows, as_texts, flat_map_texts, text_slices
+from reelsift.llm.alignment import EDIT, MATCH, Alignment, align, clusters
+from reelsift.llm.batches import arrow_rows, as_texts, bounds_of, flat_map_texts, text_slices
 from reelsift.llm.corpus import hash_filter, join_side, one_per_id, possibly_among
 from reelsift.llm.words import chain, split_on_punctuation
 from reelsift.session import materialize, sql
 
 # How many words a seed stretches over: without a gap, and with one.
 SEED_SPANS = (3, 4)
-# This share of each item's seeds counts as rare, rarest first, and so does any seed with this few surroundings.
-RARE_SHARE = 0.75
-FEW_SURROUNDINGS = 16
 # A passage is aligned with an item if it holds this many of its seeds, or all that the item has.
 SEEDS_PER_PASSAGE = 2
 _ITEMS_PER_ROW = 256
@@ -37,20 +33,18 @@ _ALIGNMENTS = "doc_id bigint, item_id bigint, item_words int, points int, matche
 
 
 def _seeds(hashes: np.ndarray, bounds: np.ndarray, span: int, wanted: Callable | None) -> tuple[np.ndarray, ...]:
-    """The text, hash, place and surroundings of the seeds of one span, from the hashes of the words of some texts."""
+    """The text, hash and place of the seeds of one span, from the hashes of the words of some texts."""
     last = hashes[span - 1 :]
     seeds = chain(chain(hashes[: len(last)], hashes[1 : len(last) + 1]), last)
     places = np.flatnonzero(wanted(seeds)) if wanted else np.arange(len(seeds))
     owners = np.searchsorted(bounds, places, "right") - 1
     in_one_text = places + span <= bounds[owners + 1]
     places, owners = places[in_one_text], owners[in_one_text]
-    before = hashes[places - 1] * (places > bounds[owners])
-    after = hashes.take(places + span, mode="clip") * (places + span < bounds[owners + 1])
-    return owners, seeds[places].view(np.int64), places - bounds[owners], chain(before, after).view(np.int64)
+    return owners, seeds[places].view(np.int64), places - bounds[owners]
 
 
 def _seed_places(rows: DataFrame, keep: list[str], wanted: Callable | None = None) -> DataFrame:
-    """Each ``seed`` that passes ``wanted``, with its ``place`` in words and a hash of the words on both sides."""
+    """Each ``seed`` that passes ``wanted``, with its ``place`` in words."""
 
     def find(texts: pa.LargeStringArray) -> list[np.ndarray]:
         words = split_on_punctuation(texts)
@@ -58,35 +52,54 @@ def _seed_places(rows: DataFrame, keep: list[str], wanted: Callable | None = Non
         by_span = [_seeds(hashes, words.bounds, span, wanted) for span in SEED_SPANS]
         return [np.concatenate(column) for column in zip(*by_span)]
 
-    return flat_map_texts(rows, find, "seed bigint, place int, surroundings bigint", keep)
+    return flat_map_texts(rows, find, "seed bigint, place int", keep)
 
 
-def _rare_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``seed, item`` and the number of seeds that a passage has ``needed`` to be aligned with the item."""
-    seeds = materialize(_seed_places(items, ["item"]).select("item", "seed").distinct())
-    uses = _seed_places(docs, [], hash_filter(seeds, "seed")).select("seed", "surroundings")
-    # Each item that holds a seed is one more surrounding, so the wording of a question template is common too.
-    uses = uses.unionByName(seeds.selectExpr("seed", "item AS surroundings"))
+def _item_seeds(items: DataFrame) -> DataFrame:
+    """``seed, item, item_words`` and the number of seeds that a passage has ``needed`` to be aligned with the item."""
     return sql(
         f"""
-        SELECT seed, item, least(count(*) OVER (PARTITION BY item), {SEEDS_PER_PASSAGE}) AS needed
-        FROM (
-            SELECT *, percentile(spread, {RARE_SHARE}) OVER (PARTITION BY item) AS usual
-            FROM $seeds JOIN $spreads USING (seed)
+        SELECT seed, item, max(last_place) OVER (PARTITION BY item) + {min(SEED_SPANS)} AS item_words,
+            least(count(*) OVER (PARTITION BY item), {SEEDS_PER_PASSAGE}) AS needed
+        FROM (SELECT item, seed, max(place) AS last_place FROM $seeds GROUP BY item, seed)
+        """,
+        seeds=_seed_places(items, ["item"]),
+    )
+
+
+def _seeded_pairs(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents and items that have enough seeds in common within one passage, and the ``places`` of all those."""
+    seeds = join_side(_item_seeds(items))
+    return sql(
+        """
+        SELECT * FROM (
+            SELECT doc_id, item, item_words, needed, sort_array(collect_list(place)) AS places
+            FROM $hits JOIN $seeds USING (seed) GROUP BY doc_id, item, item_words, needed
         )
-        WHERE spread <= greatest(usual, {FEW_SURROUNDINGS})
+        WHERE array_min(transform(places, (place, number) -> get(places, int(number + needed - 1)) - place))
+            <= (needed - 1) * 2 * item_words
         """,
+        hits=_seed_places(docs, ["doc_id"], hash_filter(seeds, "seed")),
         seeds=seeds,
-        spreads=join_side(uses.groupBy("seed").agg(F.approx_count_distinct("surroundings", 0.15).alias("spread"))),
     )
 
 
-def _best_passage(item: np.ndarray, text: np.ndarray, places: np.ndarray, needed: int) -> Alignment | None:
+def _most_points(item: np.ndarray, passage: np.ndarray) -> int:
+    """What no alignment can exceed: the points of the best stretch if the item's words matched in any order."""
+    known = np.sort(item)
+    shared = known.take(known.searchsorted(passage), mode="clip") == passage
+    totals = bounds_of(np.where(shared, MATCH, -EDIT))
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
+def _best_passage(item: np.ndarray, text: np.ndarray, places: np.ndarray, needed: int, bar: int) -> Alignment | None:
+    """The best alignment around ``needed`` seeds, sparing the passages that cannot reach ``bar`` points."""
     found = []
     for near in clusters(places, 2 * len(item)):
-        if len(near) >= needed:
-            origin = max(0, int(near[0]) - 2 * len(item))
-            best = align(item, text[origin : near[-1] + 2 * len(item)])
+        origin = max(0, int(near[0]) - 2 * len(item))
+        passage = text[origin : near[-1] + 2 * len(item)]
+        if len(near) >= needed and _most_points(item, passage) >= bar:
+            best = align(item, passage)
             found.append(best._replace(start=origin + best.start, stop=origin + best.stop))
     return max(found, key=lambda alignment: alignment.score, default=None)
 
@@ -94,13 +107,13 @@ def _best_passage(item: np.ndarray, text: np.ndarray, places: np.ndarray, needed
 def _align_candidates(batch: pa.RecordBatch) -> Iterator[list]:
     for rows, texts in text_slices(batch["text"]):
         candidates = batch["candidates"][rows]
-        item_ids, item_texts, places, needed = candidates.flatten().flatten()
+        item_ids, item_texts, places, needed, bars = candidates.flatten().flatten()
         words, item_words = split_on_punctuation(texts), split_on_punctuation(as_texts(item_texts))
         documents, items = (np.split(each.hashes("utf8_lower"), each.bounds[1:-1]) for each in (words, item_words))
         found = []
         for number, doc in enumerate(np.repeat(np.arange(len(texts)), candidates.value_lengths())):
-            hits = places[number].values.to_numpy()
-            if best := _best_passage(items[number], documents[doc], hits, needed[number].as_py()):
+            hits, bar = places[number].values.to_numpy(), bars[number].as_py()
+            if best := _best_passage(items[number], documents[doc], hits, needed[number].as_py(), bar):
                 found.append((number, len(items[number]), words.bounds[doc], *best))
         if found:
             numbers, lengths, origins, points, matched, first, stop = np.array(found).T
@@ -124,22 +137,17 @@ def find_leaks(
     """
     docs = one_per_id(docs.select("doc_id", "text"))
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("text"))
-    rare = join_side(_rare_seeds(docs, items))
+    bar = f"ceil({MATCH} * least(item_words, {enough_words}, greatest({min_words}, {min_score} * item_words)))"
     candidates = sql(
         f"""
-        WITH seeded AS (
-            SELECT doc_id, item, needed, collect_list(place) AS places
-            FROM $hits JOIN $rare USING (seed) GROUP BY doc_id, item, needed HAVING count(*) >= needed
-        )
-        SELECT doc_id, collect_list(struct(item_id, text, places, needed)) AS candidates
+        SELECT doc_id, collect_list(struct(item_id, text, places, needed, {bar} AS bar)) AS candidates
         FROM (
             SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY item) DIV {_ITEMS_PER_ROW} AS part
-            FROM seeded JOIN $items USING (item)
+            FROM $seeded JOIN $items USING (item)
         )
         GROUP BY doc_id, part
         """,
-        hits=_seed_places(docs, ["doc_id"], hash_filter(rare, "seed")),
-        rare=rare,
+        seeded=_seeded_pairs(docs, items),
         items=materialize(items),
     )
     candidates, rows_of = materialize(candidates), arrow_rows(_ALIGNMENTS)
@@ -147,7 +155,6 @@ def find_leaks(
     alignments = passages.mapInArrow(
         lambda batches: (rows_of(rows) for batch in batches for rows in _align_candidates(batch)), _ALIGNMENTS
     )
-    words_needed = f"least(item_words, {enough_words}, greatest({min_words}, {min_score} * item_words))"
-    return alignments.where(f"points >= {MATCH} * {words_needed}").selectExpr(
+    return alignments.where(f"points >= {bar}").selectExpr(
         "doc_id", "item_id", f"points / ({MATCH} * item_words) AS score", "matched_words", "start", "end"
     )
