@@ -2,7 +2,8 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the smallest n-gram hash of every window of a template, so
 any text that shares a window's worth of words with it hits the index. A hit also tells where the template would
-start, and the alignment explores only a band around that diagonal.
+start, and the alignment explores only a band around that diagonal. A long insertion or omission moves the rest of a
+copy to another diagonal, so hits that follow each other in the template are also chained and measured as one copy.
 """
 
 from collections import defaultdict
@@ -14,14 +15,14 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from reelsift.llm.alignment import align, clusters
+from reelsift.llm.alignment import EDIT, MATCH, align, clusters
 from reelsift.llm.batches import as_texts, broadcast_object, map_texts
 from reelsift.llm.license_templates import TEMPLATES, Template
 from reelsift.llm.words import ngrams, split_on_punctuation
 
 GRAM_WORDS = 3
 WINDOW_GRAMS = 4
-# How many words a copy may gain or lose between two fingerprints.
+# How many words a copy may gain or lose between two fingerprints and stay in one band.
 BAND_WORDS = 16
 # The share of a template's fingerprints that makes a passage a candidate.
 CANDIDATE_SHARE = 0.2
@@ -42,14 +43,54 @@ def _word_hashes(texts: list[str]) -> list[np.ndarray]:
     return np.split(words.hashes("utf8_lower"), words.bounds[1:])[:-1]
 
 
+def _chains(hits: np.ndarray) -> Iterator[np.ndarray]:
+    """Split hits, as places in the text and in the template, into chains that advance in both: one for each copy.
+
+    A jump of any length costs no more than one of ``BAND_WORDS``. Passing over other hits costs too, so a chain
+    gets past a chance hit but does not run from one copy into the next.
+    """
+    latest = np.full(hits[:, 1].max() + 1, -1)
+    previous, worth = np.full(len(hits), -1), np.full(len(hits), MATCH * GRAM_WORDS)
+    for hit, (place, template_place) in enumerate(hits.tolist()):
+        earlier = latest[:template_place]
+        earlier = earlier[(earlier >= 0) & (hits[earlier, 0] < place)]
+        steps = (hits[hit] - hits[earlier]).T
+        costs = EDIT * np.minimum(abs(steps[0] - steps[1]), BAND_WORDS) + MATCH * (hit - earlier - 1)
+        totals = worth[earlier] + MATCH * np.minimum(steps.min(axis=0), GRAM_WORDS) - costs
+        if totals.max(initial=0) > 0:
+            previous[hit], worth[hit] = earlier[totals.argmax()], max(worth[hit], totals.max())
+        latest[template_place] = hit
+    used = np.zeros(len(hits), bool)
+    ends = np.setdiff1d(np.arange(len(hits)), previous)
+    for hit in ends[np.argsort(-worth[ends], kind="stable")]:
+        chain = []
+        while hit >= 0 and not used[hit]:
+            chain.append(hit)
+            hit = previous[hit]
+        used[chain] = True
+        yield hits[chain[::-1]]
+
+
+def _without_gaps(places: np.ndarray, jumps: np.ndarray, first: int, stop: int) -> np.ndarray:
+    """The numbers from ``first`` to ``stop``, with the gap after each of ``places[jumps]`` cut to ``BAND_WORDS``."""
+    kept = np.ones(stop - first, bool)
+    for before, after in zip(places[jumps] - first, places[jumps + 1] - first):
+        kept[before + GRAM_WORDS + BAND_WORDS // 2 : max(0, after - BAND_WORDS // 2)] = False
+    return first + np.flatnonzero(kept)
+
+
 class _Match(NamedTuple):
-    """A range of words that a template matches. ``merit`` is the alignment's points less the words that it lacks."""
+    """A range of words that a template matches. ``merit`` is the alignment's points less the words that it lacks.
+
+    ``words`` are the places that it occupies: the whole range, except for long insertions.
+    """
 
     first: int
     stop: int
     template: int
     coverage: float
     merit: int
+    words: np.ndarray
 
 
 class LicenseIndex:
@@ -88,21 +129,48 @@ class LicenseIndex:
                 stretches += [(origin, origin + start), (origin + stop, end)]
                 if required.issubset(passage[start:stop].tolist()):
                     merit = score - (len(template) - matched)
-                    yield _Match(origin + start, origin + stop, number, matched / len(template), merit)
+                    words = origin + np.arange(start, stop)
+                    yield _Match(origin + start, origin + stop, number, matched / len(template), merit, words)
 
-    def _best_matches(self, text: np.ndarray, diagonals: dict[int, list[int]], min_coverage: float) -> list[_Match]:
-        """From where each fingerprint says that its template starts: the matches that no better one overlaps."""
+    def _across_bands(self, number: int, text: np.ndarray, hits: np.ndarray, min_coverage: float) -> Iterator[_Match]:
+        """The copies of a template that leave their band, each aligned as a whole with its long gaps closed up."""
+        template, required = self.words[number], self.required[number]
+        for chain in _chains(hits):
+            places, template_places = chain.T
+            diagonals = places - template_places
+            if len(chain) < self.needed[number] or np.ptp(diagonals) <= BAND_WORDS:
+                continue
+            jumps = np.flatnonzero(abs(np.diff(diagonals)) > BAND_WORDS)
+            end = min(len(text), diagonals[-1] + len(template) + BAND_WORDS)
+            words = _without_gaps(places, jumps, max(0, diagonals[0] - BAND_WORDS), end)
+            wording = _without_gaps(template_places, jumps, 0, len(template))
+            score, matched, start, stop = align(template[wording], text[words])
+            words = words[start:stop]
+            if matched >= min_coverage * len(template) and required.issubset(text[words].tolist()):
+                # Rivals within one band pay for gaps of up to twice ``BAND_WORDS``, so this match must pay as much.
+                cut = np.concatenate([np.diff(words), np.diff(wording)]) - 1
+                merit = score - EDIT * int(np.minimum(cut, BAND_WORDS).sum()) - (len(template) - matched)
+                yield _Match(int(words[0]), int(words[-1]) + 1, number, matched / len(template), merit, words)
+
+    def _best_matches(self, text: np.ndarray, hits_of: dict[int, list[tuple]], min_coverage: float) -> list[_Match]:
+        """From the places of fingerprints in the text and in each template: the matches that no better one overlaps."""
         found = []
-        for number, hits in diagonals.items():
-            for near in clusters(np.array(hits), BAND_WORDS) if len(hits) >= self.needed[number] else ():
+        for number, pairs in hits_of.items():
+            if len(pairs) < self.needed[number]:
+                continue
+            hits = np.array(pairs)
+            diagonals = hits[:, 0] - hits[:, 1]
+            if np.ptp(diagonals) > BAND_WORDS and all(word in text for word in self.required[number]):
+                found += self._across_bands(number, text, hits, min_coverage)
+            for near in clusters(diagonals, BAND_WORDS):
                 # A notice that is repeated over and over is taken one band at a time.
                 for low in range(near[0], near[-1] + 1, 4 * BAND_WORDS) if len(near) >= self.needed[number] else ():
                     high = min(int(near[-1]), low + 4 * BAND_WORDS)
                     found += self._in_band(number, text, low - BAND_WORDS, high + BAND_WORDS, min_coverage)
         taken, best = np.zeros(len(text), bool), []
         for match in sorted(found, key=lambda match: (-match.merit, -match.coverage, match.template, match.first)):
-            if not taken[match.first : match.stop].any():
-                taken[match.first : match.stop] = True
+            if not taken[match.words].any():
+                taken[match.words] = True
                 best.append(match)
         return sorted(best)
 
@@ -113,14 +181,14 @@ class LicenseIndex:
         grams, places = ngrams(hashes, words.bounds, GRAM_WORDS)
         hit = np.flatnonzero(self.present[grams >> 44])
         rows = np.searchsorted(words.bounds, places[hit], "right") - 1
-        diagonals = defaultdict(lambda: defaultdict(list))
+        hits_by_row = defaultdict(lambda: defaultdict(list))
         for row, gram, place in zip(rows.tolist(), grams[hit].tolist(), (places[hit] - words.bounds[rows]).tolist()):
             for number, template_place in self.postings.get(gram, ()):
-                diagonals[row][number].append(place - template_place)
+                hits_by_row[row][number].append((place, template_place))
 
         chosen = [
             (words.bounds[row] + match.first, words.bounds[row] + match.stop, match)
-            for row, hits in diagonals.items()
+            for row, hits in hits_by_row.items()
             for match in self._best_matches(hashes[words.bounds[row] : words.bounds[row + 1]], hits, min_coverage)
         ]
         listed = [[] for _ in range(len(texts))]
@@ -141,7 +209,8 @@ def find_licenses(
 
     ``coverage`` is the share of a template's words that recur in order, ignoring case and punctuation; the span is
     in code points. Of overlapping matches the best aligned stays, then the better covered, then the earlier
-    template. A null or empty text has none. Rows are scanned one by one without a shuffle, whatever their ids.
+    template. A copy that other text interrupts is one match, and a notice well inside that text is another.
+    A null or empty text has none. Rows are scanned one by one without a shuffle, whatever their ids.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("The least coverage must be above 0 and at most 1")

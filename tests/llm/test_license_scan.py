@@ -36,6 +36,37 @@ def test_coverage_and_span_of_an_edited_copy():
     assert name == "MIT" and coverage == 83 / 87 and text[start:end] == edited.rstrip(".")
 
 
+def interrupted(insertion, places=(43,)):
+    """The MIT wording with an insertion, made up for the test, before some of its words."""
+    return " ".join(f"{insertion} {word}" if place in places else word for place, word in enumerate(MIT.split()))
+
+
+@pytest.mark.parametrize("places", [(43,), (15,), (70,), (20, 40, 60)])
+@pytest.mark.parametrize("length", [20, 100, 5000])
+def test_the_parts_of_an_interrupted_copy_are_one_match(length, places):
+    copy = interrupted(prose(length, 3), places)
+    text = f"{prose(40, 1)} {copy} {prose(40, 2)}"
+    (((name, coverage, start, end),),) = scan(text)
+    assert (name, coverage, text[start:end]) == ("MIT", 1, copy.rstrip("."))
+
+
+def test_the_parts_around_a_long_omission_are_one_match():
+    text = " ".join(MIT.split()[:33] + MIT.split()[53:])
+    assert scan(text) == [[("MIT", 66 / 87, 0, len(text) - 1)]]
+
+
+def test_interrupted_copies_stay_apart_and_do_not_hide_what_interrupts_them():
+    copy = interrupted(f"{prose(50, 1)} a copy of this software. All rights reserved. {prose(50, 2)}")
+    (found,) = scan(" ".join([copy] * 30))
+    assert [match[:2] for match in found] == [("MIT", 1), ("LicenseRef-All-Rights-Reserved", 1)] * 30
+
+
+def test_parts_that_are_repeated_out_of_order_or_mere_phrases_do_not_add_up():
+    first, second = " ".join(MIT.split()[:43]), " ".join(MIT.split()[43:])
+    pairs = [(first, first), (second, first), ("Released under the", "the MIT License")]
+    assert scan(*(f"{before} {prose(20, 1)} {after}" for before, after in pairs)) == [[]] * 3
+
+
 def test_fragments_and_other_licenses_do_not_match():
     assert scan(MIT[:200], "Released under the Zlib License", "Licensed under CC BY 3.0", "rights reserved") == [[]] * 4
 
@@ -49,6 +80,14 @@ def test_odd_rows_and_repeated_notices(spark):
     assert find_licenses(documents(spark, [])).collect() == []
 
 
+def test_closing_up_a_gap_does_not_favour_another_version_of_a_license():
+    notice = """This library is free software; you may redistribute it and/or modify it under the same terms as Perl
+    itself. These terms are your choice of any of (1) the Perl Artistic Licence, or (2) version 2 of the GNU General
+    Public License as published by the Free Software Foundation, or (3) any later version of the GNU General Public
+    License."""
+    assert [match[0] for match in scan(notice)[0]] == ["GPL-2.0"]
+
+
 def test_templates_can_be_replaced(spark):
     docs = documents(spark, [(1, "Use it as you like, friend")])
     own = find_licenses(docs, [Template("Own", "use it as you like")])
