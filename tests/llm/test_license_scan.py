@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -67,6 +69,29 @@ def test_parts_that_are_repeated_out_of_order_or_mere_phrases_do_not_add_up():
     assert scan(*(f"{before} {prose(20, 1)} {after}" for before, after in pairs)) == [[]] * 3
 
 
+@pytest.mark.parametrize(
+    ("name", "ending"),
+    [
+        ("MIT", "OTHER DEALINGS IN THE SOFTWARE"),
+        ("BSD-2-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("ISC", "PERFORMANCE OF THIS SOFTWARE"),
+        ("Unlicense", "unlicense.org"),
+    ],
+)
+def test_span_and_coverage_of_a_short_license_reach_to_its_last_paragraph(name, ending):
+    whole = max((template.text for template in TEMPLATES if template.license == name), key=len).split()
+    text = f"{' '.join(whole)} {prose(40, 1)}"
+    ((found, coverage, start, end),), (shortened,) = scan(text, " ".join(whole[:-10]))
+    assert (found, coverage, start) == (name, 1, 0) and text[:end].endswith(ending)
+    assert shortened[0] == name and 0.9 < shortened[1] < 1
+
+
+def test_a_warranty_disclaimer_alone_names_no_license():
+    endings = [re.search(r"TH(E|IS)\sSOFTWARE\sIS\sPROVIDED.*", template.text, re.DOTALL) for template in TEMPLATES]
+    assert scan(*(ending[0] for ending in endings if ending)) == [[]] * 5
+
+
 def test_fragments_and_other_licenses_do_not_match():
     assert scan(MIT[:200], "Released under the Zlib License", "Licensed under CC BY 3.0", "rights reserved") == [[]] * 4
 
