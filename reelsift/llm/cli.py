@@ -14,11 +14,16 @@ COMMANDS = {
     "languages": queries.document_languages,
     "quality": queries.quality_scores,
     "secrets": queries.secret_report,
+    "personal-data": queries.personal_data_report,
+    "mask": queries.masked_documents,
     "licenses": queries.license_report,
     "exact-copies": queries.exact_copy_groups,
     "near-copies": queries.near_copy_groups,
     "leaks": queries.contamination_report,
     "pack": queries.packed_pieces,
+    "chat-faults": queries.conversation_faults,
+    "chat-repair": queries.repaired_conversations,
+    "chat-prefixes": queries.shared_prefixes,
 }
 
 

@@ -64,5 +64,5 @@ def prefix_sums(links: DataFrame, weights: Sequence[str], blocks: int) -> DataFr
     ranked = passes.pop()
     for members in reversed(passes):
         added = ", ".join(f"m.{name} + r.{name} AS {name}" for name in sums)
-        ranked = sql(f"SELECT m.id, {added} FROM $members m JOIN $runs r ON m.head = r.id", members=members, runs=ranked)
+        ranked = sql(f"SELECT m.id, {added} FROM $own m JOIN $runs r ON m.head = r.id", own=members, runs=ranked)
     return ranked.select("id", *sums)

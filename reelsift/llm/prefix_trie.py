@@ -97,8 +97,7 @@ def _with_relatives(nodes: DataFrame, blocks: int) -> DataFrame:
             SELECT parent_key, block, min(conv_id) AS eldest, count(*) AS size FROM placed WHERE depth > 0 GROUP BY ALL
         )
         SELECT key, conv_id, depth, block, parent_conv_id, n_convs, coalesce(n_children, 0) AS n_children, tokens,
-               first_child,
-               coalesce(lead(conv_id) OVER (PARTITION BY parent_key, block ORDER BY conv_id), next_brood) AS next_sibling
+               first_child, coalesce(lead(conv_id) OVER brood, next_brood) AS next_sibling
         FROM placed
         LEFT JOIN (
             SELECT parent_key AS key, min_by(eldest, block) AS first_child, sum(size) AS n_children
@@ -109,6 +108,7 @@ def _with_relatives(nodes: DataFrame, blocks: int) -> DataFrame:
                    lead(eldest) OVER (PARTITION BY parent_key ORDER BY block) AS next_brood
             FROM broods JOIN (SELECT key AS parent_key, conv_id AS parent_conv_id FROM $nodes) USING (parent_key)
         ) USING (parent_key, block)
+        WINDOW brood AS (PARTITION BY parent_key, block ORDER BY conv_id)
         """,
         nodes=nodes,
     )

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm import language, packing, quality, secret_scan
+from reelsift.llm import language, packing, personal_data, personal_examples, quality, secret_scan
+from reelsift.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from reelsift.llm.corpus import read_table
 from reelsift.llm.decontamination import find_leaks
 from reelsift.llm.exact_copies import find_copies
 from reelsift.llm.license_scan import find_licenses
 from reelsift.llm.main_text import extract_main_text
 from reelsift.llm.near_copies import find_near_copies
+from reelsift.llm.prefix_trie import build_trie, trie_report
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -51,21 +53,38 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def _span_report(found: DataFrame, spans: str, pattern_kinds: tuple[str, ...]) -> DataFrame:
+    def listed(some: str) -> str:
+        return f"array_join(transform({some}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter({spans}, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in pattern_kinds),
+        f"sha2({listed(f'filter({spans}, s -> s.kind IN {pattern_kinds})')}, 256) AS base_sha256",
+        f"{listed(spans)} AS spans",
+    )
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the pattern matches of each kind, a hash of their spans, and all spans including the tagger's."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.fit_secret_tagger(secret_scan.planted_examples(docs)))
+    return _span_report(found, "secrets", tuple(kind for kind, _, _ in secret_scan.PATTERNS))
 
-    def listed(spans: str) -> str:
-        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its e-mail and IP addresses, cards and phones, a hash of their spans, and all spans found."""
     docs = read_table(spark, data_dir, "documents")
-    model = secret_scan.fit_secret_tagger(secret_scan.planted_examples(docs))
-    by_pattern = f"filter(secrets, s -> s.kind != '{secret_scan.TAGGED}')"
-    return secret_scan.find_secrets(docs, model).selectExpr(
-        "doc_id",
-        *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind, _, _ in secret_scan.PATTERNS),
-        f"sha2({listed(by_pattern)}, 256) AS base_sha256",
-        f"{listed('secrets')} AS spans",
-    )
+    model = personal_data.fit_personal_data_model(personal_examples.planted_examples(docs))
+    return _span_report(personal_data.find_personal_data(docs, model), "personal", personal_data.STRICT_KINDS)
+
+
+def masked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with a mark in place of all personal data."""
+    docs = read_table(spark, data_dir, "documents")
+    model = personal_data.fit_personal_data_model(personal_examples.planted_examples(docs))
+    masked = personal_data.mask_personal_data(docs, model, docs.columns)
+    return masked.drop("personal").withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +110,18 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, and its length in code points."""
     return extract_main_text(read_table(spark, data_dir, "pages")).selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cost and the edits of its cheapest repair."""
+    return repair_report(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations after their cheapest repair."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of a conversation, and the bytes saved below it by storing shared turns once."""
+    return trie_report(build_trie(read_table(spark, data_dir, "conversations")))

@@ -40,7 +40,7 @@ def by_conversation(rows):
     for conv_id, turn, role, text in rows:
         if conv_id is not None:
             grouped[conv_id].append((turn, role or "", text or ""))
-    return {key: sorted(own, key=lambda row: (row[0] is not None, row[0] or 0, row[1:])) for key, own in grouped.items()}
+    return {key: sorted(own, key=lambda row: (row[0] is not None, *row)) for key, own in grouped.items()}
 
 
 def faults_of(turns):

@@ -23,7 +23,7 @@ ODD_ROWS = [
     (101, 0, "assistant", "Same turn.\x0b\x0c"),
     (102, 0, None, None),
     (103, -(2**63), "user", "Früh… 😀"),
-    (103, 2**63 - 1, "assistant", "No-break space. "),
+    (103, 2**63 - 1, "assistant", "No-break space.\u00a0"),
     (104, 0, "user", "word " * 400_000 + "."),
     (104, 5, "", "v."),
     (None, 0, "user", "Whose?"),

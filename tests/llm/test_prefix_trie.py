@@ -46,7 +46,7 @@ def test_the_trie_equals_brute_force(spark, monkeypatch, small_limits):
         monkeypatch.setattr(ordering, "SEGMENT_TURNS", 3)
         monkeypatch.setattr(list_ranking, "BLOCK_ELEMENTS", 60)
         monkeypatch.setattr(prefix_trie, "ID_PART_BITS", 2)
-    deep = [(conv_id, turn, "user", f"é{turn // split}") for conv_id, split in [(300, 50), (301, 70)] for turn in range(80)]
+    deep = [(300 + split, turn, "user", f"é{turn // split}") for split in (50, 70) for turn in range(80)]
     rows = made_up_rows([1, 1, 2, 3, 4, 6] * 20, 3, ["user", "assistant"], ["Hi.", "Ça va?"]) + ODD_ROWS + deep
     conv_ids = small_table(spark, "conv_id bigint", [(0,), (400,), (400,), (-50,), (None,)])
     report = trie_report(build_trie(conversations(spark, rows), conv_ids))
