@@ -1,17 +1,20 @@
 """Learning a vector for every row and column of a sparse matrix, with all vectors kept in DataFrames.
 
-Columns are hashed into blocks, and the rows of each block into as many parts as its pairs need. That cuts the
-matrix into cells of bounded size (Gemulla et al., 2011), even where one column is in every row. A task gets one
-cell with the vectors it touches and trains them for some epochs; then the copies of each vector are averaged,
-weighted by the pairs that each saw (McDonald et al., 2010). Negatives are drawn from the cell's own columns, where
-the task knows exactly which pairs were observed, and columns are hashed anew for each such leg. The cells depend
-on the data alone, so one seed gives one model on any cluster.
+Rows are hashed into cells of bounded size. A task gets one cell with the vectors that it touches and trains them for
+some epochs, a leg; then the copies of each column are averaged, weighted by the pairs that each saw (McDonald et al.,
+2010). A row's vector travels once per leg and has one copy, unless the row is too long for a cell.
+
+Negatives follow one noise table over all columns, by one method at every size. Most of a column's odds go to the
+cells that hold its pairs, so each cell is a fair miniature of the matrix. The rest is dealt into blocks of bounded
+size, and each cell gets one block as a pool, another in every leg (mixed negative sampling, Yang et al., 2020). Only
+the cells that hold a column's pairs move it, so idle copies never dilute what those have learnt. The cells depend on
+the data alone, so one seed gives one model on any cluster.
 """
 
 import itertools
 import math
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +23,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelsift.functions.vectors import weighted_mean_vector
 from reelsift.operators.arrays import from_matrix, to_entries, to_matrix, to_values
-from reelsift.operators.gradients import Objective, train_cell
-from reelsift.session import broadcast_if_small, materialize, small_table, sql
+from reelsift.operators.gradients import Noise, Objective, train_cell
+from reelsift.session import materialize, sql
 
 # The values of ``side`` in a table of vectors.
 ROW, COLUMN = 0, 1
 
+# Columns per block of the noise table. Frequent ones lie in several blocks, which can at most double that.
 COLUMNS_PER_BLOCK = 65_536
+# The share of a column's odds that goes to the pools. A column without pairs has all of them there.
+POOLED_SHARE = 0.25
 
 # Bounds on the pairs per cell: smaller cells average noisier copies, larger ones strain a task's memory.
 FEWEST_PER_CELL = 5_000
-MOST_PER_CELL = 1_000_000
+MOST_PER_CELL = 500_000
 # Between those bounds, a matrix is cut into this many cells.
 USUAL_CELLS = 8
+# A row that would fill more than this share of a cell is cut into slices by a hash of its columns.
+LONGEST_ROW_SHARE = 0.25
 
 # Vectors start with entries of up to this size.
 INITIAL_SPREAD = 0.1
@@ -46,130 +54,158 @@ def random_vector(key: str, size: int, seed: int) -> str:
     return f"transform(sequence(1, {size}), entry -> {entry})"
 
 
-class Cells(NamedTuple):
-    """A cut of the matrix: the cells of each block of columns, and each row's ``lists`` of pairs per ``cell``."""
-
-    total: int
-    blocks: DataFrame
-    lists: DataFrame
+def _cell_noise(columns: pa.Table, place: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The odds and loads of a cell that has this ``share`` of all pairs, from what its ``columns`` were sent with."""
+    own, pooled = (np.bincount(place, to_values(columns[name])) for name in ("own_odds", "pooled_odds"))
+    odds = (1 - POOLED_SHARE) * own / share + pooled
+    odds /= odds.sum()
+    return odds, own / own.sum() / odds
 
 
 class Factorization:
     """A matrix to be factorised: a stored or materialised table of ``row_id``, ``column_id`` and ``value``.
 
-    Tables of vectors have ``side``, ``id`` and ``vector``. ``columns`` is the number of columns to be handled,
-    where that exceeds those that occur in the pairs.
+    Tables of vectors have ``side``, ``id`` and ``vector``. With ``fixed`` columns (``id``, ``vector``), which must
+    cover all pairs and may go beyond them, only the rows are trained.
     """
 
-    def __init__(self, pairs: DataFrame, objective: Objective, rank: int, seed: int, columns: int = 0):
-        self.pairs, self.objective, self.rank, self.seed = pairs, objective, rank, seed
-        (size,) = pairs.selectExpr(
-            "count(*) AS pairs",
-            "approx_count_distinct(column_id) AS width",
-            f"hex(xxhash64(bit_xor(xxhash64(row_id, column_id, value)), {rank}, {seed}L)) AS fingerprint",
-        ).collect()
-        self.column_blocks = max(1, math.ceil(max(columns, size.width) / COLUMNS_PER_BLOCK))
-        self.cell_pairs = min(MOST_PER_CELL, max(FEWEST_PER_CELL, math.ceil(size.pairs / USUAL_CELLS)))
+    def __init__(self, pairs: DataFrame, objective: Objective, rank: int, seed: int, fixed: DataFrame | None = None):
+        self.pairs, self.objective, self.rank, self.seed, self.fixed = pairs, objective, rank, seed, fixed
+        self._size, width, contents = pairs.selectExpr(
+            "count(*)",
+            "approx_count_distinct(column_id)",
+            f"hex(xxhash64(bit_xor(xxhash64(row_id, column_id, value)), {rank}, {seed}L))",
+        ).first()
+        self.column_blocks = max(1, math.ceil((width if fixed is None else fixed.count()) / COLUMNS_PER_BLOCK))
+        self.cell_pairs = min(MOST_PER_CELL, max(FEWEST_PER_CELL, math.ceil(self._size / USUAL_CELLS)))
+        self.cells = max(1, math.ceil(self._size / self.cell_pairs))
         # Names this matrix, seed and grid, so that saved epochs are only ever resumed for the same task.
-        self.fingerprint = f"{size.fingerprint}-{self.column_blocks}x{self.cell_pairs}"
-        self._pair_count, self._last_cut = size.pairs, None
-
-    def cut(self, leg: int) -> Cells:
-        """The cells of one leg. A single block of columns is the same in every leg, so it is cut only once."""
-        if self.column_blocks == 1 and self._last_cut:
-            return self._last_cut
-        block = self._block("column_id", leg)
-        sizes = [(0, self._pair_count)]
-        if self.column_blocks > 1:
-            sizes = sorted(sql(f"SELECT {block}, count(*) FROM $pairs GROUP BY 1", pairs=self.pairs).collect())
-        parts = [max(1, math.ceil(pairs / self.cell_pairs)) for _, pairs in sizes]
-        layout = zip((number for number, _ in sizes), parts, itertools.accumulate(parts, initial=0))
-        blocks = small_table(self.pairs.sparkSession, "block bigint, parts int, first_cell int", layout)
-        blocks = broadcast_if_small(blocks, len(sizes))
+        self.fingerprint = f"{contents}-{self.column_blocks}x{self.cells}"
+
+    @cached_property
+    def lists(self) -> DataFrame:
+        """The pairs of each row in each ``cell``, and the number of ``slices`` that the row was cut into."""
+        longest = math.ceil(LONGEST_ROW_SHARE * self.cell_pairs)
+        cell = f"int(pmod(hash(bigint(row_id)) + pmod(xxhash64(bigint(column_id)), slices), {self.cells}))"
         lists = sql(
             f"""
-            SELECT first_cell + pmod(hash(id), parts) AS cell, id,
-                   entries.column_id AS column_ids, entries.value AS column_values
+            WITH sliced AS (
+                SELECT p.*, coalesce(slices, 1) AS slices FROM $pairs p
+                LEFT JOIN (
+                    SELECT row_id, least(ceil(count(*) / {longest}), {self.cells}) AS slices
+                    FROM $pairs GROUP BY row_id HAVING count(*) > {longest}
+                ) hot ON p.row_id = hot.row_id
+            )
+            SELECT cell, id, slices, entries.column_id AS column_ids, entries.value AS column_values
             FROM (
-                SELECT row_id AS id, {block} AS block, collect_list(struct(column_id, float(value) AS value)) AS entries
-                FROM $pairs GROUP BY ALL
-            ) JOIN $blocks USING (block)
+                SELECT {cell} AS cell, row_id AS id, slices,
+                       collect_list(struct(column_id, float(value) AS value)) AS entries
+                FROM sliced GROUP BY ALL
+            )
             """,
             pairs=self.pairs,
-            blocks=blocks,
         )
-        self._last_cut = Cells(max(1, sum(parts)), blocks, materialize(lists))
-        return self._last_cut
+        return materialize(lists)
+
+    @cached_property
+    def _routes(self) -> DataFrame:
+        """Where each vector is needed, in a ``cell`` or a ``block``, and the odds that a column has there."""
+        counted = self.pairs.selectExpr("column_id AS id", "value")
+        if self.fixed is not None:
+            counted = counted.unionByName(self.fixed.select("id"), allowMissingColumns=True)
+        blocks = self.column_blocks
+        copies = f"greatest(1, least(floor(odds / (SELECT avg(odds) FROM noise)), {blocks}))"
+        routes = sql(
+            f"""
+            WITH noise AS (
+                SELECT id, count(value) AS pairs,
+                       power(coalesce(sum(abs(double(float(value)))), 0), {self.objective.draw_power}D) AS odds
+                FROM $counted GROUP BY id
+            ), held AS (
+                SELECT cell, column_id AS id, count(*) AS pairs_here
+                FROM $lists LATERAL VIEW explode(column_ids) AS column_id GROUP BY ALL
+            )
+            SELECT {ROW} AS side, id, cell, int(NULL) AS block, 0D AS own_odds, 0D AS pooled_odds FROM $lists
+            UNION ALL
+            SELECT {COLUMN}, id, cell, NULL, odds * pairs_here / pairs, 0D FROM held JOIN noise USING (id)
+            UNION ALL
+            SELECT {COLUMN}, id, NULL, int(pmod(hash(bigint(id)) + copy, {blocks})), 0D,
+                   odds * if(pairs > 0, {POOLED_SHARE}D, 1) * {blocks} / copies
+            FROM (SELECT *, {copies} AS copies FROM noise) LATERAL VIEW explode(sequence(1, copies)) AS copy
+            WHERE {self.objective.negatives} > 0
+            """,
+            lists=self.lists,
+            counted=counted,
+        )
+        return materialize(routes)
+
+    def destinations(self, leg: int) -> DataFrame:
+        """Each ``side`` and ``id`` once for every ``destination`` cell that trains it or has it in its pool."""
+        # With more blocks than cells, all cells move on to blocks that none has had yet.
+        turn = leg * (self.cells if self.cells < self.column_blocks else 1)
+        first = f"pmod(block - {turn}, {self.column_blocks})"
+        pooling = f"if({first} < {self.cells}, sequence({first}, {self.cells - 1}, {self.column_blocks}), array())"
+        destination = f"explode(if(block IS NULL, array(cell), {pooling})) AS destination"
+        return self._routes.selectExpr("* EXCEPT (cell, block)", destination)
 
     def fit(self, stops: Sequence[int], save: Callable[[DataFrame, int], DataFrame] | None = None) -> DataFrame:
-        """Train rows and columns, averaging after each epoch in ``stops``, the last of which ends the training.
+        """Train, averaging after each epoch in ``stops``, the last of which ends the training.
 
         ``save`` gets the lazy vectors of such an epoch and returns them stored; by default they are checkpointed.
         """
-        vectors = self._initial(ROW, "row_id").unionByName(self._initial(COLUMN, "column_id"))
+        vectors = None
         for leg, (done, until) in enumerate(itertools.pairwise([0, *stops])):
-            trained = self._train(vectors, leg, until - done, move_columns=True)
+            trained = self._train(self._routed(vectors, leg), leg, until - done)
             vectors = save(trained, until) if save else materialize(trained)
         return vectors
 
-    def fit_rows(self, columns: DataFrame, epochs: int) -> DataFrame:
-        """Train the rows alone against fixed ``columns`` (``id``, ``vector``), which must cover all pairs."""
-        fixed = columns.selectExpr(f"{COLUMN} AS side", "id", "cast(vector AS array<float>) AS vector")
-        return self._train(self._initial(ROW, "row_id").unionByName(fixed), 0, epochs, move_columns=False)
+    def _routed(self, trained: DataFrame | None, leg: int) -> DataFrame:
+        """The destinations with their vectors. Before the first leg these are made on the spot, without a join."""
+        routed, vector = self.destinations(leg), random_vector("id, side", self.rank, self.seed)
+        if trained is not None:
+            routed, vector = routed.join(trained, ["side", "id"], "left"), "vector"
+        if self.fixed is not None:
+            fixed = self.fixed.selectExpr(f"{COLUMN} AS side", "id", "cast(vector AS array<float>) AS fixed")
+            routed, vector = routed.join(fixed, ["side", "id"], "left"), f"coalesce(fixed, {vector})"
+        kept = ["destination", "side", "id", "own_odds", "pooled_odds"]
+        return routed.selectExpr(*kept, "xxhash64(bigint(id)) AS id_hash", f"{vector} AS vector")
 
-    def _block(self, column_id: str, leg: int) -> str:
-        return f"pmod(xxhash64(bigint({column_id}), {leg}), {self.column_blocks})"
-
-    def _initial(self, side: int, id_column: str) -> DataFrame:
-        return sql(
-            f"""
-            SELECT {side} AS side, id, {random_vector(f"id, {side}", self.rank, self.seed)} AS vector
-            FROM (SELECT DISTINCT {id_column} AS id FROM $pairs)
-            """,
-            pairs=self.pairs,
-        )
-
-    def _train(self, vectors: DataFrame, leg: int, epochs: int, move_columns: bool) -> DataFrame:
-        objective, seed = self.objective, self.seed
+    def _train(self, routed: DataFrame, leg: int, epochs: int) -> DataFrame:
+        objective, seed, size, move_columns = self.objective, self.seed, self._size, self.fixed is None
 
         def train(key: tuple[pa.Scalar], rows: pa.Table, held: pa.Table) -> pa.Table:
             if not len(rows):
                 return _COPIES.empty_table()
             rows, held = rows.sort_by("id"), held.sort_by([("side", "ascending"), ("id", "ascending")])
-            ids = np.split(to_values(held["id"]), [len(rows)])
+            vectors, columns = to_matrix(held["vector"]), held[len(rows) :]
+            ids, first, place = np.unique(to_values(columns["id"]), return_index=True, return_inverse=True)
             row_of, column_ids = to_entries(rows["column_ids"])
             order = np.lexsort((column_ids, row_of))
-            sides = train_cell(
+            column_of = np.searchsorted(ids, column_ids[order])
+            # A slice knows which pairs of its row were observed only among the columns that hash to it.
+            slices, hashes, confined = to_values(rows["slices"]), to_values(columns["id_hash"])[first], []
+            for row in np.flatnonzero(slices > 1):
+                run, slice_of = slice(*np.searchsorted(row_of, [row, row + 1])), hashes % slices[row]
+                confined.append((run, slice_of == slice_of[column_of[run.start]]))
+            trained = train_cell(
                 objective,
-                tuple(np.split(to_matrix(held["vector"]), [len(rows)])),
-                (row_of, np.searchsorted(ids[COLUMN], column_ids[order]), to_entries(rows["column_values"])[1][order]),
+                (vectors[: len(rows)], vectors[len(rows) + first]),
+                (row_of, column_of, to_entries(rows["column_values"])[1][order]),
+                Noise(*_cell_noise(columns, place, len(row_of) / size), confined),
                 epochs,
                 objective.step_size / math.sqrt(1 + leg),
                 move_columns,
                 np.random.default_rng([seed, leg, key[0].as_py()]),
             )
-            copies = []
-            for side in (ROW, COLUMN) if move_columns else (ROW,):
-                weights, used = sides[side].pairs.astype(float), sides[side].pairs > 0
-                trained = [np.full(len(used), side), ids[side], weights, from_matrix(sides[side].vectors)]
-                copies.append(pa.table(trained, schema=_COPIES).filter(used))
+            copies, sides = [], [(ROW, to_values(rows["id"]), row_of), (COLUMN, ids, column_of)]
+            for side, names, used in sides if move_columns else sides[:1]:
+                weights = np.bincount(used, minlength=len(names)).astype(float)
+                learnt = [np.full(len(names), side), names, weights, from_matrix(trained[side])]
+                copies.append(pa.table(learnt, schema=_COPIES).filter(weights > 0))
             return pa.concat_tables(copies)
 
-        cells = self.cut(leg)
-        # Vectors find their cells by ids alone, so the lists are shuffled only once.
-        routed = sql(
-            f"""
-            SELECT cell AS destination, v.* FROM $lists l JOIN $vectors v ON l.id = v.id AND side = {ROW}
-            UNION ALL
-            SELECT explode(sequence(first_cell, first_cell + parts - 1)), v.*
-            FROM $vectors v JOIN $blocks ON block = {self._block("id", leg)} AND side = {COLUMN}
-            """,
-            lists=cells.lists,
-            blocks=cells.blocks,
-            vectors=vectors,
-        )
-        left = cells.lists.repartitionById(cells.total, "cell").groupBy("cell")
-        right = routed.repartitionById(cells.total, "destination").groupBy("destination")
+        left = self.lists.repartitionById(self.cells, "cell").groupBy("cell")
+        right = routed.repartitionById(self.cells, "destination").groupBy("destination")
         return sql(
             f"""
             SELECT side, id, cast({weighted_mean_vector("vector", "weight", self.rank)} AS array<float>) AS vector

@@ -1,16 +1,14 @@
 """Gradient steps on the vectors of one cell of a factorisation. Runs inside a task; see ``factorization``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 # Pairs handled at once, few enough for their vectors to stay in the processor's cache.
 _CHUNK = 4096
 
-# Uneven draws come from an urn that is filled once, with this many tickets per column on average.
-_URN_PER_COLUMN = 16
-
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
@@ -52,12 +50,13 @@ class Objective:
 
 
 class Side:
-    """The row or column vectors of a cell, moved by AdaGrad with one rate per vector."""
+    """The row or column vectors of a cell, moved by AdaGrad with one rate per vector. Those without pairs rest."""
 
     def __init__(self, vectors: np.ndarray, pairs: np.ndarray, objective: Objective):
         self.rank, self.pairs = vectors.shape[1], pairs
         self.entries = np.pad(vectors.astype(np.float32), [(0, 0), (0, self.rank % 2)])
-        self._decay = ((objective.penalty + objective.pair_penalty * pairs) / objective.steps_per_epoch).astype("f4")
+        penalties = objective.penalty * (pairs > 0) + objective.pair_penalty * pairs
+        self._decay = (penalties / objective.steps_per_epoch).astype(np.float32)
         self._gradient = np.zeros_like(self.entries)
         self._history = np.full(len(vectors), 1e-8, dtype=np.float32)
 
@@ -79,43 +78,67 @@ class Side:
         self._gradient.fill(0)
 
 
+def _deal(odds: np.ndarray, shape: tuple[int, int], random: np.random.Generator) -> np.ndarray:
+    """Columns in random order, each as often as its odds say, give or take one (systematic sampling)."""
+    count, totals = shape[0] * shape[1], np.cumsum(odds)
+    edges = np.minimum(totals / totals[-1] * count + random.random(), count).astype(np.int64)
+    return random.permutation(np.repeat(np.arange(len(odds)), np.diff(edges, prepend=0))).reshape(shape)
+
+
+class Noise(NamedTuple):
+    """For each column of a cell: its ``odds`` of being drawn as a negative, and the ``load`` of a draw on its vector.
+
+    ``confined`` lists runs of pairs that may draw only the columns of a mask.
+    """
+
+    odds: np.ndarray
+    load: np.ndarray
+    confined: Sequence[tuple[slice, np.ndarray]] = ()
+
+    def draw(self, negatives: int, pairs: int, random: np.random.Generator) -> np.ndarray:
+        drawn = _deal(self.odds, (negatives, pairs), random)
+        for run, allowed in self.confined:
+            drawn[:, run] = _deal(self.odds * allowed, drawn[:, run].shape, random)
+        return drawn
+
+
 def train_cell(
     objective: Objective,
     vectors: tuple[np.ndarray, np.ndarray],
     pairs: tuple[np.ndarray, np.ndarray, np.ndarray],
+    noise: Noise,
     epochs: int,
     step_size: float,
     move_columns: bool,
     random: np.random.Generator,
-) -> tuple[Side, Side]:
+) -> tuple[np.ndarray, np.ndarray]:
     """Pass ``epochs`` times over ``pairs`` (row place, column place, value), starting from row and column vectors."""
     row_of, column_of, values = pairs
     height, width = map(len, vectors)
-    observed = np.sort(row_of * width + column_of)
-    odds = np.bincount(column_of, np.abs(values), width) ** objective.draw_power
-    odds /= odds.sum()
-    draws = odds * objective.negatives * len(values)
+    observed, load = np.sort(row_of * width + column_of), noise.load.astype(np.float32)
+    draws = noise.odds * noise.load * objective.negatives * len(values)
     rows = Side(vectors[0], np.bincount(row_of, minlength=height), objective)
     columns = Side(vectors[1], np.bincount(column_of, minlength=width) + draws, objective)
-    urn = random.choice(width, _URN_PER_COLUMN * width, p=odds) if objective.draw_power else np.arange(width)
 
-    def add_gradients(chunk: np.ndarray) -> None:
-        row, drawn = row_of[chunk], random.choice(urn, (objective.negatives, len(chunk)))
+    def add_gradients(chunk: np.ndarray, drawn: np.ndarray) -> None:
+        row = row_of[chunk]
         column, keys = np.vstack([column_of[chunk], drawn]), row * width + drawn
         unobserved = observed.take(np.searchsorted(observed, keys), mode="clip") != keys
         left, right = rows.entries.take(row, axis=0), columns.entries.take(column, axis=0)
         slopes = objective.slopes(np.einsum("nd,knd->kn", left, right), unobserved, values[chunk]).astype(np.float32)
         rows.add_gradient(row, np.einsum("kn,knd->nd", slopes, right))
         if move_columns:
+            slopes[1:] *= load[drawn]
             columns.add_gradient(column, np.einsum("kn,nd->knd", slopes, left))
 
     for _ in range(epochs):
         step_of = random.integers(objective.steps_per_epoch, size=len(values))
+        negatives = noise.draw(objective.negatives, len(values), random)
         for step in range(objective.steps_per_epoch):
             batch = np.flatnonzero(step_of == step)
-            for first in range(0, len(batch), _CHUNK):
-                add_gradients(batch[first : first + _CHUNK])
+            for chunk in np.split(batch, range(_CHUNK, len(batch), _CHUNK)):
+                add_gradients(chunk, negatives[:, chunk])
             rows.step(step_size)
             if move_columns:
                 columns.step(step_size)
-    return rows, columns
+    return rows.vectors, columns.vectors

@@ -69,9 +69,9 @@ def train_ranker(
 
 def _fit_users(positives: DataFrame, movies: DataFrame, objective: Objective, epochs: int, seed: int) -> DataFrame:
     usable = materialize(positives.selectExpr("user_id", "movie_id").join(movies, "movie_id", "left_semi"))
-    (shape,) = movies.selectExpr("count(*) AS movies", "coalesce(max(size(factors)), 1) AS size").collect()
-    matrix = Factorization(_interest(usable), objective, shape.size, seed, shape.movies)
-    return _factor_table(matrix.fit_rows(movies.selectExpr("movie_id AS id", "factors AS vector"), epochs), ROW, usable)
+    (rank,) = movies.selectExpr("coalesce(max(size(factors)), 1)").first()
+    fixed = movies.selectExpr("movie_id AS id", "factors AS vector")
+    return _factor_table(Factorization(_interest(usable), objective, rank, seed, fixed).fit([epochs]), ROW, usable)
 
 
 def fold_in(positives: DataFrame, movie_factors: DataFrame, seed: int = 0) -> DataFrame:

@@ -38,7 +38,9 @@ def test_every_word_gets_a_vector_even_if_it_always_stands_alone(data_dir, publi
     assert matrix.shape[1] == 10 and np.isfinite(matrix).all() and matrix.any(axis=1).all()
 
 
-def test_words_that_stand_together_get_similar_vectors(spark, large_dir):
+@pytest.mark.parametrize("blocks", [1, 16, 96])
+def test_words_that_stand_together_get_similar_vectors(spark, large_dir, cut_into, blocks):
+    cut_into(blocks)
     words, _, vectors = zip(*tuples(features.train_word_vectors(spark, large_dir)))
     units, place = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), {word: n for n, word in enumerate(words)}
     titles = [title.split(" ") for (title,) in expected(large_dir, "SELECT title FROM movies WHERE title IS NOT NULL")]

@@ -73,11 +73,14 @@ def test_a_column_in_every_row_does_not_overfill_the_trainers_cells(spark, monke
     else:
         pairs = features._contexts(rows.selectExpr("concat('The ', id, ' ', id * 31 % 6000) AS title"))
     matrix = factorization.Factorization(pairs, models.RANKER, 2, seed=0)
-    cuts = [matrix.cut(leg).lists.selectExpr("cell", "id", "explode(column_ids)") for leg in range(2)]
-    assert matrix.column_blocks >= 100 and not cuts[0].exceptAll(cuts[1]).isEmpty()
-    for cut in cuts:
-        sizes = [size for _, size in cut.groupBy("cell").count().collect()]
-        assert max(sizes) <= 2 * 200 and sum(sizes) == pairs.count()
+    cut = matrix.lists.selectExpr("cell", "explode(column_ids)")
+    sizes = [size for _, size in cut.groupBy("cell").count().collect()]
+    assert matrix.column_blocks >= 100 and max(sizes) <= 2 * 200 and sum(sizes) == pairs.count()
+    pools = [matrix.destinations(leg).where("pooled_odds > 0") for leg in range(2)]
+    assert pools[0].exceptAll(pools[1]).count() > 0.9 * pools[0].count()
+    for pool in pools:
+        sizes = [size for _, size in pool.groupBy("destination").count().collect()]
+        assert len(sizes) == matrix.cells and max(sizes) <= 2 * 50
 
 
 @pytest.mark.usefixtures("as_if_huge")
