@@ -1,10 +1,20 @@
-"""Finding files on any file system that Spark can read."""
+"""Finding and marking files on any file system that Spark can read."""
 
 from pyspark.sql import SparkSession
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or []]
+def _resolve(spark: SparkSession, name: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def matching_paths(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
+    """The files and folders that match a glob pattern, in order, or only the ``last`` few of them."""
+    files, path = _resolve(spark, pattern)
+    found = files.globStatus(path) or []
+    return [found[place].getPath().toString() for place in range(len(found))[-last if last else 0 :]]
+
+
+def create_empty_file(spark: SparkSession, name: str) -> None:
+    files, path = _resolve(spark, name)
+    files.create(path).close()

@@ -3,35 +3,50 @@
 Parquet cannot be changed in place, and a job cannot safely overwrite what it reads. So each write goes to a
 folder of its own and counts once Spark has put ``_SUCCESS`` there. A failed write leaves the table as it was,
 and nothing is ever deleted. A table has one writer at a time, besides ``compact``.
+
+Every few writes are folded into one, which is partitioned by a hash of the first key, and folds of like size are
+folded in turn. So a read meets few folders however many writes there have been, and in each only the buckets that
+it asks for, while a row is rewritten a logarithmic number of times.
 """
 
 import math
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.session import small_table, sql
-from reelsift.sources.paths import matching_paths
+from reelsift.sources.paths import create_empty_file, matching_paths
 
-# Compacting partitions a keyed table into buckets of about this many rows, unless that makes too many folders.
+# A keyed table is partitioned into buckets of about this many rows, unless that makes too many folders.
 ROWS_PER_BUCKET = 250_000
 MOST_BUCKETS = 16_384
 
+# This many writes are folded into one. An earlier fold joins them unless it is this many times larger.
+FOLD_EVERY = 4
+FOLD_RATIO = 3
+
+# Writes lie in groups of this many, so that finding the latest does not list them all.
+WRITES_PER_GROUP = 32
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Write(NamedTuple):
-    """A finished write: a ``snapshot`` of the whole table, an ``append``, or ``changes`` to some keys.
+    """A ``snapshot`` of the whole table, the same in ``parts``, an ``append``, or ``changes`` to some keys.
 
-    A compacted snapshot has the number of the last write that it includes, and at least one of ``buckets``.
+    A fold has the ``number`` of the last write in its ``span``. If ``buckets`` is not zero, the write is partitioned
+    into that many, and holds about ``rows`` rows.
     """
 
     number: int
+    span: int
     buckets: int
+    rows: int
     kind: str
     tag: str
     folder: str
@@ -41,41 +56,35 @@ class Table:
     """A stored table. With ``keys`` it can be changed by key; without, it can be appended to.
 
     Every write takes an optional ``tag``. A write whose tag the table already has is skipped, which lets a
-    restarted job or a replayed stream batch repeat its steps without doubling anything. Writes return the rows
-    they stored, including columns beyond ``schema``, which ``read`` leaves out.
+    restarted job or a replayed stream batch repeat its steps without doubling anything. A tag is remembered for at
+    least ``WRITES_PER_GROUP`` writes. Writes return the rows they stored, including columns beyond ``schema``, which
+    ``read`` leaves out.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: tuple[str, ...] = ()):
         self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, keys
 
     def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        writes = []
-        for marker in matching_paths(self.spark, f"{self.path}/*.*.*.*/_SUCCESS"):
-            name = marker.split("/")[-2]
-            version, kind, tag, _ = name.split(".")
-            number, _, buckets = version.partition("-")
-            writes.append(Write(int(number), int(buckets or 0), kind, tag, f"{self.path}/{name}"))
-        return sorted(writes)
+        """All finished writes and folds, oldest first."""
+        return self._finished("*")
 
     def exists(self) -> bool:
-        return bool(self.writes())
+        return self.version() > 0
 
     def version(self) -> int:
         """A number that rises with every change to the rows; 0 before the first."""
-        return max((write.number for write in self.writes()), default=0)
+        return max((write.number for write in self._recent()), default=0)
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return self._tagged(self.writes(), tag) is not None
+        return self._tagged(self._recent(), tag) is not None
 
-    def read(self, touching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame.
+    def read(self, touching: DataFrame | None = None, version: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was at a ``version``. Later writes do not change the returned DataFrame.
 
-        With ``touching``, rows may be left out unless their first key occurs there: of a compacted table, only
-        those buckets are read.
+        With ``touching``, rows may be left out unless their first key occurs there: only those buckets are read.
         """
-        writes = self._live(self.writes())
+        writes = self._live(version)
         if not writes:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         return self._assemble(writes, touching)
@@ -85,101 +94,189 @@ class Table:
         if not self.exists():
             self.replace_with([])
 
-    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Make ``rows`` the whole table."""
-        return self._write(self.writes(), "snapshot", rows, tag)
+    def replace(self, rows: DataFrame, tag: str = "", size: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole table. Given their rough number as ``size``, they are put into buckets at once."""
+        return self._add("snapshot", rows, tag, size)
 
     def replace_with(self, rows: Iterable[tuple], tag: str = "") -> DataFrame:
         """Make a few given rows the whole table."""
         return self.replace(small_table(self.spark, self.schema, rows).coalesce(1), tag)
 
+    def replace_in_parts(self, parts: Sequence[Callable[[], DataFrame]], name: str, tag: str = "") -> DataFrame:
+        """Make the rows of all ``parts`` the whole table, storing one part at a time. None shows until all do.
+
+        A call that repeats the ``name`` of one that failed, on an unchanged table, computes only the missing parts.
+        """
+        write = self._tagged(self._recent(), tag)
+        if write is None:
+            write = self._new(self.version() + 1, 1, None, "parts", tag, f"{name}-of-{len(parts)}")
+            done = self._parts(write)
+            for number, part in enumerate(parts):
+                if number not in done:
+                    folder = f"{write.folder}/{number}.{uuid.uuid4().hex[:8]}"
+                    self._store(part(), write._replace(tag=f"part-{number}-{tag}", folder=folder))
+            create_empty_file(self.spark, f"{write.folder}/_SUCCESS")
+        return self._scan(self.schema, [write])
+
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add ``rows`` without looking at what is stored."""
         if self.keys:
             raise ValueError(f"{self.path} has keys; use upsert")
-        return self._write(self.writes(), "append", rows, tag)
+        return self._add("append", rows, tag)
 
     def upsert(self, rows: DataFrame, tag: str = "", clear: DataFrame | None = None) -> DataFrame:
         """Replace all stored rows that share a key with ``rows`` or ``clear`` by ``rows``, writing only those."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys; use append")
-        writes = self.writes()
-        if not writes:
-            self.create_if_absent()
-            writes = self.writes()
+        self.create_if_absent()
         changes = rows.selectExpr("*", "false AS _deleted")
         if clear is not None:
             changes = changes.unionByName(clear.selectExpr(*self.keys, "true AS _deleted"), allowMissingColumns=True)
-        stored = self._write(writes, "changes", changes.selectExpr("*", f"{writes[-1].number + 1} AS _write"), tag)
+        stored = self._add("changes", changes.selectExpr("*", f"{self.version() + 1} AS _write"), tag)
         return stored.where("NOT _deleted").drop("_deleted", "_write")
 
     def compact(self) -> None:
-        """Fold all writes into one snapshot, partitioned by a hash of the first key. A stream may keep writing."""
-        writes = self._live(self.writes())
-        if not writes or len(writes) == 1 and (writes[0].buckets or not self.keys):
-            return
-        stored_rows = self._scan(self.schema, writes).count() if self.keys else 0
-        buckets = min(MOST_BUCKETS, max(1, math.ceil(stored_rows / ROWS_PER_BUCKET)))
-        rows = self._assemble(writes).selectExpr("*", f"{self._bucket(buckets)} AS bucket")
-        folder = f"{self.path}/{writes[-1].number:06d}-{buckets}.snapshot..{uuid.uuid4().hex[:8]}"
-        gathered = rows.hint("rebalance", "bucket") if buckets > 1 else rows
-        gathered.write.options(**_MARK_SUCCESS).partitionBy("bucket").parquet(folder)
-
-    def superseded(self) -> list[str]:
-        """The folders that can go once no job is reading them. The latest tagged write stays, for a restart to find."""
+        """Fold all writes into one snapshot now, so that the other folders can go. A stream may keep writing."""
+        writes = self._live()
+        if len(writes) > 1 or writes and self.keys and not writes[0].buckets:
+            self._fold(writes, 0)
+
+    def superseded(self, keep: int | None = None) -> list[str]:
+        """The folders that can go once no job is reading them, and no job needs a version but this and ``keep``.
+
+        The latest tagged write stays, for a restart to find.
+        """
         writes = self.writes()
-        needed = self._live(writes) + [write for write in writes if write.tag][-1:]
+        needed = self._live() + self._live(keep) + [write for write in writes if write.tag][-1:]
         return [write.folder for write in writes if write not in needed]
 
-    def _bucket(self, buckets: int) -> str:
-        return f"pmod(hash(string({self.keys[0]})), {buckets})" if self.keys else "0"
+    def _finished(self, group: str, number: str = "*") -> list[Write]:
+        writes = []
+        for marker in matching_paths(self.spark, f"{self.path}/{group}/{number}-*.*.*.*/_SUCCESS"):
+            found_in, name = marker.split("/")[-3:-1]
+            figures, kind, tag, _ = name.split(".")
+            writes.append(Write(*map(int, figures.split("-")), kind, tag, f"{self.path}/{found_in}/{name}"))
+        return sorted(writes)
+
+    def _recent(self) -> list[Write]:
+        groups = matching_paths(self.spark, f"{self.path}/[0-9]*", last=2)
+        return [write for group in groups for write in self._finished(group.rpartition("/")[2])]
+
+    def _live(self, version: int | None = None) -> list[Write]:
+        """The fewest writes that make up a version, oldest first."""
+        recent, live = self._recent(), []
+        number = version or max((write.number for write in recent), default=0)
+        while number:
+            ending_here = [write for write in recent if write.number == number]
+            ending_here = ending_here or self._finished(self._group(number), f"{number:06d}")
+            if not ending_here:
+                raise FileNotFoundError(f"Write {number} is missing from {self.path}")
+            live.append(ending_here[-1])
+            number = 0 if live[-1].kind in ("snapshot", "parts") else number - live[-1].span
+        return live[::-1]
+
+    def _parts(self, write: Write) -> dict[int, str]:
+        names = (marker.split("/")[-2] for marker in matching_paths(self.spark, f"{write.folder}/*.*/_SUCCESS"))
+        return {int(name.partition(".")[0]): f"{write.folder}/{name}" for name in names}
 
     @staticmethod
-    def _tagged(writes: list[Write], tag: str) -> Write | None:
-        return next((write for write in writes if tag and write.tag == tag), None)
+    def _group(number: int) -> str:
+        return f"{number // WRITES_PER_GROUP:08d}"
 
     @staticmethod
-    def _live(writes: list[Write]) -> list[Write]:
-        snapshots = [place for place, write in enumerate(writes) if write.kind == "snapshot"]
-        return writes[max(snapshots, default=0) :]
+    def _tagged(writes: list[Write], tag: str) -> Write | None:
+        return next((write for write in writes if tag and write.tag == tag), None)
 
-    def _scan(self, schema, writes: list[Write]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(write.folder for write in writes))
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod(hash(string({self.keys[0]})), {buckets})" if buckets > 1 else "0"
+
+    def _new(self, number: int, span: int, size: int | None, kind: str, tag: str = "", name: str = "") -> Write:
+        if not re.fullmatch(r"[\w-]*", tag + name):
+            raise ValueError(f"A tag may hold only letters, digits, '_' and '-': {tag + name!r}")
+        most_buckets = MOST_BUCKETS if self.keys else 1
+        buckets = 0 if size is None else min(most_buckets, max(1, math.ceil(size / ROWS_PER_BUCKET)))
+        folder = f"{number:06d}-{span}-{buckets}-{size or 0}.{kind}.{tag}.{name or uuid.uuid4().hex[:8]}"
+        return Write(number, span, buckets, size or 0, kind, tag, f"{self.path}/{self._group(number)}/{folder}")
+
+    def _store(self, rows: DataFrame, write: Write) -> None:
+        writer = rows.write
+        if write.buckets > 1:
+            gathered = rows.selectExpr("*", f"{self._bucket(write.buckets)} AS bucket").hint("rebalance", "bucket")
+            writer = gathered.sortWithinPartitions("bucket", self.keys[0]).write.partitionBy("bucket")
+        writer.options(**_MARK_SUCCESS).parquet(write.folder)
+
+    def _add(self, kind: str, rows: DataFrame, tag: str, size: int | None = None) -> DataFrame:
+        recent = self._recent()
+        write = self._tagged(recent, tag)
+        if write is None:
+            write = self._new(recent[-1].number + 1 if recent else 1, 1, size, kind, tag)
+            self._store(rows, write)
+        if kind != "snapshot":
+            self._fold_if_due()
+        return self._scan(rows.schema.toDDL(), [write])
+
+    def _fold_if_due(self) -> None:
+        writes = self._live()
+        first = sum(write.buckets > 0 for write in writes)
+        if len(writes) - first < FOLD_EVERY:
+            return
+        size = self._scan(self.schema, writes[first:]).count()
+        while first and writes[first - 1].rows <= max(FOLD_RATIO * size, ROWS_PER_BUCKET):
+            first -= 1
+            size += writes[first].rows
+        self._fold(writes, first)
+
+    def _fold(self, writes: list[Write], first: int) -> None:
+        """Fold the live writes from the ``first`` on. Unless that is all of them, deletions are kept."""
+        number, size = writes[-1].number, self._scan(self.schema, writes[first:]).count()
+        if not first:
+            kind, rows = "snapshot", self._assemble(writes)
+        elif self.keys:
+            kind, rows = "changes", self._newest(self._changes(writes[first:]))
+        else:
+            kind, rows = "append", self._scan(self.schema, writes[first:])
+        fold = self._new(number, number - (writes[first - 1].number if first else 0), size, kind)
+        self._store(rows.hint("rebalance") if self.keys and fold.buckets == 1 else rows, fold)
+
+    def _scan(self, schema: str, writes: list[Write], touched: dict[int, list[int]] | None = None) -> DataFrame:
+        """The rows of some writes. ``touched`` lists the buckets to read, for each number of buckets."""
+        scans, folders = [], []
+        for write in writes:
+            if write.buckets > 1:
+                rows = self.spark.read.schema(f"{schema}, bucket int").parquet(write.folder)
+                scans.append(rows.where(F.col("bucket").isin(touched[write.buckets])) if touched else rows)
+            else:
+                folders += self._parts(write).values() if write.kind == "parts" else [write.folder]
+        plain = [self.spark.read.schema(schema).parquet(*folders)] if folders else []
+        return reduce(DataFrame.unionByName, plain + [rows.drop("bucket") for rows in scans])
+
+    def _changes(self, writes: list[Write], touched: dict[int, list[int]] | None = None) -> DataFrame:
+        return self._scan(f"{self.schema}, _write int, _deleted boolean", writes, touched)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _write DESC) AS _age"
+        return changes.selectExpr("*", age).where("_age = 1").drop("_age")
 
     def _assemble(self, writes: list[Write], touching: DataFrame | None = None) -> DataFrame:
-        base, *later = writes
-        rows = self._scan(self.schema, [base])
-        if touching is not None and base.buckets > 1:
-            touched = touching.selectExpr(self._bucket(base.buckets)).distinct().collect()
-            rows = rows.where(F.col("bucket").isin([bucket for (bucket,) in touched]))
-        rows = rows.drop("bucket") if base.buckets else rows
-        if not later:
+        (base, *later), touched = writes, {}
+        if touching is not None and (counts := {write.buckets for write in writes if write.buckets > 1}):
+            lists = touching.selectExpr(*(f"collect_set({self._bucket(buckets)})" for buckets in counts))
+            touched = dict(zip(counts, lists.first()))
+        rows = self._scan(self.schema, [base] if self.keys else writes, touched)
+        if not (later and self.keys):
             return rows
-        if not self.keys:
-            return rows.unionByName(self._scan(self.schema, later))
-        changes = self._scan(f"{self.schema}, _write int, _deleted boolean", later)
-        return self._apply(rows, changes, overlapping=len(later) > 1)
-
-    def _write(self, writes: list[Write], kind: str, rows: DataFrame, tag: str) -> DataFrame:
-        if not re.fullmatch(r"[\w-]*", tag):
-            raise ValueError(f"A tag may hold only letters, digits, '_' and '-': {tag!r}")
-        write = self._tagged(writes, tag)
-        if write is None:
-            number = writes[-1].number + 1 if writes else 1
-            write = Write(number, 0, kind, tag, f"{self.path}/{number:06d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}")
-            rows.write.options(**_MARK_SUCCESS).parquet(write.folder)
-        return self._scan(rows.schema, [write])
-
-    def _apply(self, rows: DataFrame, changes: DataFrame, overlapping: bool) -> DataFrame:
-        columns, keys = ", ".join(rows.columns), ", ".join(self.keys)
-        same_key = " AND ".join(f"r.{key} <=> c.{key}" for key in self.keys)
-        age = f"rank() OVER (PARTITION BY {keys} ORDER BY _write DESC)" if overlapping else "1"
-        return sql(
+        changes = self._changes(later, touched)
+        merged = sql(
             f"""
-            SELECT {columns} FROM $rows r LEFT ANTI JOIN $changes c ON {same_key}
+            SELECT * FROM $rows r LEFT ANTI JOIN $changes c ON {" AND ".join(f"r.{k} <=> c.{k}" for k in self.keys)}
             UNION ALL
-            SELECT {columns} FROM (SELECT *, {age} AS _age FROM $changes) WHERE _age = 1 AND NOT _deleted
+            SELECT {", ".join(rows.columns)} FROM $newest WHERE NOT _deleted
             """,
             rows=rows,
             changes=changes,
+            newest=self._newest(changes) if len(later) > 1 else changes,
         )
+        # A row is current only if its bucket was read in every write.
+        for buckets, wanted in touched.items():
+            merged = merged.where(F.expr(self._bucket(buckets)).isin(wanted))
+        return merged

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders of test tables."""
 
 import os
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -10,7 +11,7 @@ from reelsift.sources import tables
 from reelsift.sources.store import Store
 from reelsift.sources.tables import Table
 from tests import odd_rows, six_movies
-from tests.helpers import write_tables
+from tests.helpers import tuples, write_tables
 
 SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
 
@@ -53,21 +54,40 @@ def six_dir(tmp_path_factory):
 @pytest.fixture
 def fail_once(monkeypatch):
     """A function that makes the next write to a table whose tag has a given ending fail half-way through."""
-    write, pending = Table._write, []
+    store, pending = Table._store, []
 
-    def write_or_fail(table, writes, kind, rows, tag):
-        due = [fault for fault in pending if table.path.endswith(f"/{fault[0]}") and tag.endswith(fault[1])]
+    def store_or_fail(table, rows, write):
+        due = [fault for fault in pending if table.path.endswith(f"/{fault[0]}") and write.tag.endswith(fault[1])]
         if due:
             pending.remove(due[0])
             broken = table.spark.range(1).selectExpr("string(raise_error('stopped for the test')) AS broken")
             rows = rows.unionByName(broken, allowMissingColumns=True)
-        return write(table, writes, kind, rows, tag)
+        store(table, rows, write)
 
-    monkeypatch.setattr(Table, "_write", write_or_fail)
+    monkeypatch.setattr(Table, "_store", store_or_fail)
     yield lambda table, ending="": pending.append((table, ending))
     assert not pending
 
 
+@pytest.fixture
+def reads(monkeypatch):
+    """A function that runs another and returns, per table, how many rows it read from each file."""
+    scan, scans = Table._scan, []
+    monkeypatch.setattr(Table, "_scan", lambda table, *args: scans.append((table, scan(table, *args))) or scans[-1][1])
+
+    def measure(work):
+        scans.clear()
+        work()
+        named = (rows.selectExpr(f"'{os.path.basename(table.path)}'", "input_file_name()") for table, rows in scans)
+        found = defaultdict(Counter)
+        for rows in named:
+            for name, file in tuples(rows):
+                found[name][file] += 1
+        return found
+
+    return measure
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
@@ -98,11 +118,28 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def cut_into(monkeypatch):
+    """A function that makes the trainer cut any matrix into this many blocks, and at least as many cells."""
+    measure = factorization.Factorization.__init__
+
+    def force(blocks):
+        def cut(matrix, *args, **more):
+            measure(matrix, *args, **more)
+            matrix.cell_pairs = matrix.cell_pairs * matrix.cells // max(blocks, matrix.cells)
+            matrix.column_blocks, matrix.cells = blocks, max(blocks, matrix.cells)
+
+        monkeypatch.setattr(factorization.Factorization, "__init__", cut)
+
+    return force
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch, settings):
     """Lower every size limit, so that small tables take the paths that are meant for large ones."""
     monkeypatch.setattr(session, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(tables, "MOST_BUCKETS", 24)
     monkeypatch.setattr(skew, "SLICE_ROWS", 20)
     monkeypatch.setattr(retrieval, "PRUNE_FROM_PAIRS", 0)
     monkeypatch.setattr(profiles, "MAX_PIVOT_COLUMNS", 0)

@@ -1,6 +1,9 @@
+import random
+
 import pytest
 
 from reelsift.session import small_table
+from reelsift.sources import tables
 from reelsift.sources.store import Store
 from reelsift.sources.tables import Table
 from tests.helpers import assert_same_rows, tuples
@@ -93,6 +96,48 @@ def test_a_small_batch_reads_only_the_buckets_that_it_touches(spark, keyed, rows
     assert keyed.read().count() == 2000
 
 
+def test_writes_fold_themselves_and_every_version_stays_right(spark, keyed, rows, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 12)
+    monkeypatch.setattr(tables, "WRITES_PER_GROUP", 4)
+    chance, state = random.Random(0), dict.fromkeys(range(150), "first")
+    keyed.replace(rows(*state.items()), size=len(state))
+    states = {1: state}
+    for batch in range(22):
+        changed, cleared = chance.sample(range(0, 200, 5), 4), chance.sample(range(0, 200, 5), 2)
+        keyed.upsert(rows(*((key, str(batch)) for key in changed)), clear=rows(*((key, None) for key in cleared)))
+        state = {key: name for key, name in state.items() if key not in cleared} | dict.fromkeys(changed, str(batch))
+        states[keyed.version()] = state
+        assert len(keyed._live()) <= 6 and len(keyed._recent()) <= 10
+    assert {write.kind for write in keyed.writes() if write.span > 1} == {"changes", "snapshot"}
+    for version in (1, 7, 10, 16, 23):
+        assert_same_rows(tuples(keyed.read(version=version)), list(states[version].items()))
+        some = dict(tuples(keyed.read(rows((5, None), (60, None), (175, None)), version)))
+        assert some.items() <= states[version].items() and {5, 60, 175} & states[version].keys() <= some.keys()
+
+
+def test_a_log_folds_its_appends_and_keeps_every_row(log, rows, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 1)
+    for batch in range(21):
+        log.append(rows((batch % 2, "line")), f"batch-{batch}")
+    assert [write.span for write in log._live()] == [16, 4, 1]
+    assert sorted(tuples(log.read())) == [(0, "line")] * 11 + [(1, "line")] * 10
+
+
+def test_a_write_in_parts_shows_only_when_whole_and_resumes_with_the_missing_ones(keyed, rows, fail_once):
+    keyed.replace(rows((9, "old")))
+    made = []
+    parts = [lambda number=number: made.append(number) or rows((number, "new")) for number in range(4)]
+    fail_once("keyed", "part-2-all")
+    with pytest.raises(Exception, match="stopped for the test"):
+        keyed.replace_in_parts(parts, "same", "all")
+    assert tuples(keyed.read()) == [(9, "old")] and not keyed.has("all")
+    for _ in range(2):
+        keyed.replace_in_parts(parts, "same", "all")
+    keyed.upsert(rows((3, "newer")))
+    assert made == [0, 1, 2, 2, 3]
+    assert_same_rows(tuples(keyed.read()), [(0, "new"), (1, "new"), (2, "new"), (3, "newer")])
+
+
 def test_misuse_is_refused(keyed, log, rows):
     with pytest.raises(ValueError, match="has keys"):
         keyed.append(rows())
