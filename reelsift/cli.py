@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.functions.relevance import Blend
-from reelsift.jobs import clustering, loading, maintenance, recommending, searching
+from reelsift.jobs import clustering, indexing, loading, maintenance, recommending, searching
 from reelsift.jobs.refresh import refresh, refresh_after_delivery
 from reelsift.operators.kmeans import CLUSTERS
 from reelsift.plans import features, recommend, reports, search, streams, taste
@@ -18,6 +18,7 @@ from reelsift.sources.documents import write_documents
 from reelsift.sources.inputs import read_input
 from reelsift.sources.store import SCHEMAS, Store
 from reelsift.streaming.deliveries import watch_rating_files
+from reelsift.streaming.indexes import follow_folders
 
 SHOWN_ROWS = 20
 
@@ -35,9 +36,10 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _search(store: Store, args: argparse.Namespace) -> DataFrame:
     schema = "query_id bigint, query_text string, user_id bigint"
     request = small_table(store.spark, schema, [(1, args.text, args.user)])
-    searching.update_search_indexes(store)
+    indexing.update_search_indexes(store)
     if args.user is not None:
-        hits = searching.stored_personalized_search(store, request, Blend(mode=args.mode))
+        blend = searching.tuned_blend(store, args.mode) if args.tuned else Blend(mode=args.mode)
+        hits = searching.stored_personalized_search(store, request, blend)
     else:
         hits = searching.stored_title_search(store, request, args.words)
     return hits.drop("query_id").orderBy("rank")
@@ -84,6 +86,11 @@ def _parser() -> argparse.ArgumentParser:
     one_search.add_argument("--user", type=int, help="personalise for this user")
     one_search.add_argument("--mode", choices=["avg", "sum"], default="avg", help="how signals are blended")
     one_search.add_argument("--words", action="store_true", help="without a user: match word by word")
+    one_search.add_argument("--tuned", action="store_true", help="with a user: use the weights that 'tune' wrote")
+    command("tune", "learn search weights from search_requests.parquet and search_clicks.parquet", "store", "data_dir")
+    command("index", "write search indexes that need nothing else to a folder, which 'search' takes", "store", "folder")
+    following = command("follow", "keep search indexes current from three folders of Parquet files", "store", "folder")
+    following.add_argument("--every", help="keep following at this interval, such as '5 minutes'")
     command("export", "write the ratings index as JSON documents", "store", "folder")
     showing = command("table", "show or copy a stored table", "store")
     showing.add_argument("name", choices=SCHEMAS, metavar="name")
@@ -124,6 +131,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
             refresh(spark, args.data_dir, args.store, args.seed, args.run, args.top)
         case "answer":
             searching.answer_requests(store, read_input(spark, args.data_dir, "search_requests"))
+        case "tune":
+            asked, clicked = (read_input(spark, args.data_dir, name) for name in ("search_requests", "search_clicks"))
+            return searching.tune_search(store, asked, clicked)
+        case "index":
+            indexing.build_indexes(Store(spark, args.folder), store["movies"].read(), store["ratings_index"].read())
+        case "follow":
+            follow_folders(store, args.folder, args.every).awaitTermination()
         case "export":
             write_documents(store["ratings_index"].read(), args.folder)
     return None

@@ -82,6 +82,14 @@ class _Side:
         long_words = words.where(f"length({word}) > {SHORT_TERM - reach}")
         return cls(word, words.where(f"length({word}) <= {SHORT_TERM + reach}"), _piece_keys(long_words, word, slack))
 
+    @classmethod
+    def of_queries(cls, words: DataFrame) -> "_Side":
+        return cls.of(words, "query_term", reach=0, slack=MAX_EDITS)
+
+    @classmethod
+    def of_terms(cls, words: DataFrame) -> "_Side":
+        return cls.of(words, "term", reach=MAX_EDITS, slack=0)
+
     def avoiding(self, crowded: DataFrame) -> "_Side":
         """Replace these piece keys by the deletion keys of the words that have them."""
         moved = self.pieces.join(crowded, "key", "left_semi").select(self.by_deletions.columns)
@@ -133,8 +141,7 @@ def _crowded_pieces(queries: _Side, terms: _Side) -> DataFrame:
 
 def _sharing_a_key(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     wanted = materialize(query_terms.selectExpr("query_term").distinct())
-    queries = _Side.of(wanted, "query_term", reach=0, slack=MAX_EDITS)
-    terms = _Side.of(materialize(vocabulary), "term", reach=MAX_EDITS, slack=0)
+    queries, terms = _Side.of_queries(wanted), _Side.of_terms(materialize(vocabulary))
     size = _measure(queries, terms)
     if KEYS_PER_PAIR * size.fewer_pieces > (SHORT_TERM - MAX_EDITS) ** 2 / 2:
         crowded = materialize(_crowded_pieces(queries, terms))
@@ -176,3 +183,15 @@ def near_terms(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def expand_terms(query_terms: DataFrame, vocabulary: DataFrame, max_expansions: int = MAX_EXPANSIONS) -> DataFrame:
     """The most similar ``near_terms`` of each query term, with their ``rank``."""
     return top_n_per_group(near_terms(query_terms, vocabulary), "query_term", "similarity DESC, term", max_expansions)
+
+
+def spelling_keys(vocabulary: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Each ``term`` once per ``key``. A query term that is near it has one of these among its ``lookup_keys``."""
+    terms = _Side.of_terms(vocabulary.select("term"))
+    return terms.deletions(tasks).unionByName(terms.pieces).select("key", "term")
+
+
+def lookup_keys(query_terms: DataFrame) -> DataFrame:
+    """Every ``key`` under which a term near some ``query_term`` may be listed in ``spelling_keys``."""
+    queries = _Side.of_queries(query_terms.select("query_term").distinct())
+    return queries.deletions().unionByName(queries.pieces).select("key")

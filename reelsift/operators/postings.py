@@ -62,23 +62,19 @@ def vocabulary(postings: DataFrame, copies: str = "1") -> DataFrame:
     )
 
 
-def corpus_totals(postings: DataFrame, copies: str = "1") -> DataFrame:
-    """One row: the documents that have a token, all their tokens, and their mean length ``avgdl``.
+def total_counts(copies: str = "1") -> tuple[str, str]:
+    """Aggregates over postings: the documents that have a token, and all their tokens.
 
     The shares ``tf / dl`` of a document add up to one, which counts documents without shuffling them.
     """
-    totals = postings.selectExpr(
-        f"coalesce(bigint(rint(sum({copies} * tf / dl))), 0) AS doc_count",
-        f"coalesce(sum({copies} * tf), 0) AS token_count",
-    )
-    return totals.selectExpr("*", "try_divide(token_count, doc_count) AS avgdl")
+    return f"coalesce(bigint(rint(sum({copies} * tf / dl))), 0)", f"coalesce(sum({copies} * tf), 0)"
 
 
 @dataclass(frozen=True)
 class TextIndex:
-    """An inverted index that is ready to be searched."""
+    """An inverted index that is ready to be searched. Without ``postings`` it can only weigh the terms of queries."""
 
-    postings: DataFrame
+    postings: DataFrame | None
     vocabulary: DataFrame
     doc_count: int
     avgdl: float
@@ -90,12 +86,11 @@ class TextIndex:
 
     @classmethod
     def of_postings(cls, rows: DataFrame, copies: str = "1") -> "TextIndex":
-        return cls.of_tables(rows, vocabulary(rows, copies), corpus_totals(rows, copies))
+        return cls.of_totals(rows, vocabulary(rows, copies), *rows.selectExpr(*total_counts(copies)).first())
 
     @classmethod
-    def of_tables(cls, rows: DataFrame, terms: DataFrame, totals: DataFrame) -> "TextIndex":
-        (total,) = totals.collect()
-        return cls(rows, terms, total.doc_count, total.avgdl or 1.0)
+    def of_totals(cls, rows: DataFrame | None, terms: DataFrame, doc_count: int, token_count: int) -> "TextIndex":
+        return cls(rows, terms, doc_count, token_count / doc_count if doc_count else 1.0)
 
     def impacts(self) -> DataFrame:
         """The postings with their BM25 ``impact``, the part of a score that does not depend on the query."""

@@ -73,15 +73,15 @@ def with_signal_columns(index: DataFrame) -> DataFrame:
     return index.selectExpr("*", *(f"double(NULL) AS {name}" for name in DERIVED_SIGNALS if name not in index.columns))
 
 
-def winning_patches(patches: DataFrame) -> DataFrame:
-    """One row per patched pair, with the last value written to each signal and ``<signal>_set`` if there was one.
+def patch_value(signal: str) -> str:
+    """What a patch sets a signal to. A value that is not finite clears it, and a negative prediction becomes zero."""
+    return floor_at_zero(finite("field_value")) if signal == "predicted_rating" else finite("field_value")
 
-    A value that is not finite clears the signal, and a negative prediction becomes zero.
-    """
-    value = finite("field_value")
-    cleaned = {"cluster_mean": value, "predicted_rating": floor_at_zero(value)}
+
+def winning_patches(patches: DataFrame) -> DataFrame:
+    """One row per patched pair, with the last value written to each signal and ``<signal>_set`` if there was one."""
     signals = ", ".join(
-        f"max_by({cleaned[name]}, patch_id) FILTER (WHERE field_name = '{name}') AS {name},"
+        f"max_by({patch_value(name)}, patch_id) FILTER (WHERE field_name = '{name}') AS {name},"
         f" bool_or(field_name = '{name}') AS {name}_set"
         for name in DERIVED_SIGNALS
     )

@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame
 from reelsift.functions.relevance import inverse_frequency
 from reelsift.functions.text import genre_buckets, join_words, lower_case, tokens
 from reelsift.operators.fuzzy import expand_terms, near_terms
-from reelsift.operators.postings import TextIndex
+from reelsift.operators.postings import TextIndex, movie_documents
 from reelsift.operators.ranking import top_n_per_group
 from reelsift.operators.retrieval import TermWeights, all_matches, best_matches
 from reelsift.session import materialize, sql
 
 PAGE_SIZE = 10
 
+# The two ways to make a request's list of terms from its text.
+WHOLE_TEXT = f"array_compact(array({lower_case('query_text')}))"
+WORD_BY_WORD = f"sort_array({tokens('query_text')})"
+
 
 @dataclass(frozen=True)
 class Queries:
@@ -28,15 +32,16 @@ class Queries:
     @classmethod
     def whole_texts(cls, index: TextIndex, requests: DataFrame) -> "Queries":
         """Each lower-cased text is one term, neither split nor trimmed, so several words rarely match."""
-        return cls._of_terms(index, requests, f"array_compact(array({lower_case('query_text')}))")
+        return cls.of_terms(index, requests, WHOLE_TEXT)
 
     @classmethod
     def word_by_word(cls, index: TextIndex, requests: DataFrame) -> "Queries":
         """Each token of a text may match, and their scores add up."""
-        return cls._of_terms(index, requests, f"sort_array({tokens('query_text')})")
+        return cls.of_terms(index, requests, WORD_BY_WORD)
 
     @classmethod
-    def _of_terms(cls, index: TextIndex, requests: DataFrame, terms: str) -> "Queries":
+    def of_terms(cls, index: TextIndex, requests: DataFrame, terms: str) -> "Queries":
+        """Only the vocabulary of the index is read."""
         termed = requests.selectExpr("*", f"{terms} AS terms")
         texts = materialize(sql("SELECT terms, min(query_id) AS text_id FROM $termed GROUP BY terms", termed=termed))
         words = texts.selectExpr("text_id", "explode(terms) AS query_term")
@@ -62,12 +67,13 @@ class Queries:
 
 def top_movies(index: TextIndex, queries: Queries, catalog: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """Each request's ``k`` most relevant movies."""
-    best = sql(
-        "SELECT text_id, rank, movie_id, title, score FROM $best JOIN $catalog ON doc_id = movie_id",
-        best=best_matches(queries.weights, index.impacts(), k),
-        catalog=catalog,
-    )
-    return queries.per_request(best).selectExpr("query_id", "rank", "movie_id", "title", "score")
+    return as_movies(queries, best_matches(queries.weights, index.impacts(), k), movie_documents(catalog))
+
+
+def as_movies(queries: Queries, best: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ``best`` matches of each text as the results of its requests, with titles from ``documents``."""
+    titled = best.join(documents.select("doc_id", "title"), "doc_id")
+    return queries.per_request(titled).selectExpr("query_id", "rank", "doc_id AS movie_id", "title", "score")
 
 
 def matching_movies(index: TextIndex, queries: Queries) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Learning the weights of personalised search from past requests.
+"""Learning the weights of personalised search from the titles that past searchers opened.
 
-Requests carry no clicks, so a result counts as relevant if the searcher rated that title well. The searchers'
-ratings are hidden from the index first; otherwise the weights would only learn to read the answer off it.
+A title's score is linear in seven sums, so its matches are gathered once and every candidate blend is a matrix
+product away. No list is sorted: a request's best relevant title is a bar, and its rank is one more than the number of
+titles that pass the bar.
 """
 
 import itertools
@@ -14,20 +15,18 @@ from pyspark.sql import DataFrame
 
 from reelsift.functions.relevance import SIGNALS, Blend
 from reelsift.operators.arrays import from_matrix
-from reelsift.operators.personalized import DEFAULT_BLEND, PersonalizedSearch, TitleCorpus
-from reelsift.operators.ratings import DERIVED_SIGNALS, with_signal_columns
+from reelsift.operators.personalized import DEFAULT_BLEND, PAGE_SIZE, PersonalizedSearch, TitleCorpus
 from reelsift.operators.skew import tiled_join
 from reelsift.session import materialize, small_table, sql
 
 WEIGHTS = ("user", *SIGNALS)
 
-# Every weight is tried at each of these multiples of its starting value.
-MULTIPLES = (1.0, 0.5, 2.0, 0.25, 4.0, 0.0)
+# Every weight is tried at these multiples of its starting value, and then at these values whatever its start.
+MULTIPLES = (1.0, 0.1, 10.0, 0.0)
+VALUES = (1.0, 0.1, 10.0)
 
-LIKED_FROM = 3.5
-
-# One searcher in this many is kept out of the choice, to test it.
-TEST_ONE_IN = 4
+# The searchers who are kept out of the choice, to test it.
+HELD_OUT = "user_id % 5 = 0"
 
 # The matches of a request are scored in slices of about this many titles.
 TITLES_PER_SLICE = 4096
@@ -35,133 +34,130 @@ TITLES_PER_SLICE = 4096
 
 def candidate_blends(start: Blend) -> list[Blend]:
     """The blends to try, those closest to ``start`` first, so that a tie changes as little as possible."""
+    starts = np.array([getattr(start, name) for name in WEIGHTS])
     steps = sorted(itertools.product(range(len(MULTIPLES)), repeat=len(WEIGHTS)), key=sum)
-    blends = (
-        replace(start, **{name: getattr(start, name) * MULTIPLES[step] for name, step in zip(WEIGHTS, choice)})
-        for choice in steps
-    )
-    return [blend for blend in blends if any(getattr(blend, name) for name in SIGNALS)]
+    settings = [*(starts * np.take(MULTIPLES, steps)).tolist(), *itertools.product(VALUES, repeat=len(WEIGHTS))]
+    return [replace(start, **dict(zip(WEIGHTS, weights))) for weights in settings if any(weights[1:])]
 
 
-def judged_slices(index: DataFrame, requests: DataFrame) -> DataFrame:
-    """All matches of the requests that match a liked title, in slices of bounded size that are ``liked`` or not.
+def judged_slices(search: PersonalizedSearch, relevant: DataFrame) -> DataFrame:
+    """All matches of the requests that match a relevant title, in slices of bounded size, ``relevant`` or not.
 
-    ``requests`` with one user and text are one ``asker``. Each title has seven ``terms``, and its score under any
-    blend is their sum weighted by ``_coefficients``.
+    Each title has its id in ``doc_ids`` and seven ``terms``, whose sum weighted by ``_coefficients`` is its score.
     """
-    rows = materialize(
-        sql(
-            f"""
-            SELECT user_id, title, {", ".join(SIGNALS)}, coalesce(asks, false) AS asks
-            FROM $index LEFT JOIN (SELECT DISTINCT user_id, true AS asks FROM $requests) USING (user_id)
-            """,
-            index=with_signal_columns(index),
-            requests=requests,
-        )
-    )
-    blind = rows.where(f"NOT asks OR coalesce({', '.join(DERIVED_SIGNALS)}) IS NOT NULL").selectExpr(
-        "* EXCEPT (rating)", "if(asks, NULL, rating) AS rating"
-    )
-    search = PersonalizedSearch(TitleCorpus.build(blind), requests.where("user_id IS NOT NULL"))
-    liked = rows.where(f"asks AND rating >= {LIKED_FROM}D").join(search.corpus.titles, "title")
-    liked, matches = materialize(liked.selectExpr("user_id", "doc_id").distinct()), materialize(search.matches())
-    askers = sql(
+    matches = materialize(search.matches())
+    wanted = materialize(relevant.join(search.corpus.titles, "title").select("query_id", "doc_id"))
+    answered = sql(
         f"""
-        SELECT user_id, text_id, requests, slices
-        FROM (SELECT user_id, text_id, count(*) AS requests FROM $requests GROUP BY ALL)
+        SELECT query_id, user_id, text_id, slices
+        FROM $requests
         JOIN (SELECT text_id, ceil(count(*) / {TITLES_PER_SLICE}) AS slices FROM $matches GROUP BY ALL) USING (text_id)
         LEFT SEMI JOIN (
-            SELECT DISTINCT user_id, text_id
-            FROM $requests JOIN $weights USING (text_id)
-            LEFT SEMI JOIN (
-                SELECT DISTINCT user_id, term FROM $liked JOIN $postings USING (doc_id)
-            ) USING (user_id, term)
-        ) USING (user_id, text_id)
+            SELECT DISTINCT query_id FROM $wanted JOIN $requests USING (query_id) JOIN $matches USING (text_id, doc_id)
+        ) USING (query_id)
         """,
         requests=search.requests,
-        weights=search.queries.weights.rows,
-        postings=search.corpus.text.postings,
-        liked=liked,
+        wanted=wanted,
         matches=matches,
     )
     sums = [*(f"total.{name} - own.{name}" for name in SIGNALS), "own.doc_count", *(f"own.{name}" for name in SIGNALS)]
     terms = ", ".join(f"({value}) * score / total.doc_count" for value in sums)
     return sql(
         f"""
-        SELECT struct(user_id, text_id, requests) AS asker, liked IS NOT NULL AS liked,
-               flatten(collect_list(array({terms}))) AS terms
-        FROM $hits LEFT JOIN (SELECT *, true AS liked FROM $liked) USING (user_id, doc_id)
-        GROUP BY user_id, text_id, requests, liked, pmod(xxhash64(doc_id), slices)
+        SELECT asker, relevant, titles.doc_id AS doc_ids, flatten(titles.terms) AS terms
+        FROM (
+            SELECT struct(query_id, {HELD_OUT} AS held_out) AS asker, wanted IS NOT NULL AS relevant,
+                   collect_list(struct(doc_id, array({terms}) AS terms)) AS titles
+            FROM $hits LEFT JOIN (SELECT *, true AS wanted FROM $wanted) USING (query_id, doc_id)
+            GROUP BY query_id, user_id, wanted, pmod(xxhash64(doc_id), slices)
+        )
         """,
-        hits=search.with_sums(tiled_join(matches, materialize(askers), "text_id", "doc_id", "user_id")),
-        liked=liked,
+        hits=search.with_sums(tiled_join(matches, materialize(answered), "text_id", "doc_id", "query_id")),
+        wanted=wanted,
     )
 
 
 def _coefficients(blend: Blend) -> list[float]:
     others = [getattr(blend, name) / blend.other_divisor for name in SIGNALS]
-    return others + [getattr(blend, name) / blend.own_divisor for name in WEIGHTS]
+    return [blend.boost * weight for weight in others + [getattr(blend, name) / blend.own_divisor for name in WEIGHTS]]
 
 
-def _per_blend(slices: DataFrame, blends: list[Blend], reduce: Callable[..., np.ndarray]) -> DataFrame:
-    """``asker``, ``choice`` and the ``value`` that ``reduce`` makes of a slice's scores and its further arrays."""
+def _per_blend(slices: DataFrame, blends: list[Blend], reduce: Callable[..., tuple], **kinds: str) -> DataFrame:
+    """``asker``, ``choice``, and what ``reduce`` makes of a slice's rounded scores, its ids and its further arrays."""
     coefficients = np.array([_coefficients(blend) for blend in blends]).T
 
+    def reduce_slice(doc_ids: np.ndarray, terms: np.ndarray, *more: np.ndarray) -> tuple:
+        return reduce(np.rint(terms.reshape(len(doc_ids), -1) @ coefficients * 1e6), doc_ids[:, None], *more)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pa.table(batch).to_batches(max_chunksize=256):
-                rows = ([cell.values.to_numpy() for cell in row] for row in zip(*part.columns[1:]))
-                values = [reduce(terms.reshape(-1, len(coefficients)) @ coefficients, *more) for terms, *more in rows]
-                yield pa.record_batch({"asker": part["asker"], "results": from_matrix(np.array(values, float))})
+                rows = [reduce_slice(*(cell.values.to_numpy() for cell in row)) for row in zip(*part.columns[1:])]
+                columns = [from_matrix(np.array(values)) for values in zip(*rows)]
+                yield pa.record_batch([part["asker"], *columns], ["asker", *kinds])
 
-    scored = slices.mapInArrow(score, f"{slices.select('asker').schema.toDDL()}, results array<double>")
-    return scored.selectExpr("asker", "posexplode(results) AS (choice, value)")
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in kinds.items())
+    scored = slices.mapInArrow(score, f"{slices.select('asker').schema.toDDL()}, {lists}")
+    zipped = scored.selectExpr("asker", f"posexplode(arrays_zip({', '.join(kinds)})) AS (choice, results)")
+    return zipped.select("asker", "choice", "results.*")
 
 
-def reciprocal_ranks(slices: DataFrame, blends: list[Blend]) -> DataFrame:
-    """Per blend (``choice``) and side of the split: the mean of one over the rank of a request's first liked title.
+def _best_title(scores: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    bars = scores.max(axis=0)
+    return bars, np.where(scores == bars, doc_ids, doc_ids.max()).min(axis=0)
 
-    The best liked score is a bar, and the rank follows from counting the other titles that reach it. Requests that
-    match only liked titles say nothing about the weights and do not count.
-    """
+
+def _titles_ahead(scores: np.ndarray, doc_ids: np.ndarray, bars: np.ndarray, bar_ids: np.ndarray) -> tuple[np.ndarray]:
+    return (((scores > bars) | (scores == bars) & (doc_ids < bar_ids)).sum(axis=0),)
+
+
+def reciprocal_ranks(slices: DataFrame, blends: list[Blend]) -> DataFrame:
+    """Per blend (``choice``) and side of the split: the ``total`` of one over each first relevant rank on a page."""
     bars = sql(
         """
-        SELECT asker, sort_array(collect_list(struct(choice, bar))).bar AS bars
-        FROM (SELECT asker, choice, max(value) - 1e-9 AS bar FROM $best GROUP BY ALL) GROUP BY asker
+        SELECT asker, listed.bar AS bars, listed.bar_id AS bar_ids
+        FROM (
+            SELECT asker, sort_array(collect_list(struct(choice, bar, bar_id))) AS listed
+            FROM (
+                SELECT asker, choice, max(bar) AS bar, min_by(bar_id, struct(-bar, bar_id)) AS bar_id
+                FROM $best GROUP BY asker, choice
+            ) GROUP BY asker
+        )
         """,
-        best=_per_blend(slices.where("liked").drop("liked"), blends, lambda scores: scores.max(axis=0)),
+        best=_per_blend(slices.where("relevant").drop("relevant"), blends, _best_title, bar="double", bar_id="bigint"),
     )
-    others = slices.where("NOT liked").drop("liked").join(bars, "asker")
     return sql(
         f"""
-        SELECT choice, pmod(xxhash64(asker.user_id), {TEST_ONE_IN}) = 0 AS tested, sum(asker.requests) AS pages,
-               sum(asker.requests / rank) / sum(asker.requests) AS mrr
-        FROM (SELECT asker, choice, 1 + sum(value) AS rank FROM $ahead GROUP BY ALL) GROUP BY ALL
+        SELECT choice, asker.held_out, sum(1 / rank) AS total
+        FROM (SELECT asker, choice, 1 + sum(ahead) AS rank FROM $ahead GROUP BY ALL)
+        WHERE rank <= {PAGE_SIZE} GROUP BY ALL
         """,
-        ahead=_per_blend(others, blends, lambda scores, bars: (scores >= bars).sum(axis=0)),
+        ahead=_per_blend(slices.drop("relevant").join(bars, "asker"), blends, _titles_ahead, ahead="bigint"),
     )
 
 
-def tune_weights(index: DataFrame, requests: DataFrame, start: Blend = DEFAULT_BLEND) -> DataFrame:
+def tune_weights(
+    corpus: TitleCorpus, requests: DataFrame, relevant: DataFrame, start: Blend = DEFAULT_BLEND
+) -> DataFrame:
     """One row per weight with its starting and its tuned value, beside the mean reciprocal rank of both blends.
 
-    All candidate blends rank every match of every request. The best on the training searchers is chosen, and the
-    ``test`` columns say how it does on the others.
+    Every request counts that has a user and a ``relevant`` title (``query_id``, ``title``), with zero if none is on its
+    page. All candidate blends rank all its matches. The best on the training searchers is chosen, or the start if there
+    are none, and the ``test`` columns say how it does on those ``HELD_OUT``. The mean of no requests is null.
     """
-    blends = candidate_blends(start)
-    results = reciprocal_ranks(materialize(judged_slices(index, requests)), blends).collect()
-    pages = {row.tested: row.pages for row in results}
-    mrr = {(row.tested, row.choice): row.mrr for row in results}
-    best = max(range(len(blends)), key=lambda choice: round(mrr.get((False, choice), 0.0), 9))
-    quality = [
-        value
-        for tested in (False, True)
-        for value in (pages.get(tested, 0), mrr.get((tested, 0)), mrr.get((tested, best)))
+    judged = materialize(requests.where("user_id IS NOT NULL").join(relevant, "query_id", "left_semi"))
+    counts = dict(judged.selectExpr(f"{HELD_OUT} AS held_out").groupBy("held_out").count().collect())
+    slices, blends = materialize(judged_slices(PersonalizedSearch(corpus, judged), relevant)), candidate_blends(start)
+    totals = {(row.held_out, row.choice): row.total for row in reciprocal_ranks(slices, blends).collect()}
+    best = max(range(len(blends)), key=lambda choice: round(totals.get((False, choice), 0.0), 9))
+    figures = [counts.get(held_out, 0) for held_out in (False, True)] + [
+        totals.get((held_out, choice), 0.0) / counts[held_out] if held_out in counts else None
+        for held_out in (False, True)
+        for choice in (0, best)
     ]
     return small_table(
-        index.sparkSession,
-        "weight_name string, default_weight double, tuned_weight double,"
-        " train_requests bigint, train_default_mrr double, train_tuned_mrr double,"
-        " test_requests bigint, test_default_mrr double, test_tuned_mrr double",
-        [(name, getattr(start, name), getattr(blends[best], name), *quality) for name in WEIGHTS],
+        requests.sparkSession,
+        "weight_name string, default_value double, tuned_value double, train_requests bigint, test_requests bigint,"
+        " default_train_mrr double, tuned_train_mrr double, default_test_mrr double, tuned_test_mrr double",
+        [(name, getattr(start, name), getattr(blends[best], name), *figures) for name in WEIGHTS],
     )

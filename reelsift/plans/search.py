@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.functions.relevance import SIGNALS, Blend
 from reelsift.functions.text import tokens
-from reelsift.jobs import searching
+from reelsift.jobs import indexing, searching
 from reelsift.operators import postings, search
 from reelsift.operators.fuzzy import expand_terms
 from reelsift.operators.personalized import PersonalizedSearch, TitleCorpus
 from reelsift.operators.postings import TextIndex, movie_documents
-from reelsift.operators.tuning import tune_weights
 from reelsift.plans import datasets
 from reelsift.session import materialize, sql
 from reelsift.sources.inputs import read_catalog, read_input
@@ -42,7 +41,7 @@ def analyze_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_title_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored inverted index of titles: each posting with its term's document frequency."""
     store = Store.scratch(spark)
-    searching.save_title_index(store, read_catalog(spark, data_dir))
+    indexing.build_indexes(store, read_catalog(spark, data_dir))
     stored = store["postings"].read().join(store["vocabulary"].read(), "term")
     return stored.selectExpr("term", "doc_id AS movie_id", "tf", "dl", "df")
 
@@ -137,17 +136,18 @@ def explain_personalized_scores(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def tune_search_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four weights of personalised search, tuned to rank first the titles that past searchers liked."""
-    return tune_weights(datasets.patched_index(spark, data_dir), _requests(spark, data_dir))
+    """The four weights of personalised search, tuned to rank first the titles that past searchers opened."""
+    clicks = read_input(spark, data_dir, "search_clicks")
+    return searching.tune_search(datasets.patched_store(spark, data_dir), _requests(spark, data_dir), clicks)
 
 
 def search_stored_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result pages for the requests and then for the saved searches, from search indexes that were stored once."""
-    store = datasets.patched_store(spark, data_dir)
-    searching.update_search_indexes(store)
+    store, rows = Store.scratch(spark), datasets.patched_index(spark, data_dir).select("user_id", "movie_id", *SIGNALS)
+    indexing.build_indexes(store, read_catalog(spark, data_dir), materialize(rows))
 
     def answer(batch: str, requests: DataFrame) -> DataFrame:
-        pages = searching.result_pages(store, requests).withColumnRenamed("query_id", "request_id")
+        pages = searching.result_pages(store.folder, requests).withColumnRenamed("query_id", "request_id")
         return pages.selectExpr(f"'{batch}' AS batch", "*")
 
     return answer("requests", _requests(spark, data_dir)).union(answer("saved", _saved_searches(spark, data_dir)))

@@ -95,11 +95,11 @@ def _text_scores(words: str, documents: str) -> str:
     """
 
 
-def _ranked_movies(words: str) -> str:
+def _ranked_movies(words: str, catalog: str = CATALOG) -> str:
     return f"""
     SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY round(text_score, 6) DESC, movie_id)::INT
            AS rank, movie_id, title, text_score AS score
-    FROM ({_text_scores(words, CATALOG)}) JOIN movies USING (title)
+    FROM ({_text_scores(words, catalog)}) JOIN ({catalog}) USING (title)
     """
 
 
@@ -149,6 +149,22 @@ def score_shares(index: str) -> str:
     """
 
 
+def result_pages(requests: str, catalog: str, index: str) -> str:
+    whole_texts = "SELECT query_id, lower(query_text) AS query_term FROM asked WHERE user_id IS NULL"
+    return f"""
+    WITH asked AS MATERIALIZED ({requests}), catalogued AS MATERIALIZED ({catalog})
+    SELECT query_id, coalesce(rank, 0) AS rank, if(user_id IS NULL, 'plain', 'personalized') AS search_mode,
+           movie_id, title, score, coalesce(hits, 0)::BIGINT AS total_hits
+    FROM asked LEFT JOIN (
+        SELECT *, count(*) OVER (PARTITION BY query_id) AS hits
+        FROM ({_ranked_movies(whole_texts, "FROM catalogued")}) QUALIFY rank <= 10
+        UNION ALL
+        SELECT query_id, averaged_rank, NULL, title, averaged, sum(index_rows) OVER (PARTITION BY query_id)
+        FROM ({_ranked_titles(index, "asked")}) QUALIFY averaged_rank <= 20
+    ) USING (query_id)
+    """
+
+
 SAVED_SEARCHES = "SELECT search_id AS query_id, query_text, user_id FROM saved_searches"
 
 TITLE_TOKENS = f"SELECT movie_id, {tokens('title')} AS tokens, len(tokens) AS token_count FROM movies"
@@ -229,18 +245,8 @@ UNION ALL SELECT {{batch: 'saved', id: query_id}}, query_text, user_id FROM ({SA
 """
 
 RESULT_PAGES = f"""
-WITH asked AS MATERIALIZED ({_BOTH_BATCHES})
-SELECT query_id.batch AS batch, query_id.id AS request_id, coalesce(rank, 0) AS rank,
-       if(user_id IS NULL, 'plain', 'personalized') AS search_mode, movie_id, title, score,
-       coalesce(hits, 0)::BIGINT AS total_hits
-FROM asked LEFT JOIN (
-    SELECT *, count(*) OVER (PARTITION BY query_id) AS hits
-    FROM ({_ranked_movies("SELECT query_id, lower(query_text) AS query_term FROM asked WHERE user_id IS NULL")})
-    QUALIFY rank <= 10
-    UNION ALL
-    SELECT query_id, averaged_rank, NULL, title, averaged, sum(index_rows) OVER (PARTITION BY query_id)
-    FROM ({_ranked_titles(PATCHED_INDEX, "asked")}) QUALIFY averaged_rank <= 20
-) USING (query_id)
+SELECT query_id.batch AS batch, query_id.id AS request_id, * EXCLUDE (query_id)
+FROM ({result_pages(_BOTH_BATCHES, CATALOG, PATCHED_INDEX)})
 """
 
 SEARCH_QUALITY = f"""

@@ -72,6 +72,16 @@ SELECT user_id, movie_id, m.title, w.rating, w.rated_at, cluster_mean, predicted
 FROM ({WINNING_EVENTS}) w LEFT JOIN ({PATCHED_INDEX}) USING (user_id, movie_id) LEFT JOIN movies m USING (movie_id)
 """
 
+_ROWS_AFTER_ALL_STREAMS = f"""
+FROM (
+    SELECT * EXCLUDE (title) FROM ({INDEX_AFTER_FEED})
+    UNION ALL BY NAME
+    SELECT movie_id FROM ({DELIVERED_MOVIES}) ANTI JOIN movies USING (movie_id) ANTI JOIN ratings USING (movie_id)
+) LEFT JOIN ({_FINAL_TITLES}) USING (movie_id)
+"""
+
+PAGES_AFTER_ALL_STREAMS = search_sql.result_pages("FROM search_requests", _FINAL_TITLES, _ROWS_AFTER_ALL_STREAMS)
+
 RATINGS_AFTER_FEED = f"""
 SELECT user_id, movie_id, rating FROM ({CURRENT_RATINGS}) ANTI JOIN rating_feed USING (user_id, movie_id)
 UNION ALL SELECT user_id, movie_id, rating FROM ({WINNING_EVENTS}) WHERE rating IS NOT NULL

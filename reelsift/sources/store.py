@@ -9,7 +9,8 @@ from reelsift.sources.tables import Table
 _MOVIE = "movie_id bigint, title string, genres array<string>"
 _PAIR = "user_id bigint, movie_id bigint"
 _RATING = f"{_PAIR}, rating double, rated_at bigint"
-_SUMS = "struct<doc_count: bigint, rating: double, cluster_mean: double, predicted_rating: double>"
+_SUMS = "struct<magnitude: int, doc_count: bigint, rating: double, cluster_mean: double, predicted_rating: double>"
+_WRITTEN = "struct<time: bigint, id: bigint, value: double>"
 
 SCHEMAS = {
     # Loading
@@ -21,13 +22,15 @@ SCHEMAS = {
     "rejected_movie_lines": f"{LINE_SCHEMA}, status string",
     "rejected_rating_lines": f"{LINE_SCHEMA}, status string",
     # Search
+    "documents": f"doc_id bigint, title string, line_no bigint, listed boolean, row_count bigint, sums array<{_SUMS}>",
     "postings": "term string, doc_id bigint, tf bigint, dl bigint",
-    "vocabulary": "term string, df bigint, total_tf bigint",
-    "corpus_totals": "doc_count bigint, token_count bigint, avgdl double",
-    "rated_titles": f"doc_id bigint, title string, total {_SUMS}",
-    "rated_postings": f"term string, doc_id bigint, total {_SUMS}, tf bigint, dl bigint",
-    "rated_vocabulary": "term string, df bigint, total_tf bigint, list_length bigint",
-    "rated_totals": "doc_count bigint, token_count bigint, avgdl double",
+    "vocabulary": "term string, df bigint, total_tf bigint, row_df bigint",
+    "spellings": "key bigint, term string",
+    "user_signals": f"{_PAIR}, rating {_WRITTEN}, cluster_mean {_WRITTEN}, predicted_rating {_WRITTEN}",
+    "corpus_totals": (
+        "doc_count bigint, token_count bigint, row_count bigint, row_token_count bigint, versions map<string, int>"
+    ),
+    "search_weights": "weight_name string, tuned_value double",
     "saved_search_scores": (
         "search_id bigint, title string, rank int, doc_count bigint, own_count bigint, text_score double,"
         " user_share double, rating_share double, cluster_share double, prediction_share double, score double"
@@ -52,6 +55,7 @@ SCHEMAS = {
     "content_model": "kind string, entity_id bigint, factors array<double>",
     "star_model": "kind string, entity_id bigint, factors array<double>, offset double",
     "recommendations": "user_id bigint, rank int, movie_id bigint, score double",
+    "judged_lists": "recommender string, user_id bigint, rank int, movie_id bigint",
     "metrics": "job string, metric string, value double",
     # Streams
     "rating_log": f"line_no bigint, file_name string, {_RATING}, title string, known_movie boolean",
@@ -64,7 +68,6 @@ SCHEMAS = {
     "asked_requests": "query_id bigint, user_id bigint, asked_at timestamp",
     "received_clicks": INPUT_SCHEMAS["search_clicks"],
     "search_outcomes": "query_id bigint, user_id bigint, click_count bigint, play_count bigint, first_movie_id bigint",
-    "title_versions": "movie_id bigint, line_no bigint",
     "title_replies": "query_id bigint, total_hits bigint, movie_ids array<bigint>, scores array<double>",
     "personalized_replies": "query_id bigint, user_id bigint, titles array<string>, scores array<double>",
     "alerts": "search_id bigint, movie_id bigint, line_no bigint, title string",
@@ -79,14 +82,16 @@ SCHEMAS = {
 KEYS = {
     "movies": ("movie_id",),
     "ratings_index": ("user_id", "movie_id"),
-    "postings": ("doc_id",),
+    "documents": ("doc_id",),
+    "postings": ("term", "doc_id"),
     "vocabulary": ("term",),
+    "spellings": ("key", "term"),
+    "user_signals": ("user_id", "movie_id"),
     "profiles": ("user_id",),
     "user_factors": ("user_id",),
     "index_events": ("user_id", "movie_id"),
     "profile_events": ("user_id", "movie_id"),
     "genre_means": ("user_id",),
-    "title_versions": ("movie_id",),
     "alerts": ("movie_id", "search_id"),
     "starting_ratings": ("user_id", "movie_id"),
     "asked_requests": ("query_id",),

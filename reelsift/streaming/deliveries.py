@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reelsift.jobs.indexing import change_indexes
 from reelsift.operators import postings, records
-from reelsift.operators.merges import narrow_to
 from reelsift.operators.ranking import earliest_per_key
 from reelsift.operators.search import matching_searches
 from reelsift.session import materialize, sql
@@ -43,60 +43,8 @@ def watch_rating_files(
 
 
 def title_indexer(store: Store) -> BatchHandler:
-    """Keep a saved title index current as catalogue lines arrive, in any order. A movie's greatest line wins.
-
-    Vocabulary and totals change by the postings that a batch adds less those that it removes. They are written
-    before the tables that this difference is worked out from, so a repeated batch works out the same one.
-    """
-    store["title_versions"].create_if_absent()
-
-    def handle(lines: DataFrame, tag: str) -> None:
-        arrived = materialize(records.latest_movies(records.parse_movie_lines(lines)))
-        movies = materialize(
-            sql(
-                """
-                SELECT * FROM $arrived a
-                LEFT ANTI JOIN $versions v ON a.movie_id = v.movie_id AND a.line_no <= v.line_no
-                """,
-                arrived=arrived,
-                versions=store["title_versions"].read(arrived),
-            )
-        )
-        documents = postings.movie_documents(movies)
-        difference = materialize(
-            sql(
-                """
-                SELECT term, doc_id, tf, dl, 1 AS sign FROM $new
-                UNION ALL
-                SELECT term, doc_id, tf, dl, -1 FROM $stored LEFT SEMI JOIN $documents USING (doc_id)
-                """,
-                new=postings.postings(documents),
-                stored=narrow_to(store["postings"].read(documents), documents, ["doc_id"]),
-                documents=documents,
-            )
-        )
-        terms = sql(
-            """
-            SELECT term, d.df + coalesce(v.df, 0) AS df, d.total_tf + coalesce(v.total_tf, 0) AS total_tf
-            FROM $difference d LEFT JOIN $stored v USING (term)
-            """,
-            difference=postings.vocabulary(difference, copies="sign"),
-            stored=narrow_to(store["vocabulary"].read(difference), difference, ["term"]),
-        )
-        totals = sql(
-            """
-            SELECT sum(doc_count) AS doc_count, sum(token_count) AS token_count,
-                   try_divide(sum(token_count), sum(doc_count)) AS avgdl
-            FROM $both
-            """,
-            both=store["corpus_totals"].read().unionByName(postings.corpus_totals(difference, copies="sign")),
-        )
-        store["vocabulary"].upsert(terms.where("df > 0"), tag, clear=terms.where("df = 0"))
-        store["corpus_totals"].replace(totals, tag)
-        store["postings"].upsert(difference.where("sign = 1").drop("sign"), tag, clear=documents)
-        store["title_versions"].upsert(movies.selectExpr("movie_id", "line_no"), tag)
-
-    return handle
+    """Keep the stored search indexes current as catalogue lines arrive, in any order. A movie's greatest line wins."""
+    return lambda lines, tag: change_indexes(store, tag, movies=records.latest_movies(records.parse_movie_lines(lines)))
 
 
 def saved_search_alerter(store: Store, searches: DataFrame, catalog: DataFrame) -> BatchHandler:

@@ -2,32 +2,31 @@
 
 from pyspark.sql import DataFrame
 
-from reelsift.jobs.searching import load_title_index
+from reelsift.jobs.indexing import update_search_indexes
+from reelsift.jobs.lookup import StoredIndex
 from reelsift.operators import search
-from reelsift.operators.personalized import PersonalizedSearch, TitleCorpus
 from reelsift.sources.store import Store
 from reelsift.streaming.runner import BatchHandler
 
 
 def plain_responder(store: Store) -> BatchHandler:
-    """Answer the requests without a user from the saved title index, appending to ``title_replies``."""
-    index = load_title_index(store)
+    """Answer the requests without a user from the stored search indexes, appending to ``title_replies``."""
     store["title_replies"].create_if_absent()
 
     def handle(requests: DataFrame, tag: str) -> None:
-        queries = search.Queries.whole_texts(index, requests.where("user_id IS NULL"))
-        store["title_replies"].append(search.replies(index, queries), tag)
+        matched = StoredIndex(store).match_titles(requests.where("user_id IS NULL"))
+        store["title_replies"].append(search.replies(*matched), tag)
 
     return handle
 
 
 def personalized_responder(store: Store) -> BatchHandler:
-    """Answer the requests with a user from the ratings index as it is now, appending to ``personalized_replies``."""
-    corpus = TitleCorpus.build(store["ratings_index"].read())
+    """Index the store's tables, then answer the requests with a user, appending to ``personalized_replies``."""
+    update_search_indexes(store)
     store["personalized_replies"].create_if_absent()
 
     def handle(requests: DataFrame, tag: str) -> None:
-        replies = PersonalizedSearch(corpus, requests.where("user_id IS NOT NULL")).replies()
+        replies = StoredIndex(store).match_rows(requests.where("user_id IS NOT NULL")).replies()
         store["personalized_replies"].append(replies, tag)
 
     return handle

@@ -1,18 +1,23 @@
+import itertools
+import math
 import random
 from collections import defaultdict
+from statistics import fmean
 
 import pytest
 
 from reelsift.functions.relevance import Blend
-from reelsift.jobs import searching
+from reelsift.jobs import indexing, searching
 from reelsift.operators import postings, retrieval, tuning
+from reelsift.operators.personalized import TitleCorpus
 from reelsift.plans import datasets, search
 from reelsift.session import small_table
 from reelsift.sources.inputs import read_input
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, expected, tuples
 
 INDEX = "user_id bigint, title string, rating double, cluster_mean double, predicted_rating double"
 REQUESTS = "query_id bigint, query_text string, user_id bigint"
+OPENED = "query_id bigint, title string"
 
 
 def pages(answers, shown):
@@ -96,53 +101,78 @@ def test_an_unknown_blend_mode_is_refused():
         Blend(mode="max")
 
 
-def test_tuning_finds_the_signal_that_predicts_what_searchers_like(spark):
-    """Everyone likes the title with the best cluster mean, while high predictions point at another."""
+def tuned_weights(spark, rows, requests, opened):
+    corpus, relevant = TitleCorpus.build(small_table(spark, INDEX, rows)), small_table(spark, OPENED, opened)
+    return tuning.tune_weights(corpus, small_table(spark, REQUESTS, requests), relevant).collect()
+
+
+def test_tuning_finds_the_signal_that_predicts_what_searchers_open(spark):
+    """Everyone opens the title with the best cluster mean, while high predictions point at another."""
     rows = [(999, "Night Liked", 3.0, 5.0, 0.0), (999, "Night Decoy", 3.0, 1.0, 5.0), (999, "Night Out", 3.0, 2.0, 1.0)]
-    rows += [(user, "Night Liked", 5.0, None, None) for user in range(40)]
-    requests = small_table(spark, REQUESTS, [(user, "night", user) for user in range(40)])
-    tuned = {row.weight_name: row for row in tuning.tune_weights(small_table(spark, INDEX, rows), requests).collect()}
-    assert tuned["cluster_mean"].tuned_weight > tuned["predicted_rating"].tuned_weight
-    assert (tuned["user"].test_default_mrr, tuned["user"].test_tuned_mrr) == (0.5, 1.0)
-    assert tuned["user"].train_requests + tuned["user"].test_requests == 40
+    requests, opened = [(user, "night", user) for user in range(40)], [(user, "Night Liked") for user in range(40)]
+    user, _, cluster_mean, predicted = tuned_weights(spark, rows, requests, opened)
+    assert cluster_mean.tuned_value > predicted.tuned_value
+    assert user[3:] == (32, 8, 0.5, 1.0, 0.5, 1.0)
+    only_held_out = tuned_weights(spark, rows, requests, opened[::5])
+    assert [row[1:] for row in only_held_out] == [(w, w, 0, 8, None, None, 0.5, 0.5) for w in (50, 30, 20, 25)]
 
 
-def test_tuning_judges_liked_titles_however_deep_they_rank(spark, monkeypatch):
+def test_tuning_equals_ranking_every_match_under_every_blend(spark, monkeypatch):
     monkeypatch.setattr(tuning, "TITLES_PER_SLICE", 16)
     chance = random.Random(5)
-    signals = {f"Night {100 + place}": [chance.uniform(1, 5) for _ in range(3)] for place in range(300)}
-
-    def score(title, weights):
-        return sum(weight * signal for weight, signal in zip(weights, signals[title]))
-
-    deep = sorted(signals, key=lambda title: -score(title, (30, 20, 25)))[120:]
-    liked = {user: chance.sample(deep, 2) for user in range(30)}
-    rows = [(999, title, *values) for title, values in signals.items()]
-    rows += [(user, title, 5.0, None, None) for user, titles in liked.items() for title in titles]
-    askers = [*liked, 0, 0]
-    requests = small_table(spark, REQUESTS, [(number, "night", user) for number, user in enumerate([*askers, 77])])
-    figures, *tuned = tuning.tune_weights(small_table(spark, INDEX, rows), requests).collect()
-    assert figures.train_requests + figures.test_requests == len(askers)
-    for blend in ("default", "tuned"):
-        weights, total = [row[f"{blend}_weight"] for row in tuned], 0
-        for user in askers:
-            bar = max(score(title, weights) for title in liked[user])
-            total += 1 / (1 + sum(score(title, weights) > bar for title in signals))
-        reported = sum(figures[f"{side}_requests"] * figures[f"{side}_{blend}_mrr"] for side in ("train", "test"))
-        assert reported == pytest.approx(total)
+    titles = [f"Night {100 + place}" for place in range(60)]
+    rows = [(chance.randrange(30), title, *chance.choices([1.0, 2.0, 4.5], k=3)) for title in titles]
+    askers = [*range(30), 1, 1]
+    opened = {number: chance.sample(titles, 2) for number in range(len(askers))}
+    requests = [(number, "night", user) for number, user in enumerate(askers)]
+    requests += [(90, "nothing", 3), (91, "night", None), (92, "night", 4)]
+    pairs = [(number, title) for number in opened for title in opened[number]] + [(90, titles[0]), (91, titles[0])]
+    tuned = tuned_weights(spark, rows, requests, pairs)
+
+    def total(weights, held_out):
+        def score(row, user):
+            signals = sum(weight * signal for weight, signal in zip(weights[1:], row[2:]))
+            factor = (weights[0] + signals) / (weights[0] + 3) if row[0] == user else signals / 3
+            return round(5 * math.log(1 + 0.5 / 60.5) * factor, 6)
+
+        found = 0
+        for number, user in enumerate(askers):
+            page = sorted(rows, key=lambda row: -score(row, user))[:20] if (user % 5 == 0) == held_out else []
+            found += max((1 / rank for rank, row in enumerate(page, 1) if row[1] in opened[number]), default=0)
+        return found
+
+    blends = [[row.default_value for row in tuned], [row.tuned_value for row in tuned]]
+    wanted = [total(weights, held_out) / count for held_out, count in [(False, 27), (True, 6)] for weights in blends]
+    assert tuned[0][3:] == pytest.approx([27, 6, *wanted])
+    assert wanted[1] >= max(total(weights, False) for weights in itertools.product([0.1, 1, 10], repeat=4)) / 27
+
+
+def test_tuned_weights_are_stored_and_search_gives_the_ranks_that_tuning_reported(spark, data_dir, query_store):
+    rows = search.tune_search_weights(spark, data_dir).collect()
+    assert [row.default_value for row in rows] == [50, 30, 20, 25]
+    requests, blend = read_input(spark, data_dir, "search_requests"), searching.tuned_blend(query_store)
+    ranks = {row[::2]: row[1] for row in tuples(searching.stored_personalized_search(query_store, requests, blend))}
+    opened = """
+    SELECT query_id, user_id % 5 = 0, list(title) FROM search_requests JOIN search_clicks USING (query_id)
+    JOIN movies USING (movie_id) WHERE user_id IS NOT NULL AND title IS NOT NULL GROUP BY ALL
+    """
+    sides = defaultdict(list)
+    for query_id, held_out, titles in expected(data_dir, opened):
+        sides[held_out].append(max(1 / ranks.get((query_id, title), math.inf) for title in titles))
+    assert (rows[0].train_requests, rows[0].test_requests) == (len(sides[False]), len(sides[True]))
+    assert [rows[0].tuned_train_mrr, rows[0].tuned_test_mrr] == pytest.approx([fmean(sides[False]), fmean(sides[True])])
 
 
 def test_tuned_weights_hold_up_on_searchers_they_were_not_chosen_on(spark, large_dir):
     rows = search.tune_search_weights(spark, large_dir).collect()
-    assert [row.default_weight for row in rows] == [50, 30, 20, 25]
-    assert rows[0].test_requests > 100 and rows[0].test_tuned_mrr > rows[0].test_default_mrr
+    assert rows[0].test_requests > 100 and rows[0].tuned_test_mrr > rows[0].default_test_mrr
 
 
 def test_stored_indexes_answer_alike_without_indexing_again(spark, six_dir, monkeypatch):
     store, requests = datasets.loaded_store(spark, six_dir), read_input(spark, six_dir, "search_requests")
     plain = tuples(searching.search_titles(store["movies"].read(), requests).drop("movie_id"))
     personal = tuples(searching.search_personalized(store["ratings_index"].read(), requests))
-    searching.update_search_indexes(store)
+    indexing.update_search_indexes(store)
     with monkeypatch.context() as patch:
         patch.setattr(postings, "tokens", lambda _: pytest.fail("titles were tokenised again"))
         assert_same_rows(tuples(searching.answer_requests(store, requests).drop("search_mode")), plain + personal)

@@ -1,5 +1,7 @@
 """Streams that are stopped in the middle of a batch and started again, with their input in a shuffled order."""
 
+import functools
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -7,12 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelsift.jobs import clustering
+from reelsift.jobs.indexing import build_indexes
+from reelsift.jobs.lookup import StoredIndex
 from reelsift.jobs.maintenance import compact_tables
-from reelsift.jobs.searching import load_title_index, save_title_index
 from reelsift.operators.postings import TextIndex
 from reelsift.plans import datasets, loading_sql, streams, streams_sql, taste_sql
+from reelsift.session import small_table
 from reelsift.sources import tables
-from reelsift.sources.inputs import read_catalog, read_input
+from reelsift.sources.inputs import INPUT_SCHEMAS, read_catalog, read_input
 from reelsift.streaming import deliveries, feed, outcomes, requests, runner
 from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_same_rows, expected, keyed_matrix, tuples
@@ -72,11 +76,11 @@ def test_ordinary_csv_files_are_loaded_as_they_arrive(store, tmp_path, fail_once
     assert tuples(store["rating_log_rejects"].read()) == [(3, "monday.csv", "not a rating", "bad_shape")]
 
 
-@pytest.mark.parametrize("failing_table", ["corpus_totals", "title_versions"])
+@pytest.mark.parametrize("failing_table", ["corpus_totals", "postings"])
 def test_the_title_index_ends_up_as_if_rebuilt(spark, tiny_dir, store, play_with_a_stop, failing_table):
-    save_title_index(store, read_catalog(spark, tiny_dir))
+    build_indexes(store, read_catalog(spark, tiny_dir))
     play_with_a_stop(store, "movie_lines", lambda: deliveries.title_indexer(store), failing_table)
-    stored = load_title_index(store)
+    stored = StoredIndex(store).titles()
     for index in (stored, TextIndex.of_postings(stored.postings)):
         assert_matches_sql(index.statistics().drop("idf"), tiny_dir, streams_sql.FINAL_VOCABULARY)
 
@@ -88,7 +92,7 @@ def test_each_alert_is_raised_once_for_its_first_line(spark, tiny_dir, store, pl
 
 
 def test_each_request_gets_one_reply(spark, tiny_dir, store, play_with_a_stop):
-    save_title_index(store, read_catalog(spark, tiny_dir))
+    build_indexes(store, read_catalog(spark, tiny_dir))
     play_with_a_stop(store, "search_requests", lambda: requests.plain_responder(store), "title_replies")
     assert_matches_sql(store["title_replies"].read(), tiny_dir, streams_sql.TITLE_REPLIES)
 
@@ -113,6 +117,27 @@ def test_the_index_takes_each_pairs_winning_event(spark, tiny_dir, play_with_a_s
     assert_matches_sql(store["ratings_index"].read().drop("genres"), tiny_dir, streams_sql.INDEX_AFTER_FEED)
 
 
+def test_the_fiftieth_batch_of_ratings_reads_no_more_than_the_first_few(spark, store, reads, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 500)
+    monkeypatch.setattr(tables, "WRITES_PER_GROUP", 8)
+    store["movies"].create_if_absent()
+    store["ratings_index"].replace(spark.range(10_000).selectExpr("id AS user_id", "7L AS movie_id", "1D AS rating"))
+    handle, wanted, costs = feed.rating_upserter(store), dict.fromkeys(range(10_000), 1.0), []
+    for batch in range(52):
+        users = [batch % 5, 100 + batch]
+        events = [(batch * 10_000 + user, user, 7, batch / 10, batch, None) for user in users]
+        wanted |= dict.fromkeys(users, batch / 10)
+        run = functools.partial(handle, small_table(spark, INPUT_SCHEMAS["rating_feed"], events), f"batch-{batch}")
+        if batch in (4, 5, 6, 7, 48, 49, 50, 51):
+            files = sum(reads(run).values(), Counter())
+            costs.append((len(files), files.total()))
+        else:
+            run()
+    (early_files, early_rows), (late_files, late_rows) = np.reshape(costs, (2, 4, 2)).mean(axis=1)
+    assert late_files <= early_files + 2 and late_rows <= 1.5 * early_rows and late_rows < 10_000 / 5
+    assert dict(tuples(store["ratings_index"].read().select("user_id", "rating"))) == wanted
+
+
 def test_genre_means_end_up_as_if_recomputed(spark, tiny_dir, store, play_with_a_stop):
     ratings, catalog = datasets.current_ratings(spark, tiny_dir), read_catalog(spark, tiny_dir)
     play_with_a_stop(store, "rating_feed", lambda: feed.genre_mean_keeper(store, ratings, catalog), "genre_means")
