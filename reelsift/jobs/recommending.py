@@ -1,5 +1,8 @@
 """Training the recommenders, and writing what they predict."""
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from reelsift.jobs import metrics
@@ -9,6 +12,11 @@ from reelsift.operators.ratings import PAIR, in_catalog, mark_last_held_out, rat
 from reelsift.session import materialize, sql
 from reelsift.sources.store import Store
 
+# Predictions are stored for one range of users at a time. A range adds about this many rows, so that a stop loses
+# little, unless that makes so many ranges that each would leave most of a cluster idle.
+ROWS_PER_RANGE = 1_000_000_000
+MOST_RANGES = 256
+
 
 def as_entities(users: DataFrame, movies: DataFrame) -> DataFrame:
     """Two factor tables as one, told apart by ``kind`` and keyed by ``entity_id``."""
@@ -65,19 +73,33 @@ def add_predictions(
     """Publish item features, train the ranker on the stored index, and merge a score for every pair into it.
 
     With ``top``, new rows are added only for that many movies per user, the best that they have not rated. Unless
-    ``exact``, the search for them may miss a few and scores fewer pairs.
+    ``exact``, the search for them may miss a few.
+
+    The earlier index stays readable until the last range of users is stored. A job that stopped resumes from its last
+    saved epoch, which gives it the same factors, and then scores only the ranges that it had not finished.
     """
     index, catalog = store["ratings_index"].read(), store["movies"].read()
     if not store["item_features"].has(tag):
         save_item_features(store, catalog, seed, tag)
     users, movies = train_ranker(store, materialize(in_catalog(rated_rows(index), catalog).selectExpr(*PAIR)), seed)
-    return store["ratings_index"].replace(predictions.with_predictions(index, catalog, users, movies, top, exact), tag)
+
+    def scored(in_range: str) -> DataFrame:
+        return predictions.with_predictions(index.where(in_range), catalog, users.where(in_range), movies, top, exact)
+
+    per_range = max(1, ROWS_PER_RANGE // (top or movies.count() or 1), math.ceil(users.count() / MOST_RANGES))
+    parts = [partial(scored, in_range) for in_range in predictions.user_ranges(users, per_range)]
+    name = "-".join(map(str, ["predictions", store["movies"].version(), seed, top, exact, per_range]))
+    return store["ratings_index"].replace_in_parts(parts, name, tag)
 
 
 def recommend(store: Store, positives: DataFrame, k: int = predictions.RECOMMENDATIONS, seed: int = 0) -> DataFrame:
     """Train the ranker and write ``recommendations``: each user's ``k`` best movies among those they have not rated."""
     pairs = materialize(positives.selectExpr(*PAIR))
-    return store["recommendations"].replace(predictions.best_unseen(*train_ranker(store, pairs, seed), pairs, k))
+    (users, movies), products = train_ranker(store, pairs, seed), store.spark.sparkContext.accumulator(0)
+    stored = store["recommendations"].replace(predictions.best_unseen(users, movies, pairs, k, products))
+    share = f"try_divide({products.value}D, count(*) * {movies.count()}D)"
+    metrics.report(store, "recommend", users, share_of_pairs_scored=share)
+    return stored
 
 
 def evaluate_ranker(store: Store, positives: DataFrame, seed: int = 0) -> DataFrame:

@@ -1,49 +1,98 @@
-"""People who rated this also rated: movies that are related by their audiences."""
+"""People who rated this also rated: movies that are related by their audiences.
+
+A user with ``n`` movies would make ``n`` squared pairs. So only ordinary users make pairs, and the heavy ones, such
+as shared accounts, become a bitmap on each movie that is looked up for those pairs. Pairs that heavy users alone
+have in common need no listing either: movies with equal bitmaps and equally many raters tie with every other
+movie, so one of them asks for all, and only the first few can be an answer.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.operators.ranking import top_n_per_group
 from reelsift.operators.skew import tiled_join
-from reelsift.session import materialize, sql
+from reelsift.session import materialize, small_table, sql
 
 # One common rater may be chance.
 LEAST_COMMON_RATERS = 2
 
+# Users with more movies than this get a bit, the heaviest first. Any beyond the last bit make pairs like the others.
+HEAVY_FROM = 500
+MOST_BITS = 1024
 
-def related_movies(positives: DataFrame, k: int = 10) -> DataFrame:
-    """Each movie's ``k`` others with the most similar set of raters, by cosine. ``positives`` are stored and distinct.
+_BEST_FIRST = "floor(similarity * 1e6 + 0.5) DESC, related_id"
+
+
+def _scored(pairs: DataFrame, movies: DataFrame, words: int) -> DataFrame:
+    """Pairs ``a, b`` with their ``ordinary`` common raters, as candidates. Bitmaps have this many words."""
+    common = " + ".join(["ordinary", *(f"bit_count(x.bits[{word}] & y.bits[{word}])" for word in range(words))])
+    return sql(
+        f"""
+        SELECT a AS movie_id, b AS related_id, {common} AS common_raters,
+               common_raters / sqrt(double(x.raters) * y.raters) AS similarity
+        FROM $pairs JOIN $movies x ON a = x.movie_id JOIN $movies y ON b = y.movie_id
+        """,
+        pairs=pairs,
+        movies=movies,
+    ).where(f"common_raters >= {LEAST_COMMON_RATERS}")
+
+
+def _through_ordinary_users(ratings: DataFrame, movies: DataFrame, words: int) -> DataFrame:
+    lists = materialize(ratings.join(movies, "movie_id", "left_semi"))
+    first, second = (lists.selectExpr("user_id", f"movie_id AS {name}") for name in "ab")
+    pairs = tiled_join(first, second, "user_id", "a", "b").where("a < b")
+    return _scored(pairs.groupBy("a", "b").agg(F.count("*").alias("ordinary")), movies, words).selectExpr(
+        "stack(2, movie_id, related_id, related_id, movie_id) AS (movie_id, related_id)", "common_raters", "similarity"
+    )
+
+
+def _through_heavy_users(ratings: DataFrame, movies: DataFrame, words: int, k: int) -> DataFrame:
+    """Each movie's ``k`` best others if only heavy users counted as common raters.
 
-    Pairs of movies come from each user's list, in tiles of bounded size. The longest list, often that of a shared
-    account, makes no pairs at all: any pair that counts has a second rater, so it is enough to look that user up.
+    Such a pair has two of them, so neither movie needs the list of the heaviest among its own raters.
     """
-    heaviest = [user for user, _ in positives.groupBy("user_id").count().orderBy(F.desc("count")).take(1)]
-    marked = positives.withColumn("heaviest", F.col("user_id").isin(heaviest))
+    lighter = ratings.join(movies, "movie_id").where("bit > first_bit").select("user_id", "movie_id")
+    leaders = top_n_per_group(movies.where("first_bit IS NOT NULL"), "bits, raters", "movie_id", k + 1)
+    lists = materialize(lighter.join(leaders.select("movie_id", "rank"), "movie_id"))
+    asking, offered = lists.where("rank = 1").toDF("a", "user_id", "a_rank"), lists.toDF("b", "user_id", "b_rank")
+    pairs = tiled_join(asking, offered, "user_id", "a", "b").selectExpr("a", "b", "0L AS ordinary").distinct()
+    return sql(
+        """
+        SELECT m.movie_id, related_id, common_raters, similarity
+        FROM $movies m JOIN (SELECT * FROM $best JOIN $movies USING (movie_id)) USING (bits, raters)
+        WHERE m.movie_id != related_id
+        """,
+        best=top_n_per_group(_scored(pairs, movies, words), "movie_id", _BEST_FIRST, k + 1),
+        movies=movies,
+    )
+
+
+def related_movies(positives: DataFrame, k: int = 10) -> DataFrame:
+    """Each movie's ``k`` others with the most similar raters, by cosine. ``positives`` are stored and distinct."""
+    sizes = positives.groupBy("user_id").count().where(f"count > {HEAVY_FROM}")
+    heavy = [user for user, _ in sizes.orderBy(F.desc("count"), "user_id").take(MOST_BITS)]
+    bits = small_table(positives.sparkSession, "bit int, user_id bigint", enumerate(heavy))
+    ratings, words = positives.join(F.broadcast(bits), "user_id", "left"), max(1, -(-len(heavy) // 64))
+    bitmap = ", ".join(f"bit_or(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0))" for word in range(words))
     movies = materialize(
         sql(
             f"""
-            SELECT movie_id, count(*) AS raters, any(heaviest) AS by_heaviest
-            FROM $marked GROUP BY movie_id HAVING count(*) >= {LEAST_COMMON_RATERS}
+            SELECT movie_id, count(*) AS raters, array({bitmap}) AS bits, min(bit) AS first_bit
+            FROM $ratings GROUP BY movie_id HAVING count(*) >= {LEAST_COMMON_RATERS}
             """,
-            marked=marked,
+            ratings=ratings,
         )
     )
-    lists = materialize(marked.where("NOT heaviest").join(movies, "movie_id", "left_semi"))
-    first, second = (lists.selectExpr("user_id", f"movie_id AS {name}") for name in "ab")
-    candidates = sql(
-        f"""
-        SELECT inline(array(struct(a, b), struct(b AS a, a AS b))) AS (movie_id, related_id), common_raters,
-               common_raters / audiences AS similarity
-        FROM (
-            SELECT a, b, others + int(x.by_heaviest AND y.by_heaviest) AS common_raters,
-                   sqrt(double(x.raters) * y.raters) AS audiences
-            FROM (SELECT a, b, count(*) AS others FROM $pairs WHERE a < b GROUP BY a, b)
-            JOIN $movies x ON a = x.movie_id JOIN $movies y ON b = y.movie_id
+    candidates = _through_ordinary_users(ratings.where("bit IS NULL"), movies, words)
+    if len(heavy) >= LEAST_COMMON_RATERS:
+        # A pair that both ways find has its whole count from the first, so the greater is the right one.
+        candidates = sql(
+            """
+            SELECT movie_id, related_id, max(common_raters) AS common_raters, max(similarity) AS similarity
+            FROM (SELECT * EXCEPT (rank) FROM $ordinary UNION ALL SELECT * FROM $heavy) GROUP BY ALL
+            """,
+            ordinary=top_n_per_group(candidates, "movie_id", _BEST_FIRST, k),
+            heavy=_through_heavy_users(ratings, movies, words, k),
         )
-        WHERE common_raters >= {LEAST_COMMON_RATERS}
-        """,
-        pairs=tiled_join(first, second, "user_id", "a", "b"),
-        movies=movies,
-    )
-    best = top_n_per_group(candidates, "movie_id", "floor(similarity * 1e6 + 0.5) DESC, related_id", k)
+    best = top_n_per_group(candidates, "movie_id", _BEST_FIRST, k)
     return best.select("movie_id", "rank", "related_id", "common_raters", "similarity")

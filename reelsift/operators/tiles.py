@@ -130,19 +130,9 @@ class Tiles:
                 score = -np.linalg.norm(left[row] - right[column], axis=1) if euclidean else score[kept]
                 yield {"query_id": query_ids[row], "item_id": item_ids[column], "score": score}
 
-        partial = self._apply(best_of_tile, {"query_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
+        partial = self.apply(best_of_tile, {"query_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
         return top_n_per_group(partial, "query_id", f"{rounded('score')} DESC, item_id", k)
 
-    def positive_sums(self) -> DataFrame:
-        """Each ``item_id`` with the ``total`` of its dot products with all queries, the negative ones counting zero."""
-
-        def sum_tile(queries: pa.Table, items: pa.Table) -> Iterator[dict]:
-            sums = sum(np.maximum(scores, 0, out=scores).sum(axis=0) for _, scores in _score_chunks(queries, items))
-            yield {"item_id": to_values(items["item_id"]), "total": sums[: len(items)]}
-
-        partial = self._apply(sum_tile, {"item_id": pa.int64(), "total": pa.float64()})
-        return sql("SELECT item_id, sum(total) AS total FROM $partial GROUP BY item_id", partial=partial)
-
     def count_ahead(self) -> DataFrame:
         """For queries with lists ``probe_ids`` and ``probe_scores``: how many unseen items outscore each probe.
 
@@ -161,10 +151,10 @@ class Tiles:
             ahead = np.concatenate(above).reshape(-1, 2).mean(axis=1)
             yield {"query_id": to_values(queries["query_id"])[owner], "probe_id": probe_ids, "ahead": ahead}
 
-        partial = self._apply(count_in_tile, {"query_id": pa.int64(), "probe_id": pa.int64(), "ahead": pa.float64()})
+        partial = self.apply(count_in_tile, {"query_id": pa.int64(), "probe_id": pa.int64(), "ahead": pa.float64()})
         return sql("SELECT query_id, probe_id, sum(ahead) AS ahead FROM $partial GROUP BY ALL", partial=partial)
 
-    def _apply(self, work: Callable[[pa.Table, pa.Table], Iterator[dict]], columns: dict) -> DataFrame:
+    def apply(self, work: Callable[[pa.Table, pa.Table], Iterator[dict]], columns: dict) -> DataFrame:
         """Run ``work`` on each tile that has both queries and items, the items sorted by id."""
         schema = pa.schema(columns)
 

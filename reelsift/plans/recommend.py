@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsift.jobs import recommending, refresh
+from reelsift.jobs import backtest, recommending, refresh
 from reelsift.operators.audiences import related_movies
 from reelsift.operators.predictions import best_by_genre
 from reelsift.operators.profiles import genre_labels
@@ -74,6 +74,12 @@ def evaluate_ranker_holdout(spark: SparkSession, data_dir: str, seed: int = 0) -
     return recommending.evaluate_ranker(Store.scratch(spark), datasets.positives(spark, data_dir), seed)
 
 
+def backtest_recommenders(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """How well each of four recommenders, knowing only the history, foresees what each user rates in the live feed."""
+    ratings, feed = datasets.current_ratings(spark, data_dir), read_input(spark, data_dir, "rating_feed")
+    return backtest.backtest(Store.scratch(spark), ratings, read_catalog(spark, data_dir), feed, seed=seed)
+
+
 def train_content_ranker(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """How high a ranker that knows only titles and genres places the rated ones among movies it never saw rated."""
     positives, catalog = datasets.positives(spark, data_dir), read_catalog(spark, data_dir)

@@ -1,14 +1,17 @@
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
 from reelsift import session
 from reelsift.jobs import recommending
+from reelsift.operators import audiences, predictions
 from reelsift.operators.unseen import popular_unseen
 from reelsift.plans import datasets, loading_sql, recommend, recommend_sql, streams_sql, taste_sql
 from reelsift.session import materialize
 from reelsift.sources.store import Store
 from tests import brute_force, six_movies
-from tests.helpers import assert_same_rows, expected, keyed_matrix, tuples, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, expected, keyed_matrix, tuples, write_tables
 
 SPLIT = f"""
 SELECT user_id, movie_id, rating, count(*) OVER own > 1 AND line_no = max(line_no) OVER own AS held_out
@@ -172,3 +175,61 @@ def test_a_user_who_rated_thousands_of_hits_still_gets_the_next_ones(spark):
     found = popular_unseen(everything.union(most).union(rest), spark.range(1, 5).toDF("user_id"), k=4)
     wanted = {2: [63, 64, 2000], 3: [0, 1, 2, 3], 4: [0, 1, 2, 3]}
     assert_same_rows(tuples(found), [(user, *place, 2) for user in wanted for place in enumerate(wanted[user], 1)])
+
+
+def test_exact_lists_and_sums_from_trained_factors_take_a_minority_of_the_products(spark, large_dir, query_store):
+    rows = tuples(recommend.recommend_unseen_movies(spark, large_dir))
+    user_ids, users, movie_ids, movies = stored_factors(query_store)
+    some = user_ids[::10]
+    seen = brute_force.pair_mask(expected(large_dir, loading_sql.POSITIVES), some, movie_ids)
+    wanted, judged = brute_force.best_unseen(users[::10] @ movies.T, seen, some, movie_ids, 10), set(some.tolist())
+    assert_same_rows([row for row in rows if row[0] in judged], wanted)
+    assert len(rows) == 10 * len(users) and reported(query_store)["share_of_pairs_scored"] < 0.1
+
+    products = spark.sparkContext.accumulator(0)
+    sums = predictions.prediction_sums(*(query_store[f"{kind}_factors"].read() for kind in ("user", "movie")), products)
+    plain = sum(np.maximum(part @ movies.T, 0).sum(axis=0) for part in np.array_split(users, 20))
+    assert_same_rows(tuples(sums), list(zip(movie_ids.tolist(), plain.tolist())))
+    assert products.value < 0.3 * len(users) * len(movies)
+
+
+def test_the_backtest_judges_each_recommenders_own_lists_by_the_feed(spark, data_dir, query_store, trained):
+    rows = tuples(recommend.backtest_recommenders(spark, data_dir))
+    exact = [taste_sql.COHORT_RECOMMENDATIONS, recommend_sql.COLD_MOVIES, recommend_sql.POPULAR_UNSEEN]
+    lists = [defaultdict(list) for _ in range(4)]
+    for own, made in zip(lists, [tuples(trained["recommendations"].read()), *(expected(data_dir, q) for q in exact)]):
+        for user, _, movie, *_ in sorted(made):
+            own[user].append(movie)
+    later = f"""
+    SELECT user_id, list(movie_id) FROM ({streams_sql.WINNING_EVENTS}) SEMI JOIN movies USING (movie_id)
+    ANTI JOIN ({loading_sql.POSITIVES}) USING (user_id, movie_id) SEMI JOIN ({loading_sql.POSITIVES}) USING (user_id)
+    WHERE rating IS NOT NULL GROUP BY user_id
+    """
+    gains, wanted = 1 / np.log2(np.arange(2, 12)), []
+    for user, targets in expected(data_dir, later):
+        hits = [np.flatnonzero(np.isin(own[user], targets)) for own in lists]
+        figures = [value for found in hits for value in (len(found), gains[found].sum() / gains[: len(targets)].sum())]
+        wanted.append((user, len(targets), lists[0][user], *figures))
+    assert_same_rows(rows, wanted)
+    means = reported(query_store)
+    assert means["ranker_ndcg"] == pytest.approx(np.mean([row[4] for row in rows]))
+    assert means["ranker_ndcg"] > 2 * means["popular_ndcg"] and query_store["judged_lists"].exists()
+
+
+@pytest.mark.parametrize(("heavy_from", "bits"), [(60, 1024), (10, 150)])
+def test_related_movies_are_the_same_with_any_number_of_heavy_users(spark, data_dir, monkeypatch, heavy_from, bits):
+    monkeypatch.setattr(audiences, "HEAVY_FROM", heavy_from)
+    monkeypatch.setattr(audiences, "MOST_BITS", bits)
+    assert_matches_sql(recommend.related_movies_by_raters(spark, data_dir), data_dir, recommend_sql.RELATED_MOVIES)
+
+
+def test_users_with_fifty_thousand_movies_make_no_pairs_of_them(spark, monkeypatch):
+    """Five users share no movie, a sixth has all of the first one's, and each movie has one more rater of its own."""
+    raters = "array_compact(array(id DIV 50000, if(id < 50000, 5, NULL), 10 + id))"
+    positives = spark.range(250_000).selectExpr(f"explode({raters}) AS user_id", "id AS movie_id")
+    joins, join = [], audiences.tiled_join
+    monkeypatch.setattr(audiences, "tiled_join", lambda *args: joins.append(join(*args)) or joins[-1])
+    found = tuples(audiences.related_movies(positives, k=2))
+    firsts = ((movie, [other for other in range(3) if other != movie]) for movie in range(50_000))
+    assert_same_rows(found, [(movie, rank, others[rank - 1], 2, 2 / 3) for movie, others in firsts for rank in (1, 2)])
+    assert sum(pairs.count() for pairs in joins) < 260_000

@@ -73,6 +73,24 @@ def test_predictions_can_be_added_for_the_best_movies_or_for_all(spark, tiny_dir
     assert_same_rows(tuples(index), [(*pair, rating, floored.get(pair)) for pair, rating in ratings.items()])
 
 
+def test_a_stop_while_pairs_are_written_redoes_only_the_unfinished_ranges(spark, tiny_dir, fail_once, monkeypatch):
+    store, ranges, merge = datasets.loaded_store(spark, tiny_dir), [], predictions.with_predictions
+    before = tuples(store["ratings_index"].read())
+    monkeypatch.setattr(recommending, "ROWS_PER_RANGE", 1)
+    monkeypatch.setattr(recommending, "MOST_RANGES", 4)
+    monkeypatch.setattr(predictions, "with_predictions", lambda *args: ranges.append(args[2]) or merge(*args))
+    fail_once("ratings_index", "part-2-")
+    with pytest.raises(Exception, match="stopped for the test"):
+        recommending.add_predictions(store)
+    assert_same_rows(tuples(store["ratings_index"].read()), before)
+    whole = merge(*(store[name].read() for name in ("ratings_index", "movies", "user_factors", "movie_factors")))
+
+    assert_same_rows(tuples(recommending.add_predictions(store)), tuples(whole))
+    members = [sorted(tuples(users.select("user_id"))) for users in ranges]
+    assert members.pop(2) == members[2]
+    assert sum(members, []) == sorted(tuples(store["user_factors"].read().select("user_id")))
+
+
 def test_the_linear_refresh_adds_few_predictions_and_answers_from_them(spark, tiny_dir, query_store, tmp_path):
     answers, index = recommend.refresh_top_and_search(spark, tiny_dir), query_store["ratings_index"].read()
     loaded = datasets.fresh_index(spark, tiny_dir)
