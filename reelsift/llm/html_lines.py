@@ -1,7 +1,7 @@
 """Turning the events of a streaming HTML parser into lines of visible text and an outline of their elements."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -22,32 +22,39 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _TERMS, _CELLS = {"dd", "dt"}, {"td", "th"}
 _ENDS = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
-# Words in a class, id or role by which pages name what surrounds an article.
+# Tags that only arrange prose, and so do not count against it.
+_SCAFFOLDING = frozenset("article blockquote body dl html main ol section table tbody tfoot thead tr ul".split())
+
+# Words in a class, id or role by which pages name what surrounds an article, and words that say nothing either way.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav navbar navigation newsletter notice"
     " pager pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe"
     " toolbar topbar widget".split()
 )
+_LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box buttons container inner item left links list page right site slot top wrap"
+    " wrapper".split()
+)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True)
 class Element:
-    """``parent`` is a smaller element number. ``furniture`` says that its own tag or names mark it as no content."""
+    """``parent`` is a smaller element number. ``furniture``, from 0 to 1, is how far its own tag or names say so."""
 
     tag: str
     parent: int
     names: str = ""
-    furniture: bool = False
+    furniture: float = 0.0
     invisible: bool = False
     link: bool = False
     block: int = 0
 
 
 class Line(NamedTuple):
-    """The text of one block, the element that it is in, its characters outside links, and the tags that it took."""
+    """The text of one block, the element that it is in, its characters outside links, and the tags opened for it."""
 
     text: str
     element: int
@@ -55,30 +62,41 @@ class Line(NamedTuple):
     tags: int
 
 
+def _furniture_share(name: str) -> float:
+    """The share of a name's telling words that mean furniture: all of "ad-slot", but half of "related-work"."""
+    telling = [word for word in map(str.lower, _NAME_PARTS.findall(name)) if word not in _LAYOUT_WORDS]
+    return sum(word in _FURNITURE_WORDS for word in telling) / max(1, len(telling))
+
+
 class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.elements, self.lines = [Element("html", 0)], []
-        self._current, self._open = 0, Counter()
+        self._current, self._open = 0, defaultdict(list)
         self._parts, self._linked, self._tags = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
             self.end_line()
+            self._close("head")
             while tag != "br" and (block := self.elements[self.elements[self._current].block].tag):
                 if block != "p" and block not in _ENDS.get(tag, ()):
                     break
                 self._close(block)
         elif tag == "a":
             self._close(tag)
-        self._tags += 1
+        # The many tags of a highlighted code listing say nothing against it.
+        self._tags += tag not in _SCAFFOLDING and not self._open["pre"] and not self._open["head"]
         if tag not in _VOID:
             self._begin(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
         if tag in _BLOCKS:
             self.end_line()
+            # Tags that trail the only line of a block count for that line, and any others for none.
+            if self._open[tag] and sum(line.element >= self._open[tag][-1] for line in self.lines[-2:]) == 1:
+                self.lines[-1] = self.lines[-1]._replace(tags=self.lines[-1].tags + self._tags)
+            self._tags = 0
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -88,7 +106,7 @@ class _LineReader(HTMLParser):
             self._linked += element.link * len(data.strip())
 
     def end_line(self) -> None:
-        """Finish the line that is being read. Tags around no text count towards the next line."""
+        """Finish the line that is being read. Tags before any text count towards the next line."""
         if text := " ".join("".join(self._parts).split()):
             plain = max(0, len(text) - self._linked)
             self.lines.append(Line(text, self.elements[self._current].block, plain, max(1, self._tags)))
@@ -98,30 +116,25 @@ class _LineReader(HTMLParser):
     def _begin(self, tag: str, attributes: dict) -> None:
         parent, number = self.elements[self._current], len(self.elements)
         names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        named = any(part.lower() in _FURNITURE_WORDS for part in _NAME_PARTS.findall(names))
-        furniture = tag in _FURNITURE_TAGS or named and tag not in ("html", "body", "main")
+        named = names.split() if tag in _BLOCKS and tag not in ("html", "body", "main") else ()
+        furniture = float(tag in _FURNITURE_TAGS) or max(map(_furniture_share, named), default=0.0)
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        # Furniture within a line has no line of its own to drop. In code listings, a "comment" is content.
-        inline_furniture = furniture and tag not in _BLOCKS and not self._open["pre"]
-        invisible = parent.invisible or tag in _INVISIBLE or hidden or inline_furniture
+        invisible = parent.invisible or tag in _INVISIBLE or hidden
         link = parent.link or tag == "a" and "href" in attributes
         block = number if tag in _BLOCKS else parent.block
         self.elements.append(Element(tag, self._current, names, furniture, invisible, link, block))
         self._current = number
-        self._open[tag] += 1
+        self._open[tag].append(number)
 
     def _close(self, tag: str) -> None:
         """End the innermost open element of this kind and all inside it. An inline end tag never ends a block."""
-        closing, number = [], self._current
-        while self._open[tag] and closing[-1:] != [tag]:
-            element = self.elements[number]
-            if element.tag in _BLOCKS and tag not in _BLOCKS and tag not in _INVISIBLE:
-                return
-            closing.append(element.tag)
-            number = element.parent
-        for closed in closing:
-            self._open[closed] -= 1
-        self._current = number
+        if not self._open[tag]:
+            return
+        number = self._open[tag][-1]
+        if tag in _BLOCKS or tag in _INVISIBLE or number > self.elements[self._current].block:
+            while self._current >= number:
+                self._open[self.elements[self._current].tag].pop()
+                self._current = self.elements[self._current].parent
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:

@@ -1,9 +1,11 @@
 """Extracting the main text of web pages by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
 A line is the text of one block, so the result does not depend on how the source is wrapped. Its ratio is its
-characters outside links per tag, or zero where the page itself marks it as a menu, advert or the like. Ratios are
-smoothed with a Gaussian and split into two clusters. The dense cluster shows where the content is, and the region
-is widened to the element that holds it, so that headings and short paragraphs at its edges are not lost.
+characters per tag. Ratios are smoothed with a Gaussian and split into two clusters, which decide twice: the dense
+lines elect the element that holds the article, and within it the sparse lines go, unless they are only short.
+
+What a page calls an element, such as ``nav`` or "ad-slot", is only a weight on the tags of its lines. No name ever
+removes text by itself, and the names of inline elements do not count at all.
 """
 
 import re
@@ -19,6 +21,13 @@ from reelsift.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, read_li
 
 # Dense text counts this many times in an ``article`` element or next to the headline.
 ARTICLE_WEIGHT = 4
+# A tag counts this many times in an element that is plainly furniture. A doubtful name has a small power of it.
+FURNITURE_WEIGHT = 500
+# A sparse line with fewer tags than this is merely short.
+MANY_TAGS = 4
+
+# Links are part of the text in the first blocks, and in the others if the line has words of its own.
+_SENTENCES, _ITEMS = HEADINGS | {"p"}, frozenset("blockquote caption dd dt figcaption li pre td th".split())
 
 _COMMENTS = re.compile(r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?:?|leave a (comment|reply)", re.I)
 
@@ -38,10 +47,19 @@ def split_point(values: np.ndarray) -> float:
     return ordered[spread.argmax() + 1]
 
 
+def dense_lines(ratios: np.ndarray, tags: np.ndarray, sigma: float) -> np.ndarray:
+    """Which lines are in the upper cluster. The more tags back a line's own ratio, the less smoothing changes it."""
+    own = np.log1p(ratios)
+    density = own + (smooth(own, sigma) - own) / tags
+    # Zeros anchor the lower cluster, so that a page that is all content is not split in two.
+    return density >= split_point(np.append(density, np.zeros(len(density))))
+
+
 class _Outline:
-    """For each element of a page: the nearest container, the outermost article (or 0), and whether it is furniture.
+    """For each element of a page: the nearest container and the outermost article (or 0).
 
-    ``usable`` marks the lines that may be content, and ``headline`` is the first ``h1`` among them, or -1.
+    For each line: its ``characters`` of text, its weighted ``tags``, and how far it is ``furniture``. ``headline`` is
+    the first ``h1`` outside plain furniture, or -1.
     """
 
     def __init__(self, lines: list[Line], elements: list[Element]):
@@ -56,41 +74,46 @@ class _Outline:
             leads[parent] |= leads[number]
             self.last_inside[parent] = max(self.last_inside[parent], self.last_inside[number])
 
-        self.container, self.article, self.furniture = [0], [0], [False]
+        self.container, self.article, furniture = [0], [0], [0.0]
         for number, element in enumerate(elements[1:], start=1):
             article = self.article[element.parent]
-            # Pages are often wrapped whole in a form, or in an element with a name like "with-sidebar".
+            # Pages are often wrapped whole in a form, or in an element with a name like "sidebar-left".
             wrapper = leads[number] and 2 * characters[number] > characters[0] and element.tag != "header"
             own_header = article and (element.tag == "header" or leads[number])
             self.container.append(number if element.tag in CONTAINERS else self.container[element.parent])
             self.article.append(article or number * (element.tag == "article"))
             # An article inside an article is how HTML marks up a comment.
-            marked = element.furniture or article and element.tag == "article"
-            self.furniture.append(self.furniture[element.parent] or marked and not (wrapper or own_header))
-
-        self.usable = np.array(list(map(self._may_be_content, lines)), bool)
-        self._drop_announced_comments()
-        headlines = (place for place in np.flatnonzero(self.usable) if self._tag(lines[place]) == "h1")
+            marked = 1.0 if article and element.tag == "article" else element.furniture
+            furniture.append(max(furniture[element.parent], 0.0 if wrapper or own_header else marked))
+
+        self.headings = np.array([self._tag(line) in HEADINGS for line in lines], bool)
+        self.characters = np.array(list(map(self._characters, lines)))
+        # A heading is called "header" or "related" for what it heads, so only the names around it count.
+        judged = (elements[line.element].parent if own else line.element for line, own in zip(lines, self.headings))
+        self.furniture = np.array([furniture[number] for number in judged])
+        self._mark_announced_comments()
+        self.tags = np.array([line.tags for line in lines]) * FURNITURE_WEIGHT**self.furniture**4
+        headlines = (place for place in np.flatnonzero(self.furniture < 1) if self._tag(lines[place]) == "h1")
         self.headline = next((place for place in headlines if lines[place].plain), -1)
 
     def _tag(self, line: Line) -> str:
         return self.elements[line.element].tag
 
-    def _may_be_content(self, line: Line) -> bool:
-        """Furniture is never content, nor are lines of links other than paragraphs and headings."""
-        prose = 2 * line.plain >= len(line.text) or self._tag(line) == "p" or self._tag(line) in HEADINGS
-        return prose and not self.furniture[line.element]
+    def _characters(self, line: Line) -> int:
+        in_prose = self._tag(line) in _SENTENCES or self._tag(line) in _ITEMS and line.plain > line.tags
+        return len(line.text) if in_prose else line.plain
 
-    def _drop_announced_comments(self) -> None:
-        """Rule out a heading such as "3 comments" and the rest of its container, if that is not how the page begins."""
+    def _mark_announced_comments(self) -> None:
+        """A heading such as "3 comments" makes furniture of the rest of its container, unless the page begins so."""
         container, after_text = None, False
         for place, line in enumerate(self.lines):
             if container is not None and not container <= line.element <= self.last_inside[container]:
                 container = None
-            if container is None and after_text and self._tag(line) in HEADINGS and _COMMENTS.fullmatch(line.text):
+            if container is None and after_text and self.headings[place] and _COMMENTS.fullmatch(line.text):
                 container = self.container[line.element]
-            after_text |= self.usable[place] and self._tag(line) not in HEADINGS
-            self.usable[place] &= container is None
+            after_text |= line.plain > 0 and self.furniture[place] < 1 and not self.headings[place]
+            if container is not None:
+                self.furniture[place] = 1
 
     def holder(self, dense: list[Line]) -> int:
         """The article or container with most dense text. Text also counts half for the container around its own."""
@@ -117,11 +140,11 @@ class _Outline:
             inside.append(number == holder or alike or inside[element.parent])
         return np.array([inside[line.element] for line in self.lines])
 
-    def lead_up_to(self, first: int) -> np.ndarray:
+    def lead_up_to(self, first: int, usable: np.ndarray) -> np.ndarray:
         """The headline and the lead paragraphs beside it, if they come just before a text that has no heading."""
-        if not 0 <= self.headline < first or self._tag(self.lines[first]) in HEADINGS:
+        if not 0 <= self.headline < first or self.headings[first]:
             return np.empty(0, int)
-        leading = self.headline + np.flatnonzero(self.usable[self.headline : first])
+        leading = self.headline + np.flatnonzero(usable[self.headline : first])
         return leading if len({self.container[self.lines[place].element] for place in leading}) == 1 else leading[:0]
 
 
@@ -129,21 +152,19 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     """The content lines of one page, joined by line breaks."""
     lines, elements = read_lines(html)
     outline = _Outline(lines, elements)
-    usable = outline.usable
-    ratios = np.array([line.plain / line.tags for line in lines]) * usable
-    if not ratios.any():
+    ratios = outline.characters / outline.tags
+    short = (ratios > 0) & ((outline.tags < MANY_TAGS) | outline.headings & (outline.furniture < 1))
+    if not (short.any() or (ratios >= 1).any()):
         return ""
-    density = smooth(np.log1p(ratios), sigma) * usable
-    # A zero anchors the lower cluster, so that a page that is all content is not split in two.
-    dense = density >= split_point(np.append(density, 0.0))
-    holder = outline.holder(list(compress(lines, dense)))
-    chosen, is_headline = usable & outline.lines_in(holder), np.arange(len(lines)) == outline.headline
+    dense = dense_lines(ratios, outline.tags, sigma)
+    holder, usable = outline.holder(list(compress(lines, dense))), dense | short
+    chosen = usable & outline.lines_in(holder)
     if not outline.article[holder]:
-        # Furniture cuts the lines into regions. Those before the first and after the last dense one are not content.
+        # Sparse lines cut the page into regions. Those before the first and after the last dense one are not content.
         regions = np.cumsum(~usable)
-        content = regions[chosen & (dense | is_headline)]
+        content = regions[chosen & (dense | (np.arange(len(lines)) == outline.headline))]
         chosen &= (regions >= content[0]) & (regions <= content[-1])
-    chosen[outline.lead_up_to(chosen.argmax())] = True
+    chosen[outline.lead_up_to(chosen.argmax(), usable)] = True
     return "\n".join(line.text for line in compress(lines, chosen))
 
 
@@ -152,8 +173,8 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0, keep: Sequence[str]
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
     breaks. ``sigma`` is the width of the smoothing, in lines. Null or empty pages and pages without content give
-    the empty text, and text without markup is one block. Rows are handled one by one without a shuffle, whatever
-    their ids.
+    the empty text, and text without markup is one block. Time is linear in a page, however deep or broken its markup.
+    Rows are handled one by one without a shuffle, whatever their ids.
     """
     return map_texts(
         pages, lambda htmls: [[main_text(html, sigma) for html in htmls.to_pylist()]], "text string", keep, text="html"

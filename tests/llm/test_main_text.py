@@ -1,15 +1,18 @@
 """All pages in this file are made up for the tests."""
 
 import html
+import math
 import re
+import time
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelsift.llm import main_text as extraction
 from reelsift.llm import queries
-from reelsift.llm.main_text import extract_main_text, main_text, smooth, split_point
+from reelsift.llm.main_text import dense_lines, extract_main_text, main_text, smooth, split_point
 from reelsift.session import small_table
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.helpers import expected, prose, tables, with_clashes
@@ -57,6 +60,75 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>").split("\n") == BLOCKS
 
 
+KEPT_INSERTS = {
+    '<h2 class="section-header">Costs</h2>': ["Costs"],
+    '<h2 id="related-work"><a href="#r"><img></a><span><b>Related work</b></span></h2>': ["Related work"],
+    f'<section id="social-impact"><h2>Impact</h2><p>{ASIDE}<p>Yes.</section>': ["Impact", ASIDE, "Yes."],
+    '<p>It closed at <span class="share-price">41.20</span> <i class="ad">euros</i>.': ["It closed at 41.20 euros."],
+    "<ul><li>See <a href=x>the full budget report</a></li></ul>": ["See the full budget report"],
+    "<table>" + "<tr><td><b>a</b></td><td>1</td></tr>" * 9 + "</table>": ["a", "1"] * 9,
+    "<pre>" + '<span class="comment">#</span> ' * 9 + "</pre>": [" ".join("#" * 9)],
+    "<figure><a href=x><picture><source><img></picture></a></figure><p>Ah.</p>": ["Ah."],
+}
+ADVERTS = [
+    '<div class="box"><a href=x><img></a><a href=x><b>Buy</b></a> <span>now</span> <i>at 50% off</i></div>',
+    "<div><div><a href=x><img></a><p>Try it today</p></div></div>",
+    "<div><span>Sponsored</span><script>show()</script><iframe></iframe><img></div>",
+    f'<div class="ad-slot top">{ASIDE}</div>',
+]
+
+
+def with_insert(insert, wrapper="article"):
+    story = STORY.replace("<p>Short", f"{insert}<p>Short")
+    return f"<div>{LINKS}</div><{wrapper}>{story}</{wrapper}><div>{LINKS}</div>"
+
+
+def unnamed(page):
+    """The page without class names, and with plain divisions for all semantic tags."""
+    return re.sub(r"(</?)(article|nav|footer|header|aside|main)\b", r"\1div", re.sub(r' (class|id)=".*?"', "", page))
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_names_never_cost_the_article_its_text_but_tag_heavy_inserts_go(wrapper):
+    for insert, lines in (KEPT_INSERTS | dict.fromkeys(ADVERTS, [])).items():
+        assert main_text(with_insert(insert, wrapper)).split("\n") == BLOCKS[:2] + lines + BLOCKS[2:], insert
+    page = f'{LINKS}<{wrapper} class="post category-social">{STORY.replace("h1", "h2")}</{wrapper}>'
+    assert main_text(page).split("\n") == BLOCKS
+
+
+def test_it_is_the_ratios_that_decide(monkeypatch):
+    monkeypatch.setattr(extraction, "dense_lines", lambda ratios, *rest: dense_lines(np.ones(len(ratios)), *rest))
+    assert all(main_text(with_insert(advert)).split("\n") != BLOCKS for advert in ADVERTS)
+    assert sum(main_text(page).split("\n") != BLOCKS for page in LAYOUTS.values()) >= 5
+
+
+@given(st.lists(st.tuples(st.integers(1, 900), st.integers(1, 40)), min_size=1, max_size=25), st.floats(0.5, 3))
+def test_dense_lines_equal_plain_smoothing_and_trying_every_threshold(lines, sigma):
+    own, densities = [math.log(1 + characters / tags) for characters, tags in lines], []
+    for place, (_, tags) in enumerate(lines):
+        near = [other for other in range(len(lines)) if abs(other - place) <= math.ceil(3 * sigma)]
+        weights = [math.exp(-((other - place) ** 2) / (2 * sigma**2)) for other in near]
+        smoothed = sum(weight * own[other] for weight, other in zip(weights, near)) / sum(weights)
+        densities.append(((tags - 1) * own[place] + smoothed) / tags)
+
+    def scatter(upper):
+        lower = [0] * len(lines) + [density for density, above in zip(densities, upper) if not above]
+        return sum(len(side) * np.var(side) for side in (lower, np.compress(upper, densities)))
+
+    characters, tags = np.array(lines).T
+    least = min(scatter([density >= threshold for density in densities]) for threshold in densities)
+    assert scatter(dense_lines(characters / tags, tags, sigma)) == pytest.approx(least, abs=1e-9)
+
+
+def test_stray_end_tags_under_deep_nesting_take_linear_time():
+    def seconds(depth):
+        began = time.process_time()
+        assert main_text(f"<i><div>{'<b>' * depth}{ASIDE * 200}{'</i>' * depth}") == ASIDE * 200
+        return time.process_time() - began
+
+    assert seconds(32_000) < 24 * seconds(4000)
+
+
 def test_references_inline_tags_and_white_space():
     page = "<p>\n Caf&eacute;\t&amp;amp; <b>b</b>ar&nbsp;&#x1F600; <a href=x>&lt;i&gt;</a><!-- no --> <p>Next"
     assert main_text(page) == "Café &amp; bar 😀 <i>\nNext"
@@ -92,3 +164,5 @@ def test_every_page_gives_exactly_its_article(spark):
         text = "\n".join(filter(None, lines))
         wanted.append((page_id, url, text, len(text)))
     assert_same_rows(tuples(queries.page_texts(spark, tables("sf0.01"))), wanted)
+    pages = expected(tables("sf0.01"), "SELECT html FROM pages")
+    assert np.mean([main_text(unnamed(page)) == row[2] for (page,), row in zip(pages, wanted)]) > 0.97
