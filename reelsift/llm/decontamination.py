@@ -6,8 +6,9 @@ survives one replaced, added or missing word, and a copy is found even if no thr
 One pass over the corpus joins the places of the benchmark's seeds to their items, and Smith-Waterman alignment scores
 the passages around them. Only the texts of such candidates are shuffled, and the benchmark may have any size.
 
-Every seed counts, however common: leaked copies make their own seeds common, so leaving those out would hide exactly
-the items that leaked most often. What is found in a document thus does not depend on the other documents.
+Only rare seeds are looked for, or a stem such as "which of the following" would pair every document that has it with
+every item that does. Rarity is counted in benchmark items, not in the corpus: leaked copies make their own seeds common
+there, which would hide exactly the items that leaked most. So no document's result depends on the others.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,6 +28,8 @@ from reelsift.session import materialize, sql
 SEED_SPANS = (3, 4)
 # A passage is aligned with an item if it holds this many of its seeds, or all that the item has.
 SEEDS_PER_PASSAGE = 2
+# A seed is rare if at most this many items hold it.
+RARE_UP_TO_ITEMS = 8
 _ITEMS_PER_ROW = 256
 
 _ALIGNMENTS = "doc_id bigint, item_id bigint, item_words int, points int, matched_words int, start bigint, end bigint"
@@ -56,12 +59,30 @@ def _seed_places(rows: DataFrame, keep: list[str], wanted: Callable | None = Non
 
 
 def _item_seeds(items: DataFrame) -> DataFrame:
-    """``seed, item, item_words`` and the number of seeds that a passage has ``needed`` to be aligned with the item."""
+    """``seed, item, item_words`` and the number of seeds that a passage has ``needed`` to be aligned with the item.
+
+    An item is sought by its rare seeds, of which one is enough if it has common ones too that may have survived beside
+    it. An item without any is sought by its rarest. Of a family of items that are mostly alike, the one with least of
+    its own also keeps the common seeds, so that a new variant of the family is aligned with one member, not all.
+    """
     return sql(
         f"""
-        SELECT seed, item, max(last_place) OVER (PARTITION BY item) + {min(SEED_SPANS)} AS item_words,
-            least(count(*) OVER (PARTITION BY item), {SEEDS_PER_PASSAGE}) AS needed
-        FROM (SELECT item, seed, max(place) AS last_place FROM $seeds GROUP BY item, seed)
+        WITH held AS (SELECT item, seed, max(place) AS last_place FROM $seeds GROUP BY item, seed),
+        measured AS (
+            SELECT seed, item, holders <= {RARE_UP_TO_ITEMS} AS rare,
+                   max(last_place) OVER own + {min(SEED_SPANS)} AS item_words, count(*) OVER own AS seeds,
+                   avg(int(holders <= {RARE_UP_TO_ITEMS})) OVER own AS rare_share,
+                   row_number() OVER (PARTITION BY item ORDER BY holders, seed) AS rarity
+            FROM held JOIN (SELECT seed, count(*) AS holders FROM held GROUP BY seed) USING (seed)
+            WINDOW own AS (PARTITION BY item)
+        )
+        SELECT seed, item, item_words, if(rare AND rare_share < 1, 1, least(seeds, {SEEDS_PER_PASSAGE})) AS needed
+        FROM measured
+        LEFT JOIN (
+            SELECT seed, min_by(item, struct(rare_share, item)) AS stand_in
+            FROM measured WHERE NOT rare AND rare_share <= 0.5 GROUP BY seed
+        ) USING (seed)
+        WHERE rare OR item = stand_in OR rare_share = 0 AND rarity <= {SEEDS_PER_PASSAGE}
         """,
         seeds=_seed_places(items, ["item"]),
     )
@@ -73,8 +94,8 @@ def _seeded_pairs(docs: DataFrame, items: DataFrame) -> DataFrame:
     return sql(
         """
         SELECT * FROM (
-            SELECT doc_id, item, item_words, needed, sort_array(collect_list(place)) AS places
-            FROM $hits JOIN $seeds USING (seed) GROUP BY doc_id, item, item_words, needed
+            SELECT doc_id, item, item_words, min(needed) AS needed, sort_array(collect_list(place)) AS places
+            FROM $hits JOIN $seeds USING (seed) GROUP BY doc_id, item, item_words
         )
         WHERE array_min(transform(places, (place, number) -> get(places, int(number + needed - 1)) - place))
             <= (needed - 1) * 2 * item_words
@@ -129,7 +150,8 @@ def find_leaks(
     Words are compared without case and punctuation. ``score`` is the best alignment's points as a share of those
     of a perfect copy, and ``start`` and ``end`` locate it in code points. It is a leak if it reaches ``min_score``
     and is worth ``min_words`` unchanged words (or the whole of a shorter item), or if it is worth ``enough_words``
-    unchanged words, however long the item.
+    unchanged words, however long the item. Words that many items share do not make a leak of each of them: a passage
+    that has nothing of an item's own is reported for one of them, and only if they consist mostly of such words.
 
     ``benchmark`` has ``item_id, text``. Items with one text count once, under their smallest id, which may be null.
     Null texts and texts of fewer than three words match nothing, on either side. Null and repeated document ids are
