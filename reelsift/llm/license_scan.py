@@ -102,6 +102,7 @@ class LicenseIndex:
         self.names = [template.license for template in templates]
         self.words = _word_hashes([template.text for template in templates])
         self.required = [set(words.tolist()) for words in _word_hashes([template.required for template in templates])]
+        self.proper_names = _word_hashes([template.name for template in templates])
         self.postings, self.needed = defaultdict(list), []
         for number, words in enumerate(self.words):
             grams, _ = ngrams(words, np.array([0, len(words)]), GRAM_WORDS)
@@ -115,6 +116,10 @@ class LicenseIndex:
         self.present = np.zeros(1 << 20, bool)
         self.present[[fingerprint >> 44 for fingerprint in self.postings]] = True
 
+    def names_it(self, number: int, words: np.ndarray) -> bool:
+        """Whether aligned words hold the required words of a template, and its name unbroken."""
+        return self.required[number].issubset(words.tolist()) and self.proper_names[number].tobytes() in words.tobytes()
+
     def _in_band(self, number: int, text: np.ndarray, low: int, high: int, min_coverage: float) -> Iterator[_Match]:
         """The copies of a template that start between two places: the best one, then those on either side of it."""
         template, required = self.words[number], self.required[number]
@@ -127,14 +132,14 @@ class LicenseIndex:
             score, matched, start, stop = align(template, passage, (low - origin, high - origin))
             if matched >= min_coverage * len(template):
                 stretches += [(origin, origin + start), (origin + stop, end)]
-                if required.issubset(passage[start:stop].tolist()):
+                if self.names_it(number, passage[start:stop]):
                     merit = score - (len(template) - matched)
                     words = origin + np.arange(start, stop)
                     yield _Match(origin + start, origin + stop, number, matched / len(template), merit, words)
 
     def _across_bands(self, number: int, text: np.ndarray, hits: np.ndarray, min_coverage: float) -> Iterator[_Match]:
         """The copies of a template that leave their band, each aligned as a whole with its long gaps closed up."""
-        template, required = self.words[number], self.required[number]
+        template = self.words[number]
         for chain in _chains(hits):
             places, template_places = chain.T
             diagonals = places - template_places
@@ -146,7 +151,7 @@ class LicenseIndex:
             wording = _without_gaps(template_places, jumps, 0, len(template))
             score, matched, start, stop = align(template[wording], text[words])
             words = words[start:stop]
-            if matched >= min_coverage * len(template) and required.issubset(text[words].tolist()):
+            if matched >= min_coverage * len(template) and self.names_it(number, text[words]):
                 # Rivals within one band pay for gaps of up to twice ``BAND_WORDS``, so this match must pay as much.
                 cut = np.concatenate([np.diff(words), np.diff(wording)]) - 1
                 merit = score - EDIT * int(np.minimum(cut, BAND_WORDS).sum()) - (len(template) - matched)

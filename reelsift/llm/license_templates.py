@@ -1,15 +1,23 @@
 """The license texts and notices that are looked for by default."""
 
+import itertools
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a license. A match must hold all words of ``required``, which tell it from similar licenses."""
+    """A wording of a license.
+
+    A match must hold all words of ``required``, which tell it from similar licenses, and those of ``name`` in a row,
+    since one more word inside a name, such as "Lesser", makes it another license.
+    """
 
     license: str
     text: str
     required: str = ""
+    name: str = ""
+
 
+_LESSER = ("GNU Lesser", "GNU Library", "Lesser GNU")
 
 # SPDX identifiers, and the names that short notices use for them.
 _NAMES = {
@@ -21,8 +29,10 @@ _NAMES = {
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
     "GPL-2.0": ("the GNU General Public License, version 2", "the GPLv2"),
     "GPL-3.0": ("the GNU General Public License, version 3", "the GPLv3"),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
+    **{
+        spdx: tuple(f"the {kind} General Public License, version {version}" for kind in _LESSER)
+        for spdx, version in [("LGPL-2.0", "2"), ("LGPL-2.1", "2.1"), ("LGPL-3.0", "3")]
+    },
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
     "CC0-1.0": ("CC0 1.0",),
     "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
@@ -74,13 +84,15 @@ purpose, commercial or non-commercial, and by any means."""
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public
 License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
 version."""
-_GNU_VARIANTS = {
-    "GPL-2.0": ("General", "2"),
-    "GPL-3.0": ("General", "3"),
-    "LGPL-2.1": ("Lesser General", "2.1"),
-    "LGPL-3.0": ("Lesser General", "3"),
-    "AGPL-3.0": ("Affero General", "3"),
-}
+_GNU_VARIANTS = (
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.0", "Lesser General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+)
 
 # What follows those paragraphs in the whole texts of the short licenses.
 _MIT_REST = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
@@ -115,6 +127,12 @@ def _distinctive(name: str) -> str:
     return " ".join(word for word in name.split() if word.lower() not in _OPTIONAL_WORDS)
 
 
+def _proper_name(name: str) -> str:
+    """The first run of distinctive words: "GNU General Public" of "the GNU General Public License, version 2"."""
+    runs = itertools.groupby(name.split(), lambda word: word.lower() not in _OPTIONAL_WORDS)
+    return next(" ".join(run) for distinctive, run in runs if distinctive)
+
+
 TEMPLATES = (
     Template("MIT", _MIT),
     Template("Apache-2.0", _APACHE, "Apache"),
@@ -130,10 +148,10 @@ TEMPLATES = (
     Template("ISC", f"{_ISC} {_ISC_REST}", "notice"),
     Template("Unlicense", f"{_UNLICENSE} {_UNLICENSE_REST}"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "All rights reserved"),
-    *(Template(spdx, _GNU.format(*variant), " ".join(variant)) for spdx, variant in _GNU_VARIANTS.items()),
+    *(Template(spdx, _GNU.format(kind, version), version, f"GNU {kind}") for spdx, kind, version in _GNU_VARIANTS),
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}", f"SPDX {spdx}") for spdx in _NAMES),
     *(
-        Template(spdx, notice.format(name), _distinctive(name))
+        Template(spdx, notice.format(name), _distinctive(name), _proper_name(name))
         for spdx, names in _NAMES.items()
         for name in names
         for notice in _NOTICES

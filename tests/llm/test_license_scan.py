@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -6,9 +7,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from reelsift.llm import queries
+from reelsift.llm.alignment import align
 from reelsift.llm.batches import as_texts
 from reelsift.llm.license_scan import LicenseIndex, find_licenses, winnow
 from reelsift.llm.license_templates import TEMPLATES, Template
+from reelsift.llm.words import split_on_punctuation
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.helpers import documents, expected, prose, tables
 
@@ -113,6 +116,42 @@ def test_closing_up_a_gap_does_not_favour_another_version_of_a_license():
     assert [match[0] for match in scan(notice)[0]] == ["GPL-2.0"]
 
 
+@pytest.mark.parametrize(
+    ("name", "wanted"),
+    [
+        ("GNU Lesser General Public License, version 2", ["LGPL-2.0"]),
+        ("GNU Library General Public License, version 2", ["LGPL-2.0"]),
+        ("GNU Lesser General Public License (LGPL), version 2.1", ["LGPL-2.1"]),
+        ("GNU General Public License (GPL), version 2", ["GPL-2.0"]),
+        ("GNU Affero General Public License, version 2", []),
+    ],
+)
+def test_a_word_inside_a_name_makes_it_another_license(name, wanted):
+    assert [match[0] for match in scan(f"Licensed under the {name}.")[0]] == wanted
+
+
+def test_fingerprints_miss_hardly_any_copy_that_aligning_every_template_would_find():
+    chance, index = random.Random(0), LicenseIndex(TEMPLATES)
+
+    def edited(template):
+        options = ([[word], [], ["other"], [word, "other"]] for word in template.text.split())
+        return " ".join(new for each in options for new in chance.choices(each, [17, 1, 1, 1])[0])
+
+    def by_brute_force(text):
+        words, licenses = split_on_punctuation(as_texts([text])).hashes("utf8_lower"), set()
+        for number, template in enumerate(index.words):
+            if index.names_it(number, words):
+                _, matched, start, stop = align(template, words)
+                if matched >= 0.7 * len(template) and index.names_it(number, words[start:stop]):
+                    licenses.add(index.names[number])
+        return licenses
+
+    texts = [f"{prose(20, 1)} {edited(template)} {prose(20, 2)}" for template in TEMPLATES + TEMPLATES[:20] * 4]
+    wanted, found = list(map(by_brute_force, texts)), [{match[0] for match in matches} for matches in scan(*texts)]
+    assert all(names <= possible for names, possible in zip(found, wanted))
+    assert sum(map(bool, found)) >= 0.97 * sum(map(bool, wanted)) > 120
+
+
 def test_templates_can_be_replaced(spark):
     docs = documents(spark, [(1, "Use it as you like, friend")])
     own = find_licenses(docs, [Template("Own", "use it as you like")])
