@@ -64,12 +64,13 @@ class LanguageModel(NamedTuple):
 def _sample(docs: DataFrame, rows: int, seed: int) -> pa.Table:
     """An excerpt each of at most ``rows`` documents, with about equally many per language as far as there are any."""
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
+    drawn = excerpt(WINDOW_BYTES, seed)
+    from_first_letter = rf"regexp_extract(text, r'(?s)\p{{L}}.{{0,{WINDOW_BYTES - 1}}}', 0)"
     return (
         labelled.join(join_side(labelled.groupBy("lang").count()), "lang")
         .withColumn("turn", F.expr(f"pmod(xxhash64({seed}, doc_id), count)"))
-        .where(f"turn < {rows}")
-        .selectExpr("turn", "lang", f"{excerpt(WINDOW_BYTES, seed)} AS text")
-        .where(F.col("text").rlike(r"\p{L}"))
+        .where(rf"turn < {rows} AND text RLIKE r'\p{{L}}'")
+        .selectExpr("turn", "lang", rf"if({drawn} RLIKE r'\p{{L}}', {drawn}, {from_first_letter}) AS text")
         .orderBy("turn", "lang", "text")
         .limit(rows)
         .toArrow()

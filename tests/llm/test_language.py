@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from reelsift.llm import language, queries
+from reelsift.llm.batches import as_texts
 from reelsift.llm.gru import PAD, Network
 from reelsift.session import small_table
 from tests.helpers import tuples
@@ -56,6 +57,43 @@ def test_odd_rows_are_judged_on_their_whole_text(spark):
     assert found[0][2] == 0 and 0.8 < found[3][2] < 0.92
 
 
+def test_a_text_whose_only_word_comes_last_still_teaches_its_language(spark):
+    rows = [(1, "1234 " * 2000 + "hello", "en"), (2, "5678 " * 2000 + "γειά", "gr")]
+    labelled = small_table(spark, LABELLED, rows)
+    model = language.fit_languages(labelled, steps=30)
+    assert model.identify(as_texts(["hello", "γειά"]))[0].tolist() == model.languages == ["en", "gr"]
+    assert {row.lang_pred for row in language.identify_languages(labelled, model).collect()} <= {"en", "gr"}
+
+
+def test_pooling_equals_a_plain_network_that_takes_one_byte_at_a_time():
+    network = Network.initial(3, 4, np.random.default_rng(2))
+
+    def votes(side, window):
+        state = np.zeros(3)
+        for byte in window:
+            driven, fed_back = network.inputs[side][:, byte], state @ network.recurrent[side]
+            update, reset = 1 / (1 + np.exp(-2 * (driven[:2] + fed_back[:2])))
+            state = (1 - update) * state + update * np.tanh(driven[2] + reset * fed_back[2])
+            yield network.outputs[side] @ state
+
+    def pooled(text):
+        data, odds = text.lower().encode(), []
+        for start in range(0, len(data), language.WINDOW_BYTES):
+            window = data[start : start + language.WINDOW_BYTES]
+            odds += list(np.exp(np.add(list(votes(0, window)), list(votes(1, window[::-1]))[::-1])))
+        return np.mean([each / each.sum() for each in odds], axis=0)
+
+    texts = ["A", prose(60, 1), "x" * language.WINDOW_BYTES, prose(30, 2).translate(TO_GREEK)]
+    found = language.LanguageModel(list("abcd"), network).pool(as_texts(texts))
+    np.testing.assert_allclose(found, list(map(pooled, texts)), atol=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language():
+    network = Network.initial(3, 2, np.random.default_rng(0))
+    network.outputs[:] = 0
+    assert list(zip(*language.LanguageModel(["de", "en"], network).identify(as_texts(["text"])))) == [("de", 0.5)]
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     model = language.fit_languages(small_table(spark, LABELLED, []))
     assert tuples(language.identify_languages(documents(spark, [(1, "text")]), model)) == [(1, "und", 0.0)]
