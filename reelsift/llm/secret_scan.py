@@ -26,7 +26,8 @@ PATTERNS = (
 TAGGED = "tagged"
 
 EXCERPT_CHARACTERS = 160
-EXAMPLE_CHARACTERS = 2000
+# Longer examples are cut into windows of this length that overlap by half, so that one of them has each secret whole.
+WINDOW_CHARACTERS = 2000
 
 
 def pattern_spans(texts: pa.LargeStringArray) -> list[list[tuple[str, int, int]]]:
@@ -83,14 +84,23 @@ def planted_examples(docs: DataFrame, rows: int = 4000, seed: int = 0) -> DataFr
     return excerpts.repartition(1).mapInArrow(make, schema)
 
 
+def _windows(examples: DataFrame) -> DataFrame:
+    step = WINDOW_CHARACTERS // 2
+    inside = f"filter(spans, s -> s.end > origin AND s.start < origin + {WINDOW_CHARACTERS})"
+    origins = f"explode(sequence(0, greatest(length(text) - {step} - 1, 0), {step})) AS origin"
+    return examples.where("text IS NOT NULL").selectExpr("text", "spans", origins).selectExpr(
+        f"substring(text, origin + 1, {WINDOW_CHARACTERS}) AS text",
+        f"transform({inside}, s -> struct(s.start - origin AS start, s.end - origin AS end)) AS spans",
+    )
+
+
 def fit_secret_tagger(examples: DataFrame, sample_rows: int = 4000, steps: int = 400, seed: int = 0) -> crf.ChainModel:
-    """Train on at most ``sample_rows`` rows of ``text`` and ``spans``, a list of ``start, end`` in code points.
+    """Train on rows of ``text`` and ``spans``, a list of ``start, end`` in code points.
 
-    Examples are snippets: null texts and those of over ``EXAMPLE_CHARACTERS`` are not sampled. A null list means no
-    secrets. Without examples, the model tags nothing.
+    Examples may have any length; at most ``sample_rows`` of their windows are drawn. Null texts are left out, and a
+    null list means no secrets. Without examples, the model tags nothing.
     """
-    usable = examples.where(f"length(text) <= {EXAMPLE_CHARACTERS}").select("text", "spans")
-    sample = usable.orderBy(F.xxhash64(F.lit(seed), "text")).limit(sample_rows).toArrow()
+    sample = _windows(examples).orderBy(F.xxhash64(F.lit(seed), "text")).limit(sample_rows).toArrow()
     texts = as_texts(sample["text"])
     tokens = split_tokens(texts)
     numbers = np.arange(len(tokens.codes))

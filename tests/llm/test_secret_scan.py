@@ -11,9 +11,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from reelsift.llm import crf, queries, secret_scan
+from reelsift.llm import crf, queries, secret_features, secret_scan
 from reelsift.llm.batches import as_texts, bounds_of
 from reelsift.llm.secret_examples import plant
+from reelsift.session import small_table
 from tests.helpers import tuples
 from tests.llm.helpers import documents, expected, prose, tables
 
@@ -120,6 +121,61 @@ def test_the_tagger_adds_to_the_patterns_and_odd_rows_are_scanned_whole(spark, m
     assert {text: [(kind, text[start:end]) for kind, start, end in spans] for text, spans in rows} == cases
 
 
+def test_whole_labelled_files_train_the_tagger(spark):
+    def labelled_file(seed):
+        text, spans = "", []
+        while len(text) < 10_000:
+            value = "".join(random.Random(seed + len(text)).choices(string.ascii_letters + string.digits, k=24))
+            text += f"{prose(40, seed + len(text))} vault_key = {value} "
+            spans.append((len(text) - 25, len(text) - 1))
+        return text, spans
+
+    schema = "text string, spans array<struct<start: bigint, end: bigint>>"
+    examples = small_table(spark, schema, [labelled_file(0), ("", None), (None, None)])
+    windows = secret_scan._windows(examples).where("spans IS NOT NULL").collect()
+    whole = {text[start:end] for text, spans in windows for start, end in spans if 0 <= start < end <= len(text)}
+    assert whole == {labelled_file(0)[0][start:end] for start, end in labelled_file(0)[1]}
+    text, spans = labelled_file(10**6)
+    found = {span[1:] for span in secret_scan.tagged_spans(as_texts([text]), secret_scan.fit_secret_tagger(examples))}
+    assert found == set(spans)
+
+
+def plain_features(text):
+    """For each token, what each feature template looks at, worked out one token at a time."""
+    matches = list(re.finditer(rb"[A-Za-z0-9_+/\-\x80-\xff]+|([^\s\0])\1*", text.encode()))
+    shapes, looks, roles = [], [], []
+    for token in (match[0] for match in matches):
+        kinds = [b"[a-z]", b"[A-Z]", b"[0-9]", b"[_+/-]", b"[^0-9a-fA-F-]", b"[^A-Za-z0-9_+/-]"]
+        small, capital, digit, _, _, other = flags = [bool(re.search(kind, token)) for kind in kinds]
+        runs = len(re.findall(b"[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+", token))
+        tests = {
+            "mark": token[0] < 128 and not (small or capital or digit),
+            "prefixed": re.search(secret_features._KEY_PREFIX, token.decode()),
+            "random": len(token) >= 12 and runs - 1 >= 0.34 * len(token) and (small or capital) and not other,
+            "mixed": (small or capital) and digit,
+            "number": digit,
+        }
+        shapes.append((*flags, sum(len(token) >= step for step in secret_features._LENGTH_STEPS)))
+        looks.append(next((look for look, passed in tests.items() if passed), "plain"))
+        cues = [cue for cue in secret_features._CUES if re.search(cue, token.decode(), re.IGNORECASE)]
+        roles.append(cues[-1] if cues else token[:1] if chr(token[0]) in secret_features._MARKS else looks[-1])
+    assignments = sum(match[0][:1] in b"=:" for match in matches)
+    kind = 12 * assignments > len(matches), 12 * looks.count("random") > len(matches), "PRIVATE KEY-----" in text
+    starts, ends, role_at = {m.start() for m in matches}, {m.end() for m in matches}, dict(enumerate(roles)).get
+    for place, match in enumerate(matches):
+        touching = roles[place], match.start() in ends, match.end() in starts
+        near = [(looks[place], role_at(place + step)) for step in secret_features._NEIGHBOURS]
+        yield shapes[place], touching, (role_at(place - 1), role_at(place + 1)), *near, (looks[place], kind)
+
+
+def test_tokens_share_a_feature_exactly_if_they_look_alike_to_a_plain_reader():
+    texts = ["", *(plant(prose(12, seed), seed)[0] for seed in range(400))]
+    features = secret_features.token_features(as_texts(texts), secret_features.split_tokens(as_texts(texts)))
+    plain = zip(*(token for text in texts for token in plain_features(text)))
+    for numbers, descriptions in zip(features.tolist(), plain, strict=True):
+        assert len(set(zip(numbers, descriptions, strict=True))) == len(set(numbers)) == len(set(descriptions)) > 1
+
+
 def test_only_ascii_letters_match_in_either_case():
     assert secret_scan.pattern_spans(as_texts(["toKen=abcdefgh ſecret=abcdefgh"])) == [[]]
 
