@@ -11,7 +11,8 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelsift.llm.batches import arrow_rows
 from reelsift.session import materialize, sql, task_count
@@ -21,7 +22,7 @@ BLOCKS_PER_TASK = 8
 # The prefix scan runs within stretches of this many blocks, then over the stretches of a file.
 STRETCH_BLOCKS = 4096
 # The file systems on which PyArrow can read a block from the middle of a file.
-SEEKABLE_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs")
+SEEKABLE_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs", "abfs", "abfss")
 
 _SEPARATORS = "path string, block bigint, file_tokens bigint, places array<bigint>"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -33,13 +34,24 @@ def _read_range(path: str, start: int, length: int) -> bytes:
         return file.read_at(length, start)
 
 
+def _behind_mounts(spark: SparkSession, path: str) -> Column:
+    """Where each file below ``path`` really lies, if that is a mount point such as those of ``viewfs``."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    while not files.exists(given):
+        given = given.getParent()
+    shown, real = files.makeQualified(given).toString(), files.resolvePath(given).toString()
+    moved = F.concat(F.lit(real), F.substr("path", F.lit(len(shown) + 1)))
+    return F.when(F.col("path").startswith(shown), moved).otherwise(F.col("path"))
+
+
 def _blocks(spark: SparkSession, path: str, id_bytes: int, block_tokens: int) -> DataFrame:
-    """``path, block, file_tokens`` of every block, with its ``data`` if only Spark can read the files."""
+    """``path, block, file_tokens`` of every block, and its file's real ``source``, or else its ``data``."""
     files = spark.read.format("binaryFile").load(path).selectExpr("*", f"length DIV {id_bytes} AS file_tokens")
-    blocks = files.where("file_tokens > 0").selectExpr(
-        "path", f"explode(sequence(0, (file_tokens - 1) DIV {block_tokens})) AS block", "file_tokens", "content"
-    )
-    count, seekable = blocks.selectExpr("count(*)", f"every(split_part(path, ':', 1) IN {SEEKABLE_SCHEMES})").first()
+    number = F.expr(f"explode(sequence(0, (file_tokens - 1) DIV {block_tokens})) AS block")
+    source = _behind_mounts(spark, path).alias("source")
+    blocks = files.where("file_tokens > 0").select("path", number, "file_tokens", source, "content")
+    count, seekable = blocks.selectExpr("count(*)", f"every(split_part(source, ':', 1) IN {SEEKABLE_SCHEMES})").first()
     if not seekable:
         size = block_tokens * id_bytes
         return blocks.selectExpr("* EXCEPT (content)", f"substring(content, int(1 + block * {size}), {size}) AS data")
@@ -52,8 +64,8 @@ def _find_separators(blocks: DataFrame, separator: int, id_type: np.dtype, block
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, block, file_tokens, given in zip(*(column.to_pylist() for column in batch.columns)):
-                data = given or _read_range(path, block * size, size)
+            for path, block, file_tokens, source, given in zip(*(column.to_pylist() for column in batch.columns)):
+                data = given or _read_range(source, block * size, size)
                 ids = np.frombuffer(data, id_type, len(data) // id_type.itemsize)
                 places = np.flatnonzero(ids == separator) + block * block_tokens
                 yield rows_of([[path], [block], [file_tokens], [places]])
@@ -71,7 +83,8 @@ def count_tokens(
     document that is not ``terminated``; bytes that do not fill a last id are ignored. Empty files and folders give
     no rows. ``id_type`` is a NumPy type.
 
-    On ``SEEKABLE_SCHEMES`` files may have any size. Elsewhere Spark reads each file whole, which it does up to 2 GB.
+    On ``SEEKABLE_SCHEMES``, and on mounts of them, files may have any size. Elsewhere Spark reads each file whole,
+    which it does up to 2 GB.
     """
     kind = np.dtype(id_type)
     found = _find_separators(_blocks(spark, path, kind.itemsize, block_tokens), separator, kind, block_tokens)

@@ -23,6 +23,8 @@ FILES = {
 def test_documents_are_stitched_across_blocks(spark, tmp_path, monkeypatch, settings, id_type, block_tokens, mount):
     settings({"fs.viewfs.mounttable.only-spark.link./tokens": tmp_path.as_uri()})
     monkeypatch.setattr(token_counts, "STRETCH_BLOCKS", 3)
+    if mount:
+        monkeypatch.setattr(token_counts, "SEEKABLE_SCHEMES", ("hdfs", "s3"))
     wanted = []
     for name, (lengths, rest) in FILES.items():
         ids = []
@@ -37,5 +39,16 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, monkeypatch, sett
     assert_same_rows(tuples(found.selectExpr("substring_index(path, '/', -1)", "* EXCEPT (path)")), wanted)
 
 
+@pytest.mark.parametrize("name", ["", "/one.bin", "/*.bin"])
+def test_one_file_behind_a_mount_is_read_by_several_tasks(spark, tmp_path, settings, name):
+    settings({f"fs.viewfs.mounttable.m{len(name)}.link./tokens": tmp_path.as_uri()})
+    (tmp_path / "one.bin").write_bytes(np.array([7, 8, SEPARATOR] * 200, "<u2").tobytes())
+    path = f"viewfs://m{len(name)}/tokens{name}"
+    blocks = token_counts._blocks(spark, path, 2, 10).selectExpr("spark_partition_id()", "data")
+    tasks, data = map(set, zip(*tuples(blocks)))
+    assert len(tasks) > 1 and data == {None}
+    assert tuples(token_counts.count_tokens(spark, path, SEPARATOR, block_tokens=10).select("n_tokens")) == [(2,)] * 200
+
+
 def test_an_empty_folder_gives_no_rows(spark, tmp_path):
     assert token_counts.count_tokens(spark, str(tmp_path), SEPARATOR).collect() == []
