@@ -2,7 +2,7 @@
 
 A shingle that only one document holds adds to the size of its set but to no intersection, and most shingles are
 of that kind. To find them, documents are dealt into blocks. Each block counts its shingles and sends the counts,
-packed as arrays, to the buckets that add them up; a bucket answers only for shingles with a total above one.
+packed as arrays and by ``relay``, to the buckets that add them up; a bucket answers only for totals above one.
 A shingle that a third of the corpus holds thus costs one entry per block.
 
 Counting uses a 32-bit fingerprint within a bucket. A collision can only raise a count, which costs a little work
@@ -18,14 +18,13 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from reelsift.llm.batches import arrow_rows, as_blobs, bounds_of, row_sums, text_bytes, text_slices
+from reelsift.llm.relay import dealt, opened, relay
 from reelsift.llm.words import ngrams, split_on_spaces
 from reelsift.operators.arrays import to_values
 from reelsift.session import task_count
 
 BLOCK_BYTES = 8 << 20
 _ROW_BYTES = 64
-# Beyond this many blocks, a task takes several in turn.
-MOST_TASKS = 100_000
 
 _COUNTS = "block int, bucket int, fingerprints binary, counts binary"
 _SETS = "doc_id bigint, size bigint, shared binary, twin_key binary, anchor bigint, lowest_count bigint, rarest bigint"
@@ -123,14 +122,11 @@ def shared_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
         return pa.Table.from_batches([count_rows(_count_block(block, width, blocks))])
 
     def total(bucket: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([count_rows(_total_bucket(bucket))])
+        return pa.Table.from_batches([count_rows(_total_bucket(opened(bucket)))])
 
     def reduce(block: pa.Table, totals: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(map(set_rows, _reduce_block(block, totals, width, blocks, threshold)))
+        return pa.Table.from_batches(map(set_rows, _reduce_block(block, opened(totals), width, blocks, threshold)))
 
-    def dealt(rows: DataFrame, number: str):
-        return rows.repartitionById(min(blocks, MOST_TASKS), number).groupBy(number)
-
-    texts = dealt(docs.selectExpr("doc_id", "text", f"int(pmod(xxhash64(doc_id), {blocks})) AS block"), "block")
-    totals = dealt(texts.applyInArrow(count, _COUNTS), "bucket").applyInArrow(total, _COUNTS)
-    return texts.cogroup(dealt(totals, "block")).applyInArrow(reduce, _SETS)
+    texts = dealt(docs.selectExpr("doc_id", "text", f"int(pmod(xxhash64(doc_id), {blocks})) AS block"), "block", blocks)
+    buckets = relay(texts, count, _COUNTS, "block", "bucket", blocks)
+    return texts.cogroup(relay(buckets, total, _COUNTS, "bucket", "block", blocks)).applyInArrow(reduce, _SETS)

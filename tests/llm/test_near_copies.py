@@ -10,10 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelsift.llm import near_copies, queries, queries_sql, set_relations, shingles
+from reelsift.llm import near_copies, queries, queries_sql, relay, set_relations, shingles
 from reelsift.llm.batches import bounds_of
 from reelsift.llm.components import connected_components
 from reelsift.llm.near_copies import find_near_copies
+from reelsift.llm.relay import opened
 from reelsift.session import small_table
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.helpers import documents, expected, prose, tables, words
@@ -55,7 +56,8 @@ def test_the_corpus_matches_its_sql(spark):
 @pytest.mark.parametrize(("percent", "width", "count_links"), [(75, 5, True), (75, 5, False), (90, 2, True)])
 def test_no_link_is_lost_when_blocks_groups_and_lists_are_split(spark, monkeypatch, percent, width, count_links):
     monkeypatch.setattr(near_copies, "CROWDED_GROUPS", 2)
-    monkeypatch.setattr(shingles, "MOST_TASKS", 5)
+    monkeypatch.setattr(relay, "MOST_TASKS", 5)
+    monkeypatch.setattr(relay, "FAN_OUT", 3)
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 15_000)
     monkeypatch.setattr(near_copies, "GROUP_SETS", 6)
     monkeypatch.setattr(near_copies, "TILE_SIDE", 3)
@@ -109,6 +111,28 @@ def test_a_group_of_a_hundred_families_is_joined_in_linear_work(one_large_group,
     assert link_rows[0].count() <= 3 * 3000 and compared[0].count() < 5 * 100
 
 
+def test_every_block_reaches_every_bucket_in_parcels_that_grow_with_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(relay, "MOST_TASKS", 4)
+    monkeypatch.setattr(relay, "FAN_OUT", 20)
+    hops, deal, parcels = [], relay.dealt, []
+    monkeypatch.setattr(relay, "dealt", lambda rows, *rest: hops.append(rows) or deal(rows, *rest))
+    for nodes in (45, 90):
+
+        def to_all(own, nodes=nodes):
+            return pa.table({"a": np.repeat(own["id"].to_numpy(), nodes), "b": np.arange(nodes, dtype=np.int32)})
+
+        def listed(key: tuple[pa.Scalar], arrived: pa.Table) -> pa.Table:
+            rows = opened(arrived)
+            return rows.append_column("node", pa.repeat(key[0], len(rows)))
+
+        senders = deal(spark.range(nodes).selectExpr("int(id) AS id"), "id", nodes)
+        arrivals = relay.relay(senders, to_all, "a int, b int", "a", "b", nodes)
+        found = tuples(arrivals.applyInArrow(listed, "a int, b int, node int"))
+        assert sorted(found) == [(a, b, b) for a in range(nodes) for b in range(nodes)]
+        parcels.append(hops.pop().count() + hops.pop().count())
+    assert parcels[1] < 2.3 * parcels[0] and parcels[1] <= 2 * 20 * 90
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_near_copies(documents(spark, [])).collect() == []
 
