@@ -20,28 +20,37 @@ LEAST_COMMON_RATERS = 2
 HEAVY_FROM = 500
 MOST_BITS = 1024
 
+_MOVIE = "struct(movie_id, raters, bits)"
 _BEST_FIRST = "floor(similarity * 1e6 + 0.5) DESC, related_id"
 
 
-def _scored(pairs: DataFrame, movies: DataFrame, words: int) -> DataFrame:
-    """Pairs ``a, b`` with their ``ordinary`` common raters, as candidates. Bitmaps have this many words."""
-    common = " + ".join(["ordinary", *(f"bit_count(x.bits[{word}] & y.bits[{word}])" for word in range(words))])
-    return sql(
-        f"""
-        SELECT a AS movie_id, b AS related_id, {common} AS common_raters,
-               common_raters / sqrt(double(x.raters) * y.raters) AS similarity
-        FROM $pairs JOIN $movies x ON a = x.movie_id JOIN $movies y ON b = y.movie_id
-        """,
-        pairs=pairs,
-        movies=movies,
-    ).where(f"common_raters >= {LEAST_COMMON_RATERS}")
+def _scored(pairs: DataFrame, words: int, ordinary: str) -> DataFrame:
+    """Pairs of movies ``a`` and ``b``, with bitmaps of this many words and their ``ordinary`` common raters."""
+    common = " + ".join([ordinary, *(f"bit_count(a.bits[{word}] & b.bits[{word}])" for word in range(words))])
+    scored = pairs.selectExpr(
+        "*",
+        "a.movie_id",
+        "b.movie_id AS related_id",
+        f"{common} AS common_raters",
+        "common_raters / sqrt(double(a.raters) * b.raters) AS similarity",
+    )
+    return scored.drop("a", "b").where(f"common_raters >= {LEAST_COMMON_RATERS}")
 
 
 def _through_ordinary_users(ratings: DataFrame, movies: DataFrame, words: int) -> DataFrame:
     lists = materialize(ratings.join(movies, "movie_id", "left_semi"))
-    first, second = (lists.selectExpr("user_id", f"movie_id AS {name}") for name in "ab")
-    pairs = tiled_join(first, second, "user_id", "a", "b").where("a < b")
-    return _scored(pairs.groupBy("a", "b").agg(F.count("*").alias("ordinary")), movies, words).selectExpr(
+    first, second = (lists.selectExpr("user_id", f"movie_id AS {name}") for name in "xy")
+    pairs = sql(
+        f"""
+        SELECT a, b, ordinary
+        FROM (SELECT x, y, count(*) AS ordinary FROM $pairs WHERE x < y GROUP BY x, y)
+        JOIN (SELECT movie_id AS x, {_MOVIE} AS a FROM $movies) USING (x)
+        JOIN (SELECT movie_id AS y, {_MOVIE} AS b FROM $movies) USING (y)
+        """,
+        pairs=tiled_join(first, second, "user_id", "x", "y"),
+        movies=movies,
+    )
+    return _scored(pairs, words, "ordinary").selectExpr(
         "stack(2, movie_id, related_id, related_id, movie_id) AS (movie_id, related_id)", "common_raters", "similarity"
     )
 
@@ -49,20 +58,21 @@ def _through_ordinary_users(ratings: DataFrame, movies: DataFrame, words: int) -
 def _through_heavy_users(ratings: DataFrame, movies: DataFrame, words: int, k: int) -> DataFrame:
     """Each movie's ``k`` best others if only heavy users counted as common raters.
 
-    Such a pair has two of them, so neither movie needs the list of the heaviest among its own raters.
+    Such a pair has two of them, so neither movie needs the list of the heaviest among its own raters. The bitmaps
+    score a pair where it is made, so only the best few of each tile are ever shuffled.
     """
-    lighter = ratings.join(movies, "movie_id").where("bit > first_bit").select("user_id", "movie_id")
     leaders = top_n_per_group(movies.where("first_bit IS NOT NULL"), "bits, raters", "movie_id", k + 1)
-    lists = materialize(lighter.join(leaders.select("movie_id", "rank"), "movie_id"))
-    asking, offered = lists.where("rank = 1").toDF("a", "user_id", "a_rank"), lists.toDF("b", "user_id", "b_rank")
-    pairs = tiled_join(asking, offered, "user_id", "a", "b").selectExpr("a", "b", "0L AS ordinary").distinct()
+    lists = materialize(ratings.join(leaders, "movie_id").where("bit > first_bit"))
+    asking = lists.where("rank = 1").selectExpr("user_id", f"{_MOVIE} AS a")
+    pairs = tiled_join(asking, lists.selectExpr("user_id", f"{_MOVIE} AS b"), "user_id", "a.movie_id", "b.movie_id")
+    per_list = top_n_per_group(_scored(pairs, words, "0L"), "user_id, movie_id", _BEST_FIRST, k + 1)
     return sql(
         """
         SELECT m.movie_id, related_id, common_raters, similarity
         FROM $movies m JOIN (SELECT * FROM $best JOIN $movies USING (movie_id)) USING (bits, raters)
         WHERE m.movie_id != related_id
         """,
-        best=top_n_per_group(_scored(pairs, movies, words), "movie_id", _BEST_FIRST, k + 1),
+        best=top_n_per_group(per_list.drop("user_id", "rank").distinct(), "movie_id", _BEST_FIRST, k + 1),
         movies=movies,
     )
 

@@ -5,7 +5,7 @@ import pytest
 
 from reelsift import session
 from reelsift.jobs import recommending
-from reelsift.operators import audiences, predictions
+from reelsift.operators import audiences, predictions, tiles
 from reelsift.operators.unseen import popular_unseen
 from reelsift.plans import datasets, loading_sql, recommend, recommend_sql, streams_sql, taste_sql
 from reelsift.session import materialize
@@ -177,7 +177,8 @@ def test_a_user_who_rated_thousands_of_hits_still_gets_the_next_ones(spark):
     assert_same_rows(tuples(found), [(user, *place, 2) for user in wanted for place in enumerate(wanted[user], 1)])
 
 
-def test_exact_lists_and_sums_from_trained_factors_take_a_minority_of_the_products(spark, large_dir, query_store):
+def test_exact_lists_and_sums_take_a_minority_of_the_products(spark, large_dir, query_store, monkeypatch):
+    monkeypatch.setattr(tiles, "parallelism", lambda _: 8)
     rows = tuples(recommend.recommend_unseen_movies(spark, large_dir))
     user_ids, users, movie_ids, movies = stored_factors(query_store)
     some = user_ids[::10]
