@@ -28,7 +28,8 @@ SCHEMAS = {
     "spellings": "key bigint, term string",
     "user_signals": f"{_PAIR}, rating {_WRITTEN}, cluster_mean {_WRITTEN}, predicted_rating {_WRITTEN}",
     "corpus_totals": (
-        "doc_count bigint, token_count bigint, row_count bigint, row_token_count bigint, versions map<string, int>"
+        "doc_count bigint, token_count bigint, row_count bigint, row_token_count bigint, versions map<string, int>,"
+        " built_from string"
     ),
     "search_weights": "weight_name string, tuned_value double",
     "saved_search_scores": (

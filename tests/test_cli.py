@@ -1,5 +1,6 @@
 import csv
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -24,6 +25,19 @@ def test_csv_files_can_be_loaded_enriched_searched_and_exported(spark, tmp_path,
     assert spark.read.text(str(tmp_path / "documents")).count() == 14
 
 
+def test_indexes_can_be_published_alone_and_follow_arriving_files(spark, six_dir, tmp_path, capsys):
+    store, indexes, arriving = (str(tmp_path / name) for name in ("store", "indexes", "arriving"))
+    main(["load", store, six_dir])
+    main(["index", store, indexes])
+    for source in ("movie_lines", "rating_feed", "signal_patches"):
+        (tmp_path / "arriving" / source).mkdir(parents=True)
+    line = pa.table({"line_no": [1], "file_name": ["movies.csv"], "raw_line": ["9,Storm Front (2020),Drama"]})
+    pq.write_table(line, f"{arriving}/movie_lines/monday.parquet")
+    main(["follow", indexes, arriving])
+    main(["search", indexes, "fornt"])
+    assert "Storm Front (2020)" in capsys.readouterr().out
+
+
 def test_missing_files_and_tables_are_named(spark, tmp_path):
     with pytest.raises(SystemExit, match=r"no movies\*.csv"):
         main(["load-csv", str(tmp_path / "store"), str(tmp_path)])

@@ -150,6 +150,7 @@ def test_tuning_equals_ranking_every_match_under_every_blend(spark, monkeypatch)
 def test_tuned_weights_are_stored_and_search_gives_the_ranks_that_tuning_reported(spark, data_dir, query_store):
     rows = search.tune_search_weights(spark, data_dir).collect()
     assert [row.default_value for row in rows] == [50, 30, 20, 25]
+    indexing.update_search_indexes(query_store)
     requests, blend = read_input(spark, data_dir, "search_requests"), searching.tuned_blend(query_store)
     ranks = {row[::2]: row[1] for row in tuples(searching.stored_personalized_search(query_store, requests, blend))}
     opened = """
