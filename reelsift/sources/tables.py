@@ -163,17 +163,22 @@ class Table:
         return [write for group in groups for write in self._finished(group.rpartition("/")[2])]
 
     def _live(self, version: int | None = None) -> list[Write]:
-        """The fewest writes that make up a version, oldest first."""
-        recent, live = self._recent(), []
-        number = version or max((write.number for write in recent), default=0)
-        while number:
-            ending_here = [write for write in recent if write.number == number]
-            ending_here = ending_here or self._finished(self._group(number), f"{number:06d}")
-            if not ending_here:
-                raise FileNotFoundError(f"Write {number} is missing from {self.path}")
-            live.append(ending_here[-1])
-            number = 0 if live[-1].kind in ("snapshot", "parts") else number - live[-1].span
-        return live[::-1]
+        """The writes that make up a version, oldest first: the widest folds whose predecessors are still there."""
+        recent = self._recent()
+
+        def ending_at(number: int) -> list[Write] | None:
+            found = [write for write in recent if write.number == number]
+            for write in reversed(found or self._finished(self._group(number), f"{number:06d}")):
+                if write.kind in ("snapshot", "parts") or write.span == number:
+                    return [write]
+                if earlier := ending_at(number - write.span):
+                    return [*earlier, write]
+            return None
+
+        live = ending_at(version or recent[-1].number) if recent else []
+        if live is None:
+            raise FileNotFoundError(f"Folders that are still needed are missing from {self.path}")
+        return live
 
     def _parts(self, write: Write) -> dict[int, str]:
         names = (marker.split("/")[-2] for marker in matching_paths(self.spark, f"{write.folder}/*.*/_SUCCESS"))

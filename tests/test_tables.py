@@ -1,4 +1,5 @@
 import random
+import shutil
 
 import pytest
 
@@ -115,6 +116,26 @@ def test_writes_fold_themselves_and_every_version_stays_right(spark, keyed, rows
         assert some.items() <= states[version].items() and {5, 60, 175} & states[version].keys() <= some.keys()
 
 
+def test_a_fold_that_lands_after_compaction_does_not_need_the_folders_that_went(keyed, rows, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 50)
+    keyed.replace(rows(*((key, "first") for key in range(100))), size=100)
+    fold, gone = Table._fold, []
+
+    def compact_first(table, writes, first):
+        if first:
+            fold(table, writes[:-1], 0)
+            gone.extend(table.superseded())
+        fold(table, writes, first)
+
+    monkeypatch.setattr(Table, "_fold", compact_first)
+    for batch in range(4):
+        keyed.upsert(rows((batch, "later")))
+    for folder in gone:
+        shutil.rmtree(folder)
+    assert len(gone) == 4
+    assert_same_rows(tuples(keyed.read()), [(key, "later" if key < 4 else "first") for key in range(100)])
+
+
 def test_a_log_folds_its_appends_and_keeps_every_row(log, rows, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 1)
     for batch in range(21):
