@@ -11,7 +11,7 @@ from reelsift.operators import cohorts, profiles
 from reelsift.operators.predictions import RECOMMENDATIONS, best_by_genre
 from reelsift.operators.ratings import PAIR, in_catalog, rated_rows, winning_events
 from reelsift.operators.unseen import popular_unseen
-from reelsift.session import materialize, sql
+from reelsift.session import materialize, side_by_side, sql
 from reelsift.sources.store import Store
 
 RECOMMENDERS = ("ranker", "cohort", "cold", "popular")
@@ -22,11 +22,12 @@ def save_lists(store: Store, ratings: DataFrame, catalog: DataFrame, k: int, see
     positives, labels = materialize(in_catalog(ratings, catalog).select(*PAIR)), profiles.genre_labels(catalog)
     tastes = materialize(profiles.profile_vectors(profiles.genre_means(ratings, catalog), labels))
     unrated = catalog.join(ratings.select("movie_id").distinct(), "movie_id", "left_anti")
-    lists = (
-        recommend(store, positives, k, seed),
-        cohorts.recommend(ratings, catalog, materialize(cohorts.by_favorite_genre(ratings, catalog)), k),
-        best_by_genre(tastes, unrated, labels, k),
-        popular_unseen(positives, positives.select("user_id").distinct(), k),
+    lists = side_by_side(
+        store.spark,
+        lambda: recommend(store, positives, k, seed),
+        lambda: cohorts.recommend(ratings, catalog, materialize(cohorts.by_favorite_genre(ratings, catalog)), k),
+        lambda: best_by_genre(tastes, unrated, labels, k),
+        lambda: popular_unseen(positives, positives.select("user_id").distinct(), k),
     )
     named = (
         rows.selectExpr(f"'{name}' AS recommender", "user_id", "rank", "movie_id")

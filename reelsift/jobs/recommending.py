@@ -9,7 +9,7 @@ from reelsift.jobs import metrics
 from reelsift.jobs.embedding import save_item_features
 from reelsift.operators import models, predictions
 from reelsift.operators.ratings import PAIR, in_catalog, mark_last_held_out, rated_rows
-from reelsift.session import materialize, sql
+from reelsift.session import materialize, side_by_side, sql
 from reelsift.sources.store import Store
 
 # Predictions are stored for one range of users at a time. A range adds about this many rows, so that a stop loses
@@ -79,9 +79,11 @@ def add_predictions(
     saved epoch, which gives it the same factors, and then scores only the ranges that it had not finished.
     """
     index, catalog = store["ratings_index"].read(), store["movies"].read()
-    if not store["item_features"].has(tag):
-        save_item_features(store, catalog, seed, tag)
-    users, movies = train_ranker(store, materialize(in_catalog(rated_rows(index), catalog).selectExpr(*PAIR)), seed)
+    (users, movies), _ = side_by_side(
+        store.spark,
+        lambda: train_ranker(store, materialize(in_catalog(rated_rows(index), catalog).selectExpr(*PAIR)), seed),
+        lambda: store["item_features"].has(tag) or save_item_features(store, catalog, seed, tag),
+    )
 
     def scored(in_range: str) -> DataFrame:
         return predictions.with_predictions(index.where(in_range), catalog, users.where(in_range), movies, top, exact)
