@@ -86,7 +86,8 @@ RECIPES = (
     ),
     Recipe(
         False,
-        "&&&&e#######b&&&&|&&a0#########c&&&&&&|0######ea&&&&&&&&|&&&&&d%########|~_%#########|~-0#######.~|%#.%#.%# St",
+        "&&&&e#######b&&&&|&&a0#########c&&&&&&|0######ea&&&&&&&&|&&&&&d%########|~_%#########|~-0#######.~"
+        "|%#.%#.%# St",
         "{}|{}|commit {}|key={}|file {}",
     ),
     Recipe(True, "%##-##-####", "{}|SSN {}|ssn: {}|social security number is {}"),
