@@ -135,6 +135,12 @@ class Table:
         stored = self._add("changes", changes.selectExpr("*", f"{self.version() + 1} AS _write"), tag)
         return stored.where("NOT _deleted").drop("_deleted", "_write")
 
+    def ensure_buckets(self) -> None:
+        """Put a large table into buckets, unless it is already, before a stream starts to look keys up in it."""
+        writes = self._live()
+        if writes and not writes[0].buckets and self._scan(self.schema, writes).count() > ROWS_PER_BUCKET:
+            self._fold(writes, 0)
+
     def compact(self) -> None:
         """Fold all writes into one snapshot now, so that the other folders can go. A stream may keep writing."""
         writes = self._live()

@@ -13,7 +13,11 @@ from reelsift.sources.tables import Table
 from tests import odd_rows, six_movies
 from tests.helpers import tuples, write_tables
 
-SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
 
 
 @pytest.fixture(scope="session")

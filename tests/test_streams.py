@@ -128,13 +128,14 @@ def test_the_fiftieth_batch_of_ratings_reads_no_more_than_the_first_few(spark, s
         events = [(batch * 10_000 + user, user, 7, batch / 10, batch, None) for user in users]
         wanted |= dict.fromkeys(users, batch / 10)
         run = functools.partial(handle, small_table(spark, INPUT_SCHEMAS["rating_feed"], events), f"batch-{batch}")
-        if batch in (4, 5, 6, 7, 48, 49, 50, 51):
+        if batch in (1, 4, 5, 6, 7, 48, 49, 50, 51):
             files = sum(reads(run).values(), Counter())
             costs.append((len(files), files.total()))
         else:
             run()
-    (early_files, early_rows), (late_files, late_rows) = np.reshape(costs, (2, 4, 2)).mean(axis=1)
-    assert late_files <= early_files + 2 and late_rows <= 1.5 * early_rows and late_rows < 10_000 / 5
+    (early_files, early_rows), (late_files, late_rows) = np.reshape(costs[1:], (2, 4, 2)).mean(axis=1)
+    assert late_files <= early_files + 2 and late_rows <= 1.5 * early_rows
+    assert max(rows for _, rows in costs) < 10_000 / 5
     assert dict(tuples(store["ratings_index"].read().select("user_id", "rating"))) == wanted
 
 
