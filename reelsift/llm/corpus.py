@@ -1,5 +1,6 @@
 """Reading the corpus tables, and picking documents by id without shuffling their texts."""
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -17,9 +18,14 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-# A bitmap filter has at most this many 64-bit words however many keys it holds, so it is always safe to broadcast.
+# A filter of hashes has this many 64-bit words however many it holds, so it is always safe to broadcast.
 FILTER_WORDS = 1 << 20
 
+# A filter of ids has this many bits for each, up to a size that is safe to broadcast, in Spark's bitmap pages.
+BITS_PER_ID = 64
+MOST_ID_FILTER_BYTES = 256 << 20
+_PAGE_BYTES = 4096
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of ``SCHEMAS``, from the file or folder ``<data_dir>/<name>.parquet``."""
@@ -65,24 +71,27 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(join_side(ids.select("doc_id")), "doc_id", "left_anti")
 
 
-def _bitmap(rows: DataFrame, key: str, word: str) -> DataFrame:
-    return rows.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS _bits"))
-
-
 def possibly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """All documents whose ``doc_id`` is in ``ids``, and some others: the more ids, the more others.
+    """All documents whose ``doc_id`` is in ``ids``, and about one in ``BITS_PER_ID`` of the others with an id.
 
-    This filters at the scan, so that costly work and the exact join that follows see few needless texts.
+    This filters at the scan, so that costly work and the exact join that follows see few needless texts. The filter
+    is sized by counting the ids. At its bound, more others pass: 13% for 300 million ids, and 37% for a billion.
     """
-    word = f"pmod(xxhash64(shiftright(bigint(doc_id), 6)), {FILTER_WORDS})"
-    marked = F.expr(f"_word = {word} AND getbit(_bits, int(doc_id & 63)) = 1")
-    return docs.select("doc_id", "text").join(F.broadcast(_bitmap(ids, "doc_id", word)), marked, "left_semi")
+    pages = max(1, math.ceil(min(ids.count() * BITS_PER_ID / 8, MOST_ID_FILTER_BYTES) / _PAGE_BYTES))
+    page, bit = f"pmod(xxhash64(bigint(doc_id)), {pages})", f"pmod(hash(bigint(doc_id)), {8 * _PAGE_BYTES})"
+    # The ids travel to their page first, or else every task would send a copy of every page.
+    placed = ids.selectExpr(f"{page} AS _page", f"{bit} AS _bit").distinct().repartition("_page")
+    bitmap = placed.groupBy("_page").agg(F.expr("bitmap_construct_agg(_bit) AS _bits"))
+    byte = f"int(conv(hex(substring(_bits, shiftright({bit}, 3) + 1, 1)), 16, 10))"
+    marked = F.expr(f"_page = {page} AND getbit({byte}, {bit} & 7) = 1")
+    return docs.select("doc_id", "text").where("doc_id IS NOT NULL").join(F.broadcast(bitmap), marked, "left_semi")
 
 
 def hash_filter(rows: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarray]:
     """A test for use inside tasks that passes every 64-bit hash in ``column``, and some others."""
     words = FILTER_WORDS
-    used = _bitmap(rows, column, f"shiftrightunsigned({column}, 6) % {words}").toArrow()
+    by_word = rows.groupBy(F.expr(f"shiftrightunsigned({column}, 6) % {words} AS _word"))
+    used = by_word.agg(F.expr(f"bit_or(shiftleft(1L, int({column} & 63))) AS _bits")).toArrow()
     bitmap = np.zeros(words, np.uint64)
     bitmap[to_values(used["_word"])] = to_values(used["_bits"]).view(np.uint64)
     shared = rows.sparkSession.sparkContext.broadcast(bitmap)

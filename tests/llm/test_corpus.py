@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from reelsift.llm import batches, corpus
 from reelsift.llm.words import ngrams, split_on_punctuation
@@ -16,14 +17,23 @@ def test_rows_without_an_id_go_and_rows_that_share_one_become_one(spark):
 
 
 def test_a_crowded_id_filter_loses_nobody_and_shuffles_no_text(spark, monkeypatch):
-    monkeypatch.setattr(corpus, "FILTER_WORDS", 16)
-    docs = spark.range(-5000, 5000).selectExpr("id * 1000003 AS doc_id", "string(id) AS text")
+    monkeypatch.setattr(corpus, "MOST_ID_FILTER_BYTES", 4096)
+    docs = spark.range(-160_000, 160_000).selectExpr("id * 1000003 AS doc_id", "string(id) AS text")
     wanted = docs.where("doc_id % 97 = 0")
     passed = corpus.possibly_among(docs, wanted)
-    assert wanted.exceptAll(passed).isEmpty() and passed.count() < 2000
+    assert wanted.exceptAll(passed).isEmpty() and 0.05 < passed.count() / docs.count() < 0.2
     assert "BroadcastHashJoin" in executed_plan(passed)
 
 
+@pytest.mark.parametrize("count", [0, 1000, 300_000])
+def test_the_id_filter_grows_with_its_ids_and_so_passes_as_few_others(spark, count):
+    docs = spark.range(count + 20_000).selectExpr("if(id = 7, NULL, id * -977) AS doc_id", "string(id) AS text")
+    wanted = docs.where(f"bigint(text) < {count}")
+    passed = corpus.possibly_among(docs, wanted).selectExpr(f"count_if(bigint(text) < {count})", "count(*)")
+    found, in_all = passed.first()
+    assert found == max(count - 1, 0) and in_all - found < 1.25 * 20_000 / corpus.BITS_PER_ID
+
+
 def test_slices_cover_every_text_and_give_a_long_one_its_own(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 4)
     slices = [texts.to_pylist() for _, texts in batches.text_slices(pa.array(["ab", None, "é", "too long", "", "c"]))]
