@@ -25,6 +25,7 @@ COMMANDS = {
     "chat-repair": queries.repaired_conversations,
     "chat-prefixes": queries.shared_prefixes,
 }
+WITH_SAVED_MODEL = ("secrets", "personal-data", "mask")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -38,7 +39,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     for name, query in COMMANDS.items():
-        command(name, query.__doc__, "the folder that holds the tables")
+        running = command(name, query.__doc__, "the folder that holds the tables")
+        if name in WITH_SAVED_MODEL:
+            running.add_argument("--models", help="use the model in this folder, or fit it and save it there")
     counting = command("count-tokens", "The length of each document in flat token files.", "a file or folder")
     counting.add_argument("--separator", type=int, default=queries.END_OF_DOCUMENT, help="the id that ends a document")
     counting.add_argument("--id-type", default="<u2", help="the NumPy type of an id")
@@ -48,7 +51,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(f"reelsift-{args.command}")
-    if args.command in COMMANDS:
+    if args.command in WITH_SAVED_MODEL:
+        rows = COMMANDS[args.command](spark, args.path, args.models)
+    elif args.command in COMMANDS:
         rows = COMMANDS[args.command](spark, args.path)
     else:
         rows = count_tokens(spark, args.path, args.separator, args.id_type)

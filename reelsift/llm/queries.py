@@ -1,4 +1,7 @@
-"""The corpus operators with production settings, as functions of ``(spark, data_dir)`` over whole tables."""
+"""The corpus operators with production settings, as functions of ``(spark, data_dir)`` over whole tables.
+
+Those that take a ``model_dir`` keep their model there, and fit it only if that folder does not have it yet.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from reelsift.llm.license_scan import find_licenses
 from reelsift.llm.main_text import extract_main_text
 from reelsift.llm.near_copies import find_near_copies
 from reelsift.llm.prefix_trie import build_trie, trie_report
+from reelsift.llm.saved_models import saved_or_fitted
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -65,25 +69,34 @@ def _span_report(found: DataFrame, spans: str, pattern_kinds: tuple[str, ...]) -
     )
 
 
-def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per document: the pattern matches of each kind, a hash of their spans, and all spans including the tagger's."""
     docs = read_table(spark, data_dir, "documents")
-    found = secret_scan.find_secrets(docs, secret_scan.fit_secret_tagger(secret_scan.planted_examples(docs)))
+    tagger = saved_or_fitted(
+        spark, model_dir, "secrets", lambda: secret_scan.fit_secret_tagger(secret_scan.planted_examples(docs))
+    )
+    found = secret_scan.find_secrets(docs, tagger)
     return _span_report(found, "secrets", tuple(kind for kind, _, _ in secret_scan.PATTERNS))
 
 
-def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def _personal_data_model(docs: DataFrame, model_dir: str | None) -> personal_data.PersonalDataModel:
+    def fit() -> personal_data.PersonalDataModel:
+        return personal_data.fit_personal_data_model(personal_examples.planted_examples(docs))
+
+    return saved_or_fitted(docs.sparkSession, model_dir, "personal_data", fit)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per document: its e-mail and IP addresses, cards and phones, a hash of their spans, and all spans found."""
     docs = read_table(spark, data_dir, "documents")
-    model = personal_data.fit_personal_data_model(personal_examples.planted_examples(docs))
-    return _span_report(personal_data.find_personal_data(docs, model), "personal", personal_data.STRICT_KINDS)
+    found = personal_data.find_personal_data(docs, _personal_data_model(docs, model_dir))
+    return _span_report(found, "personal", personal_data.STRICT_KINDS)
 
 
-def masked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_documents(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The documents with a mark in place of all personal data."""
     docs = read_table(spark, data_dir, "documents")
-    model = personal_data.fit_personal_data_model(personal_examples.planted_examples(docs))
-    masked = personal_data.mask_personal_data(docs, model, docs.columns)
+    masked = personal_data.mask_personal_data(docs, _personal_data_model(docs, model_dir), docs.columns)
     return masked.drop("personal").withColumn("n_chars", F.length("text").cast("bigint"))
 
 
