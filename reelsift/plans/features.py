@@ -41,6 +41,15 @@ def embed_delivered_movies(spark: SparkSession, data_dir: str, seed: int = 0) ->
     return embedding.embed_new_movies(store, datasets.delivered_movies(spark, data_dir))
 
 
+def extend_word_vectors(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The catalogue's word vectors, unchanged, and vectors ``induced`` from them for a delivery's new words."""
+    store, catalog = Store.scratch(spark), read_catalog(spark, data_dir)
+    trained = embedding.save_word_vectors(store, store["movies"].replace(catalog), seed)
+    store["movies"].upsert(datasets.delivered_movies(spark, data_dir))
+    added = embedding.add_new_words(store, store["movies"].read())
+    return trained.selectExpr("*", "false AS induced").unionByName(added.selectExpr("*", "true AS induced"))
+
+
 def approx_similar_movies(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Ten movies like each movie, by the cosine of their title and genre features."""
     return similar_movies(item_feature_vectors(spark, data_dir, seed), seed=seed)
