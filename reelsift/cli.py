@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.functions.relevance import Blend
 from reelsift.jobs import clustering, indexing, loading, maintenance, recommending, searching
-from reelsift.jobs.refresh import refresh, refresh_after_delivery
+from reelsift.jobs.refresh import refresh, refresh_after_delivery, update_models
 from reelsift.operators.kmeans import CLUSTERS
 from reelsift.plans import features, recommend, reports, search, streams, taste
 from reelsift.plans import loading as loading_plans
@@ -77,7 +77,9 @@ def _parser() -> argparse.ArgumentParser:
     clusters.add_argument("--clusters", type=int, default=CLUSTERS)
     predicting = command("add-predictions", "train the ranker and merge its scores in", "store", seeded=True)
     refreshing = command("refresh", "load, enrich and answer all requests", "store", "data_dir", seeded=True)
-    refreshing.add_argument("--run", help="a name, such as the date, under which the run happens only once")
+    updating = command("update-models", "teach the saved word vectors and ranker what is new", "store", seeded=True)
+    for resuming in (refreshing, updating):
+        resuming.add_argument("--run", help="a name, such as the date, under which the run happens only once")
     for scoring in (predicting, refreshing):
         scoring.add_argument("--top", type=int, help="add rows only for each user's best TOP new movies, not for all")
     predicting.add_argument("--approximate", action="store_true", help="with --top: score fewer pairs, miss a few")
@@ -129,6 +131,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
             recommending.add_predictions(store, args.seed, top=args.top, exact=not args.approximate)
         case "refresh":
             refresh(spark, args.data_dir, args.store, args.seed, args.run, args.top)
+        case "update-models":
+            update_models(store, args.seed, args.run)
         case "answer":
             searching.answer_requests(store, read_input(spark, args.data_dir, "search_requests"))
         case "tune":

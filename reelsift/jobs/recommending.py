@@ -43,6 +43,18 @@ def train_ranker(
     return store["user_factors"].replace(users, tag), store["movie_factors"].replace(movies, tag)
 
 
+def update_ranker(store: Store, positives: DataFrame, seed: int = 0, tag: str = "") -> tuple[DataFrame, DataFrame]:
+    """Carry the stored ranker's training on with all present, materialised positives, and write both factor tables.
+
+    ``movie_factors`` is written last and its version names the saved epochs, so a stopped update resumes from them.
+    """
+    users, movies = store["user_factors"], store["movie_factors"]
+    new_users, new_movies = models.update_ranker(
+        positives, users.read(), movies.read(), movies.version(), seed, store["ranker_epochs"].replace
+    )
+    return users.replace(new_users, tag), movies.replace(new_movies, tag)
+
+
 def train_ranker_by_item_key(
     store: Store, positives: DataFrame, catalog: DataFrame, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:

@@ -148,22 +148,30 @@ class Factorization:
         destination = f"explode(if(block IS NULL, array(cell), {pooling})) AS destination"
         return self._routes.selectExpr("* EXCEPT (cell, block)", destination)
 
-    def fit(self, stops: Sequence[int], save: Callable[[DataFrame, int], DataFrame] | None = None) -> DataFrame:
+    def fit(
+        self,
+        stops: Sequence[int],
+        save: Callable[[DataFrame, int], DataFrame] | None = None,
+        known: DataFrame | None = None,
+        legs_before: int = 0,
+    ) -> DataFrame:
         """Train, averaging after each epoch in ``stops``, the last of which ends the training.
 
         ``save`` gets the lazy vectors of such an epoch and returns them stored; by default they are checkpointed.
+        Rows and columns start from their ``known`` vectors, if any, and the pools rotate on from ``legs_before``.
         """
-        vectors = None
+        vectors = known
         for leg, (done, until) in enumerate(itertools.pairwise([0, *stops])):
-            trained = self._train(self._routed(vectors, leg), leg, until - done)
+            trained = self._train(self._routed(vectors, legs_before + leg, complete=leg > 0), leg, until - done)
             vectors = save(trained, until) if save else materialize(trained)
         return vectors
 
-    def _routed(self, trained: DataFrame | None, leg: int) -> DataFrame:
-        """The destinations with their vectors. Before the first leg these are made on the spot, without a join."""
+    def _routed(self, trained: DataFrame | None, leg: int, complete: bool) -> DataFrame:
+        """The destinations with their vectors. Those that were never trained are made on the spot."""
         routed, vector = self.destinations(leg), random_vector("id, side", self.rank, self.seed)
         if trained is not None:
-            routed, vector = routed.join(trained, ["side", "id"], "left"), "vector"
+            routed = routed.join(trained, ["side", "id"], "left")
+            vector = "vector" if complete else f"coalesce(vector, {vector})"
         if self.fixed is not None:
             fixed = self.fixed.selectExpr(f"{COLUMN} AS side", "id", "cast(vector AS array<float>) AS fixed")
             routed, vector = routed.join(fixed, ["side", "id"], "left"), f"coalesce(fixed, {vector})"

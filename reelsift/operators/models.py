@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from reelsift.functions.vectors import dot
+from reelsift.functions.vectors import dot, mean_vector
 from reelsift.operators.factorization import COLUMN, ROW, Factorization
 from reelsift.operators.features import WORD_VECTOR_SIZE
 from reelsift.operators.gradients import Objective, pairwise_slopes, squared_error_slopes
@@ -14,6 +14,8 @@ from reelsift.session import materialize, sql
 
 FACTORS = 30
 EPOCHS = 80
+# A ranker that is already trained takes new ratings in with fewer.
+UPDATE_EPOCHS = 30
 
 # Vectors are averaged and saved after these shares of the epochs: often at first, while cells could drift apart.
 STOPS = (1 / 16, 3 / 16, 1 / 2, 1)
@@ -50,6 +52,10 @@ def _factor_table(vectors: DataFrame, side: int, positives: DataFrame) -> DataFr
     )
 
 
+def _stops(epochs: int) -> list[int]:
+    return sorted({math.ceil(share * epochs) for share in STOPS})
+
+
 def train_ranker(
     positives: DataFrame,
     seed: int,
@@ -62,11 +68,56 @@ def train_ranker(
     ``save`` stores the vectors after an epoch under a name, and may return those it has under that name already.
     """
     matrix = Factorization(_interest(positives), RANKER, factors, seed)
-    stops = sorted({math.ceil(share * epochs) for share in STOPS})
+    stops = _stops(epochs)
     vectors = matrix.fit(stops, lambda trained, epoch: save(trained, f"{matrix.fingerprint}-{epochs}-epoch-{epoch}"))
     return _factor_table(vectors, ROW, positives), _factor_table(vectors, COLUMN, positives)
 
 
+def _starting_vectors(positives: DataFrame, side: int, own: DataFrame, partners: DataFrame, rank: int) -> DataFrame:
+    """One side's ``own`` factors, and for its newcomers the mean of their ``partners`` who have factors."""
+    key, partner_key = ("user_id", "movie_id") if side == ROW else ("movie_id", "user_id")
+    return sql(
+        f"""
+        SELECT {side} AS side, {key} AS id, cast(factors AS array<float>) AS vector
+        FROM (
+            SELECT {key}, factors FROM $own
+            UNION ALL
+            SELECT {key}, {mean_vector("factors", rank)}
+            FROM $positives LEFT ANTI JOIN $own USING ({key}) JOIN $partners USING ({partner_key}) GROUP BY {key}
+        )
+        """,
+        positives=positives,
+        own=own,
+        partners=partners,
+    )
+
+
+def update_ranker(
+    positives: DataFrame,
+    users: DataFrame,
+    movies: DataFrame,
+    generation: int,
+    seed: int,
+    save: Callable[[DataFrame, str], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """``train_ranker`` on all present ``positives``, carrying on from the factors of ``users`` and ``movies``.
+
+    New users and movies get factors and those without positives lose theirs. ``generation`` numbers the given
+    factors. Each generation draws from further pools, so over many updates a user meets all of a large catalogue.
+    """
+    (rank,) = movies.selectExpr(f"coalesce(max(size(factors)), {FACTORS})").first()
+    rows = _starting_vectors(positives, ROW, users, movies, rank)
+    columns = _starting_vectors(positives, COLUMN, movies, users, rank)
+    matrix = Factorization(_interest(positives), RANKER, rank, seed)
+    vectors = matrix.fit(
+        _stops(UPDATE_EPOCHS),
+        lambda trained, epoch: save(trained, f"{matrix.fingerprint}-after-{generation}-epoch-{epoch}"),
+        known=rows.unionByName(columns),
+        legs_before=generation * len(STOPS),
+    )
+    return _factor_table(vectors, ROW, positives), _factor_table(vectors, COLUMN, positives)
+
+
 def _fit_users(positives: DataFrame, movies: DataFrame, objective: Objective, epochs: int, seed: int) -> DataFrame:
     usable = materialize(positives.selectExpr("user_id", "movie_id").join(movies, "movie_id", "left_semi"))
     (rank,) = movies.selectExpr("coalesce(max(size(factors)), 1)").first()

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsift.jobs import backtest, recommending, refresh
+from reelsift.jobs import backtest, maintenance, recommending, refresh
 from reelsift.operators.audiences import related_movies
 from reelsift.operators.predictions import best_by_genre
 from reelsift.operators.profiles import genre_labels
-from reelsift.operators.ratings import PAIR
+from reelsift.operators.ratings import PAIR, in_catalog, rated_rows
 from reelsift.operators.unseen import popular_unseen
 from reelsift.plans import datasets
 from reelsift.session import materialize
@@ -44,6 +44,15 @@ def fold_in_feed_users(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
     return recommending.as_entities(newcomers, movies)
 
 
+def update_ranker_after_delivery(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The factors of a ranker that was trained on the history and then carried on with a delivery taken in."""
+    store = datasets.loaded_store(spark, data_dir)
+    recommending.train_ranker(store, _positive_pairs(spark, data_dir), seed)
+    index = maintenance.apply_delivery(store, *datasets.delivery(spark, data_dir))
+    positives = materialize(in_catalog(rated_rows(index), store["movies"].read()).select(*PAIR))
+    return recommending.as_entities(*recommending.update_ranker(store, positives, seed))
+
+
 def recommend_unseen_movies(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Each user's ten best movies under the trained ranker, among those they have not rated."""
     return recommending.recommend(Store.scratch(spark), datasets.positives(spark, data_dir), seed=seed)

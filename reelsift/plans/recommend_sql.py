@@ -4,7 +4,7 @@ These look at every movie for every user, so they suit small tables only.
 """
 
 from reelsift.plans.features_sql import GENRE_COUNTS
-from reelsift.plans.loading_sql import CURRENT_RATINGS, POSITIVES
+from reelsift.plans.loading_sql import CURRENT_RATINGS, INDEX_AFTER_DELIVERY, POSITIVES
 from reelsift.plans.taste_sql import PROFILE_VECTORS
 
 POPULAR_UNSEEN = f"""
@@ -41,3 +41,14 @@ FROM (
 )
 QUALIFY rank <= 10
 """
+
+POSITIVES_AFTER_DELIVERY = f"""
+SELECT user_id, movie_id FROM ({INDEX_AFTER_DELIVERY}) WHERE in_catalog AND user_id IS NOT NULL AND rating IS NOT NULL
+"""
+
+ENTITIES_AFTER_DELIVERY = f"""
+WITH pairs AS ({POSITIVES_AFTER_DELIVERY})
+SELECT 'user' AS kind, user_id AS entity_id, count(*) AS positives FROM pairs GROUP BY user_id
+UNION ALL
+SELECT 'movie', movie_id, count(*) FROM pairs GROUP BY movie_id
+"""
