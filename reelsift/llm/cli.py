@@ -2,8 +2,11 @@
 
 import argparse
 from collections.abc import Sequence
+from pathlib import Path
 
 from reelsift.llm import queries
+from reelsift.llm.corpus import read_table
+from reelsift.llm.shared_turns import share_turns
 from reelsift.llm.token_counts import count_tokens
 from reelsift.session import build_session
 
@@ -24,6 +27,7 @@ COMMANDS = {
     "chat-faults": queries.conversation_faults,
     "chat-repair": queries.repaired_conversations,
     "chat-prefixes": queries.shared_prefixes,
+    "chat-restore": queries.restored_conversations,
 }
 WITH_SAVED_MODEL = ("secrets", "personal-data", "mask")
 
@@ -42,6 +46,11 @@ def _parser() -> argparse.ArgumentParser:
         running = command(name, query.__doc__, "the folder that holds the tables")
         if name in WITH_SAVED_MODEL:
             running.add_argument("--models", help="use the model in this folder, or fit it and save it there")
+        if name == "mask":
+            running.add_argument("--key-file", type=Path, help="give each value its own mark, keyed by this file")
+    sharing = commands.add_parser("chat-share", help="Store the conversations with each shared turn once.")
+    sharing.add_argument("path", help="the folder that holds the tables")
+    sharing.add_argument("folder", help="a new folder, which chat-restore reads")
     counting = command("count-tokens", "The length of each document in flat token files.", "a file or folder")
     counting.add_argument("--separator", type=int, default=queries.END_OF_DOCUMENT, help="the id that ends a document")
     counting.add_argument("--id-type", default="<u2", help="the NumPy type of an id")
@@ -51,7 +60,12 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(f"reelsift-{args.command}")
-    if args.command in WITH_SAVED_MODEL:
+    if args.command == "chat-share":
+        share_turns(read_table(spark, args.path, "conversations")).write(args.folder)
+        return
+    if args.command == "mask" and args.key_file:
+        rows = queries.masked_documents(spark, args.path, args.models, args.key_file.read_bytes())
+    elif args.command in WITH_SAVED_MODEL:
         rows = COMMANDS[args.command](spark, args.path, args.models)
     elif args.command in COMMANDS:
         rows = COMMANDS[args.command](spark, args.path)

@@ -15,7 +15,9 @@ from reelsift.llm.license_scan import find_licenses
 from reelsift.llm.main_text import extract_main_text
 from reelsift.llm.near_copies import find_near_copies
 from reelsift.llm.prefix_trie import build_trie, trie_report
+from reelsift.llm.pseudonyms import pseudonymize
 from reelsift.llm.saved_models import saved_or_fitted
+from reelsift.llm.shared_turns import SharedTurns, restore_turns
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -93,10 +95,16 @@ def personal_data_report(spark: SparkSession, data_dir: str, model_dir: str | No
     return _span_report(found, "personal", personal_data.STRICT_KINDS)
 
 
-def masked_documents(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The documents with a mark in place of all personal data."""
+def masked_documents(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, key: bytes | None = None
+) -> DataFrame:
+    """The documents with a mark in place of all personal data. With a key, each value gets a mark of its own."""
     docs = read_table(spark, data_dir, "documents")
-    masked = personal_data.mask_personal_data(docs, _personal_data_model(docs, model_dir), docs.columns)
+    model = _personal_data_model(docs, model_dir)
+    if key is None:
+        masked = personal_data.mask_personal_data(docs, model, docs.columns)
+    else:
+        masked = pseudonymize(docs, model, key, docs.columns)
     return masked.drop("personal").withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -138,3 +146,8 @@ def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct opening of a conversation, and the bytes saved below it by storing shared turns once."""
     return trie_report(build_trie(read_table(spark, data_dir, "conversations")))
+
+
+def restored_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations in a folder of shared turns, written out in full again."""
+    return restore_turns(SharedTurns.read(spark, data_dir))

@@ -3,6 +3,8 @@
 A text may hold a great many spans, so nothing here walks the text, or a list of spans, once per span.
 """
 
+from collections.abc import Callable
+
 # Put in front of a piece of UTF-32, so that a zero-width space at its start is not taken for this mark and dropped.
 _BYTE_ORDER_MARK = "X'0000FEFF'"
 
@@ -52,10 +54,13 @@ def reach(spans: str) -> str:
     return running(f"concat(array(0), {spans}.end)", "greatest({}, {})")
 
 
-def masked(text: str, spans: str) -> str:
-    """The text with ``<KIND>`` in place of each span, given by start. Spans that overlap get the first one's mark."""
-    gap = piece("_wide", "_reach[_n]", "_s.start")
-    marked = f"if(_s.start < _reach[_n], '', {gap} || '<' || upper(_s.kind) || '>')"
+def masked(text: str, spans: str, label: Callable[[str, str], str] = lambda kind, _: f"upper({kind})") -> str:
+    """The text with ``<KIND>`` in place of each span, given by start. Spans that overlap get the first one's mark.
+
+    ``label`` makes what stands between the brackets from a span's kind and value.
+    """
+    gap, value = piece("_wide", "_reach[_n]", "_s.start"), piece("_wide", "_s.start", "_s.end")
+    marked = f"if(_s.start < _reach[_n], '', {gap} || '<' || {label('_s.kind', value)} || '>')"
     rest = piece("_wide", "element_at(_reach, -1)", "int(length(_wide) DIV 4)")
     joined = f"array_join(transform({spans}, (_s, _n) -> {marked}), '') || {rest}"
     return f"if(size({spans}) > 0, {let('_wide', fixed_width(text), let('_reach', reach(spans), joined))}, {text})"
