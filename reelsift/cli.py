@@ -93,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     command("index", "write search indexes that need nothing else to a folder, which 'search' takes", "store", "folder")
     following = command("follow", "keep search indexes current from three folders of Parquet files", "store", "folder")
     following.add_argument("--every", help="keep following at this interval, such as '5 minutes'")
+    command("remove-users", "take each user_id of a Parquet table out of the search indexes", "store", "users")
     command("export", "write the ratings index as JSON documents", "store", "folder")
     showing = command("table", "show or copy a stored table", "store")
     showing.add_argument("name", choices=SCHEMAS, metavar="name")
@@ -142,6 +143,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
             indexing.build_indexes(Store(spark, args.folder), store["movies"].read(), store["ratings_index"].read())
         case "follow":
             follow_folders(store, args.folder, args.every).awaitTermination()
+        case "remove-users":
+            indexing.remove_users(store, spark.read.parquet(args.users))
         case "export":
             write_documents(store["ratings_index"].read(), args.folder)
     return None

@@ -15,6 +15,9 @@ PAIR = ("user_id", "movie_id")
 # The index columns that enrichment jobs and outside systems write.
 DERIVED_SIGNALS = ("cluster_mean", "predicted_rating")
 
+# Sending this many lines for one movie is no longer a change of mind.
+REPEAT_RATER_LINES = 10
+
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """The last line of each user and movie, a null user being one user. Ratings that are not finite become null."""
@@ -114,6 +117,12 @@ def newcomer_ratings(feed: DataFrame, ratings: DataFrame) -> DataFrame:
     return rated_rows(winning_events(events))
 
 
+def repeat_raters(ratings: DataFrame, lines: int = REPEAT_RATER_LINES) -> DataFrame:
+    """The users with at least this many ``lines`` for some one movie: ballot stuffers and shared accounts."""
+    counted = ratings.where("user_id IS NOT NULL").groupBy(*PAIR).count()
+    return counted.where(f"count >= {lines}").select("user_id").distinct()
+
+
 def mark_last_held_out(ratings: DataFrame) -> DataFrame:
     """Add ``held_out``: true on the last line of each user who has at least two."""
     return sql(

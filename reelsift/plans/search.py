@@ -9,6 +9,7 @@ from reelsift.operators import postings, search
 from reelsift.operators.fuzzy import expand_terms
 from reelsift.operators.personalized import PersonalizedSearch, TitleCorpus
 from reelsift.operators.postings import TextIndex, movie_documents
+from reelsift.operators.ratings import repeat_raters
 from reelsift.plans import datasets
 from reelsift.session import materialize, sql
 from reelsift.sources.inputs import read_catalog, read_input
@@ -19,6 +20,12 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "search_requests")
 
 
+def _indexed_store(spark: SparkSession, data_dir: str) -> Store:
+    store, rows = Store.scratch(spark), datasets.patched_index(spark, data_dir).select("user_id", "movie_id", *SIGNALS)
+    indexing.build_indexes(store, read_catalog(spark, data_dir), materialize(rows))
+    return store
+
+
 def _saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "saved_searches").withColumnRenamed("search_id", "query_id")
 
@@ -143,8 +150,7 @@ def tune_search_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_stored_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result pages for the requests and then for the saved searches, from search indexes that were stored once."""
-    store, rows = Store.scratch(spark), datasets.patched_index(spark, data_dir).select("user_id", "movie_id", *SIGNALS)
-    indexing.build_indexes(store, read_catalog(spark, data_dir), materialize(rows))
+    store = _indexed_store(spark, data_dir)
 
     def answer(batch: str, requests: DataFrame) -> DataFrame:
         pages = searching.result_pages(store.folder, requests).withColumnRenamed("query_id", "request_id")
@@ -153,6 +159,13 @@ def search_stored_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer("requests", _requests(spark, data_dir)).union(answer("saved", _saved_searches(spark, data_dir)))
 
 
+def search_without_repeat_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result pages after the accounts that rate one movie over and over were taken out of the stored indexes."""
+    store = _indexed_store(spark, data_dir)
+    indexing.remove_users(store, repeat_raters(read_input(spark, data_dir, "ratings")))
+    return searching.result_pages(store.folder, _requests(spark, data_dir))
+
+
 def evaluate_search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How high plain, word-by-word and personalised search rank the titles that each searcher clicked or played."""
     clicks = read_input(spark, data_dir, "search_clicks")

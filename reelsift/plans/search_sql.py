@@ -249,6 +249,13 @@ SELECT query_id.batch AS batch, query_id.id AS request_id, * EXCLUDE (query_id)
 FROM ({result_pages(_BOTH_BATCHES, CATALOG, PATCHED_INDEX)})
 """
 
+_INDEX_WITHOUT_REPEAT_RATERS = f"""
+SELECT * FROM ({PATCHED_INDEX})
+ANTI JOIN (SELECT user_id FROM ratings GROUP BY user_id, movie_id HAVING count(*) >= 10) USING (user_id)
+"""
+
+PAGES_WITHOUT_REPEAT_RATERS = result_pages("FROM search_requests", CATALOG, _INDEX_WITHOUT_REPEAT_RATERS)
+
 SEARCH_QUALITY = f"""
 WITH wanted AS (
     SELECT query_id, title, max(if(action = 'play', 2, 1)) AS gain,
