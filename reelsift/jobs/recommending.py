@@ -116,6 +116,37 @@ def recommend(store: Store, positives: DataFrame, k: int = predictions.RECOMMEND
     return stored
 
 
+def update_recommendations(
+    store: Store, changed: DataFrame, tag: str, k: int = predictions.RECOMMENDATIONS, seed: int = 0
+) -> None:
+    """Keep the lists that ``recommend`` wrote with this ``k`` exact, after ``changed`` pairs of the stored index.
+
+    Only the buckets of their users are read, and only lists that can differ are searched and written again. Users
+    whom the ranker does not know get ``newcomer_factors``, fitted anew to all their ratings whenever those change.
+    Without a rating of a movie that has factors, a newcomer has no list. No trained vector moves.
+    """
+    lists, movies = store["recommendations"], store["movie_factors"].read()
+    if lists.has(tag):
+        return
+    changed = materialize(changed.select(*PAIR).dropna().distinct())
+    touched = changed.select("user_id").distinct()
+
+    def of_touched(name: str) -> DataFrame:
+        return store[name].read(changed).join(touched, "user_id", "left_semi")
+
+    seen = materialize(rated_rows(of_touched("ratings_index")).select(*PAIR))
+    trained, listed = materialize(of_touched("user_factors")), of_touched("recommendations")
+    newcomers, their_pairs = (rows.join(trained, "user_id", "left_anti") for rows in (touched, seen))
+    fitted, outdated = side_by_side(
+        store.spark,
+        lambda: store["newcomer_factors"].upsert(models.fold_in(their_pairs, movies, seed), tag, clear=newcomers),
+        lambda: materialize(predictions.outdated_users(listed, trained, movies, changed, seen, k)),
+    )
+    searched = materialize(trained.join(outdated, "user_id", "left_semi").unionByName(fitted))
+    best = predictions.best_unseen(searched, movies, seen.join(searched, "user_id", "left_semi"), k)
+    lists.upsert(best, tag, clear=outdated.union(newcomers))
+
+
 def evaluate_ranker(store: Store, positives: DataFrame, seed: int = 0) -> DataFrame:
     """Train without each user's last positive, and report how high the ranker and plain popularity place it."""
     split = materialize(mark_last_held_out(positives).selectExpr(*PAIR, "held_out"))

@@ -6,6 +6,7 @@ from reelsift.plans.loading_sql import (
     DELIVERED_MOVIES,
     MOVIE_LINES,
     PATCHED_INDEX,
+    POSITIVES,
     RATING_LINES,
     RATINGS_INDEX,
 )
@@ -107,3 +108,11 @@ LEFT JOIN (SELECT DISTINCT * FROM search_clicks) c
     ON r.query_id = c.query_id AND epoch_us(clicked_at) - epoch_us(asked_at) BETWEEN 0 AND 30 * 60e6
 GROUP BY r.query_id, user_id
 """
+
+RATED_AFTER_FEED = f"SELECT user_id, movie_id FROM ({INDEX_AFTER_FEED}) WHERE user_id NOTNULL AND rating NOTNULL"
+
+NEWCOMERS_AFTER_FEED = f"""
+WITH trained AS ({POSITIVES})
+SELECT user_id, count(*) AS positives FROM ({RATED_AFTER_FEED})
+WHERE user_id NOT IN (SELECT user_id FROM trained) AND movie_id IN (SELECT movie_id FROM trained) GROUP BY user_id
+"""

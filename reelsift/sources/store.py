@@ -52,6 +52,7 @@ SCHEMAS = {
     ),
     "ranker_epochs": "side int, id bigint, vector array<float>",
     "user_factors": "user_id bigint, positives bigint, factors array<double>",
+    "newcomer_factors": "user_id bigint, positives bigint, factors array<double>",
     "movie_factors": "movie_id bigint, positives bigint, factors array<double>",
     "content_model": "kind string, entity_id bigint, factors array<double>",
     "star_model": "kind string, entity_id bigint, factors array<double>, offset double",
@@ -90,6 +91,8 @@ KEYS = {
     "user_signals": ("user_id", "movie_id"),
     "profiles": ("user_id",),
     "user_factors": ("user_id",),
+    "newcomer_factors": ("user_id",),
+    "recommendations": ("user_id",),
     "index_events": ("user_id", "movie_id"),
     "profile_events": ("user_id", "movie_id"),
     "genre_means": ("user_id",),
