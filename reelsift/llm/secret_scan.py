@@ -30,13 +30,16 @@ EXCERPT_CHARACTERS = 160
 WINDOW_CHARACTERS = 2000
 
 
-def pattern_spans(texts: pa.LargeStringArray) -> list[list[tuple[str, int, int]]]:
-    """For each text, the kind, start and end of the leftmost non-overlapping matches of each pattern."""
-    spans = [[] for _ in range(len(texts))]
+def pattern_spans(texts: pa.LargeStringArray, whole_matches: bool = False) -> list[list[tuple[str, int, int]]]:
+    """For each text, the kind, start and end of the leftmost non-overlapping matches of each pattern.
+
+    A span covers just the secret, or with ``whole_matches`` also the name that it is assigned to.
+    """
+    spans, group = [[] for _ in range(len(texts))], 0 if whole_matches else 1
     for kind, pattern, shortest in PATTERNS:
         for row in np.flatnonzero(to_values(pc.match_substring_regex(texts, pattern))):
             matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-            spans[row] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= shortest]
+            spans[row] += [(kind, *match.span(group)) for match in matches if len(match[1]) >= shortest]
     return spans
 
 
@@ -114,16 +117,19 @@ def fit_secret_tagger(examples: DataFrame, sample_rows: int = 4000, steps: int =
     return crf.fit_chain(token_features(texts, tokens), tokens.bounds, tags, FEATURE_COUNT, steps, seed)
 
 
-def find_secrets(docs: DataFrame, model: crf.ChainModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: crf.ChainModel, keep: Sequence[str] = ("doc_id",), whole_matches: bool = False
+) -> DataFrame:
     """The columns ``keep`` of every row and its ``secrets``: a list of ``kind, start, end`` in code points.
 
-    Every match of ``PATTERNS`` is listed; for an assignment, the span is that of the value. The model adds spans of
-    kind ``tagged`` unless they lie inside such a match. Spans are ordered by start, then by kind in that order.
+    Every match of ``PATTERNS`` is listed; for an assignment, the span is that of the value, or with
+    ``whole_matches`` it starts at the name. The model adds spans of kind ``tagged`` unless they lie inside such a
+    match. Spans are ordered by start, then by kind in that order.
     A null or empty text has none. Rows are scanned one by one without a shuffle, whatever their ids.
     """
 
     def scan(texts: pa.LargeStringArray) -> list:
-        spans = pattern_spans(texts)
+        spans = pattern_spans(texts, whole_matches)
         for row, start, end in tagged_spans(texts, model):
             spans[row].append((TAGGED, start, end))
         return [[list(_without_covered(found)) for found in spans]]

@@ -197,7 +197,7 @@ def test_the_report_lists_every_pattern_match_of_the_corpus(spark):
     rows, added = {row[0]: row[1:] for row in tuples(queries.secret_report(spark, tables("sf0.01")))}, 0
     for doc_id, text in expected(tables("sf0.01"), "SELECT doc_id, text FROM documents"):
         matches = [
-            [(*match.span(1), kind) for match in re.finditer(rule, text) if len(match[1]) >= least]
+            [(*match.span(), kind) for match in re.finditer(rule, text) if len(match[1]) >= least]
             for kind, rule, least in patterns
         ]
         base = [f"{kind}:{start}:{end}" for start, end, kind in sorted(sum(matches, []), key=lambda span: span[0])]
@@ -206,3 +206,11 @@ def test_the_report_lists_every_pattern_match_of_the_corpus(spark):
         assert [span for span in spans.split(",") if span and not span.startswith("tagged")] == base
         added += "tagged" in spans
     assert not rows and added <= 5
+
+
+def test_the_report_spans_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    rows = [(1, f'é😀 Token = "{HEX}"'), (2, "password=1234567 passwd:12345678"), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    base = {1: (1, 0, 1, "assign:3:44,hex:12:44"), 2: (1, 0, 0, "assign:17:32"), 3: (0, 0, 0, "")}
+    wanted = {doc: (*counts, hashlib.sha256(spans.encode()).hexdigest()) for doc, (*counts, spans) in base.items()}
+    assert {row[0]: row[1:5] for row in tuples(queries.secret_report(spark, str(tmp_path)))} == wanted
