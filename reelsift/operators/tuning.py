@@ -1,8 +1,8 @@
 """Learning the weights of personalised search from the titles that past searchers opened.
 
-A title's score is linear in seven sums, so its matches are gathered once and every candidate blend is a matrix
-product away. No list is sorted: a request's best relevant title is a bar, and its rank is one more than the number of
-titles that pass the bar.
+A title's score is linear in seven sums, so the matches that can reach a page are gathered once and every candidate
+blend is a matrix product away. No list is sorted: a request's best relevant title is a bar, and its rank is one more
+than the number of titles that pass the bar.
 """
 
 import itertools
@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from reelsift.functions.relevance import SIGNALS, Blend
 from reelsift.operators.arrays import from_matrix
 from reelsift.operators.personalized import DEFAULT_BLEND, PAGE_SIZE, PersonalizedSearch, TitleCorpus
-from reelsift.operators.skew import tiled_join
-from reelsift.session import materialize, small_table, sql
+from reelsift.operators.shortlists import shortlists
+from reelsift.operators.skew import sliced_join
+from reelsift.session import materialize, small_table, sql, task_count
 
 WEIGHTS = ("user", *SIGNALS)
 
@@ -28,9 +29,11 @@ VALUES = (1.0, 0.1, 10.0)
 # The searchers who are kept out of the choice, to test it.
 HELD_OUT = "user_id % 5 = 0"
 
-# The matches of a request are scored in slices of about this many titles.
+# The contenders of a request are scored in slices, one for every so many of its own and relevant titles.
 TITLES_PER_SLICE = 4096
 
+REQUESTS_PER_TASK = 4096
+
 
 def candidate_blends(start: Blend) -> list[Blend]:
     """The blends to try, those closest to ``start`` first, so that a tie changes as little as possible."""
@@ -40,40 +43,83 @@ def candidate_blends(start: Blend) -> list[Blend]:
     return [replace(start, **dict(zip(WEIGHTS, weights))) for weights in settings if any(weights[1:])]
 
 
-def judged_slices(search: PersonalizedSearch, relevant: DataFrame) -> DataFrame:
-    """All matches of the requests that match a relevant title, in slices of bounded size, ``relevant`` or not.
-
-    Each title has its id in ``doc_ids`` and seven ``terms``, whose sum weighted by ``_coefficients`` is its score.
-    """
-    matches = materialize(search.matches())
-    wanted = materialize(relevant.join(search.corpus.titles, "title").select("query_id", "doc_id"))
-    answered = sql(
-        f"""
-        SELECT query_id, user_id, text_id, slices
-        FROM $requests
-        JOIN (SELECT text_id, ceil(count(*) / {TITLES_PER_SLICE}) AS slices FROM $matches GROUP BY ALL) USING (text_id)
-        LEFT SEMI JOIN (
-            SELECT DISTINCT query_id FROM $wanted JOIN $requests USING (query_id) JOIN $matches USING (text_id, doc_id)
-        ) USING (query_id)
+def _relevant_matches(search: PersonalizedSearch, relevant: DataFrame) -> DataFrame:
+    """The relevant titles that each request matches, with their text relevance as ``score``."""
+    return sql(
+        """
+        SELECT query_id, user_id, text_id, doc_id, sum(weight * impact) AS score
+        FROM (SELECT DISTINCT query_id, user_id, text_id, doc_id FROM $wanted JOIN $requests USING (query_id))
+        JOIN $impacts USING (doc_id) JOIN $weights USING (text_id, term)
+        GROUP BY ALL
         """,
+        wanted=relevant.join(search.corpus.titles, "title").select("query_id", "doc_id"),
         requests=search.requests,
-        wanted=wanted,
-        matches=matches,
+        impacts=search.corpus.text.impacts(),
+        weights=search.queries.weights.rows,
+    )
+
+
+def judged_slices(search: PersonalizedSearch, relevant: DataFrame, blends: list[Blend]) -> DataFrame:
+    """For the requests that match a relevant title: those matches, and all that one of the ``blends`` puts on the page.
+
+    They come in slices of bounded size, ``relevant`` or not. Each title has its id in ``doc_ids`` and seven ``terms``,
+    whose sum weighted by ``_coefficients`` is its score. A searcher's own titles are all there. The others come from
+    a shortlist of the text that is deep enough to fill a page without those.
+    """
+    wanted = materialize(_relevant_matches(search, relevant))
+    answered = wanted.select("query_id", "user_id", "text_id").distinct()
+    own = answered.join(search.own_matches(), ["user_id", "text_id"])
+    personal = materialize(
+        sql(
+            """
+            SELECT query_id, user_id, text_id, doc_id, max(score) AS score, bool_or(relevant) AS relevant,
+                   bool_or(NOT relevant) AS owned
+            FROM $hits GROUP BY ALL
+            """,
+            hits=wanted.selectExpr("*", "true AS relevant").unionByName(own.selectExpr("*", "false AS relevant")),
+        )
+    )
+    # Depths are rounded up, so that most searchers of a text share one shortlist.
+    depth = f"{PAGE_SIZE} + bigint(pow(4, ceil(log(4, greatest(count_if(owned), 4)))))"
+    askers = materialize(
+        sql(
+            f"""
+            SELECT query_id, user_id, text_id, {depth} AS depth, ceil(count(*) / {TITLES_PER_SLICE}) AS slices
+            FROM $personal GROUP BY ALL
+            """,
+            personal=personal,
+        )
     )
+    points = (f"impact * total.{name} / total.doc_count AS {name}" for name in SIGNALS)
+    shared = shortlists(
+        search.queries.weights.rows,
+        search.corpus.text.impacts().selectExpr("term", "doc_id", *points),
+        askers.select("text_id", "depth").distinct(),
+        np.unique([_coefficients(blend)[: len(SIGNALS)] for blend in blends], axis=0),
+    )
+    tasks = task_count(askers.sparkSession, askers.count(), REQUESTS_PER_TASK)
     sums = [*(f"total.{name} - own.{name}" for name in SIGNALS), "own.doc_count", *(f"own.{name}" for name in SIGNALS)]
     terms = ", ".join(f"({value}) * score / total.doc_count" for value in sums)
     return sql(
         f"""
+        WITH hits AS (
+            SELECT query_id, user_id, slices, doc_id, relevant, array({terms}) AS terms
+            FROM $personal JOIN $askers USING (query_id, user_id, text_id)
+            UNION ALL
+            SELECT query_id, user_id, slices, doc_id, false, array({", ".join([*SIGNALS, *["0D"] * len(WEIGHTS)])})
+            FROM $others LEFT ANTI JOIN $apart USING (query_id, doc_id)
+        )
         SELECT asker, relevant, titles.doc_id AS doc_ids, flatten(titles.terms) AS terms
         FROM (
-            SELECT struct(query_id, {HELD_OUT} AS held_out) AS asker, wanted IS NOT NULL AS relevant,
-                   collect_list(struct(doc_id, array({terms}) AS terms)) AS titles
-            FROM $hits LEFT JOIN (SELECT *, true AS wanted FROM $wanted) USING (query_id, doc_id)
-            GROUP BY query_id, user_id, wanted, pmod(xxhash64(doc_id), slices)
+            SELECT struct(query_id, {HELD_OUT} AS held_out) AS asker, relevant,
+                   collect_list(struct(doc_id, terms)) AS titles
+            FROM hits GROUP BY query_id, user_id, relevant, pmod(xxhash64(doc_id), slices)
         )
         """,
-        hits=search.with_sums(tiled_join(matches, materialize(answered), "text_id", "doc_id", "query_id")),
-        wanted=wanted,
+        personal=search.with_sums(personal),
+        apart=personal,
+        askers=askers,
+        others=sliced_join(askers, shared, ["text_id", "depth"], "query_id", tasks),
     )
 
 
@@ -83,7 +129,7 @@ def _coefficients(blend: Blend) -> list[float]:
 
 
 def _per_blend(slices: DataFrame, blends: list[Blend], reduce: Callable[..., tuple], **kinds: str) -> DataFrame:
-    """``asker``, ``choice``, and what ``reduce`` makes of a slice's rounded scores, its ids and its further arrays."""
+    """``asker`` and, in lists by blend, what ``reduce`` makes of a slice's rounded scores, ids and further arrays."""
     coefficients = np.array([_coefficients(blend) for blend in blends]).T
 
     def reduce_slice(doc_ids: np.ndarray, terms: np.ndarray, *more: np.ndarray) -> tuple:
@@ -97,9 +143,13 @@ def _per_blend(slices: DataFrame, blends: list[Blend], reduce: Callable[..., tup
                 yield pa.record_batch([part["asker"], *columns], ["asker", *kinds])
 
     lists = ", ".join(f"{name} array<{kind}>" for name, kind in kinds.items())
-    scored = slices.mapInArrow(score, f"{slices.select('asker').schema.toDDL()}, {lists}")
-    zipped = scored.selectExpr("asker", f"posexplode(arrays_zip({', '.join(kinds)})) AS (choice, results)")
-    return zipped.select("asker", "choice", "results.*")
+    return slices.mapInArrow(score, f"{slices.select('asker').schema.toDDL()}, {lists}")
+
+
+def _over_slices(per_blend: str, combine: str) -> str:
+    """Aggregate: the lists of a request's slices, combined blend by blend."""
+    lists = f"collect_list({per_blend})"
+    return f"aggregate(slice({lists}, 2, size({lists})), {lists}[0], (done, more) -> zip_with(done, more, {combine}))"
 
 
 def _best_title(scores: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,24 +163,20 @@ def _titles_ahead(scores: np.ndarray, doc_ids: np.ndarray, bars: np.ndarray, bar
 
 def reciprocal_ranks(slices: DataFrame, blends: list[Blend]) -> DataFrame:
     """Per blend (``choice``) and side of the split: the ``total`` of one over each first relevant rank on a page."""
+    higher = "(a, b) -> if(a.bar > b.bar OR a.bar = b.bar AND a.bar_id < b.bar_id, a, b)"
     bars = sql(
-        """
+        f"""
         SELECT asker, listed.bar AS bars, listed.bar_id AS bar_ids
-        FROM (
-            SELECT asker, sort_array(collect_list(struct(choice, bar, bar_id))) AS listed
-            FROM (
-                SELECT asker, choice, max(bar) AS bar, min_by(bar_id, struct(-bar, bar_id)) AS bar_id
-                FROM $best GROUP BY asker, choice
-            ) GROUP BY asker
-        )
+        FROM (SELECT asker, {_over_slices("arrays_zip(bar, bar_id)", higher)} AS listed FROM $best GROUP BY asker)
         """,
         best=_per_blend(slices.where("relevant").drop("relevant"), blends, _best_title, bar="double", bar_id="bigint"),
     )
     return sql(
         f"""
-        SELECT choice, asker.held_out, sum(1 / rank) AS total
-        FROM (SELECT asker, choice, 1 + sum(ahead) AS rank FROM $ahead GROUP BY ALL)
-        WHERE rank <= {PAGE_SIZE} GROUP BY ALL
+        SELECT choice, asker.held_out, sum(1 / (1 + ahead)) AS total
+        FROM (SELECT asker, {_over_slices("ahead", "(a, b) -> a + b")} AS listed FROM $ahead GROUP BY asker)
+        LATERAL VIEW posexplode(listed) AS choice, ahead
+        WHERE ahead < {PAGE_SIZE} GROUP BY ALL
         """,
         ahead=_per_blend(slices.drop("relevant").join(bars, "asker"), blends, _titles_ahead, ahead="bigint"),
     )
@@ -147,7 +193,8 @@ def tune_weights(
     """
     judged = materialize(requests.where("user_id IS NOT NULL").join(relevant, "query_id", "left_semi"))
     counts = dict(judged.selectExpr(f"{HELD_OUT} AS held_out").groupBy("held_out").count().collect())
-    slices, blends = materialize(judged_slices(PersonalizedSearch(corpus, judged), relevant)), candidate_blends(start)
+    blends = candidate_blends(start)
+    slices = materialize(judged_slices(PersonalizedSearch(corpus, judged), relevant, blends))
     totals = {(row.held_out, row.choice): row.total for row in reciprocal_ranks(slices, blends).collect()}
     best = max(range(len(blends)), key=lambda choice: round(totals.get((False, choice), 0.0), 9))
     figures = [counts.get(held_out, 0) for held_out in (False, True)] + [

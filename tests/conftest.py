@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from reelsift import session
-from reelsift.operators import factorization, points, profiles, retrieval, skew, tiles, vector_search
+from reelsift.operators import factorization, list_tiles, points, profiles, retrieval, skew, tiles, vector_search
 from reelsift.sources import tables
 from reelsift.sources.store import Store
 from reelsift.sources.tables import Table
@@ -146,6 +146,7 @@ def as_if_huge(monkeypatch, settings):
     monkeypatch.setattr(tables, "MOST_BUCKETS", 24)
     monkeypatch.setattr(skew, "SLICE_ROWS", 20)
     monkeypatch.setattr(retrieval, "PRUNE_FROM_PAIRS", 0)
+    monkeypatch.setattr(list_tiles, "POSTINGS_PER_SHARD", 2000)
     monkeypatch.setattr(profiles, "MAX_PIVOT_COLUMNS", 0)
     monkeypatch.setattr(points, "MOST_PER_TASK", 400)
     monkeypatch.setattr(points, "MERGE_WIDTH", 3)
