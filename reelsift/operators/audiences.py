@@ -3,15 +3,30 @@
 A user with ``n`` movies would make ``n`` squared pairs. So only ordinary users make pairs, and the heavy ones, such
 as shared accounts, become a bitmap on each movie that is looked up for those pairs. Pairs that heavy users alone
 have in common need no listing either: movies with equal bitmaps and equally many raters tie with every other
-movie, so one of them asks for all, and only the first few can be an answer.
+movie, so one of them asks for all, and only the first few can be an answer. No pair is shuffled before it is ranked.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelsift.operators.arrays import (
+    best_of_groups,
+    run_starts,
+    spread_ranges,
+    to_entries,
+    to_matrix,
+    to_values,
+    whole_runs,
+)
 from reelsift.operators.ranking import top_n_per_group
 from reelsift.operators.skew import tiled_join
-from reelsift.session import materialize, small_table, sql
+from reelsift.session import materialize, parallelism, small_table, sql
 
 # One common rater may be chance.
 LEAST_COMMON_RATERS = 2
@@ -20,59 +35,97 @@ LEAST_COMMON_RATERS = 2
 HEAVY_FROM = 500
 MOST_BITS = 1024
 
-_MOVIE = "struct(movie_id, raters, bits)"
+# A tile holds the ratings of two blocks of movies: about this many, or fewer.
+RATINGS_PER_TILE = 10_000_000
+PAIRS_AT_ONCE = 1 << 18
+
 _BEST_FIRST = "floor(similarity * 1e6 + 0.5) DESC, related_id"
+_RELATED = pa.schema(
+    {"movie_id": pa.int64(), "related_id": pa.int64(), "common_raters": pa.int64(), "similarity": pa.float64()}
+)
 
 
-def _scored(pairs: DataFrame, words: int, ordinary: str) -> DataFrame:
-    """Pairs of movies ``a`` and ``b``, with bitmaps of this many words and their ``ordinary`` common raters."""
-    common = " + ".join([ordinary, *(f"bit_count(a.bits[{word}] & b.bits[{word}])" for word in range(words))])
-    scored = pairs.selectExpr(
-        "*",
-        "a.movie_id",
-        "b.movie_id AS related_id",
-        f"{common} AS common_raters",
-        "common_raters / sqrt(double(a.raters) * b.raters) AS similarity",
-    )
-    return scored.drop("a", "b").where(f"common_raters >= {LEAST_COMMON_RATERS}")
-
-
-def _through_ordinary_users(ratings: DataFrame, movies: DataFrame, words: int) -> DataFrame:
-    lists = materialize(ratings.join(movies, "movie_id", "left_semi"))
-    first, second = (lists.selectExpr("user_id", f"movie_id AS {name}") for name in "xy")
-    pairs = sql(
-        f"""
-        SELECT a, b, ordinary
-        FROM (SELECT x, y, count(*) AS ordinary FROM $pairs WHERE x < y GROUP BY x, y)
-        JOIN (SELECT movie_id AS x, {_MOVIE} AS a FROM $movies) USING (x)
-        JOIN (SELECT movie_id AS y, {_MOVIE} AS b FROM $movies) USING (y)
-        """,
-        pairs=tiled_join(first, second, "user_id", "x", "y"),
-        movies=movies,
-    )
-    return _scored(pairs, words, "ordinary").selectExpr(
-        "stack(2, movie_id, related_id, related_id, movie_id) AS (movie_id, related_id)", "common_raters", "similarity"
+def _counted_pairs(asking: tuple, asked: tuple, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """From two lists of user and movie, both by user: the pairs of movies in order, and how many users have each."""
+    (users, movies), (holders, others) = asking, asked
+    lengths, order = np.bincount(holders), np.argsort(movies)
+    starts, users, movies = np.cumsum(lengths) - lengths, users[order], movies[order]
+    for some in whole_runs(movies, lengths[users], PAIRS_AT_ONCE):
+        sizes = lengths[users[some]]
+        keys = np.sort(np.repeat(movies[some] * width, sizes) + others[spread_ranges(starts[users[some]], sizes)])
+        firsts = np.flatnonzero(run_starts(keys))
+        yield *np.divmod(keys[firsts], width), np.diff(firsts, append=len(keys))
+
+
+def _best_of_tile(lists: pa.Table, movies: pa.Table, k: int, ordinary: bool) -> Iterator[pa.RecordBatch]:
+    movies = movies.sort_by("movie_id")
+    ids, raters, asks = (to_values(movies[name]) for name in ("movie_id", "raters", "asks"))
+    words = to_matrix(movies["bits"]).view(np.uint64).T.copy()
+    sides = [
+        (users, np.searchsorted(ids, listed))
+        for users, listed in map(to_entries, lists.select(["xs"] if lists["alone"][0].as_py() else ["xs", "ys"]))
+    ]
+    for (users, listed), asked in zip(sides, reversed(sides)):
+        for x, y, count in _counted_pairs((users[asks[listed]], listed[asks[listed]]), asked, len(ids)):
+            common = count * ordinary
+            for word in words:
+                common += np.bitwise_count(word[x] & word[y])
+            kept = (common >= LEAST_COMMON_RATERS) & ((x != y) | (not ordinary))
+            x, y, common = x[kept], y[kept], common[kept]
+            similarity = common / np.sqrt(raters[x].astype(float) * raters[y])
+            best = best_of_groups(x, np.floor(similarity * 1e6 + 0.5), k)
+            yield pa.record_batch([ids[x[best]], ids[y[best]], common[best], similarity[best]], schema=_RELATED)
+
+
+def _best_pairs(ratings: DataFrame, movies: DataFrame, k: int, ordinary: bool) -> DataFrame:
+    """For each of the ``movies`` that ``asks``, the ``k`` best that share a user with it in ``ratings``.
+
+    Common raters are those of the bitmaps, plus the shared users if these are ``ordinary``. Otherwise a movie counts
+    as related to itself. Movies are hashed into blocks, and a tile gets each user's movies in two of them, so it sees
+    all common raters of its pairs and only the best few leave it.
+    """
+    spark, ratings = ratings.sparkSession, materialize(ratings.select("user_id", "movie_id"))
+    blocks = math.ceil(max(math.sqrt(2 * parallelism(spark)), 2 * ratings.count() / RATINGS_PER_TILE))
+    block, tasks = f"int(pmod(xxhash64(movie_id), {blocks}))", blocks * (blocks + 1) // 2
+    tile = "int(greatest(i, j) * (greatest(i, j) + 1) DIV 2 + least(i, j)) AS tile"
+    statement = f"SELECT user_id, {block} AS block, collect_list(movie_id) AS movie_ids FROM $ratings GROUP BY ALL"
+    pieces = materialize(sql(statement, ratings=ratings))
+    met = tiled_join(pieces.toDF("user_id", "i", "xs"), pieces.toDF("user_id", "j", "ys"), "user_id", "i", "j")
+    lists = met.where("i <= j").selectExpr(tile, "i = j AS alone", "xs", "if(i < j, ys, NULL) AS ys")
+    described = movies.selectExpr("*", f"{block} AS i", f"explode(sequence(0, {blocks - 1})) AS j")
+
+    def on_tile(tile_lists: pa.Table, tile_movies: pa.Table) -> pa.Table:
+        batches = list(_best_of_tile(tile_lists, tile_movies, k, ordinary)) if len(tile_lists) else []
+        return pa.Table.from_batches(batches, _RELATED).combine_chunks()
+
+    left, right = (
+        rows.repartitionById(tasks, "tile").groupBy("tile")
+        for rows in (lists, described.selectExpr(tile, "movie_id", "raters", "bits", "asks"))
     )
+    found = left.cogroup(right).applyInArrow(on_tile, from_arrow_schema(_RELATED))
+    return top_n_per_group(found, "movie_id", _BEST_FIRST, k)
+
+
+def _through_ordinary_users(ratings: DataFrame, movies: DataFrame, k: int) -> DataFrame:
+    """Each movie's ``k`` best others among those with which it has an ordinary rater in common."""
+    lists = ratings.join(movies, "movie_id", "left_semi")
+    return _best_pairs(lists, movies.selectExpr("*", "true AS asks"), k, ordinary=True)
 
 
-def _through_heavy_users(ratings: DataFrame, movies: DataFrame, words: int, k: int) -> DataFrame:
+def _through_heavy_users(ratings: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     """Each movie's ``k`` best others if only heavy users counted as common raters.
 
-    Such a pair has two of them, so neither movie needs the list of the heaviest among its own raters. The bitmaps
-    score a pair where it is made, so only the best few of each tile are ever shuffled.
+    Such a pair has two of them, so neither movie needs the list of the heaviest among its own raters.
     """
     leaders = top_n_per_group(movies.where("first_bit IS NOT NULL"), "bits, raters", "movie_id", k + 1)
-    lists = materialize(ratings.join(leaders, "movie_id").where("bit > first_bit"))
-    asking = lists.where("rank = 1").selectExpr("user_id", f"{_MOVIE} AS a")
-    pairs = tiled_join(asking, lists.selectExpr("user_id", f"{_MOVIE} AS b"), "user_id", "a.movie_id", "b.movie_id")
-    per_list = top_n_per_group(_scored(pairs, words, "0L"), "user_id, movie_id", _BEST_FIRST, k + 1)
+    lists = ratings.join(leaders, "movie_id").where("bit > first_bit")
     return sql(
         """
         SELECT m.movie_id, related_id, common_raters, similarity
         FROM $movies m JOIN (SELECT * FROM $best JOIN $movies USING (movie_id)) USING (bits, raters)
         WHERE m.movie_id != related_id
         """,
-        best=top_n_per_group(per_list.drop("user_id", "rank").distinct(), "movie_id", _BEST_FIRST, k + 1),
+        best=_best_pairs(lists, leaders.selectExpr("*", "rank = 1 AS asks"), k + 1, ordinary=False),
         movies=movies,
     )
 
@@ -88,12 +141,12 @@ def related_movies(positives: DataFrame, k: int = 10) -> DataFrame:
         sql(
             f"""
             SELECT movie_id, count(*) AS raters, array({bitmap}) AS bits, min(bit) AS first_bit
-            FROM $ratings GROUP BY movie_id HAVING count(*) >= {LEAST_COMMON_RATERS}
+            FROM $ratings WHERE movie_id IS NOT NULL GROUP BY movie_id HAVING count(*) >= {LEAST_COMMON_RATERS}
             """,
             ratings=ratings,
         )
     )
-    candidates = _through_ordinary_users(ratings.where("bit IS NULL"), movies, words)
+    best = _through_ordinary_users(ratings.where("bit IS NULL"), movies, k)
     if len(heavy) >= LEAST_COMMON_RATERS:
         # A pair that both ways find has its whole count from the first, so the greater is the right one.
         candidates = sql(
@@ -101,8 +154,8 @@ def related_movies(positives: DataFrame, k: int = 10) -> DataFrame:
             SELECT movie_id, related_id, max(common_raters) AS common_raters, max(similarity) AS similarity
             FROM (SELECT * EXCEPT (rank) FROM $ordinary UNION ALL SELECT * FROM $heavy) GROUP BY ALL
             """,
-            ordinary=top_n_per_group(candidates, "movie_id", _BEST_FIRST, k),
-            heavy=_through_heavy_users(ratings, movies, words, k),
+            ordinary=best,
+            heavy=_through_heavy_users(ratings, movies, k),
         )
-    best = top_n_per_group(candidates, "movie_id", _BEST_FIRST, k)
+        best = top_n_per_group(candidates, "movie_id", _BEST_FIRST, k)
     return best.select("movie_id", "rank", "related_id", "common_raters", "similarity")

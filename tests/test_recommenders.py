@@ -234,3 +234,28 @@ def test_users_with_fifty_thousand_movies_make_no_pairs_of_them(spark, monkeypat
     firsts = ((movie, [other for other in range(3) if other != movie]) for movie in range(50_000))
     assert_same_rows(found, [(movie, rank, others[rank - 1], 2, 2 / 3) for movie, others in firsts for rank in (1, 2)])
     assert sum(pairs.count() for pairs in joins) < 260_000
+
+
+@pytest.mark.parametrize("heavy_from", [100, 500])
+def test_pairs_of_related_movies_are_counted_inside_tiles(spark, monkeypatch, heavy_from):
+    rated = np.random.default_rng(1).random((12, 300)) < 0.7
+    positives = session.small_table(spark, "user_id bigint, movie_id bigint", np.argwhere(rated).tolist())
+    joins, join = [], audiences.tiled_join
+    monkeypatch.setattr(audiences, "tiled_join", lambda *args: joins.append(join(*args)) or joins[-1])
+    monkeypatch.setattr(audiences, "HEAVY_FROM", heavy_from)
+    common = rated.T.astype(int) @ rated
+    similarity = common / np.sqrt(np.outer(common.diagonal(), common.diagonal()))
+    wanted = []
+    for movie, order in enumerate(np.argsort(-np.floor(similarity * 1e6 + 0.5), kind="stable").tolist()):
+        best = enumerate([other for other in order if other != movie and common[movie, other] >= 2][:3], 1)
+        wanted += [(movie, rank, to, common.item(movie, to), similarity.item(movie, to)) for rank, to in best]
+    assert_same_rows(tuples(audiences.related_movies(positives, k=3)), wanted)
+    assert sum(rows.count() for rows in joins) < np.square(rated.sum(axis=1)).sum() / 100
+
+
+def test_the_tiles_of_two_heavy_users_hold_only_the_first_of_their_tied_movies(spark, monkeypatch):
+    joins, join = [], audiences.tiled_join
+    monkeypatch.setattr(audiences, "tiled_join", lambda *args: joins.append(join(*args)) or joins[-1])
+    positives = spark.range(10_000).selectExpr("id % 2 AS user_id", "id DIV 2 AS movie_id")
+    assert audiences.related_movies(positives, k=2).count() == 10_000
+    assert sum(len(row.xs) * len(row.ys) for rows in joins for row in rows.collect()) == 3 * 3
