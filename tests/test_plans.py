@@ -71,7 +71,7 @@ def test_a_column_in_every_row_does_not_overfill_the_trainers_cells(spark, monke
     if hot == "movie":
         pairs = rows.selectExpr("id AS row_id", "explode(array(-7L, id, id * 31 % 6000)) AS column_id", "1 AS value")
     else:
-        pairs = features._contexts(rows.selectExpr("concat('The ', id, ' ', id * 31 % 6000) AS title"))
+        pairs = features.word_contexts(rows.selectExpr("concat('The ', id, ' ', id * 31 % 6000) AS title"))
     matrix = factorization.Factorization(pairs, models.RANKER, 2, seed=0)
     cut = matrix.lists.selectExpr("cell", "explode(column_ids)")
     sizes = [size for _, size in cut.groupBy("cell").count().collect()]
