@@ -5,14 +5,19 @@ A query (``text_id``) gives each of its terms a positive ``weight``, a posting g
 have the same sign.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from reelsift.functions.values import TIE_MARGIN, rounded
+from reelsift.operators.arrays import best_of_groups, run_starts
+from reelsift.operators.list_tiles import ListTile, on_tiles, shards_for
 from reelsift.operators.ranking import top_n_per_group
 from reelsift.operators.skew import sliced_join
-from reelsift.session import broadcast_if_small, is_small, materialize, sql, task_count
+from reelsift.session import is_small, materialize, sql, task_count
 
 # Below this many pairs of query and posting, adding all of them up is quicker than working out which to skip.
 PRUNE_FROM_PAIRS = 4_000_000
@@ -46,8 +51,17 @@ class TermWeights:
 
 
 def all_matches(weights: TermWeights, impacts: DataFrame) -> DataFrame:
-    """``text_id``, ``doc_id`` and ``score`` of every document that holds a term of a query."""
-    return _add_up(weights, impacts, ["term"])
+    """``text_id``, ``doc_id`` and ``score`` of every document that holds a term of a query.
+
+    Work is divided by document, never by term or query.
+    """
+    tasks = task_count(impacts.sparkSession, weights.pairs, PAIRS_PER_TASK)
+    lists = impacts.selectExpr("term", "doc_id", "impact")
+    if is_small(weights.count):
+        pairs = lists.repartition(tasks, "doc_id").join(weights.rows.hint("broadcast"), "term")
+    else:
+        pairs = sliced_join(lists, weights.rows, ["term"], "doc_id", tasks).repartition(tasks, "doc_id")
+    return sql("SELECT text_id, doc_id, sum(weight * impact) AS score FROM $pairs GROUP BY ALL", pairs=pairs)
 
 
 def best_matches(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
@@ -56,15 +70,34 @@ def best_matches(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
     return top_n_per_group(scores, "text_id", f"{rounded('score')} DESC, doc_id", k)
 
 
-def _add_up(weights: TermWeights, impacts: DataFrame, list_key: list[str]) -> DataFrame:
-    """Join queries to lists and sum per query and document. Work is divided by document, never by term or query."""
-    tasks = task_count(impacts.sparkSession, weights.pairs, PAIRS_PER_TASK)
-    lists = impacts.selectExpr(*list_key, "doc_id", "impact")
-    if is_small(weights.count):
-        pairs = lists.repartition(tasks, "doc_id").join(weights.rows.hint("broadcast"), list_key)
-    else:
-        pairs = sliced_join(lists, weights.rows, list_key, "doc_id", tasks).repartition(tasks, "doc_id")
-    return sql("SELECT text_id, doc_id, sum(weight * impact) AS score FROM $pairs GROUP BY ALL", pairs=pairs)
+def _best_of_tile(tile: ListTile, k: int) -> Iterator[tuple]:
+    impacts = tile.of_postings("impact")
+    weights, lookups = tile.of_asks("weight"), tile.of_asks("lookup")
+    bars, slacks = (tile.of_asks(name)[run_starts(tile.texts)] for name in ("bar", "slack"))
+    skipped, asks = np.full((lookups.max(), len(bars)), -1), np.flatnonzero(lookups)
+    skipped[lookups[asks] - 1, tile.texts[asks]] = asks
+    for ask, posting in tile.pairs(lookups == 0):
+        keys, place = np.unique(tile.texts[ask] * tile.width + tile.docs[posting], return_inverse=True)
+        (text, doc), score = np.divmod(keys, tile.width), np.bincount(place, weights[ask] * impacts[posting])
+        hopeful = score + slacks[text] >= bars[text]
+        text, doc, score = text[hopeful], doc[hopeful], score[hopeful]
+        for ask_of_text in skipped:
+            rows = np.flatnonzero(ask_of_text[text] >= 0)
+            asked = ask_of_text[text[rows]]
+            found, held = tile.find(tile.lists[asked], doc[rows])
+            score[rows[found]] += weights[asked[found]] * impacts[held]
+        kept = np.flatnonzero(score >= bars[text])
+        kept = kept[best_of_groups(text[kept], np.rint(score[kept] * 1e6), k)]
+        yield text[kept], tile.doc_ids.take(doc[kept]), score[kept]
+
+
+def _add_up(tiers: TermWeights, tiered: DataFrame, shards: int, k: int) -> DataFrame:
+    """Sum per query and document inside tiles. Only a query's ``k`` best that reach its ``bar`` leave a tile.
+
+    Tiers with a ``lookup`` number above zero bring in no documents, and together add at most the query's ``slack``.
+    """
+    asks, work = tiers.rows.drop("list_length"), partial(_best_of_tile, k=k)
+    return on_tiles(asks, tiered, ["term", "tier"], shards, work, "doc_id bigint, score double")
 
 
 def _list_bounds(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
@@ -92,7 +125,7 @@ def _list_bounds(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
 
 
 def _skip_plan(weights: TermWeights, bounds: DataFrame) -> DataFrame:
-    """Each query's terms with the query's ``bar`` and the ``last_tier`` of the term's list that must be joined."""
+    """Each query's terms with the query's ``bar`` and ``slack``, and the ``last_tier`` of the list to be joined."""
     return sql(
         f"""
         WITH measured AS (
@@ -114,7 +147,7 @@ def _skip_plan(weights: TermWeights, bounds: DataFrame) -> DataFrame:
                     WHEN sum(if(skipped, tie_gain, 0)) OVER query < bar THEN {HEAD}
                     WHEN sum(int(skipped)) OVER query = 1 AND weight * step_up > {TIE_MARGIN}D THEN {HEAD}
                     ELSE {TIES} END AS last_tier,
-               if(skipped, tie_gain, 0) AS slack
+               sum(if(skipped, tie_gain, 0)) OVER query AS slack
         FROM chosen
         WINDOW query AS (PARTITION BY text_id)
         """,
@@ -132,15 +165,15 @@ def _contenders(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
     only looked up, for the documents that the others bring in.
     """
     bounds = materialize(_list_bounds(weights, impacts, k))
-    plan = materialize(_skip_plan(weights, bounds))
-    joined_tiers = sql(
+    tiers = sql(
         f"""
-        SELECT text_id, term, tier, weight, postings AS list_length
+        SELECT text_id, term, tier, weight, bar, slack, if(tier <= last_tier, postings, 0) AS list_length,
+               if(tier <= last_tier, 0, {TAIL} * (place - 1) + tier) AS lookup
         FROM $plan
         LATERAL VIEW posexplode(array(least(list_length, {k}), ties, list_length - ties - {k})) AS tier, postings
-        WHERE tier <= last_tier AND postings > 0
+        WHERE postings > 0
         """,
-        plan=plan,
+        plan=_skip_plan(weights, bounds),
     )
     tiered = sql(
         f"""
@@ -152,34 +185,4 @@ def _contenders(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
         impacts=impacts,
         bounds=bounds,
     )
-    queries = sql(
-        f"""
-        SELECT text_id, first(bar) AS bar, sum(slack) AS slack,
-               collect_list(struct(term, weight, last_tier)) FILTER (WHERE last_tier < {TAIL}) AS skipped
-        FROM $plan GROUP BY text_id
-        """,
-        plan=plan,
-    )
-
-    def looked_up(skipped: str) -> str:
-        posting = f"postings[{skipped}.term]"
-        return f"if({posting}.tier > {skipped}.last_tier, {skipped}.weight * {posting}.impact, 0)"
-
-    lookups = " + ".join(looked_up(f"get(skipped, {place})") for place in range(MAX_SKIPPED))
-    return sql(
-        f"""
-        SELECT text_id, doc_id, whole_score AS score
-        FROM (SELECT * FROM $partial JOIN $queries USING (text_id) WHERE score + slack >= bar)
-        LEFT JOIN (
-            SELECT doc_id, map_from_entries(collect_list(struct(term, struct(tier, impact)))) AS postings
-            FROM $tiered LEFT SEMI JOIN (SELECT DISTINCT term FROM $plan WHERE last_tier < {TAIL}) USING (term)
-            WHERE tier > {HEAD} GROUP BY doc_id
-        ) USING (doc_id)
-        LATERAL VIEW explode(array(score + {lookups})) AS whole_score
-        WHERE whole_score >= bar
-        """,
-        partial=_add_up(TermWeights.of(joined_tiers), tiered, ["term", "tier"]),
-        tiered=tiered,
-        plan=plan,
-        queries=broadcast_if_small(queries, plan.where("place = 1").count()),
-    )
+    return _add_up(TermWeights.of(tiers), tiered, shards_for(impacts), k)
