@@ -115,3 +115,14 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, tiny_dir):
 def test_joins_have_keys_and_rows_stay_in_the_jvm(spark, tiny_dir, query):
     plan = executed_plan(query(spark, tiny_dir))
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_large_batch_filters_a_table_before_its_changes_are_merged_in(spark, store):
+    table, rows = store["starting_ratings"], spark.range(2000)
+    table.replace(rows.selectExpr("nullif(id, 0) AS user_id", "id AS movie_id", "1D AS rating"))
+    changed = table.read().where("user_id = 1").selectExpr(*ratings.PAIR, "2D AS rating")
+    table.upsert(changed, clear=table.read().where("user_id = 2"))
+    batch = rows.where("id < 4").selectExpr("int(nullif(id, 0)) AS user_id", "id AS movie_id")
+    narrowed = table.read(narrow=lambda stored: merges.narrow_to(stored, batch, ratings.PAIR))
+    assert sorted(narrowed.collect(), key=lambda row: row.movie_id) == [(None, 0, 1.0), (1, 1, 2.0), (3, 3, 1.0)]
