@@ -43,6 +43,30 @@ def tuples(frame):
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def shuffled(frame):
+    """Run ``frame``, and give the column names, rows and bytes of each shuffle that it made."""
+    frame.collect()
+    found, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            sizes = (node.metrics().apply(name).value() for name in ("shuffleRecordsWritten", "dataSize"))
+            found.append((set(node.schema().fieldNames()), *sizes))
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return found
+
+
+def shuffled_rows(frame, column):
+    """How many rows with this column are shuffled to compute ``frame``."""
+    return sum(rows for columns, rows, _ in shuffled(frame) if column in columns)
+
+
 def executed_plan(frame):
     """Run a DataFrame and return the physical plan that Spark settled on."""
     frame.collect()
