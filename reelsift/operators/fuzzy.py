@@ -5,6 +5,9 @@ those deletions tell the distance (Bocek et al., 2007). A long word has too many
 three pieces with one character between them instead: no edit, not even a swap, can damage two pieces, so one
 survives two edits, at most two places from where it was (Li et al., 2011). Only such pairs need measuring.
 Where so many long words share a piece that measuring their pairs would cost more, they get deletions after all.
+
+Equal keys have equal first characters, their *stem*, and a word's many keys have only a few stems. So in a large join
+a word is shuffled once per stem, and its keys are made in the task that joins them.
 """
 
 from dataclasses import dataclass
@@ -30,6 +33,10 @@ SHORT_TERM = 20
 
 KEYS_PER_TASK = 1_000_000
 
+STEM_LENGTH = 3
+# The keys of a stem that has more than these are made before the shuffle, and spread over all tasks.
+MOST_KEYS_PER_STEM = 2_000_000
+
 # Measuring a pair of long words costs about as much as making and joining this many keys.
 KEYS_PER_PAIR = 8
 
@@ -48,6 +55,41 @@ def _deletion_keys(words: DataFrame, word: str) -> DataFrame:
     )
 
 
+def _stems(words: DataFrame, word: str) -> DataFrame:
+    """Each word once per set of deletions that shapes a ``stem``, with the number that is ``spare`` for its rest."""
+    edits = allowed_edits(word)
+    return sql(
+        f"""
+        SELECT w.*, i AS early_i, j AS early_j, left({without(word, "i", "j")}, {STEM_LENGTH}) AS stem,
+               {edits} - int(i > 0) - int(j > 0) AS spare
+        FROM $words w
+        LATERAL VIEW explode(sequence(0, if({edits} >= 1, least(length({word}), {STEM_LENGTH + 1}), 0))) AS j
+        LATERAL VIEW explode(sequence(0, if({edits} >= 2, greatest(j - 1, 0), 0))) AS i
+        WHERE j <= {STEM_LENGTH} OR i > 0
+        """,
+        words=words,
+    )
+
+
+def _keys_of_stems(stems: DataFrame, word: str) -> DataFrame:
+    """The ``_deletion_keys`` that begin with these stems."""
+    stem_end = f"({STEM_LENGTH} + int(early_j > 0))"
+    return sql(
+        f"""
+        SELECT *, xxhash64({without(word, f"{word}_i", f"{word}_j")}) AS key
+        FROM (
+            SELECT s.* EXCEPT (early_i, early_j, stem, spare),
+                   CASE WHEN j = 0 THEN early_i WHEN i = 0 THEN early_j ELSE {stem_end} + i END AS {word}_i,
+                   if(j = 0, early_j, {stem_end} + j) AS {word}_j
+            FROM $stems s
+            LATERAL VIEW explode(sequence(0, if(spare >= 1, greatest(length({word}) - {stem_end}, 0), 0))) AS j
+            LATERAL VIEW explode(sequence(0, if(spare >= 2, greatest(j - 1, 0), 0))) AS i
+        )
+        """,
+        stems=stems,
+    )
+
+
 def _piece_keys(words: DataFrame, word: str, slack: int) -> DataFrame:
     """Each word once per piece, with null for the deleted places.
 
@@ -139,6 +181,29 @@ def _crowded_pieces(queries: _Side, terms: _Side) -> DataFrame:
     )
 
 
+def _sharing_a_deletion(queries: _Side, terms: _Side, tasks: int) -> DataFrame:
+    """The join on deletion keys, for sides that are both too large to broadcast."""
+    stems = {side.word: _stems(side.by_deletions.repartition(tasks), side.word) for side in (terms, queries)}
+    known, asked = (rows.selectExpr("stem", "spare", f"length({word}) AS n") for word, rows in stems.items())
+    sizes = known.union(asked).selectExpr("stem", "power(n, spare) / factorial(spare) AS keys")
+    crowded = sql(f"SELECT stem FROM $sizes GROUP BY stem HAVING sum(keys) > {MOST_KEYS_PER_STEM}", sizes=sizes)
+    crowded = materialize(crowded)
+
+    def by_stem(word: str) -> DataFrame:
+        rows = stems[word].join(crowded.hint("broadcast"), "stem", "left_anti")
+        dealt = rows.selectExpr("*", f"int(pmod(xxhash64(stem), {tasks})) AS task")
+        return _keys_of_stems(dealt.repartitionById(tasks, "task"), word)
+
+    def by_key(word: str) -> DataFrame:
+        rows = stems[word].join(crowded.hint("broadcast"), "stem", "left_semi")
+        return _keys_of_stems(rows, word).repartition(tasks, "key")
+
+    pairs = by_stem(terms.word).join(by_stem(queries.word).hint("shuffle_hash"), ["task", "key"]).drop("task")
+    if crowded.isEmpty():
+        return pairs
+    return pairs.unionByName(by_key(terms.word).join(by_key(queries.word).hint("shuffle_hash"), "key"))
+
+
 def _sharing_a_key(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     wanted = materialize(query_terms.selectExpr("query_term").distinct())
     queries, terms = _Side.of_queries(wanted), _Side.of_terms(materialize(vocabulary))
@@ -152,9 +217,8 @@ def _sharing_a_key(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     if is_small(size.query_keys, size.query_bytes):
         asked = queries.deletions().unionByName(queries.pieces)
         return terms.deletions(tasks).unionByName(terms.pieces).join(asked.hint("broadcast"), "key")
-    known, asked = (side.deletions(tasks).repartition(tasks, "key") for side in (terms, queries))
     by_pieces = tiled_join(terms.pieces, queries.pieces, "key", "term", "query_term")
-    return known.join(asked.hint("shuffle_hash"), "key").unionByName(by_pieces)
+    return _sharing_a_deletion(queries, terms, tasks).unionByName(by_pieces)
 
 
 def near_terms(query_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from reelsift.functions.edit_distance import typo_distance
 from reelsift.functions.text import join_words, lower_case, title_words, tokens
 from reelsift.operators import fuzzy
 from reelsift.session import small_table
-from tests.helpers import assert_same_rows, executed_plan, tuples
+from tests.helpers import assert_same_rows, executed_plan, shuffled_rows, tuples
 
 
 def alignment_distance(a, b):
@@ -117,3 +117,21 @@ def test_raw_words_join_back_to_the_title(spark):
     titles = ["", " ", " Two  spaces ", "No break\there"]
     words = column(spark, "title", titles).selectExpr(f"{title_words('title')} AS words")
     assert tuples(words.selectExpr("words", join_words("words"))) == [(title.split(" "), title) for title in titles]
+
+
+@pytest.mark.parametrize("most_keys", [fuzzy.MOST_KEYS_PER_STEM, 1000])
+def test_a_large_join_finds_the_same_pairs_with_and_without_crowded_stems(spark, monkeypatch, most_keys):
+    queries, terms = short_words()[0], all_words("ab", range(1, 9)) + all_words("bc", range(1, 6))
+    queries, terms = column(spark, "query_term", queries), column(spark, "term", set(terms))
+    wanted = tuples(fuzzy.near_terms(queries, terms))
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(fuzzy, "MOST_KEYS_PER_STEM", most_keys)
+    assert_same_rows(tuples(fuzzy.near_terms(queries, terms)), wanted)
+
+
+def test_a_large_join_shuffles_a_word_per_stem_and_not_per_key(spark, monkeypatch):
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 0)
+    chance = random.Random(5)
+    words = ["".join(chance.choices("abcdefghijklmnop", k=12)) for _ in range(200)]
+    pairs = fuzzy._sharing_a_key(column(spark, "query_term", words), column(spark, "term", words))
+    assert shuffled_rows(pairs, "term") <= 11 * len(words)
