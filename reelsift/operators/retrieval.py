@@ -73,7 +73,8 @@ def best_matches(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
 def _best_of_tile(tile: ListTile, k: int) -> Iterator[tuple]:
     impacts = tile.of_postings("impact")
     weights, lookups = tile.of_asks("weight"), tile.of_asks("lookup")
-    bars, slacks = (tile.of_asks(name)[run_starts(tile.texts)] for name in ("bar", "slack"))
+    starts = np.flatnonzero(run_starts(tile.texts))
+    bars, slacks = (np.maximum.reduceat(tile.of_asks(name), starts) for name in ("bar", "slack"))
     skipped, asks = np.full((lookups.max(), len(bars)), -1), np.flatnonzero(lookups)
     skipped[lookups[asks] - 1, tile.texts[asks]] = asks
     for ask, posting in tile.pairs(lookups == 0):
@@ -95,6 +96,7 @@ def _add_up(tiers: TermWeights, tiered: DataFrame, shards: int, k: int) -> DataF
     """Sum per query and document inside tiles. Only a query's ``k`` best that reach its ``bar`` leave a tile.
 
     Tiers with a ``lookup`` number above zero bring in no documents, and together add at most the query's ``slack``.
+    Other tiers may understate the bar and the slack; the greatest of each in a tile counts.
     """
     asks, work = tiers.rows.drop("list_length"), partial(_best_of_tile, k=k)
     return on_tiles(asks, tiered, ["term", "tier"], shards, work, "doc_id bigint, score double")
@@ -126,6 +128,9 @@ def _list_bounds(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
 
 def _skip_plan(weights: TermWeights, bounds: DataFrame) -> DataFrame:
     """Each query's terms with the query's ``bar`` and ``slack``, and the ``last_tier`` of the list to be joined."""
+    asks = weights.rows
+    if is_small(*bounds.selectExpr("count(*)", "coalesce(sum(octet_length(string(term))), 0)").first()):
+        asks, bounds = asks.repartition("text_id"), bounds.hint("broadcast")
     return sql(
         f"""
         WITH measured AS (
@@ -151,7 +156,7 @@ def _skip_plan(weights: TermWeights, bounds: DataFrame) -> DataFrame:
         FROM chosen
         WINDOW query AS (PARTITION BY text_id)
         """,
-        weights=weights.rows,
+        weights=asks,
         bounds=bounds,
     )
 
@@ -165,9 +170,11 @@ def _contenders(weights: TermWeights, impacts: DataFrame, k: int) -> DataFrame:
     only looked up, for the documents that the others bring in.
     """
     bounds = materialize(_list_bounds(weights, impacts, k))
+    # Most lists are too short ever to be skipped, and travel lighter without their query's bar and slack.
     tiers = sql(
         f"""
-        SELECT text_id, term, tier, weight, bar, slack, if(tier <= last_tier, postings, 0) AS list_length,
+        SELECT text_id, term, tier, weight, if(ties IS NULL, double('-Infinity'), bar) AS bar,
+               if(ties IS NULL, 0D, slack) AS slack, if(tier <= last_tier, postings, 0) AS list_length,
                if(tier <= last_tier, 0, {TAIL} * (place - 1) + tier) AS lookup
         FROM $plan
         LATERAL VIEW posexplode(array(least(list_length, {k}), ties, list_length - ties - {k})) AS tier, postings

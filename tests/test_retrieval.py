@@ -1,5 +1,6 @@
 from reelsift.operators import list_tiles, retrieval
-from tests.helpers import assert_same_rows, tuples
+from reelsift.session import materialize
+from tests.helpers import assert_same_rows, shuffled_rows, tuples
 
 
 def test_only_the_best_matches_of_each_shard_leave_their_tile(spark, monkeypatch):
@@ -14,3 +15,12 @@ def test_only_the_best_matches_of_each_shard_leave_their_tile(spark, monkeypatch
     monkeypatch.setattr(list_tiles, "PAIRS_AT_ONCE", 3000)
     assert_same_rows(tuples(retrieval.best_matches(weights, impacts, 3)), wanted)
     assert retrieval._contenders(weights, impacts, 3).count() == 50 * 3 * 2
+
+
+def test_planning_what_to_skip_shuffles_the_weights_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    impacts = spark.range(100).selectExpr("string(id % 2) AS term", "id AS doc_id", "1D + id AS impact")
+    asked = spark.range(50).selectExpr("id AS text_id", "string(id % 2) AS term", "1D AS weight", "50L AS list_length")
+    weights = retrieval.TermWeights.of(asked)
+    plan = retrieval._skip_plan(weights, materialize(retrieval._list_bounds(weights, impacts, 3)))
+    assert shuffled_rows(plan, "weight") == 50
