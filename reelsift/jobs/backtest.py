@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from reelsift.jobs import metrics
 from reelsift.jobs.recommending import recommend
 from reelsift.operators import cohorts, profiles
+from reelsift.operators.merges import narrow_to
 from reelsift.operators.predictions import RECOMMENDATIONS, best_by_genre
 from reelsift.operators.ratings import PAIR, in_catalog, rated_rows, winning_events
 from reelsift.operators.unseen import popular_unseen
@@ -17,9 +18,14 @@ from reelsift.sources.store import Store
 RECOMMENDERS = ("ranker", "cohort", "cold", "popular")
 
 
-def save_lists(store: Store, ratings: DataFrame, catalog: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Write ``judged_lists``: what each of the ``RECOMMENDERS`` offers every user, given materialised ``ratings``."""
-    positives, labels = materialize(in_catalog(ratings, catalog).select(*PAIR)), profiles.genre_labels(catalog)
+def save_lists(
+    store: Store, ratings: DataFrame, positives: DataFrame, catalog: DataFrame, k: int, seed: int = 0
+) -> DataFrame:
+    """Write ``judged_lists``: what each of the ``RECOMMENDERS`` offers every user.
+
+    ``positives`` are the catalogued pairs among the ``ratings``, and both are materialised.
+    """
+    labels = profiles.genre_labels(catalog)
     tastes = materialize(profiles.profile_vectors(profiles.genre_means(ratings, catalog), labels))
     unrated = catalog.join(ratings.select("movie_id").distinct(), "movie_id", "left_anti")
     lists = side_by_side(
@@ -38,33 +44,40 @@ def save_lists(store: Store, ratings: DataFrame, catalog: DataFrame, k: int, see
 
 def later_interests(feed: DataFrame, positives: DataFrame, catalog: DataFrame) -> DataFrame:
     """The catalogued movies that users with ``positives`` newly rated in the feed, and did not withdraw."""
-    new = in_catalog(rated_rows(winning_events(feed)), catalog).join(positives, list(PAIR), "left_anti")
+    rated = materialize(in_catalog(rated_rows(winning_events(feed)), catalog).select(*PAIR))
+    new = rated.join(narrow_to(positives, rated, PAIR), list(PAIR), "left_anti")
     return new.join(positives.select("user_id").distinct(), "user_id", "left_semi").select(*PAIR)
 
 
 def judge_lists(lists: DataFrame, targets: DataFrame, recommenders: Sequence[str], k: int) -> DataFrame:
-    """Per user with ``targets``: the first recommender's list, and the hits and normalised discounted gain of each."""
+    """Per user with ``targets``: the first recommender's list, and the hits and normalised discounted gain of each.
+
+    Few listed movies are hits, so the others are dropped before the lists are shuffled.
+    """
     ideal = " + ".join(f"int(targets >= {rank}) / log2({rank + 1})" for rank in range(1, k + 1))
     sums = (
-        f"count_if(hit AND recommender = '{name}') AS {name}_found,"
-        f" sum(if(hit AND recommender = '{name}', 1 / log2(rank + 1), 0)) AS {name}_gain"
+        f"count_if(recommender = '{name}') AS {name}_found,"
+        f" sum(if(recommender = '{name}', 1 / log2(rank + 1), 0)) AS {name}_gain"
         for name in recommenders
     )
     figures = (
         f"coalesce({name}_found, 0) AS {name}_hits, coalesce({name}_gain, 0) / ({ideal}) AS {name}_ndcg"
         for name in recommenders
     )
-    shown = f"collect_list(struct(rank, movie_id)) FILTER (WHERE recommender = '{recommenders[0]}')"
     return sql(
         f"""
         SELECT user_id, targets, coalesce(shown, array()) AS {recommenders[0]}_ids, {", ".join(figures)}
         FROM (SELECT user_id, count(*) AS targets FROM $targets GROUP BY user_id)
         LEFT JOIN (
-            SELECT user_id, sort_array({shown}).movie_id AS shown, {", ".join(sums)}
-            FROM $lists LEFT JOIN (SELECT *, true AS hit FROM $targets) USING (user_id, movie_id) GROUP BY user_id
+            SELECT user_id, sort_array(collect_list(struct(rank, movie_id))).movie_id AS shown
+            FROM $lists WHERE recommender = '{recommenders[0]}' GROUP BY user_id
+        ) USING (user_id)
+        LEFT JOIN (
+            SELECT user_id, {", ".join(sums)} FROM $likely JOIN $targets USING (user_id, movie_id) GROUP BY user_id
         ) USING (user_id)
         """,
         lists=lists,
+        likely=narrow_to(lists, targets, PAIR),
         targets=targets,
     )
 
@@ -74,8 +87,9 @@ def backtest(
 ) -> DataFrame:
     """Judge all recommenders, which see only the standing ``ratings``, by the ``feed``, and report their means."""
     ratings = materialize(ratings.select(*PAIR, "rating"))
-    lists = save_lists(store, ratings, catalog, k, seed)
-    targets = materialize(later_interests(feed, in_catalog(ratings, catalog), catalog))
+    positives = materialize(in_catalog(ratings, catalog).select(*PAIR))
+    lists = save_lists(store, ratings, positives, catalog, k, seed)
+    targets = materialize(later_interests(feed, positives, catalog))
     results = materialize(judge_lists(lists, targets, RECOMMENDERS, k))
     measures = (f"{name}_{measure}" for name in RECOMMENDERS for measure in ("hits", "ndcg"))
     metrics.report(store, "backtest", results, **{measure: f"avg({measure})" for measure in measures})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from reelsift.operators.ordering import with_row_number
 from reelsift.operators.ranking import top_n_per_group
-from reelsift.session import sql
+from reelsift.session import broadcast_if_small, sql
 
 # Chart places per page; the seen places of a page are the bits of one bigint.
 _PAGE = 64
@@ -17,11 +17,11 @@ def first_unseen(
 ) -> DataFrame:
     """For each user, the first ``k`` rows of their chart whose movie they have not seen, with a ``rank``.
 
-    ``charts`` has ``chart_key``, a ``place`` from 1 without gaps, and ``movie_id``. Someone who has seen ``n``
+    The stored ``charts`` have ``chart_key``, a ``place`` from 1 without gaps, and ``movie_id``. Whoever has seen ``n``
     movies of their chart finds ``k`` others within its first ``n + k`` places, so only those are looked at, a
     page at a time. The work is proportional to the ratings plus the result, however much one user has seen.
     """
-    member = ", ".join(["user_id", *chart_key])
+    member, charts = ", ".join(["user_id", *chart_key]), broadcast_if_small(charts, charts.count())
     free_places = sql(
         f"""
         WITH marks AS (
@@ -35,7 +35,10 @@ def first_unseen(
             LEFT JOIN (SELECT user_id, sum(bit_count(bits)) AS marked FROM marks GROUP BY user_id) USING (user_id)
         )
         SELECT {member}, page * {_PAGE} + bit + 1 AS place
-        FROM (SELECT {member}, page, coalesce(bits, 0L) AS bits FROM pages LEFT JOIN marks USING (user_id, page))
+        FROM (
+            SELECT {member}, page, coalesce(bits, 0L) AS bits
+            FROM pages LEFT JOIN marks USING (user_id, page) DISTRIBUTE BY user_id
+        )
         LATERAL VIEW explode(sequence(0, least(bit_count(bits) + {k}, {_PAGE}) - 1)) AS bit
         WHERE bit_get(bits, bit) = 0
         """,
