@@ -24,9 +24,12 @@ def personalized_responder(store: Store) -> BatchHandler:
     """Index the store's tables, then answer the requests with a user, appending to ``personalized_replies``."""
     update_search_indexes(store)
     store["personalized_replies"].create_if_absent()
+    index = StoredIndex(store)
 
     def handle(requests: DataFrame, tag: str) -> None:
-        replies = StoredIndex(store).match_rows(requests.where("user_id IS NOT NULL")).replies()
+        nonlocal index
+        index = index.refreshed()
+        replies = index.match_rows(requests.where("user_id IS NOT NULL")).replies()
         store["personalized_replies"].append(replies, tag)
 
     return handle
